@@ -1,0 +1,55 @@
+"""The call desks."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from yardbook.jobs.calls import AGENT_HISTORY, CALL_DATE, SNAPSHOT, record_history, refresh_snapshot
+from yardbook.plans.inputs import Inputs, fresh_warehouse
+from yardbook.reports import calls
+from yardbook.session import scratch_path
+from yardbook.sources.polls import parse_polls, read_poll_files, write_poll_files
+
+
+def call_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store each desk's current agents and queue counters."""
+    warehouse = fresh_warehouse(spark)
+    refresh_snapshot(warehouse, Inputs(spark, data_dir).polls())
+    return warehouse.read(SNAPSHOT)
+
+
+def call_agent_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land the polls as JSON files, then store the agents of every usable one."""
+    warehouse, folder = fresh_warehouse(spark), scratch_path(spark, "polls")
+    write_poll_files(Inputs(spark, data_dir).polls(), folder)
+    record_history(warehouse, read_poll_files(spark, folder))
+    return warehouse.read(AGENT_HISTORY).drop(CALL_DATE)
+
+
+def call_payload_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every reply, and why it cannot feed the snapshot if it cannot."""
+    return calls.poll_statuses(_parsed_polls(spark, data_dir))
+
+
+def call_agent_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Calls answered, received and made per agent and day."""
+    return calls.agent_daily_calls(_parsed_polls(spark, data_dir))
+
+
+def call_queue_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Calls queued and abandoned per desk and hour."""
+    return calls.hourly_queue(_parsed_polls(spark, data_dir))
+
+
+def agent_presence_spells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each agent's unbroken spells in one presence state."""
+    return calls.presence_spells(_parsed_polls(spark, data_dir))
+
+
+def call_poll_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The periods in which a desk's snapshot went stale."""
+    return calls.poll_gaps(_parsed_polls(spark, data_dir))
+
+
+def _parsed_polls(spark: SparkSession, data_dir: str) -> DataFrame:
+    return parse_polls(Inputs(spark, data_dir).polls())

@@ -1,0 +1,82 @@
+"""Customers, their programs and their money."""
+
+from __future__ import annotations
+
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession
+
+from yardbook.cleaning.ledgers import INVOICES
+from yardbook.models import cancellation, segments
+from yardbook.plans.inputs import CLOSING_DATE, FIRST_SCORED_MONTH, Inputs
+from yardbook.reports import accounts, finance, programs
+from yardbook.sources.feeds import CUSTOMER_GROWTH, EMPLOYEE_TOTALS, PAID_INVOICES, ROUTE_WORK
+
+
+def account_visit_gaps(spark: SparkSession, data_dir: str, as_of: date = CLOSING_DATE) -> DataFrame:
+    """How regularly each customer gets each service."""
+    return accounts.visit_gaps(Inputs(spark, data_dir).labelled_orders(), as_of)
+
+
+def account_revenue_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All customers by revenue, with the running share of the total."""
+    return accounts.revenue_ranking(Inputs(spark, data_dir).current_orders())
+
+
+def account_household_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accounts that are tied together by shared e-mail addresses."""
+    return accounts.households(Inputs(spark, data_dir).orders())
+
+
+def account_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five segments of customers by visits, spending and recalls."""
+    return segments.segment_accounts(Inputs(spark, data_dir).current_orders())
+
+
+def account_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of each month's new customers who hold a program in later months."""
+    return programs.cohort_retention(Inputs(spark, data_dir).monthly(CUSTOMER_GROWTH))
+
+
+def growth_rollforward_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Programs whose annual value does not roll forward."""
+    return programs.rollforward_audit(Inputs(spark, data_dir).monthly(CUSTOMER_GROWTH))
+
+
+def program_churn_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly gains, losses and churn per program category."""
+    return programs.monthly_churn(Inputs(spark, data_dir).monthly(CUSTOMER_GROWTH))
+
+
+def program_cross_sell(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The program categories that customers hold together."""
+    return programs.cross_sell(Inputs(spark, data_dir).monthly(CUSTOMER_GROWTH))
+
+
+def program_cancel_risk(
+    spark: SparkSession, data_dir: str, score_from: date = FIRST_SCORED_MONTH
+) -> DataFrame:
+    """The chance that each active program is cancelled in the following month."""
+    inputs = Inputs(spark, data_dir)
+    growth = inputs.monthly(CUSTOMER_GROWTH)
+    return cancellation.cancellation_risk(growth, inputs.orders(), score_from)
+
+
+def route_month_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each route's monthly billing beside its field revenue and open balance."""
+    inputs = Inputs(spark, data_dir)
+    route_work, invoices = inputs.monthly(ROUTE_WORK), inputs.monthly(PAID_INVOICES)
+    return finance.route_scorecard(route_work, invoices, inputs.current_orders())
+
+
+def commission_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The totals on which commission is paid, against each employee's work orders."""
+    inputs = Inputs(spark, data_dir)
+    totals = inputs.monthly(EMPLOYEE_TOTALS)
+    return finance.commission_reconciliation(totals, inputs.current_orders())
+
+
+def receivables_aging(spark: SparkSession, data_dir: str, as_of: date = CLOSING_DATE) -> DataFrame:
+    """Open invoice balances per branch and route, by age."""
+    ledger = INVOICES.current(Inputs(spark, data_dir).monthly(PAID_INVOICES))
+    return finance.receivables_aging(ledger, as_of)

@@ -1,0 +1,90 @@
+"""The landed files, the jobs that load them, and audits of what was delivered."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from yardbook.jobs import monthly, weekly, workbooks
+from yardbook.plans.inputs import Inputs, fresh_warehouse
+from yardbook.reports import deliveries, finance
+from yardbook.sources import routing
+from yardbook.sources.feeds import MONTHLY_FEEDS, PAID_INVOICES, WEEKLY_FEEDS, WORK_ORDERS
+from yardbook.sources.workbooks import Workbooks
+
+
+def workbook_weekly_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The weekly job for all weeks, from workbook files to the stored report."""
+    inputs, warehouse = Inputs(spark, data_dir), fresh_warehouse(spark)
+    workbooks.run_weekly(warehouse, inputs.landing(), inputs.mapping())
+    return warehouse.read(weekly.REPORT_TABLE)
+
+
+def workbook_monthly_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The four monthly loads from workbook files, as control totals of the stored tables."""
+    warehouse = fresh_warehouse(spark)
+    workbooks.run_monthly(warehouse, Inputs(spark, data_dir).landing())
+    return finance.control_totals(monthly.stored_reports(warehouse))
+
+
+def period_file_select(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The one file to load for each branch, monthly report and month."""
+    chosen = routing.monthly_files(_listing(spark, data_dir))
+    return chosen.withColumnsRenamed({"feed": "report", "file_date": "month"})
+
+
+def weekly_file_route(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feed and week of every file in the weekly folders, or none if it is ignored."""
+    return routing.weekly_folder_routes(_listing(spark, data_dir))
+
+
+def late_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Files that landed too late for any scheduled run to load them."""
+    return deliveries.late_files(_listing(spark, data_dir))
+
+
+def workbook_cell_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The typed cells on the first sheet of every landed workbook."""
+    return workbooks.scan_cells(fresh_warehouse(spark), Inputs(spark, data_dir).landing())
+
+
+def workbook_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every workbook that is due, and why it cannot be loaded if it cannot."""
+    landing = Inputs(spark, data_dir).landing()
+    checks = Workbooks.open(landing, routing.due_files(landing.list_files())).checks
+    return checks.select("file_path", "feed", "status", "missing_columns", "data_rows")
+
+
+def workbook_header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Columns that appear in or vanish from a branch's monthly workbooks."""
+    landing = Inputs(spark, data_dir).landing()
+    return deliveries.header_drift(landing.read_sheets(routing.monthly_files(landing.list_files())))
+
+
+def missing_export_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The weekly and monthly exports that a branch never delivered."""
+    inputs = Inputs(spark, data_dir)
+    return deliveries.missing_exports(
+        {feed: inputs.delivered(feed) for feed in (*WEEKLY_FEEDS, *MONTHLY_FEEDS)}
+    )
+
+
+def load_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows and non-null values per column in each monthly export, before cleaning."""
+    inputs = Inputs(spark, data_dir)
+    return deliveries.load_profile({feed: inputs.rows(feed) for feed in MONTHLY_FEEDS})
+
+
+def export_version_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a corrected invoice export changed against the version before it."""
+    return deliveries.version_diff(Inputs(spark, data_dir).rows(PAID_INVOICES), PAID_INVOICES)
+
+
+def work_date_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The completion dates that each weekly export covers, and its late rows."""
+    return deliveries.work_date_bounds(Inputs(spark, data_dir).rows(WORK_ORDERS))
+
+
+def _listing(spark: SparkSession, data_dir: str) -> DataFrame:
+    size = F.length("file_bytes").cast("bigint").alias("size_bytes")
+    return Inputs(spark, data_dir).archived_files().select("file_path", "modified_at", size)

@@ -1,0 +1,105 @@
+"""The loads and merges, each run into an empty warehouse."""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from yardbook.jobs import monthly, upkeep, weekly
+from yardbook.plans.inputs import Inputs, fresh_warehouse
+from yardbook.sinks.database import Database, embedded_database, read_table
+from yardbook.sinks.table import Warehouse
+from yardbook.sources import feeds
+from yardbook.sources.feeds import STAMP, Feed
+
+
+def route_work_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load every month of completed work by route."""
+    return _loaded_report(spark, data_dir, feeds.ROUTE_WORK)
+
+
+def employee_totals_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load every month of work totals and commission by employee."""
+    return _loaded_report(spark, data_dir, feeds.EMPLOYEE_TOTALS)
+
+
+def customer_growth_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load every month of programs gained and lost by account."""
+    return _loaded_report(spark, data_dir, feeds.CUSTOMER_GROWTH)
+
+
+def paid_invoices_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load every month of invoices by route."""
+    return _loaded_report(spark, data_dir, feeds.PAID_INVOICES)
+
+
+def work_order_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load every week of work orders, each labelled with its service."""
+    inputs, warehouse = Inputs(spark, data_dir), fresh_warehouse(spark)
+    weekly.load_work_orders(warehouse, inputs.delivered(feeds.WORK_ORDERS), inputs.mapping())
+    return warehouse.read(weekly.WORK_ORDER_TABLE)
+
+
+def material_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load every week of material lines, each labelled with its service."""
+    inputs, warehouse = Inputs(spark, data_dir), fresh_warehouse(spark)
+    weekly.load_materials(warehouse, inputs.delivered(feeds.MATERIALS), inputs.mapping())
+    return warehouse.read(weekly.MATERIAL_TABLE)
+
+
+def payroll_hours_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load every week's payroll sheets as typed rows of hours."""
+    warehouse = fresh_warehouse(spark)
+    weekly.load_payroll(warehouse, Inputs(spark, data_dir).delivered(feeds.PAYROLL))
+    return warehouse.read(weekly.PAYROLL_TABLE)
+
+
+def work_order_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the table of current orders from the earlier weeks, then merge in the latest."""
+    warehouse = fresh_warehouse(spark)
+    _merge_latest_period(warehouse, Inputs(spark, data_dir).labelled_orders(), upkeep.merge_orders)
+    return warehouse.read(upkeep.CURRENT_ORDERS)
+
+
+def invoice_ledger_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the invoice ledger from the earlier months, then merge in the latest."""
+    warehouse = fresh_warehouse(spark)
+    invoices = Inputs(spark, data_dir).monthly(feeds.PAID_INVOICES)
+    _merge_latest_period(warehouse, invoices, upkeep.merge_invoices)
+    return warehouse.read(upkeep.INVOICE_LEDGER)
+
+
+def database_period_publish(
+    spark: SparkSession, data_dir: str, database: Database | None = None
+) -> DataFrame:
+    """Publish the employee totals to a database, republish the latest month and read them back.
+
+    Without a ``database`` this uses one inside the process, which only works in local mode.
+    """
+    feed, database = feeds.EMPLOYEE_TOTALS, database or embedded_database(spark)
+    warehouse = _warehouse_with_report(spark, data_dir, feed)
+    upkeep.publish_report(warehouse, feed, database)
+    latest = max(warehouse.table(monthly.monthly_table(feed)).periods(), default=None)
+    upkeep.publish_report(warehouse, feed, database, since=latest)
+    return read_table(spark, database, feed.table, STAMP)
+
+
+def _warehouse_with_report(spark: SparkSession, data_dir: str, feed: Feed) -> Warehouse:
+    warehouse = fresh_warehouse(spark)
+    monthly.load_monthly_report(warehouse, feed, Inputs(spark, data_dir).delivered(feed))
+    return warehouse
+
+
+def _loaded_report(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
+    stored = _warehouse_with_report(spark, data_dir, feed).read(monthly.monthly_table(feed))
+    return stored.select(*monthly.report_columns(feed), STAMP)
+
+
+def _merge_latest_period(
+    warehouse: Warehouse, loaded: DataFrame, merge: Callable[[Warehouse, DataFrame], None]
+) -> None:
+    latest = loaded.agg(F.max(STAMP)).first()[0]
+    merge(warehouse, loaded.where(F.col(STAMP) < latest))
+    merge(warehouse, loaded.where(F.col(STAMP) == latest))

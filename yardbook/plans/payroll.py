@@ -1,0 +1,53 @@
+"""Paid hours, and checks on how the payroll fits the work orders."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from yardbook.models import linkage
+from yardbook.plans.inputs import Inputs
+from yardbook.reports import payroll, productivity
+
+
+def payroll_paid_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total paid hours per pay code and name."""
+    return productivity.paid_hours(Inputs(spark, data_dir).payroll())
+
+
+def payroll_match_exceptions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The names for which work orders and payroll do not pair one to one."""
+    inputs = Inputs(spark, data_dir)
+    return payroll.match_exceptions(inputs.orders(), inputs.payroll())
+
+
+def payroll_near_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Payroll names within three edits of a technician who has no payroll."""
+    return payroll.near_matches(payroll_match_exceptions(spark, data_dir))
+
+
+def technician_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Employee numbers and pay codes that are tied together by shared names."""
+    inputs = Inputs(spark, data_dir)
+    return payroll.identity_clusters(inputs.orders(), inputs.payroll())
+
+
+def payroll_identity_linkage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The employee number behind each pay code, learned from names, branches and days worked."""
+    inputs = Inputs(spark, data_dir)
+    return linkage.link_pay_codes(inputs.orders(), inputs.payroll())
+
+
+def payroll_sum_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Payroll rows that do not add up to their stated total."""
+    return payroll.sum_audit(Inputs(spark, data_dir).payroll())
+
+
+def overtime_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each employee's unbroken runs of weeks with overtime."""
+    return payroll.overtime_streaks(Inputs(spark, data_dir).payroll())
+
+
+def timesheet_job_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days with jobs but no hours, or hours but no jobs."""
+    inputs = Inputs(spark, data_dir)
+    return payroll.timesheet_mismatches(inputs.orders(), inputs.payroll())

@@ -1,0 +1,78 @@
+"""Services, the mapping that assigns them, and the products they use."""
+
+from __future__ import annotations
+
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession
+
+from yardbook.models import demand, pricing, suggestions
+from yardbook.plans.inputs import FIRST_FORECAST_WEEK, Inputs
+from yardbook.reports import materials, services
+from yardbook.sources.feeds import MATERIALS
+
+
+def classification_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repeated work orders and mapping events, which make a one-row lookup ambiguous."""
+    inputs = Inputs(spark, data_dir)
+    return services.classification_conflicts(inputs.orders(), inputs.materials(), inputs.mapping())
+
+
+def mapping_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The orders and dollars that the mapping moves between services."""
+    return services.mapping_impact(Inputs(spark, data_dir).labelled_orders())
+
+
+def unmapped_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The event names in use that the mapping lacks."""
+    inputs = Inputs(spark, data_dir)
+    return services.unmapped_events(inputs.orders(), inputs.materials(), inputs.mapping())
+
+
+def event_service_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A service for each event, suggested by the products used on it."""
+    return suggestions.suggest_services(Inputs(spark, data_dir).labelled_materials())
+
+
+def service_revenue_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Jobs, customers and revenue by month, service, branch and route, with subtotals."""
+    return services.revenue_rollup(Inputs(spark, data_dir).labelled_current_orders())
+
+
+def accounts_served_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated customers per service by week, over four weeks and to date."""
+    return services.accounts_served(Inputs(spark, data_dir).labelled_orders())
+
+
+def job_value_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated percentiles of the amount billed per job, by service and month."""
+    return services.job_value_quantiles(Inputs(spark, data_dir).labelled_orders())
+
+
+def job_price_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every job against its service's usual price for the area."""
+    return pricing.expected_prices(Inputs(spark, data_dir).labelled_current_orders())
+
+
+def service_demand_forecast(
+    spark: SparkSession, data_dir: str, first_week: date = FIRST_FORECAST_WEEK
+) -> DataFrame:
+    """Each branch's jobs per service, forecast four weeks ahead and set against what happened."""
+    return demand.forecast_demand(Inputs(spark, data_dir).labelled_orders(), first_week)
+
+
+def material_order_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines without an order, orders without lines, and lines that contradict their order."""
+    inputs = Inputs(spark, data_dir)
+    return materials.order_reconciliation(inputs.current_orders(), inputs.materials())
+
+
+def application_rate_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Applications of tracked products at over three times the usual dose."""
+    inputs = Inputs(spark, data_dir)
+    return materials.dose_outliers(inputs.current_orders(), inputs.materials())
+
+
+def product_usage_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly use of each product per branch."""
+    return materials.monthly_product_usage(Inputs(spark, data_dir).rows(MATERIALS))

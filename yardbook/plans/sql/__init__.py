@@ -1,0 +1,28 @@
+"""The queries' results stated in DuckDB SQL, as an independent check on the Spark code.
+
+Each ``NAME.sql`` here defines a relation over the export tables. A line ``-- uses: a, b`` lets it
+read the relations that other files define.
+"""
+
+from __future__ import annotations
+
+import re
+from pathlib import Path
+
+_USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
+
+
+def statements(*more_folders: Path) -> dict[str, str]:
+    """A complete statement for every relation, by name."""
+    folders = (Path(__file__).parent, *more_folders)
+    texts = {file.stem: file.read_text("utf-8") for f in folders for file in f.rglob("*.sql")}
+
+    def needed(name: str) -> list[str]:
+        direct = [used for line in _USES.findall(texts[name]) for used in line.split(", ")]
+        return [*(indirect for used in direct for indirect in needed(used)), name]
+
+    def statement(name: str) -> str:
+        relations = ",\n".join(f"{n} AS (\n{texts[n]})" for n in dict.fromkeys(needed(name)))
+        return f"WITH {relations}\nSELECT * FROM {name}"
+
+    return {name: statement(name) for name in texts}

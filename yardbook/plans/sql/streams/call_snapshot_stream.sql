@@ -1,0 +1,2 @@
+-- uses: call_snapshot
+SELECT * FROM call_snapshot

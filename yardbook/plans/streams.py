@@ -1,0 +1,75 @@
+"""The streams, each fed with a whole table in several batches and drained."""
+
+from __future__ import annotations
+
+import math
+
+from pyspark.sql import DataFrame, SparkSession
+
+from yardbook.jobs.calls import CALL_DATE, SNAPSHOT
+from yardbook.jobs.monthly import stored_reports
+from yardbook.plans.inputs import Inputs, fresh_warehouse
+from yardbook.reports.finance import control_totals
+from yardbook.session import scratch_path
+from yardbook.sources.feeds import MATERIALS, WORK_ORDERS
+from yardbook.streaming import calls, work_orders, workbooks
+from yardbook.streaming.runner import replay
+
+_BATCHES = 3
+
+
+def call_snapshot_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep each desk's snapshot current as polls arrive."""
+    warehouse, polls = fresh_warehouse(spark), _as_stream(Inputs(spark, data_dir).polls())
+    calls.keep_snapshot(warehouse, polls, every=None).awaitTermination()
+    return warehouse.read(SNAPSHOT)
+
+
+def call_queue_window_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep each desk's queue length over sliding half-hour windows."""
+    warehouse, polls = fresh_warehouse(spark), _as_stream(Inputs(spark, data_dir).polls())
+    calls.keep_queue_windows(warehouse, polls, every=None).awaitTermination()
+    return warehouse.read(calls.QUEUE_WINDOWS).drop(CALL_DATE)
+
+
+def call_backlog_episode_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Track the episodes in which callers pile up at a desk."""
+    warehouse, polls = fresh_warehouse(spark), _as_stream(Inputs(spark, data_dir).polls())
+    calls.keep_backlog_episodes(warehouse, polls, every=None).awaitTermination()
+    return warehouse.read(calls.BACKLOG_EPISODES).drop(CALL_DATE)
+
+
+def work_order_load_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Label and store work orders as they arrive, once each."""
+    inputs, warehouse = Inputs(spark, data_dir), fresh_warehouse(spark)
+    orders = _as_stream(inputs.rows(WORK_ORDERS))
+    work_orders.load_distinct_orders(warehouse, orders, inputs.mapping()).awaitTermination()
+    return warehouse.read(work_orders.DISTINCT_ORDERS)
+
+
+def technician_totals_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep weekly totals per technician and service as work orders arrive."""
+    inputs, warehouse = Inputs(spark, data_dir), fresh_warehouse(spark)
+    orders = _as_stream(inputs.rows(WORK_ORDERS))
+    work_orders.keep_technician_totals(warehouse, orders, inputs.mapping()).awaitTermination()
+    return warehouse.read(work_orders.TECHNICIAN_TOTALS)
+
+
+def material_order_join_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pair material lines with their work orders, whichever arrives first."""
+    inputs, warehouse = Inputs(spark, data_dir), fresh_warehouse(spark)
+    orders, lines = _as_stream(inputs.rows(WORK_ORDERS)), _as_stream(inputs.rows(MATERIALS))
+    work_orders.pair_orders_with_materials(warehouse, orders, lines).awaitTermination()
+    return warehouse.read(work_orders.ORDER_MATERIALS)
+
+
+def period_file_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load monthly workbooks as they land; return control totals of the stored tables."""
+    inputs, warehouse = Inputs(spark, data_dir), fresh_warehouse(spark)
+    per_batch = math.ceil(inputs.archived_files().count() / _BATCHES) or 1
+    workbooks.load_monthly_workbooks(warehouse, inputs.landing(), per_batch).awaitTermination()
+    return control_totals(stored_reports(warehouse))
+
+
+def _as_stream(rows: DataFrame) -> DataFrame:
+    return replay(rows, scratch_path(rows.sparkSession, "arrivals"), _BATCHES)

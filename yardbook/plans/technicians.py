@@ -1,0 +1,106 @@
+"""The weekly report, its parts, and other views of the technicians."""
+
+from __future__ import annotations
+
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession
+
+from yardbook.jobs import upkeep, weekly
+from yardbook.models import pricing, rebalancing
+from yardbook.plans.inputs import WEEKLY_RUN_DATE, Inputs, fresh_warehouse
+from yardbook.reports import productivity, technicians
+from yardbook.reports.productivity import ReportRules
+
+
+def weekly_technician_report(
+    spark: SparkSession, data_dir: str, run_date: date = WEEKLY_RUN_DATE
+) -> DataFrame:
+    """Load the three weekly feeds, then store one week's productivity by technician and service."""
+    return _stored_report(spark, data_dir, run_date)
+
+
+def technician_report_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the technician report for every week, each as it would have read at the time."""
+    return _stored_report(spark, data_dir, run_date=None)
+
+
+def corrected_technician_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every week's report with only that week's hours, and no rows doubled by a new number."""
+    rules = ReportRules(week_hours_only=True, merge_renumbered=True)
+    return _stored_report(spark, data_dir, run_date=None, rules=rules)
+
+
+def technician_work_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly days, revenue, jobs, recalls and area per technician and service."""
+    return productivity.work_totals(Inputs(spark, data_dir).labelled_orders())
+
+
+def technician_material_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly application rate and gallons per day, per technician and service."""
+    return productivity.material_usage(Inputs(spark, data_dir).labelled_materials())
+
+
+def technician_roster(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every technician and service seen in the work orders, without crew prefixes."""
+    return productivity.roster(Inputs(spark, data_dir).labelled_orders()).drop("first_week")
+
+
+def technician_hours_match(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The roster linked to paid hours by name."""
+    hours = productivity.paid_hours(Inputs(spark, data_dir).payroll())
+    matched = productivity.attach_hours(technician_roster(spark, data_dir), hours)
+    return matched.select("service", "employeenumber", "technician", "emp_code", "total_hours")
+
+
+def technician_week_productivity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue per paid hour for each technician and week."""
+    inputs = Inputs(spark, data_dir)
+    return technicians.week_productivity(inputs.orders(), inputs.payroll())
+
+
+def technician_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten technicians with the most revenue per day, for each week and service."""
+    return technicians.leaderboard(Inputs(spark, data_dir).labelled_current_orders())
+
+
+def technician_revenue_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each technician's weekly revenue against earlier weeks."""
+    return technicians.revenue_trend(Inputs(spark, data_dir).current_orders())
+
+
+def technician_name_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the names each employee number has had, and when."""
+    warehouse = fresh_warehouse(spark)
+    upkeep.store_name_history(warehouse, Inputs(spark, data_dir).orders())
+    return warehouse.read(upkeep.NAME_HISTORY)
+
+
+def recall_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each recall traced to the visit, and the technician, whose work was redone."""
+    return technicians.recall_attribution(Inputs(spark, data_dir).labelled_current_orders())
+
+
+def quality_audit_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Two jobs per technician and week, drawn at random for inspection."""
+    return technicians.audit_sample(Inputs(spark, data_dir).orders())
+
+
+def technician_route_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of the billing over list value is due to each technician and to each route."""
+    return pricing.technician_route_effects(Inputs(spark, data_dir).current_orders())
+
+
+def route_rebalancing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Account moves between a branch's routes that even out its technicians' workloads."""
+    inputs = Inputs(spark, data_dir)
+    return rebalancing.propose_moves(inputs.orders(), inputs.payroll())
+
+
+def _stored_report(
+    spark: SparkSession, data_dir: str, run_date: date | None, rules: ReportRules = ReportRules()
+) -> DataFrame:
+    warehouse = fresh_warehouse(spark)
+    inputs = weekly.WeeklyInputs.from_exports(Inputs(spark, data_dir))
+    weekly.run_weekly(warehouse, inputs, run_date, rules)
+    return warehouse.read(weekly.REPORT_TABLE)
