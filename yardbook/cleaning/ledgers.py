@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,6 +29,13 @@ class Ledger:
         key = F.col(self.key)
         return key.isNotNull() if self.no_key is None else key.isNotNull() & (key != self.no_key)
 
+    def up_to(self, column: str) -> Ledger:
+        """The ledger without the tie-breaks after ``column``, for a reader that needs none of them.
+
+        They cannot change the earlier columns' values, so they need not be read or shuffled.
+        """
+        return replace(self, tie_breaks=self.tie_breaks[: self.tie_breaks.index(column) + 1])
+
     def current(self, loaded: DataFrame, *carried: str) -> DataFrame:
         """One row per key from loaded rows, with the tie-breaking and ``carried`` columns."""
         first_seen = F.col(STAMP).alias(self.first_seen)

@@ -87,20 +87,15 @@ def payroll_rows(
         cell = F.get("cells", index)
         return F.when(is_blank(cell), MISSING_TEXT).otherwise(cell)
 
-    texts = [filled(position - 1).alias(name) for name, position in layout.text_positions.items()]
-    hours = F.transform("indexes", lambda index: filled(index).try_cast("double"))
-    hours_names = (*layout.hours_positions, *layout.hours_headings)
-    return (
-        grids.data_rows(grid, checks, SHEET, layout.frame, layout.hours_indexes().alias("indexes"))
-        .select(*texts, hours.alias("hours"), week_end("file_date").alias("end_of_week"), *SHEET)
-        .selectExpr(
-            *layout.text_positions,
-            *(f"hours[{index}] AS {name}" for index, name in enumerate(hours_names)),
-            "end_of_week",
-            "file_date AS start_of_week",
-            f"file_date AS {STAMP}",
-            "branch",
-        )
+    indexes = layout.hours_indexes().alias("indexes")
+    hours = enumerate((*layout.hours_positions, *layout.hours_headings))
+    return grids.data_rows(grid, checks, SHEET, layout.frame, indexes).select(
+        *(filled(position - 1).alias(name) for name, position in layout.text_positions.items()),
+        *(filled(F.get("indexes", nth)).try_cast("double").alias(name) for nth, name in hours),
+        week_end("file_date").alias("end_of_week"),
+        F.col("file_date").alias("start_of_week"),
+        F.col("file_date").alias(STAMP),
+        "branch",
     )
 
 

@@ -17,5 +17,13 @@ class ConcurrentWriteError(YardbookError):
     """Another job changed a table while this one was preparing its own change."""
 
 
+class StreamProgressError(YardbookError):
+    """A stream's saved progress was lost or reset while its tables were kept."""
+
+
+class PublishError(YardbookError):
+    """A database did not receive exactly the rows that were sent to it."""
+
+
 class ConvergenceError(YardbookError):
     """An iterative method did not reach its stated accuracy."""

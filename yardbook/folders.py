@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -25,12 +27,12 @@ class Folder:
         """The absolute path as a percent-encoded URI."""
         return self._store.makeQualified(self._path).toUri().toASCIIString()
 
-    def exists(self) -> bool:
-        return self._store.exists(self._path)
+    def has(self, name: str) -> bool:
+        return self._store.exists(self._child(name))
 
     def names(self) -> list[str]:
         """Names of the folder's direct children, sorted; none if the folder is absent."""
-        if not self.exists():
+        if not self._store.exists(self._path):
             return []
         return sorted(child.getPath().getName() for child in self._store.listStatus(self._path))
 
@@ -43,20 +45,33 @@ class Folder:
 
     def publish_text(self, name: str, text: str) -> bool:
         """Create a file that appears whole or not at all. False if the name is taken."""
-        draft, target = self._child(f".{uuid.uuid4().hex}"), self._child(name)
+        draft = self._child(f".{uuid.uuid4().hex}")
         stream = self._store.create(draft)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        return not self._store.exists(target) and self._store.rename(draft, target)
+        return not self.has(name) and self._store.rename(draft, self._child(name))
 
-    def new_temporary_child(self, prefix: str) -> str:
+    def new_child_until_exit(self, prefix: str) -> str:
         """Make a uniquely named subfolder that lasts until this application ends."""
-        child = self._child(f"{prefix}-{uuid.uuid4().hex}")
-        self._store.mkdirs(child)
+        child = self._new_child(prefix)
         self._store.deleteOnExit(child)
         return child.toString()
 
+    @contextmanager
+    def new_child_for_block(self, prefix: str) -> Iterator[str]:
+        """Make a uniquely named subfolder that lasts until the ``with`` block ends."""
+        child = self._new_child(prefix)
+        try:
+            yield child.toString()
+        finally:
+            self._store.delete(child, True)
+
+    def _new_child(self, prefix: str):
+        child = self._child(f"{prefix}-{uuid.uuid4().hex}")
+        self._store.mkdirs(child)
+        return child
+
     def _child(self, name: str):
         return self._path_class(self._path, name)

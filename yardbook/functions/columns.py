@@ -21,6 +21,14 @@ def add_up(terms: Iterable[Column]) -> Column:
     return functools.reduce(operator.add, terms)
 
 
+def computed_once(columns: Mapping[str, Column]) -> Column:
+    """Select costly columns so that the optimizer cannot copy them into later filters.
+
+    It pushes filters below a plain projection, but never below a generator of the filtered column.
+    """
+    return F.inline(F.array(F.struct(*(value.alias(name) for name, value in columns.items()))))
+
+
 def literal_map(entries: Mapping[object, object]) -> Column:
     """A map column from Python keys and either Python values or columns."""
     return F.create_map(*(F.lit(part) for entry in entries.items() for part in entry))

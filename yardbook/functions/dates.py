@@ -44,6 +44,15 @@ def report_week(day: ColumnOrName) -> Column:
     return F.date_sub(latest_sunday(day), 7)
 
 
+def days_within_month(day: ColumnOrName) -> Column:
+    """Aggregate: the distinct days in a group that lies within one calendar month or one week.
+
+    A bit per day spares a second distinct count, for which Spark would copy every row.
+    """
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.dayofmonth(day))
+    return F.zeroifnull(F.bit_count(F.bit_or(bit))).cast("bigint")
+
+
 def hour_of(moment: ColumnOrName) -> Column:
     """The start of a local time's clock hour, whatever the session's time zone."""
     parts = (part(moment) for part in (F.year, F.month, F.dayofmonth, F.hour))

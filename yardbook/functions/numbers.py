@@ -1,11 +1,13 @@
-"""Parsing numbers, and adding money so that totals do not depend on row order.
+"""Parsing numbers, and adding them so that totals do not depend on row order.
 
-Casts to a decimal type round halves away from zero, which is the rounding used throughout.
+Doubles are turned into whole hundredths or millionths before they are added. Such sums are exact,
+and several times faster than sums of decimals. All rounding takes halves away from zero.
 """
 
 from __future__ import annotations
 
 import math
+from decimal import Decimal
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -14,11 +16,13 @@ from yardbook.functions.columns import ColumnOrName, as_column
 from yardbook.functions.text import BLANK_MARKERS, is_blank
 
 MONEY = "decimal(18,2)"
-SIX_PLACES = "decimal(24,6)"
 
 _DECIMAL_NUMBER = r"\A *[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)? *\z"
 _NO_MEASURE = rf"(?i)\A *({'|'.join(BLANK_MARKERS)}|[+-]?inf|[+-]?infinity) *\z"
 
+# No two decimal numbers of up to 15 digits share a double.
+_LARGEST_EXACT = 1e15
+
 
 def finite(number: ColumnOrName) -> Column:
     """The number, or null if it is NaN or infinite."""
@@ -43,22 +47,26 @@ def parse_hours(text: ColumnOrName) -> Column:
     return F.when(is_blank(text), 0.0).otherwise(parse_decimal(text))
 
 
-def cents(amount: ColumnOrName) -> Column:
-    return as_column(amount).cast(MONEY)
-
+def to_units(number: ColumnOrName, places: int = 2) -> Column:
+    """A double rounded to ``places``, as a whole count of the last place: 1.005 gives 101.
 
-def cents_or_zero(amount: ColumnOrName) -> Column:
-    return F.zeroifnull(cents(amount))
+    Only the rare value that has further places takes the slow way through a decimal.
+    """
+    number, scale = as_column(number), 10**places
+    units = F.rint(number * scale)
+    is_exact = (units / scale == number) & (F.abs(units) < _LARGEST_EXACT)
+    rounded = number.cast(f"decimal(19,{places})") * scale
+    return F.when(is_exact, units.cast("bigint")).otherwise(rounded.cast("bigint"))
 
 
-def sum_cents(amount: ColumnOrName) -> Column:
-    """Aggregate: the sum of amounts that are each rounded to cents; 0 with none."""
-    return cents_or_zero(F.sum(cents(amount)))
+def from_units(units: ColumnOrName, places: int = 2, decimal_type: str = MONEY) -> Column:
+    """The decimal number that a count from :func:`to_units` stands for."""
+    return (as_column(units) * Decimal(10) ** -places).cast(decimal_type)
 
 
-def sum_six_places(number: ColumnOrName) -> Column:
-    """Aggregate: the exact sum of numbers taken to six places; null with none."""
-    return F.sum(as_column(number).cast(SIX_PLACES))
+def exact_sum(number: ColumnOrName, places: int = 2, decimal_type: str = MONEY) -> Column:
+    """Aggregate: the sum of doubles that are each rounded to ``places``; 0 with none."""
+    return from_units(F.zeroifnull(F.sum(to_units(number, places))), places, decimal_type)
 
 
 def ratio(dividend: ColumnOrName, divisor: ColumnOrName, decimal_type: str = MONEY) -> Column:

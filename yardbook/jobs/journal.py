@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from yardbook.sinks.table import TableSpec, Warehouse
-from yardbook.sinks.updates import replace_matching
+from yardbook.sinks.updates import compact, replace_matching
 from yardbook.sources.feeds import FILE
 
 _FILE_COLUMNS = "feed string, branch string, file_date date, file_name string"
@@ -34,4 +34,6 @@ def log_files(warehouse: Warehouse, job: str, files: DataFrame) -> None:
     """Log files with their ``row_count``, ``reason`` and any further statistics."""
     loaded = F.when(F.col("reason").isNull(), F.col("row_count")).otherwise(0)
     entries = files.withColumns({"logged_at": F.current_timestamp(), "rows_loaded": loaded})
-    warehouse.table(load_log_table(job)).append(entries)
+    table = warehouse.table(load_log_table(job))
+    table.append(entries)
+    compact(table)

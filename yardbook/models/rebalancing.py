@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from yardbook.cleaning.payroll import PAID_COLUMNS
 from yardbook.functions.columns import add_up
 from yardbook.functions.names import PERSON, payroll_name, work_order_name
-from yardbook.functions.numbers import cents
+from yardbook.functions.numbers import from_units, ratio, to_units
 from yardbook.functions.text import fold
 from yardbook.operators.joins import lookup_join
 from yardbook.operators.latest import greatest_per_key
@@ -66,17 +66,18 @@ def _route_leads(jobs: DataFrame, recent_weeks: int) -> DataFrame:
 
 def _weekly_hours(jobs: DataFrame, payroll: DataFrame) -> DataFrame:
     """The mean paid hours per week on the branch's payroll under each technician's names."""
+    hours = add_up(map(to_units, PAID_COLUMNS)).alias("hours")
     paid = (
-        payroll.select("branch", *payroll_name(), add_up(map(cents, PAID_COLUMNS)).alias("hours"))
-        .where(F.col("hours") > 0)
+        payroll.select("branch", *payroll_name(), hours)
+        .withColumn("hours", F.when(F.col("hours") > 0, F.col("hours")))
         .groupBy("branch", *PERSON)
-        .agg(F.sum("hours").alias("hours"), F.count("*").alias("weeks"))
+        .agg(F.sum("hours").alias("hours"), F.count("hours").alias("weeks"))
     )
     names = jobs.select(*_TECHNICIAN, *work_order_name()).distinct()
     return (
         lookup_join(names, paid, ["branch", *PERSON])
         .groupBy(*_TECHNICIAN)
-        .agg(cents(F.sum("hours") / F.sum("weeks")).alias("hours"))
+        .agg(ratio(from_units(F.sum("hours")), F.sum("weeks")).alias("hours"))
     )
 
 

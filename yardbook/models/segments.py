@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from yardbook.functions.events import is_recall
-from yardbook.functions.numbers import sum_six_places
+from yardbook.functions.numbers import exact_sum
 from yardbook.session import materialize
 
 _ATTEMPTS = 5
@@ -28,7 +28,7 @@ def segment_accounts(current: DataFrame, segments: int = 5, seed: int = 1) -> Da
         .groupBy("accountid")
         .agg(
             F.count("*").alias("jobs"),
-            F.zeroifnull(sum_six_places(billed)).cast("double").alias("revenue"),
+            exact_sum(billed, 6, "double").alias("revenue"),
             (F.count_if(is_recall()) / F.count("*")).alias("recall_share"),
         )
     )

@@ -51,10 +51,11 @@ def check_sheets(
     applies of missing_column, bad_value, empty and ok; the first two come with a ``reason``.
     """
     absent = F.array_sort(F.filter(required, lambda heading: frame.locate(heading).isNull()))
-    bad_cells = F.filter(
-        "first_non_numbers",
-        lambda cell: F.array_contains(numeric_indexes, cell["index"]) & frame.is_data(cell.row_no),
+    suspects = F.transform(
+        numeric_indexes,
+        lambda index: F.struct(F.col("non_numbers")[index].alias("row_no"), index.alias("index")),
     )
+    bad_cells = F.filter(suspects, lambda cell: frame.is_data(cell.row_no))
     missing, bad_cell = F.col("missing_columns"), F.col("bad_cell")
     status = (
         F.when(missing.isNotNull(), MISSING_COLUMN)
@@ -98,22 +99,23 @@ def _outline(
     Noting one cell per column answers that question without a second pass over the rows.
     """
     in_body = F.col("row_no") > header_row
-    non_numbers = F.transform("cells", lambda cell, index: F.when(parse(cell).isNull(), index))
-    marks = grid.select(
-        *sheet,
-        "row_no",
-        F.when(F.col("row_no") == header_row, F.col("cells")).alias("header"),
-        F.posexplode_outer(F.when(in_body, F.array_compact(non_numbers))).alias("nth", "index"),
-    )
-    by_column = marks.groupBy(*sheet, "header", "index").agg(
-        F.min("row_no").alias("row_no"),
-        F.max("row_no").alias("last_row"),
-        F.count_if(in_body & (F.zeroifnull("nth") == 0)).alias("body_rows"),
+    opens_row = F.zeroifnull("index") == 0
+    no_number = in_body & parse(F.col("cell")).isNull()
+    header = F.when(F.col("row_no") == header_row, F.col("cells")).alias("header")
+    by_column = (
+        grid.select(*sheet, "row_no", header, F.posexplode_outer("cells").alias("index", "cell"))
+        .where(opens_row | no_number)
+        .groupBy(*sheet, "header", "index")
+        .agg(
+            F.min(F.when(no_number, F.col("row_no"))).alias("row_no"),
+            F.max("row_no").alias("last_row"),
+            F.count_if(in_body & opens_row).alias("body_rows"),
+        )
     )
-    first_non_number = F.when(F.col("index").isNotNull(), F.struct("row_no", "index"))
+    first_non_number = F.when(F.col("row_no").isNotNull(), F.struct("index", "row_no"))
     return by_column.groupBy(*sheet).agg(
         F.max("header").alias("header"),
         F.max("last_row").alias("last_row"),
         F.sum("body_rows").alias("body_rows"),
-        F.collect_list(first_non_number).alias("first_non_numbers"),
+        F.map_from_entries(F.collect_list(first_non_number)).alias("non_numbers"),
     )

@@ -20,7 +20,7 @@ def account_visit_gaps(spark: SparkSession, data_dir: str, as_of: date = CLOSING
 
 def account_revenue_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """All customers by revenue, with the running share of the total."""
-    return accounts.revenue_ranking(Inputs(spark, data_dir).current_orders())
+    return accounts.revenue_ranking(Inputs(spark, data_dir).current_orders(up_to="accountid"))
 
 
 def account_household_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,7 +30,7 @@ def account_household_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def account_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five segments of customers by visits, spending and recalls."""
-    return segments.segment_accounts(Inputs(spark, data_dir).current_orders())
+    return segments.segment_accounts(Inputs(spark, data_dir).current_orders(up_to="eventname"))
 
 
 def account_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,7 +73,7 @@ def commission_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The totals on which commission is paid, against each employee's work orders."""
     inputs = Inputs(spark, data_dir)
     totals = inputs.monthly(EMPLOYEE_TOTALS)
-    return finance.commission_reconciliation(totals, inputs.current_orders())
+    return finance.commission_reconciliation(totals, inputs.current_orders(up_to="employeenumber"))
 
 
 def receivables_aging(spark: SparkSession, data_dir: str, as_of: date = CLOSING_DATE) -> DataFrame:

@@ -33,11 +33,12 @@ class Inputs(Exports):
     def labelled_orders(self) -> DataFrame:
         return label_work_orders(self.orders(), self.mapping())
 
-    def current_orders(self) -> DataFrame:
-        return ORDERS.current(self.orders())
+    def current_orders(self, up_to: str = "branch") -> DataFrame:
+        """One row per order, with the ledger's columns as far as the last one that is needed."""
+        return ORDERS.up_to(up_to).current(self.orders())
 
-    def labelled_current_orders(self) -> DataFrame:
-        return label_work_orders(self.current_orders(), self.mapping())
+    def labelled_current_orders(self, up_to: str = "branch") -> DataFrame:
+        return label_work_orders(self.current_orders(up_to), self.mapping())
 
     def materials(self) -> DataFrame:
         return stamp_week(self.rows(MATERIALS), MATERIALS)

@@ -51,7 +51,8 @@ def job_value_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def job_price_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every job against its service's usual price for the area."""
-    return pricing.expected_prices(Inputs(spark, data_dir).labelled_current_orders())
+    current = Inputs(spark, data_dir).labelled_current_orders(up_to="eventname")
+    return pricing.expected_prices(current)
 
 
 def service_demand_forecast(
@@ -64,13 +65,14 @@ def service_demand_forecast(
 def material_order_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines without an order, orders without lines, and lines that contradict their order."""
     inputs = Inputs(spark, data_dir)
-    return materials.order_reconciliation(inputs.current_orders(), inputs.materials())
+    current = inputs.current_orders(up_to="accountid")
+    return materials.order_reconciliation(current, inputs.materials())
 
 
 def application_rate_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Applications of tracked products at over three times the usual dose."""
     inputs = Inputs(spark, data_dir)
-    return materials.dose_outliers(inputs.current_orders(), inputs.materials())
+    return materials.dose_outliers(inputs.current_orders(up_to="measurement"), inputs.materials())
 
 
 def product_usage_monthly(spark: SparkSession, data_dir: str) -> DataFrame:

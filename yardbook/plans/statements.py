@@ -1,7 +1,7 @@
 """The queries' results stated in DuckDB SQL, as an independent check on the Spark code.
 
-Each ``NAME.sql`` here defines a relation over the export tables. A line ``-- uses: a, b`` lets it
-read the relations that other files define.
+Each ``NAME.sql`` beside a query defines a relation over the export tables. A line
+``-- uses: a, b`` lets it read the relations that other files define.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from pathlib import Path
 _USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
 
 
-def statements(*more_folders: Path) -> dict[str, str]:
+def sql_statements(*more_folders: Path) -> dict[str, str]:
     """A complete statement for every relation, by name."""
     folders = (Path(__file__).parent, *more_folders)
     texts = {file.stem: file.read_text("utf-8") for f in folders for file in f.rglob("*.sql")}

@@ -61,12 +61,13 @@ def technician_week_productivity(spark: SparkSession, data_dir: str) -> DataFram
 
 def technician_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten technicians with the most revenue per day, for each week and service."""
-    return technicians.leaderboard(Inputs(spark, data_dir).labelled_current_orders())
+    current = Inputs(spark, data_dir).labelled_current_orders(up_to="eventname")
+    return technicians.leaderboard(current)
 
 
 def technician_revenue_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each technician's weekly revenue against earlier weeks."""
-    return technicians.revenue_trend(Inputs(spark, data_dir).current_orders())
+    return technicians.revenue_trend(Inputs(spark, data_dir).current_orders(up_to="employeenumber"))
 
 
 def technician_name_history(spark: SparkSession, data_dir: str) -> DataFrame:

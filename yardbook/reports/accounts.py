@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from yardbook.functions.numbers import cents, sum_cents
+from yardbook.functions.numbers import MONEY, exact_sum
 from yardbook.functions.text import folded
 from yardbook.operators.components import cluster_by_shared_links
 from yardbook.operators.joins import lookup_join
@@ -42,7 +42,7 @@ def revenue_ranking(current: DataFrame) -> DataFrame:
     accounts = materialize(
         current.dropna(subset="accountid")
         .groupBy("accountid")
-        .agg(F.count("*").alias("jobs"), sum_cents("completedamount").alias("revenue"))
+        .agg(F.count("*").alias("jobs"), exact_sum("completedamount").alias("revenue"))
     )
     ranked = with_running_totals(
         accounts,
@@ -52,7 +52,7 @@ def revenue_ranking(current: DataFrame) -> DataFrame:
     total = accounts.agg(F.sum("revenue").cast("double")).scalar()
     return ranked.withColumns(
         {
-            "running_revenue": cents("running_revenue"),
+            "running_revenue": F.col("running_revenue").cast(MONEY),
             "running_share": F.try_divide("running_revenue", total),
         }
     )

@@ -1,7 +1,7 @@
 """What the polls of the phone systems say about the call desks.
 
-Every function takes the output of :func:`yardbook.sources.polls.parse_polls`. Repeated deliveries
-are merged by aggregation before any window, and windows span one day of one site or agent.
+``parsed`` is the output of :func:`yardbook.sources.polls.parse_polls`. Repeated deliveries are
+merged by aggregation before any window, and windows span one day of one site or agent.
 """
 
 from __future__ import annotations
@@ -130,37 +130,43 @@ def poll_gaps(parsed: DataFrame, stale_after: timedelta = STALE_AFTER) -> DataFr
     )
 
 
-def queue_readings(parsed: DataFrame) -> DataFrame:
-    """The callers ``waiting`` and the ``total_agents`` in each usable poll that has a reading."""
-    waiting = F.col("grp_queue_calls")
-    polls = usable(parsed).where(waiting.isNotNull())
-    return polls.select(*POLL, waiting.alias("waiting"), "total_agents")
+def window_readings(parsed: DataFrame) -> DataFrame:
+    """The callers ``waiting`` in each usable poll, once for every sliding window it lies in."""
+    window = F.window("captured_at", QUEUE_WINDOW, QUEUE_WINDOW_STEP)
+    readings = _with_waiting(parsed).dropna(subset="waiting")
+    return readings.select("poll_id", "site", "waiting", window["start"].alias("window_start"))
 
 
 def backlog_readings(parsed: DataFrame) -> DataFrame:
-    """The queue readings with more callers waiting than there are agents."""
-    return queue_readings(parsed).where(F.col("waiting") > F.col("total_agents"))
-
-
-def queue_window(time: str = "captured_at") -> Column:
-    return F.window(time, QUEUE_WINDOW, QUEUE_WINDOW_STEP)
+    """The usable polls with more callers ``waiting`` than there are agents."""
+    backlog = _with_waiting(parsed).where(F.col("waiting") > F.col("total_agents"))
+    return backlog.select(*POLL, "waiting")
 
 
 def queue_windows(readings: DataFrame) -> DataFrame:
-    """Queue length per site over sliding windows, from distinct queue readings."""
-    return readings.groupBy("site", queue_window()["start"].alias("window_start")).agg(
-        F.count("*").alias("polls"),
-        F.max("waiting").alias("max_waiting"),
-        F.avg("waiting").alias("mean_waiting"),
+    """Queue length per site and sliding window, from :func:`window_readings`."""
+    return (
+        readings.distinct()
+        .groupBy("site", "window_start")
+        .agg(
+            F.count("*").alias("polls"),
+            F.max("waiting").alias("max_waiting"),
+            F.avg("waiting").alias("mean_waiting"),
+        )
     )
 
 
-def backlog_episodes(readings: DataFrame) -> DataFrame:
-    """The episodes in which callers pile up at a site, from distinct backlog readings."""
-    episodes = unbroken_runs(readings, ["site"], "captured_at", EPISODE_GAP, peaks=["waiting"])
+def backlog_episodes(readings: DataFrame, max_gap: timedelta = EPISODE_GAP) -> DataFrame:
+    """The episodes in which callers pile up at a site, from :func:`backlog_readings`."""
+    polls = readings.distinct()
+    episodes = unbroken_runs(polls, ["site"], "captured_at", max_gap, peaks=["waiting"])
     return episodes.withColumnsRenamed({"readings": "polls", "waiting": "peak_waiting"})
 
 
+def _with_waiting(parsed: DataFrame) -> DataFrame:
+    return usable(parsed).withColumnRenamed("grp_queue_calls", "waiting")
+
+
 def _agent_readings(parsed: DataFrame, *fields: str) -> DataFrame:
     """One reading per site, agent and time: that of the last poll, and in it the first entry."""
     agents = agent_rows(usable(parsed)).where(F.col("agt_id").isNotNull())

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from yardbook.functions.columns import literal_map, union_all
 from yardbook.functions.dates import month_of
-from yardbook.functions.numbers import cents, cents_or_zero, sum_cents
+from yardbook.functions.numbers import exact_sum, from_units, to_units
 from yardbook.functions.text import MISSING_TEXT, folded
 from yardbook.sources.feeds import STAMP, Feed
 
@@ -19,8 +19,8 @@ def route_scorecard(route_work: DataFrame, invoices: DataFrame, current: DataFra
     """Each route's monthly billing beside its field revenue and its open invoice balance."""
     route = ["branch", "month", "routename"]
     sources = [
-        _by_load_month(route_work).select(*route, cents("amountbilled").alias("billed")),
-        _by_load_month(invoices).select(*route, cents("balance").alias("open_balance")),
+        _by_load_month(route_work).select(*route, to_units("amountbilled").alias("billed")),
+        _by_load_month(invoices).select(*route, to_units("balance").alias("open_balance")),
         _field_work(current).fillna({"routename": MISSING_TEXT}).select(*route, "field_amount"),
     ]
     billed, field = F.sum("billed"), F.sum("field_amount")
@@ -28,10 +28,10 @@ def route_scorecard(route_work: DataFrame, invoices: DataFrame, current: DataFra
         union_all(sources)
         .groupBy("branch", "month", folded("routename"))
         .agg(
-            cents(billed).alias("billed"),
-            cents(field).alias("field_revenue"),
-            cents(billed - field).alias("billing_gap"),
-            cents(F.sum("open_balance")).alias("open_balance"),
+            from_units(billed).alias("billed"),
+            from_units(field).alias("field_revenue"),
+            from_units(billed - field).alias("billing_gap"),
+            from_units(F.sum("open_balance")).alias("open_balance"),
         )
     )
 
@@ -40,7 +40,9 @@ def commission_reconciliation(employee_totals: DataFrame, current: DataFrame) ->
     """The monthly totals on which commission is paid, beside each employee's own orders."""
     key = ["employeenumber", "month"]
     claimed = _by_load_month(employee_totals).select(
-        *key, cents("completedamount").alias("reported"), cents("commissionamount").alias("paid")
+        *key,
+        to_units("completedamount").alias("reported"),
+        to_units("commissionamount").alias("paid"),
     )
     reported, field, commission = F.sum("reported"), F.sum("field_amount"), F.sum("paid")
     return (
@@ -48,11 +50,11 @@ def commission_reconciliation(employee_totals: DataFrame, current: DataFrame) ->
         .where(F.col("employeenumber") != 0)
         .groupBy(*key)
         .agg(
-            cents(reported).alias("reported_amount"),
-            cents(field).alias("field_amount"),
-            cents(reported - field).alias("difference"),
-            cents(commission).alias("commission"),
-            F.try_divide(commission.cast("double"), field).alias("commission_rate"),
+            from_units(reported).alias("reported_amount"),
+            from_units(field).alias("field_amount"),
+            from_units(reported - field).alias("difference"),
+            from_units(commission).alias("commission"),
+            F.try_divide(commission, field).alias("commission_rate"),
         )
     )
 
@@ -73,8 +75,8 @@ def receivables_aging(ledger: DataFrame, as_of: date) -> DataFrame:
         .groupBy("branch", folded("routename"))
         .agg(
             F.count("*").alias("open_invoices"),
-            sum_cents(balance).alias("open_balance"),
-            *(sum_cents(F.when(inside, balance)).alias(name) for name, inside in buckets.items()),
+            exact_sum(balance).alias("open_balance"),
+            *(exact_sum(F.when(inside, balance)).alias(name) for name, inside in buckets.items()),
         )
     )
 
@@ -83,7 +85,7 @@ def control_totals(reports: Mapping[Feed, DataFrame]) -> DataFrame:
     """The rows and the sum of every measure per report, branch and month, to tick off a load."""
 
     def totals(feed: Feed, rows: DataFrame) -> DataFrame:
-        sums = literal_map({name: sum_cents(name) for name in feed.measures})
+        sums = literal_map({name: exact_sum(name) for name in feed.measures})
         months = rows.groupBy(F.lit(feed.name).alias("report"), "branch", STAMP)
         return months.agg(F.count("*").alias("row_count"), sums.alias("totals"))
 
@@ -99,6 +101,7 @@ def _by_load_month(loaded: DataFrame) -> DataFrame:
 
 
 def _field_work(current: DataFrame) -> DataFrame:
+    amount = F.zeroifnull(to_units("completedamount"))
     return current.dropna(subset="completeddate").withColumns(
-        {"month": month_of("completeddate"), "field_amount": cents_or_zero("completedamount")}
+        {"month": month_of("completeddate"), "field_amount": amount}
     )

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from yardbook.functions.columns import union_all
-from yardbook.functions.dates import month_of
-from yardbook.functions.numbers import finite
+from yardbook.functions.dates import days_within_month, month_of
+from yardbook.functions.numbers import exact_sum, finite
 from yardbook.functions.text import fold
 from yardbook.operators.joins import lookup_join
 from yardbook.operators.ordering import exact_medians
@@ -86,17 +86,14 @@ def dose_outliers(
 
 def monthly_product_usage(lines: DataFrame) -> DataFrame:
     """Use of each product per branch and month. Lines that are equal throughout count once."""
-    quantity_type = "decimal(18,3)"
-    quantity = F.sum(finite("materialquantity").cast(quantity_type))
     return (
         _with_product(lines.dropna(subset=["completeddate", "itemdescription"]).distinct())
         .groupBy("branch", month_of("completeddate").alias("month"), *_PRODUCT)
         .agg(
             F.count("*").alias("line_count"),
             F.count_distinct("accountnum").alias("accounts"),
-            # One bit per day of the month saves a second distinct count, which would copy all rows.
-            F.expr("bigint(bit_count(bit_or(shiftleft(1L, day(completeddate))))) AS days_used"),
-            F.zeroifnull(quantity).cast(quantity_type).alias("quantity"),
+            days_within_month("completeddate").alias("days_used"),
+            exact_sum(finite("materialquantity"), 3, "decimal(18,3)").alias("quantity"),
         )
     )
 

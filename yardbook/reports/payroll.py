@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from yardbook.cleaning.payroll import DAY_COLUMNS, OVERTIME_COLUMNS, PAID_COLUMNS
-from yardbook.functions.columns import add_up
+from yardbook.functions.columns import add_up, computed_once
 from yardbook.functions.names import PERSON, payroll_name, work_order_name
-from yardbook.functions.numbers import cents, sum_cents
+from yardbook.functions.numbers import MONEY, exact_sum, from_units, to_units
 from yardbook.functions.text import MISSING_TEXT
 from yardbook.operators.components import cluster_by_shared_links
 from yardbook.operators.edit_distance import edit_distance_join
@@ -26,7 +26,7 @@ def match_exceptions(orders: DataFrame, payroll: DataFrame) -> DataFrame:
         F.count_distinct("employeenumber").alias("employee_numbers")
     )
     payees = paid_hours(payroll).groupBy(*PERSON).agg(
-        F.count("*").alias("pay_codes"), sum_cents("total_hours").alias("total_hours")
+        F.count("*").alias("pay_codes"), F.sum("total_hours").cast(MONEY).alias("total_hours")
     )
     issue = F.when(codes == 0, NO_PAYROLL).when(numbers == 0, NO_WORK).otherwise("ambiguous")
     return (
@@ -67,16 +67,17 @@ def identity_clusters(orders: DataFrame, payroll: DataFrame) -> DataFrame:
 
 def sum_audit(payroll: DataFrame) -> DataFrame:
     """The rows whose days or pay categories do not add up to their stated total."""
-    stated = F.col("stated_hours")
-    return payroll.select(
-        "branch",
-        "start_of_week",
-        "emp_code",
-        "name",
-        cents(add_up(map(cents, DAY_COLUMNS))).alias("day_hours"),
-        cents(add_up(map(cents, (*PAID_COLUMNS, "unpaid")))).alias("category_hours"),
-        cents("total").alias("stated_hours"),
-    ).where((F.col("day_hours") != stated) | (F.col("category_hours") != stated))
+    row = ["branch", "start_of_week", "emp_code", "name"]
+    sums = {
+        "day_hours": add_up(map(to_units, DAY_COLUMNS)),
+        "category_hours": add_up(map(to_units, (*PAID_COLUMNS, "unpaid"))),
+        "stated_hours": to_units("total"),
+    }
+    return (
+        payroll.select(*row, computed_once(sums))
+        .where(F.least(*sums) != F.greatest(*sums))
+        .withColumns({name: from_units(name) for name in sums})
+    )
 
 
 def overtime_streaks(payroll: DataFrame) -> DataFrame:
@@ -87,7 +88,7 @@ def overtime_streaks(payroll: DataFrame) -> DataFrame:
         payroll.where(F.col("emp_code") != MISSING_TEXT)
         .distinct()
         .groupBy("emp_code", "start_of_week")
-        .agg(F.sum(add_up(map(cents, OVERTIME_COLUMNS))).alias("overtime"))
+        .agg(F.sum(add_up(map(to_units, OVERTIME_COLUMNS))).alias("overtime"))
         .where(F.col("overtime") > 0)
         .withColumn("starts", ~days_since.eqNullSafe(7))
         .withColumn("streak", F.count_if("starts").over(in_order))
@@ -96,7 +97,7 @@ def overtime_streaks(payroll: DataFrame) -> DataFrame:
             F.min("start_of_week").alias("first_week"),
             F.max("start_of_week").alias("last_week"),
             F.count("*").alias("weeks"),
-            sum_cents("overtime").alias("overtime_hours"),
+            from_units(F.sum("overtime")).alias("overtime_hours"),
         )
         .drop("streak")
     )
@@ -116,7 +117,7 @@ def timesheet_mismatches(orders: DataFrame, payroll: DataFrame) -> DataFrame:
         .join(jobs.select(*PERSON).distinct(), PERSON, "left_semi")
         .select(*PERSON, "start_of_week", days)
         .groupBy(*PERSON, F.date_add("start_of_week", "weekday").alias("work_date"))
-        .agg(sum_cents("hours").alias("hours"))
+        .agg(exact_sum("hours").alias("hours"))
     )
     worked, paid = F.col("jobs") > 0, F.col("hours") > 0
     return (

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from yardbook.functions.numbers import cents, sum_cents
+from yardbook.functions.numbers import exact_sum, from_units, to_units
 from yardbook.functions.text import MISSING_TEXT, fold
 from yardbook.session import materialize
 from yardbook.sources.feeds import STAMP
@@ -27,17 +27,18 @@ def rollforward_audit(growth: DataFrame) -> DataFrame:
         _known_accounts(growth)
         .groupBy(*PROGRAM, "month")
         .agg(
-            sum_cents("annualstart").alias("start"),
-            sum_cents("annualend").alias("end"),
-            _net_annual().alias("net"),
+            F.sum(to_units("annualstart")).alias("start"),
+            F.sum(to_units("annualend")).alias("end"),
+            _net_annual_cents().alias("net"),
         )
         .select(
             *PROGRAM,
             "month",
-            cents(end - start - F.col("net")).alias("movement_gap"),
-            F.when(follows_on, cents(start - F.lag(end).over(in_order))).alias("carry_gap"),
+            (end - start - F.col("net")).alias("movement_gap"),
+            F.when(follows_on, start - F.lag(end).over(in_order)).alias("carry_gap"),
         )
         .where((F.col("movement_gap") != 0) | (F.col("carry_gap") != 0))
+        .withColumns({gap: from_units(gap) for gap in ("movement_gap", "carry_gap")})
     )
 
 
@@ -45,17 +46,17 @@ def monthly_churn(growth: DataFrame) -> DataFrame:
     """Programs gained and lost per month and category, with churn by count and by value."""
 
     def share(lost: str, held: str) -> Column:
-        return F.try_divide(sum_cents(lost).cast("double"), sum_cents(held))
+        return F.try_divide(F.sum(to_units(lost)), F.sum(to_units(held)))
 
     return (
         by_program(growth)
         .groupBy("month", "category")
         .agg(
-            sum_cents("prgcountstart").alias("programs_start"),
-            sum_cents("prgcountbetween").alias("programs_added"),
-            sum_cents("prgcountcancelbetween").alias("programs_cancelled"),
-            sum_cents("prgcountend").alias("programs_end"),
-            _net_annual().alias("net_annual"),
+            exact_sum("prgcountstart").alias("programs_start"),
+            exact_sum("prgcountbetween").alias("programs_added"),
+            exact_sum("prgcountcancelbetween").alias("programs_cancelled"),
+            exact_sum("prgcountend").alias("programs_end"),
+            from_units(_net_annual_cents()).alias("net_annual"),
             share("prgcountcancelbetween", "prgcountstart").alias("churn_rate"),
             share("annualcancelbetween", "annualstart").alias("value_churn_rate"),
         )
@@ -136,5 +137,5 @@ def _holdings(growth: DataFrame) -> DataFrame:
     return _known_accounts(growth).where(F.col("prgcountend") > 0)
 
 
-def _net_annual() -> Column:
-    return cents(sum_cents("annualbetween") - sum_cents("annualcancelbetween"))
+def _net_annual_cents() -> Column:
+    return F.sum(to_units("annualbetween")) - F.sum(to_units("annualcancelbetween"))

@@ -9,7 +9,7 @@ from yardbook.cleaning.services import resolve_mapping
 from yardbook.functions.columns import union_all
 from yardbook.functions.dates import month_of
 from yardbook.functions.events import keyword_service
-from yardbook.functions.numbers import sum_cents
+from yardbook.functions.numbers import MONEY, exact_sum, from_units, to_units
 from yardbook.functions.text import fold, folded
 from yardbook.sources.feeds import STAMP
 
@@ -53,12 +53,12 @@ def mapping_impact(orders: DataFrame) -> DataFrame:
     return (
         orders.dropna(subset="woheaderid")
         .groupBy(event, fold("service").alias("mapped_service"))
-        .agg(F.count("*").alias("row_count"), sum_cents("completedamount").alias("revenue"))
+        .agg(F.count("*").alias("row_count"), exact_sum("completedamount").alias("revenue"))
         .groupBy(F.lower(keyword_service("event")).alias("keyword_service"), "mapped_service")
         .agg(
             F.sum("row_count").alias("row_count"),
             F.count("event").alias("events"),
-            sum_cents("revenue").alias("revenue"),
+            F.sum("revenue").cast(MONEY).alias("revenue"),
         )
     )
 
@@ -85,16 +85,15 @@ def revenue_rollup(current: DataFrame) -> DataFrame:
     levels = ["month", "service", "branch", "routename"]
     month = month_of("completeddate").alias("month")
     depth = (len(levels) - F.bit_count(F.grouping_id())).alias("depth")
+    cents = F.zeroifnull(to_units("completedamount")).alias("cents")
     return (
-        current.select(
-            month, folded("service"), "branch", folded("routename"), "accountid", "completedamount"
-        )
+        current.select(month, folded("service"), "branch", folded("routename"), "accountid", cents)
         .rollup(*levels)
         .agg(
             depth,
             F.count("*").alias("jobs"),
             F.count_distinct("accountid").alias("accounts"),
-            sum_cents("completedamount").alias("revenue"),
+            from_units(F.sum("cents")).alias("revenue"),
         )
         .select("depth", *levels, "jobs", "accounts", "revenue")
     )

@@ -14,7 +14,7 @@ from yardbook.functions.columns import add_up
 from yardbook.functions.dates import week_of
 from yardbook.functions.events import is_recall
 from yardbook.functions.names import PERSON, payroll_name, work_order_name
-from yardbook.functions.numbers import cents, cents_or_zero, ratio, sum_cents
+from yardbook.functions.numbers import MONEY, exact_sum, from_units, ratio, to_units
 from yardbook.functions.text import fold, folded
 from yardbook.operators.joins import lookup_join
 from yardbook.sources.feeds import STAMP
@@ -26,16 +26,19 @@ def week_productivity(orders: DataFrame, payroll: DataFrame) -> DataFrame:
     """Revenue per paid hour for each employee and week, with that week's hours counted once."""
     staffed = orders.withColumnRenamed(STAMP, "week").dropna(subset="employeenumber")
     work = staffed.groupBy(*_EMPLOYEE_WEEK).agg(
-        F.count_distinct("woheaderid").alias("jobs"), sum_cents("completedamount").alias("revenue")
+        F.count_distinct("woheaderid").alias("jobs"), exact_sum("completedamount").alias("revenue")
     )
     names = staffed.select(*_EMPLOYEE_WEEK, *work_order_name()).distinct()
     paid = payroll.groupBy(F.col(STAMP).alias("week"), *payroll_name(), "emp_code").agg(
-        F.sum(add_up(map(cents, PAID_COLUMNS))).alias("hours")
+        F.sum(add_up(map(to_units, PAID_COLUMNS))).alias("hours")
     )
     pay = (
         names.join(paid, ["week", *PERSON])
         .groupBy(*_EMPLOYEE_WEEK)
-        .agg(F.count_distinct("emp_code").alias("pay_codes"), sum_cents("hours").alias("paid_hours"))
+        .agg(
+            F.count_distinct("emp_code").alias("pay_codes"),
+            from_units(F.sum("hours")).alias("paid_hours"),
+        )
     )
     return (
         work.join(pay, _EMPLOYEE_WEEK, "left")
@@ -54,7 +57,7 @@ def leaderboard(current: DataFrame, places: int = 10) -> DataFrame:
         .groupBy(F.col(STAMP).alias("week"), folded("service"), "employeenumber")
         .agg(
             F.count_distinct("completeddate").alias("day_worked"),
-            sum_cents("completedamount").alias("revenue"),
+            exact_sum("completedamount").alias("revenue"),
         )
         .withColumn("dollar_per_day", ratio("revenue", "day_worked"))
         .withColumn("place", F.row_number().over(ranking))
@@ -70,12 +73,12 @@ def revenue_trend(current: DataFrame) -> DataFrame:
     in_order = Window.partitionBy("employeenumber").orderBy(F.unix_date("week"))
 
     def revenue_of_days(first: int, last: int) -> Column:
-        return cents_or_zero(F.sum("revenue").over(in_order.rangeBetween(first, last)))
+        return F.zeroifnull(F.sum("revenue").over(in_order.rangeBetween(first, last))).cast(MONEY)
 
     return (
         current.dropna(subset=["employeenumber", "completeddate"])
         .groupBy("employeenumber", week_of("completeddate").alias("week"))
-        .agg(F.count("*").alias("jobs"), sum_cents("completedamount").alias("revenue"))
+        .agg(F.count("*").alias("jobs"), exact_sum("completedamount").alias("revenue"))
         .withColumns(
             {
                 "previous_revenue": revenue_of_days(-7, -7),

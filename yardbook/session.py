@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-import functools
+import contextvars
 import tempfile
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -27,6 +28,9 @@ DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_application_folders: dict[tuple[str, str], str] = {}
+_scope_folder: contextvars.ContextVar[str | None] = contextvars.ContextVar("scope", default=None)
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -38,9 +42,35 @@ def build_session(
     return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+@contextmanager
+def with_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Change a session setting for the length of a ``with`` block."""
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def scratch_path(spark: SparkSession, label: str) -> str:
-    """A fresh path under ``spark.checkpoint.dir`` that lasts until the application ends."""
-    return f"{_scratch_root(spark, _shared_folder(spark))}/{label}-{uuid.uuid4().hex[:12]}"
+    """A fresh path under ``spark.checkpoint.dir``.
+
+    It lasts until the enclosing :func:`scratch_scope` ends or, without one, the application.
+    """
+    folder = _scope_folder.get() or _application_folder(spark)
+    return f"{folder}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Discard the intermediate results of a block when it ends, as a long-running job must."""
+    with Folder(spark, _application_folder(spark)).new_child_for_block("scope") as folder:
+        token = _scope_folder.set(folder)
+        try:
+            yield
+        finally:
+            _scope_folder.reset(token)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -58,21 +88,27 @@ def materialize(rows: DataFrame) -> DataFrame:
 def in_parallel(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     """Submit independent Spark actions together. All finish before a failure is raised."""
     with ThreadPoolExecutor(max_workers=len(actions) or 1) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        running = [
+            pool.submit(contextvars.copy_context().run, inheritable_thread_target(spark)(action))
+            for action in actions
+        ]
     return [action.result() for action in running]
 
 
+def _application_folder(spark: SparkSession) -> str:
+    """This application's own subfolder of the shared one."""
+    shared = _shared_folder(spark)
+    key = (spark.sparkContext.applicationId, shared)
+    if key not in _application_folders:
+        _application_folders[key] = Folder(spark, shared).new_child_until_exit("yardbook")
+    return _application_folders[key]
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder
-    if context.master.partition("[")[0] != "local":
+    if not context.master.startswith("local"):
         raise YardbookError("set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="yardbook-"))
-    return context.getCheckpointDir()
-
-
-@functools.lru_cache(maxsize=16)
-def _scratch_root(spark: SparkSession, shared_folder: str) -> str:
-    return Folder(spark, shared_folder).new_temporary_child("yardbook")
+    return f"file:{tempfile.gettempdir()}"

@@ -2,19 +2,22 @@
 
 Spark's overwrite modes delete old files before the new ones are safely in place, one partition at
 a time, so a job that stops halfway would lose rows. Here Spark writes every change to a fresh
-folder, and a small JSON file then names the folders that make up the table::
+folder, which is published by a small JSON file that names the folders making up the table::
 
     work_orders/write=20240626T060000-1f3a9c2e/lastupdateddate=2024-06-16/part-....parquet
     work_orders/_versions/000000000007.json
 
 Nothing is ever deleted or modified: a failed job leaves the table as it was, and a reader keeps
-the version that it opened.
+the version that it opened. Jobs use only ``read``, ``append``, ``overwrite`` and
+``replace_periods``, so a deployment with a transactional table format can put that in their place.
 """
 
 from __future__ import annotations
 
+import bisect
 import json
 import uuid
+from collections import Counter
 from collections.abc import Container
 from dataclasses import dataclass
 from datetime import UTC, date, datetime
@@ -22,17 +25,22 @@ from datetime import UTC, date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from yardbook.errors import ConcurrentWriteError, SchemaError
+from yardbook.errors import ConcurrentWriteError, SchemaError, StreamProgressError
 from yardbook.folders import Folder
 
 
 @dataclass(frozen=True)
 class TableSpec:
-    """A table's name, its columns as DDL, and the date column by which it is kept, if any."""
+    """A table's name, its columns as DDL, and the date column by which it is kept, if any.
+
+    Rows are normally shuffled by period before they are written, to get few and large files.
+    ``arrives_by_period`` spares that shuffle for rows that come straight from period files.
+    """
 
     name: str
     columns: str
     period: str | None = None
+    arrives_by_period: bool = False
 
 
 @dataclass(frozen=True)
@@ -60,18 +68,29 @@ class Table:
         self.spark = spark
         self.path = path
         self.period = spec.period
+        self._arrives_by_period = spec.arrives_by_period
         self._declared = StructType.fromDDL(spec.columns)
         self._versions = Folder(spark, f"{path}/_versions")
-        latest = max((name for name in self._versions.names() if name[0].isdigit()), default=None)
-        state = json.loads(self._versions.read_text(latest)) if latest else {}
-        self.version: int = state.get("version", 0)
+        self.version = _latest_version(self._versions)
+        state = json.loads(self._versions.read_text(_file_of(self.version))) if self.version else {}
         self.schema = StructType.fromJson(state["schema"]) if state else self._declared
         self.folders: list[str] = state.get("folders", [])
         self._last_batch: int = state.get("last_batch", -1)
+        self._last_batch_folders: list[str] = state.get("last_batch_folders", [])
 
     def periods(self) -> list[date]:
         """The periods that hold rows, oldest first."""
-        return sorted({_period_of(folder) for folder in self.folders})
+        return sorted(self.folders_per_period())
+
+    def folders_per_period(self) -> Counter[date]:
+        return Counter(map(_period_of, self.folders))
+
+    def superseded_folders(self) -> list[str]:
+        """Paths that only earlier versions or failed writes used, for a retention job to expire."""
+        found = _subfolders(self.spark, self.path)
+        if self.period:
+            found = [f"{w}/{p}" for w in found for p in _subfolders(self.spark, f"{self.path}/{w}")]
+        return [f"{self.path}/{folder}" for folder in sorted(set(found) - set(self.folders))]
 
     def read(self, periods: Container[date] | None = None) -> DataFrame:
         """The stored rows, of all periods or of the given ones. Other periods are not listed."""
@@ -82,49 +101,57 @@ class Table:
         paths = [f"{self.path}/{folder}" for folder in wanted]
         return reader.option("basePath", self.path).parquet(*paths).to(self.schema)
 
-    def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
-        """Add rows. A stream passes its ``batch_id``, so that a replayed batch is added once."""
-        if batch_id is None or batch_id > self._last_batch:
-            self._commit(rows, self.folders, self.schema, batch_id)
+    def append(self, rows: DataFrame) -> None:
+        self._change(self.folders, self.schema, rows)
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace all rows, and any columns that earlier writes added to the declared ones."""
-        self._commit(rows, [], self._declared)
+        self._change([], self._declared, rows)
 
     def replace_periods(self, periods: Container[date], rows: DataFrame) -> None:
         """Drop the given periods and add the rows, in one step."""
-        kept = [folder for folder in self.folders if _period_of(folder) not in periods]
-        self._commit(rows, kept, self.schema)
-
-    def _commit(
-        self, rows: DataFrame, kept: list[str], base: StructType, batch_id: int | None = None
-    ) -> None:
+        self._change([f for f in self.folders if _period_of(f) not in periods], self.schema, rows)
+
+    def append_batch(self, rows: DataFrame, batch_id: int) -> list[date]:
+        """Add a stream's batch once, however often it is replayed, and return its periods."""
+        if batch_id < self._last_batch:
+            raise StreamProgressError(f"{self.path} is ahead of its stream's saved progress")
+        if batch_id > self._last_batch:
+            schema = self._widened(self.schema, rows.schema)
+            added = self._write(rows)
+            self._publish(schema, self.folders + added, batch_id, added)
+        return sorted(map(_period_of, self._last_batch_folders))
+
+    def _change(self, kept: list[str], base: StructType, rows: DataFrame) -> None:
         schema = self._widened(base, rows.schema)
         folders = kept + self._write(rows)
-        if self.version and folders == self.folders:
-            return
-        version = self.version + 1
-        last_batch = self._last_batch if batch_id is None else batch_id
-        state = {
-            "version": version,
-            "schema": schema.jsonValue(),
-            "folders": folders,
-            "last_batch": last_batch,
-        }
-        if not self._versions.publish_text(f"{version:012d}.json", json.dumps(state)):
-            raise ConcurrentWriteError(f"{self.path} changed during this run; run the job again")
-        self.version, self.schema, self.folders = version, schema, folders
-        self._last_batch = last_batch
+        if folders != self.folders or not self.version:
+            self._publish(schema, folders, self._last_batch, self._last_batch_folders)
 
     def _write(self, rows: DataFrame) -> list[str]:
-        """Write rows to a new folder. Rebalancing splits a large period over many files."""
+        """Write rows to a new folder. Rebalancing splits a large period over many tasks."""
         name = f"write={datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
         path = f"{self.path}/{name}"
         if self.period is None:
             rows.write.parquet(path)
             return [name]
-        rows.hint("rebalance", self.period).write.partitionBy(self.period).parquet(path)
-        return [f"{name}/{part}" for part in Folder(self.spark, path).names() if "=" in part]
+        grouped = rows if self._arrives_by_period else rows.hint("rebalance", self.period)
+        grouped.write.partitionBy(self.period).parquet(path)
+        return [f"{name}/{part}" for part in _subfolders(self.spark, path)]
+
+    def _publish(
+        self, schema: StructType, folders: list[str], batch_id: int, batch_folders: list[str]
+    ) -> None:
+        state = {
+            "schema": schema.jsonValue(),
+            "folders": folders,
+            "last_batch": batch_id,
+            "last_batch_folders": batch_folders,
+        }
+        if not self._versions.publish_text(_file_of(self.version + 1), json.dumps(state)):
+            raise ConcurrentWriteError(f"{self.path} changed during this run; run the job again")
+        self.version, self.schema, self.folders = self.version + 1, schema, folders
+        self._last_batch, self._last_batch_folders = batch_id, batch_folders
 
     def _widened(self, base: StructType, incoming: StructType) -> StructType:
         """The table's columns plus the new ones among ``incoming``, matched by name."""
@@ -140,5 +167,21 @@ class Table:
         return StructType(base.fields + added)
 
 
+def _file_of(version: int) -> str:
+    return f"{version:012d}.json"
+
+
+def _latest_version(versions: Folder) -> int:
+    """Versions have no gaps, so a search finds the last without listing years of them."""
+    beyond = 1
+    while versions.has(_file_of(beyond)):
+        beyond *= 2
+    return bisect.bisect_left(range(1, beyond), True, key=lambda n: not versions.has(_file_of(n)))
+
+
+def _subfolders(spark: SparkSession, path: str) -> list[str]:
+    return [name for name in Folder(spark, path).names() if "=" in name]
+
+
 def _period_of(folder: str) -> date:
     return date.fromisoformat(folder.rpartition("=")[2])

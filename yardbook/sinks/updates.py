@@ -6,8 +6,7 @@ be stopped at any point and run again.
 
 from __future__ import annotations
 
-from collections import Counter
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -63,18 +62,30 @@ def replace_matching(table: Table, rows: DataFrame, keys: DataFrame) -> None:
         table.replace_periods(touched, updated)
 
 
-def append_unseen(table: Table, rows: DataFrame, identity: Sequence[str]) -> None:
-    """Add the rows whose ``identity`` columns match no stored row of the same period.
-
-    Nulls count as equal. ``rows`` is evaluated twice, so a costly input should be materialized.
-    """
+def append_unseen(table: Table, rows: DataFrame, key: str) -> None:
+    """Add the rows whose ``key`` their period does not hold yet. ``rows`` is evaluated twice."""
     if table.folders:
         stored = table.read(distinct_dates(rows, table.period))
-        seen = stored.select(F.struct(*identity).alias("seen"))
-        rows = rows.join(seen, F.struct(*identity) == F.col("seen"), "left_anti")
+        rows = rows.join(stored.select(key), key, "left_anti")
     table.append(rows)
 
 
+def append_distinct(table: Table, rows: DataFrame) -> None:
+    """Add one copy of each row that equals no stored row. ``rows`` is evaluated twice.
+
+    One aggregation drops both kinds of repeat, and thins out copies before they are shuffled.
+    """
+    stored = table.read(distinct_dates(rows, table.period) if table.folders else [])
+    table.append(
+        stored.select(*rows.columns, F.lit(False).alias("is_new"))
+        .union(rows.withColumn("is_new", F.lit(True)))
+        .groupBy(*rows.columns)
+        .agg(F.bool_and("is_new").alias("is_new"))
+        .where("is_new")
+        .drop("is_new")
+    )
+
+
 def merge_by_key(
     table: Table, rows: DataFrame, key: str, resolve: Callable[[DataFrame], DataFrame]
 ) -> None:
@@ -94,13 +105,12 @@ def merge_by_key(
     table.replace_periods(touched, stored.join(incoming, key, "left_anti").unionByName(merged))
 
 
-def compact(table: Table) -> None:
-    """Rewrite the periods that frequent appends have spread over several folders."""
+def compact(table: Table, max_folders: int = 16) -> None:
+    """Rewrite each period that appends have spread over more than ``max_folders`` folders."""
     if table.period is None:
-        if len(table.folders) > 1:
+        if len(table.folders) > max_folders:
             table.overwrite(table.read())
         return
-    pieces = Counter(folder.rpartition("=")[2] for folder in table.folders)
-    scattered = [date.fromisoformat(period) for period, count in pieces.items() if count > 1]
+    scattered = [day for day, count in table.folders_per_period().items() if count > max_folders]
     if scattered:
         table.replace_periods(scattered, table.read(scattered))

@@ -34,7 +34,7 @@ class Exports:
 
     def delivered(self, feed: Feed) -> DataFrame:
         """As :meth:`rows`, but a feed that was never delivered has no rows instead of failing."""
-        if Folder(self.spark, self._path(feed.source)).exists():
+        if Folder(self.spark, self.folder).has(f"{feed.source}.parquet"):
             return self.rows(feed)
         return self.spark.read.schema(ddl({**feed.columns, **feed.origin})).parquet()
 

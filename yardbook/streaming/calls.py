@@ -9,22 +9,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from yardbook.jobs.calls import CALL_DATE, SNAPSHOT, refresh_snapshot, with_call_date
-from yardbook.operators.runs import interval
 from yardbook.periods import Span
 from yardbook.reports import calls
-from yardbook.session import materialize
 from yardbook.sinks.table import TableSpec, Warehouse
-from yardbook.sinks.updates import append_unseen, distinct_dates
+from yardbook.sinks.updates import compact
 from yardbook.sources.polls import parse_polls
-from yardbook.streaming.runner import start
+from yardbook.streaming.runner import keep_summary, start
 
 POLLING_INTERVAL = "5 minutes"
 
-_READING = f"""poll_id bigint, site string, captured_at timestamp_ntz, waiting bigint,
-    total_agents bigint, {CALL_DATE} date"""
-_QUEUE_READINGS = TableSpec("stream_state/queue_readings", _READING, CALL_DATE)
-_BACKLOG_READINGS = TableSpec("stream_state/backlog_readings", _READING, CALL_DATE)
-
 QUEUE_WINDOWS = TableSpec(
     "call_queue_windows",
     f"""site string, window_start timestamp_ntz, polls bigint, max_waiting bigint,
@@ -38,6 +31,14 @@ BACKLOG_EPISODES = TableSpec(
     CALL_DATE,
 )
 
+_READING = f"poll_id bigint, site string, waiting bigint, {CALL_DATE} date"
+_WINDOW_READINGS = TableSpec(
+    "stream_state/window_readings", f"{_READING}, window_start timestamp_ntz", CALL_DATE
+)
+_BACKLOG_READINGS = TableSpec(
+    "stream_state/backlog_readings", f"{_READING}, captured_at timestamp_ntz", CALL_DATE
+)
+
 
 def keep_snapshot(
     warehouse: Warehouse, polls: DataFrame, every: str | None = POLLING_INTERVAL
@@ -52,19 +53,12 @@ def keep_queue_windows(
     warehouse: Warehouse, polls: DataFrame, every: str | None = POLLING_INTERVAL
 ) -> StreamingQuery:
     """Keep the sliding windows of queue length current, in a table kept by their starting day."""
+    stream = with_call_date(calls.window_readings(parse_polls(polls)), "window_start")
 
-    def apply_batch(batch: DataFrame, _: int) -> None:
-        arrived = materialize(batch.distinct())
-        readings = warehouse.table(_QUEUE_READINGS)
-        append_unseen(readings, arrived, ["poll_id"])
-        days = distinct_dates(arrived, F.to_date(calls.queue_window()["start"]))
-        reach = {*days, *(day + timedelta(days=1) for day in days)}
-        windows = with_call_date(calls.queue_windows(readings.read(reach)), "window_start")
-        revised = windows.where(F.col(CALL_DATE).isin(*days))
-        warehouse.table(QUEUE_WINDOWS).replace_periods(days, revised)
+    def summarize(readings: DataFrame) -> DataFrame:
+        return with_call_date(calls.queue_windows(readings), "window_start")
 
-    stream = with_call_date(calls.queue_readings(parse_polls(polls)))
-    return start(warehouse, QUEUE_WINDOWS.name, stream, apply_batch, every)
+    return keep_summary(warehouse, stream, _WINDOW_READINGS, QUEUE_WINDOWS, summarize, every)
 
 
 def keep_backlog_episodes(
@@ -72,23 +66,21 @@ def keep_backlog_episodes(
 ) -> StreamingQuery:
     """Keep the backlog episodes current, in a table kept by the day on which they end.
 
-    A poll can extend or join only episodes that end at most one gap before it. Those are found
+    A poll can extend or join only episodes that end on the day before it or later. Those are found
     again from the stored readings, going back to where the earliest of them began.
     """
 
-    def apply_batch(batch: DataFrame, _: int) -> None:
-        arrived = materialize(batch.distinct())
-        reach = F.to_date(F.min("captured_at") - interval(calls.EPISODE_GAP))
-        first_day = arrived.agg(reach).first()[0]
-        if first_day is None:
-            return
+    def apply_batch(batch: DataFrame, batch_id: int) -> None:
         readings, episodes = warehouse.table(_BACKLOG_READINGS), warehouse.table(BACKLOG_EPISODES)
-        append_unseen(readings, arrived, ["poll_id"])
-        unsettled = Span(first=first_day)
-        earliest_start = F.least(F.to_date(F.min("started_at")), F.lit(first_day))
+        days = readings.append_batch(batch, batch_id)
+        if not days:
+            return
+        unsettled = Span(first=days[0] - timedelta(days=1))
+        earliest_start = F.least(F.to_date(F.min("started_at")), F.lit(unsettled.first))
         since = episodes.read(unsettled).agg(earliest_start).first()[0]
         found = with_call_date(calls.backlog_episodes(readings.read(Span(first=since))), "ended_at")
         episodes.replace_periods(unsettled, found.where(unsettled.holds(CALL_DATE)))
+        compact(readings)
 
     stream = with_call_date(calls.backlog_readings(parse_polls(polls)))
     return start(warehouse, BACKLOG_EPISODES.name, stream, apply_batch, every)

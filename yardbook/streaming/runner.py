@@ -8,9 +8,14 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from yardbook.sinks.table import Warehouse
+from yardbook.session import scratch_scope, with_setting
+from yardbook.sinks.table import TableSpec, Warehouse
+from yardbook.sinks.updates import compact
 from yardbook.sources.feeds import ddl
 
+# Left at its default, Spark starts one task per file just to look up a batch's file sizes.
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 
 def start(
     warehouse: Warehouse,
@@ -24,13 +29,43 @@ def start(
     It runs a batch ``every`` interval, such as ``"5 minutes"``. Without an interval it drains what
     has arrived and ends.
     """
-    trigger = {"processingTime": every} if every else {"availableNow": True}
-    return (
-        stream.writeStream.foreachBatch(apply_batch)
+    spark = warehouse.spark
+
+    def run_batch(batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope(spark):
+            apply_batch(batch, batch_id)
+
+    writer = (
+        stream.writeStream.foreachBatch(run_batch)
         .option("checkpointLocation", f"{warehouse.root}/stream_progress/{name}")
-        .trigger(**trigger)
-        .start()
+        .trigger(**({"processingTime": every} if every else {"availableNow": True}))
     )
+    # A stream keeps the settings that it started with.
+    with with_setting(spark, _LISTING_TASKS, str(spark.sparkContext.defaultParallelism)):
+        return writer.start()
+
+
+def keep_summary(
+    warehouse: Warehouse,
+    stream: DataFrame,
+    details: TableSpec,
+    summary: TableSpec,
+    summarize: Callable[[DataFrame], DataFrame],
+    every: str | None,
+) -> StreamingQuery:
+    """Keep a summary of a stream exact, however late its rows come.
+
+    Each batch is added to ``details``, and the periods that it touched are summarized anew. Both
+    tables are kept by the same period, and no summary row may depend on two periods.
+    """
+
+    def apply_batch(batch: DataFrame, batch_id: int) -> None:
+        seen = warehouse.table(details)
+        touched = seen.append_batch(batch, batch_id)
+        warehouse.table(summary).replace_periods(touched, summarize(seen.read(touched)))
+        compact(seen)
+
+    return start(warehouse, summary.name, stream, apply_batch, every)
 
 
 def watch_parquet(

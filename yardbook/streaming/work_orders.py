@@ -10,15 +10,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from yardbook.cleaning.weekly import clean_work_orders, stamp_week
 from yardbook.functions.columns import union_all
-from yardbook.functions.dates import week_of
-from yardbook.functions.numbers import cents, sum_cents
+from yardbook.functions.dates import days_within_month, week_of
+from yardbook.functions.numbers import exact_sum
 from yardbook.functions.text import folded
 from yardbook.jobs.weekly import WORK_ORDER_TABLE
-from yardbook.session import materialize
 from yardbook.sinks.table import TableSpec, Warehouse
-from yardbook.sinks.updates import append_unseen, distinct_dates
+from yardbook.sinks.updates import append_distinct, compact
 from yardbook.sources.feeds import MATERIALS, STAMP, WORK_ORDERS
-from yardbook.streaming.runner import start
+from yardbook.streaming.runner import keep_summary, start
 
 # How far apart an order and its material line may be filed.
 PAIRING_REACH = timedelta(days=14)
@@ -40,15 +39,18 @@ ORDER_MATERIALS = TableSpec(
 _COUNTED_JOBS = TableSpec(
     "stream_state/technician_jobs",
     """week date, employeenumber bigint, service string, completeddate date, woheaderid bigint,
-        revenue decimal(18,2)""",
+        completedamount double""",
     "week",
 )
 _PAIRING_SIDES = TableSpec(
     "stream_state/orders_and_lines",
-    f"""is_order boolean, woheaderid bigint, {STAMP} date, employeenumber bigint,
+    f"""batch_id bigint, is_order boolean, woheaderid bigint, {STAMP} date, employeenumber bigint,
         measurement double, itemdescription string, materialquantity double, useunit string""",
     STAMP,
+    arrives_by_period=True,
 )
+_ORDER_VALUES = ["employeenumber", "measurement"]
+_LINE_VALUES = ["itemdescription", "materialquantity", "useunit"]
 
 
 def load_distinct_orders(
@@ -57,7 +59,9 @@ def load_distinct_orders(
     """Label arriving work orders and append those that their week does not already hold."""
 
     def apply_batch(batch: DataFrame, _: int) -> None:
-        append_unseen(warehouse.table(DISTINCT_ORDERS), materialize(batch.distinct()), batch.columns)
+        table = warehouse.table(DISTINCT_ORDERS)
+        append_distinct(table, batch)
+        compact(table)
 
     stream = clean_work_orders(orders, mapping)
     return start(warehouse, DISTINCT_ORDERS.name, stream, apply_batch, every)
@@ -67,23 +71,6 @@ def keep_technician_totals(
     warehouse: Warehouse, orders: DataFrame, mapping: DataFrame, every: str | None = None
 ) -> StreamingQuery:
     """Keep exact totals per week worked, employee and service. Late rows revise their week."""
-
-    def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        arrived, jobs = materialize(batch), warehouse.table(_COUNTED_JOBS)
-        jobs.append(arrived, batch_id)
-        weeks = distinct_dates(arrived, "week")
-        totals = (
-            jobs.read(weeks)
-            .groupBy("week", "employeenumber", "service")
-            .agg(
-                # One bit per day of the week stands in for a second distinct count.
-                F.expr("bigint(bit_count(bit_or(shiftleft(1, weekday(completeddate))))) day_worked"),
-                F.count_distinct("woheaderid").alias("jobs"),
-                sum_cents("revenue").alias("revenue"),
-            )
-        )
-        warehouse.table(TECHNICIAN_TOTALS).replace_periods(weeks, totals)
-
     stream = (
         clean_work_orders(orders, mapping)
         .dropna(subset=["employeenumber", "completeddate"])
@@ -93,10 +80,18 @@ def keep_technician_totals(
             folded("service"),
             "completeddate",
             "woheaderid",
-            cents("completedamount").alias("revenue"),
+            "completedamount",
         )
     )
-    return start(warehouse, TECHNICIAN_TOTALS.name, stream, apply_batch, every)
+
+    def summarize(jobs: DataFrame) -> DataFrame:
+        return jobs.groupBy("week", "employeenumber", "service").agg(
+            days_within_month("completeddate").alias("day_worked"),
+            F.count_distinct("woheaderid").alias("jobs"),
+            exact_sum("completedamount").alias("revenue"),
+        )
+
+    return keep_summary(warehouse, stream, _COUNTED_JOBS, TECHNICIAN_TOTALS, summarize, every)
 
 
 def pair_orders_with_materials(
@@ -104,45 +99,40 @@ def pair_orders_with_materials(
 ) -> StreamingQuery:
     """Append each pair of an order and one of its material lines once both have arrived.
 
-    A batch is joined to itself and to the earlier arrivals of the weeks within reach. Its pairs
-    are stored before the batch joins those arrivals, so a replay never pairs it twice.
+    A pair belongs to the batch that brought its later half. Only the weeks within reach of that
+    batch are read to find it.
     """
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        arrived, sides = materialize(batch), warehouse.table(_PAIRING_SIDES)
-        weeks = distinct_dates(arrived, STAMP)
+        sides, pairs = warehouse.table(_PAIRING_SIDES), warehouse.table(ORDER_MATERIALS)
+        numbered = batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+        weeks = sides.append_batch(numbered, batch_id)
         near = [p for p in sides.periods() if any(abs(p - week) <= PAIRING_REACH for week in weeks)]
-        earlier = sides.read(near)
-        pairs = _pairs(arrived, earlier.unionByName(arrived)).union(_pairs(earlier, arrived))
-        warehouse.table(ORDER_MATERIALS).append(pairs, batch_id)
-        sides.append(arrived, batch_id)
+        known, is_new = sides.read(near), F.col("batch_id") == batch_id
+        new, earlier = known.where(is_new), known.where(~is_new)
+        pairs.append_batch(_pairs(new, known).union(_pairs(earlier, new)), batch_id)
+        compact(sides)
+        compact(pairs)
 
     order_side = stamp_week(orders, WORK_ORDERS).selectExpr(
-        "true AS is_order", "woheaderid", STAMP, "employeenumber", "measurement"
+        "true AS is_order", "woheaderid", STAMP, *_ORDER_VALUES
     )
     line_side = stamp_week(lines, MATERIALS).selectExpr(
-        "false AS is_order",
-        "wonumber AS woheaderid",
-        STAMP,
-        "itemdescription",
-        "materialquantity",
-        "useunit",
+        "false AS is_order", "wonumber AS woheaderid", STAMP, *_LINE_VALUES
     )
     stream = union_all([order_side, line_side]).dropna(subset="woheaderid")
     return start(warehouse, ORDER_MATERIALS.name, stream, apply_batch, every)
 
 
 def _pairs(with_orders: DataFrame, with_lines: DataFrame) -> DataFrame:
-    order_values = ["employeenumber", "measurement"]
-    line_values = ["itemdescription", "materialquantity", "useunit"]
     orders = with_orders.where("is_order").selectExpr(
-        "woheaderid", f"{STAMP} AS order_week", *order_values
+        "woheaderid", f"{STAMP} AS order_week", *_ORDER_VALUES
     )
     lines = with_lines.where("NOT is_order").selectExpr(
-        "woheaderid", f"{STAMP} AS material_week", *line_values
+        "woheaderid", f"{STAMP} AS material_week", *_LINE_VALUES
     )
     return (
         orders.join(lines, "woheaderid")
         .where(F.abs(F.datediff("order_week", "material_week")) <= PAIRING_REACH.days)
-        .select("woheaderid", "order_week", "material_week", *order_values, *line_values)
+        .select("woheaderid", "order_week", "material_week", *_ORDER_VALUES, *_LINE_VALUES)
     )

@@ -16,7 +16,7 @@ from yardbook.sinks.updates import replace_matching
 from yardbook.sources.feeds import STAMP
 from yardbook.sources.landing import Landing
 from yardbook.sources.routing import SLOT, monthly_versions
-from yardbook.sources.workbooks import Workbooks
+from yardbook.sources.workbooks import UNREADABLE, Workbooks, file_name
 from yardbook.streaming.runner import start
 
 JOB = "monthly_workbook_stream"
@@ -33,7 +33,8 @@ def load_monthly_workbooks(
     """Keep each branch's month equal to the greatest valid version of its workbook.
 
     Unlike a scheduled reload, a file replaces only its own month, so a late one cannot erase newer
-    data. A broken correction is quarantined and leaves the older version in place.
+    data. A broken correction is quarantined and leaves the older version in place. Spark's file
+    stream never shows files of zero bytes, so those are quarantined whenever the stream starts.
     """
 
     def apply_batch(files: DataFrame, _: int) -> None:
@@ -44,6 +45,7 @@ def load_monthly_workbooks(
             lambda: store_reports(warehouse, _winners(warehouse, books), _replace_branch_months),
         )
 
+    _quarantine_empty_uploads(warehouse, landing)
     root = Folder(warehouse.spark, landing.folder).qualified
     arrivals = (
         warehouse.spark.readStream.format("binaryFile")
@@ -58,6 +60,12 @@ def load_monthly_workbooks(
     return start(warehouse, JOB, monthly_versions(arrivals), apply_batch, every)
 
 
+def _quarantine_empty_uploads(warehouse: Warehouse, landing: Landing) -> None:
+    empty = monthly_versions(landing.list_files()).where(F.col("size_bytes") == 0)
+    reason = F.lit(f"{UNREADABLE}: the file is empty").alias("reason")
+    quarantine_files(warehouse, JOB, empty.select(*SLOT, file_name(), reason))
+
+
 def _winners(warehouse: Warehouse, books: Workbooks) -> Workbooks:
     """Record the best version known for each slot, and keep the batch's files that are it.
 
@@ -66,7 +74,8 @@ def _winners(warehouse: Warehouse, books: Workbooks) -> Workbooks:
     best = warehouse.table(_BEST_VERSIONS)
     known = best.read().unionByName(accepted(books.checks).select(*SLOT, "file_path"))
     best.overwrite(known.groupBy(*SLOT).agg(F.max("file_path").alias("file_path")))
-    return Workbooks(books.grid, materialize(books.checks.join(best.read(), "file_path", "left_semi")))
+    winning = books.checks.join(best.read(), "file_path", "left_semi")
+    return Workbooks(books.grid, materialize(winning))
 
 
 def _replace_branch_months(table: Table, rows: DataFrame, files: DataFrame) -> None:
