@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 from yardbook.functions.events import SERVICE_KEYWORDS, keyword_service
 from yardbook.functions.text import fold
 
+# Takes rows and the mapping, and returns the rows with their service.
+Labeller = Callable[[DataFrame, DataFrame], DataFrame]
+
 
 def resolve_mapping(mapping: DataFrame) -> DataFrame:
     """One row per mapped ``event`` in compared form, so that a lookup cannot multiply rows.
@@ -51,8 +54,8 @@ def label_materials(
 def conflicts_in_use(rows: DataFrame, mapping: DataFrame) -> DataFrame:
     """The conflicting mapping events that leave some of these rows unlabelled."""
     conflicts = resolve_mapping(mapping).where("conflicting").select("event", "mapping_rows")
-    usage = rows.groupBy(fold("eventname").alias("event")).agg(F.count("*").alias("affected_rows"))
-    return conflicts.join(usage, "event")
+    affected = rows.join(conflicts, fold("eventname") == F.col("event"))
+    return affected.groupBy(*conflicts.columns).agg(F.count("*").alias("affected_rows"))
 
 
 def _label(

@@ -13,6 +13,10 @@ class MissingExportError(YardbookError):
     """A job that needs an export found none for its period."""
 
 
+class MissingTableError(YardbookError):
+    """A warehouse has no table of the requested name."""
+
+
 class ConcurrentWriteError(YardbookError):
     """Another job changed a table while this one was preparing its own change."""
 

@@ -8,7 +8,7 @@ of agreement says. The days are what tell namesakes apart.
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from yardbook.cleaning.payroll import DAY_COLUMNS
@@ -18,9 +18,9 @@ from yardbook.functions.names import PERSON, payroll_name, work_order_name
 from yardbook.functions.text import MISSING_TEXT
 from yardbook.operators.joins import lookup_join
 from yardbook.operators.latest import greatest_per_key
-from yardbook.session import in_parallel, materialize
+from yardbook.session import materialize
 
-# Blocks with more people than this are split further by the days their members worked.
+# A block with more names than this is split further by the days its people worked.
 CROWDED_BLOCK = 24
 
 # Starting beliefs: how often each level of agreement, from worst to best, occurs among true pairs
@@ -34,6 +34,9 @@ _PRIOR_PAIRS = 20
 _ESTIMATION_STEPS = 50
 
 _ACCENTED, _PLAIN = "àáâãäåçèéêëìíîïñòóôõöøùúûüýÿ", "aaaaaaceeeeiiiinoooooouuuuyy"
+
+# A record's ``id`` is a pay code if it is from the payroll, and an employee number otherwise.
+_WHO = ["from_payroll", "id"]
 _PAIR = ["emp_code", "employeenumber"]
 
 
@@ -43,39 +46,45 @@ def link_pay_codes(orders: DataFrame, payroll: DataFrame, threshold: float = 0.5
     A pair is linked if it is likely enough and the best that one of its two sides has. So a person
     whose code or number changed keeps both links. Codes without a link appear once, with nulls.
     """
-    records = _records(orders, payroll)
-    aliases, calendars = in_parallel(
-        orders.sparkSession,
-        lambda: materialize(_aliases(records)),
-        lambda: materialize(_calendars(records)),
-    )
-    pairs = materialize(_compare(_candidates(aliases, calendars), calendars))
+    records = materialize(_worked_days(orders).unionByName(_paid_days(payroll)))
+    weeks = records.where(F.col("days") > 0).groupBy(*_WHO, "week")
+    weeks = materialize(weeks.agg(F.bit_or("days").alias("days")))
+    pairs = materialize(_compare_days(_compare_names(_blocks(_aliases(records), weeks)), weeks))
+
     likely = pairs.withColumn("probability", _learn_probability(pairs))
     likely = likely.where(F.col("probability") >= threshold)
     merit = ["probability", "day_agreement", "shared_weeks"]
     best_of_code, best_of_number = (greatest_per_key(likely, [side], merit) for side in _PAIR)
     links = best_of_code.union(best_of_number).distinct().drop(*_PRIORS)
-    return calendars.select("emp_code").dropna().join(links, "emp_code", "left")
+    codes = records.where("from_payroll").select(F.col("id").alias("emp_code")).distinct()
+    return codes.join(links, "emp_code", "left").withColumn(
+        "employeenumber", F.col("employeenumber").cast("bigint")
+    )
 
 
-def _records(orders: DataFrame, payroll: DataFrame) -> DataFrame:
-    """Both feeds in one shape: a code or a number, a name, and a week's days as seven bits."""
-    worked = orders.dropna(subset="employeenumber").select(
-        "employeenumber",
-        "branch",
-        *work_order_name(),
-        week_of("completeddate").alias("week"),
-        F.expr("shiftleft(1, dayofweek(completeddate) - 1) AS days"),
+def _worked_days(orders: DataFrame) -> DataFrame:
+    """Per employee number, branch, name and week, the days with a job as seven bits."""
+    week = week_of("completeddate").alias("week")
+    return (
+        orders.dropna(subset="employeenumber")
+        .groupBy("employeenumber", "branch", "empfirstname", "emplastname", week)
+        .agg(F.expr("bit_or(shiftleft(1, dayofweek(completeddate) - 1)) AS days"))
+        .withColumns({"from_payroll": F.lit(False), "id": F.col("employeenumber").cast("string")})
+        .select(*_WHO, "branch", *work_order_name(), "week", "days")
     )
-    paid_days = add_up((F.col(day) > 0).cast("int") * 2**bit for bit, day in enumerate(DAY_COLUMNS))
-    paid = payroll.where(F.col("emp_code") != MISSING_TEXT).select(
-        "emp_code",
+
+
+def _paid_days(payroll: DataFrame) -> DataFrame:
+    """Per payroll row with a code, the days with hours as seven bits."""
+    days = add_up((F.col(day) > 0).cast("int") * 2**bit for bit, day in enumerate(DAY_COLUMNS))
+    return payroll.where(F.col("emp_code") != MISSING_TEXT).select(
+        F.lit(True).alias("from_payroll"),
+        F.col("emp_code").alias("id"),
         "branch",
         *payroll_name(),
         F.col("start_of_week").alias("week"),
-        paid_days.alias("days"),
+        days.alias("days"),
     )
-    return worked.unionByName(paid, allowMissingColumns=True)
 
 
 def _aliases(records: DataFrame) -> DataFrame:
@@ -85,96 +94,96 @@ def _aliases(records: DataFrame) -> DataFrame:
     surname = F.when(last == "", F.regexp_extract(first, r"\A\S+ +(.*)", 1)).otherwise(last)
 
     def plain(name: Column) -> Column:
-        return F.regexp_replace(F.translate(name, _ACCENTED, _PLAIN), r"\P{L}", "")
+        letters = F.regexp_replace(F.translate(name, _ACCENTED, _PLAIN), r"\P{L}", "")
+        return F.nullif(letters, F.lit(""))
 
-    return (
-        records.select(*_PAIR, "branch", *PERSON)
-        .distinct()
-        .withColumns({"last_name": plain(surname), "first_name": plain(F.substring_index(first, " ", 1))})
-        .fillna("", PERSON)
-    )
+    names = {"last_name": plain(surname), "first_name": plain(F.substring_index(first, " ", 1))}
+    return materialize(records.select(*_WHO, "branch", *PERSON).distinct().withColumns(names))
 
 
-def _calendars(records: DataFrame) -> DataFrame:
-    """Each person's days as a map from week to bits, which the calendar keeps small."""
-    entry = F.when(F.col("days") > 0, F.struct("week", "days"))
-    return (
-        records.groupBy(*_PAIR, "week")
-        .agg(F.bit_or("days").alias("days"))
-        .groupBy(*_PAIR)
-        .agg(F.map_from_entries(F.collect_list(entry)).alias("calendar"))
-    )
+def _blocks(aliases: DataFrame, weeks: DataFrame) -> DataFrame:
+    """Put aliases in small blocks by their whole name, or by their branch and any part of it.
 
-
-def _candidates(aliases: DataFrame, calendars: DataFrame) -> DataFrame:
-    """Pairs of aliases that share the whole name, or a branch and either part of the name.
-
-    In a crowded block, people meet only if they also worked the very same days in some three
-    successive weeks. A true pair nearly always has such weeks, and others seldom do.
+    In a crowded block, people meet only if they also worked the very same days in three successive
+    weeks of theirs. Where a crowd shares even that, it is no clue to who is who.
     """
-    first, last = (F.nullif(name, F.lit("")) for name in ("first_name", "last_name"))
-    blocks = F.array(
+    first, last, branch = F.col("first_name"), F.col("last_name"), F.col("branch")
+    keys = F.array(
         F.concat(last, F.lit(","), first),
-        F.concat(last, F.lit(",@"), "branch"),
-        F.concat(F.lit(","), first, F.lit("@"), "branch"),
+        F.concat(last, F.lit(","), first, F.lit("@"), branch),
+        F.concat(last, F.lit(",@"), branch),
+        F.concat(F.lit(","), first, F.lit("@"), branch),
     )
-    members = aliases.withColumn("block", F.explode(F.array_compact(blocks)))
-    crowding = members.groupBy("block").agg((F.count("*") > CROWDED_BLOCK).alias("crowded"))
-    members = lookup_join(members, crowding, "block").withColumn("person", F.struct(*_PAIR))
-
-    calendar = F.col("calendar")
-    stretches = F.transform(
-        F.map_keys(calendar),
-        lambda week: F.xxhash64(week, *(calendar[F.date_add(week, days)] for days in (0, 7, 14))),
+    by_name = _mark_crowded(aliases.withColumn("block", F.explode(F.array_compact(keys))))
+
+    in_order = Window.partitionBy(*_WHO).orderBy("week")
+    stretch = F.concat_ws(" ", "week", *(F.lead("days", step).over(in_order) for step in range(3)))
+    by_days = _mark_crowded(
+        by_name.where("crowded")
+        .join(weeks.select(*_WHO, stretch.alias("stretch")), _WHO)
+        .select(*aliases.columns, F.concat_ws(" ", "block", "stretch").alias("block"))
     )
-    members = members.join(calendars.select(F.struct(*_PAIR).alias("person"), calendar), "person")
-    members = members.withColumn(
-        "stretch", F.explode(F.when(F.col("crowded"), stretches).otherwise(F.lit([0])))
-    ).withColumn("alias", F.struct("branch", *PERSON))
-    payees, workers = (
-        members.dropna(subset=side).select("block", "stretch", side, F.col("alias").alias(role))
-        for side, role in zip(_PAIR, ("payee", "worker"))
+    return materialize(by_name.unionByName(by_days).where("NOT crowded"))
+
+
+def _mark_crowded(members: DataFrame) -> DataFrame:
+    sizes = members.groupBy("block").agg((F.count("*") > CROWDED_BLOCK).alias("crowded"))
+    return lookup_join(members, sizes, "block")
+
+
+def _sides(rows: DataFrame, shared: str, value: Column) -> tuple[DataFrame, DataFrame]:
+    """The payroll's rows with ``value`` as ``paid``, and the others with it as ``worked``."""
+    code, number = (F.col("id").alias(name) for name in _PAIR)
+    return (
+        rows.where("from_payroll").select(code, shared, value.alias("paid")),
+        rows.where("NOT from_payroll").select(number, shared, value.alias("worked")),
     )
-    return payees.join(workers, ["block", "stretch"])
 
 
-def _compare(candidates: DataFrame, calendars: DataFrame) -> DataFrame:
-    """One row per candidate pair, with its evidence and the level of each kind."""
-    payee, worker = F.col("payee"), F.col("worker")
-    full_names = [F.concat_ws(" ", side.last_name, side.first_name) for side in (payee, worker)]
-    shortened = (payee.last_name == worker.last_name) & (
-        payee.first_name.startswith(worker.first_name)
-        | worker.first_name.startswith(payee.first_name)
+def _compare_names(blocks: DataFrame) -> DataFrame:
+    """One row per pair that shares a block, with how well its names and branches agree."""
+    payees, workers = _sides(blocks, "block", F.struct("branch", *PERSON))
+    paid, worked = F.col("paid"), F.col("worked")
+    full_names = [F.concat_ws(" ", side.last_name, side.first_name) for side in (paid, worked)]
+    distance = F.min(F.levenshtein(*full_names))
+    same_branch = F.bool_or(paid.branch == worked.branch)
+    shortened = F.bool_or(
+        (paid.last_name == worked.last_name)
+        & (
+            paid.first_name.startswith(worked.first_name)
+            | worked.first_name.startswith(paid.first_name)
+        )
     )
-    pairs = candidates.groupBy(*_PAIR).agg(
-        F.min(F.levenshtein(*full_names)).alias("name_distance"),
-        F.bool_or(payee.branch == worker.branch).alias("same_branch"),
-        F.bool_or(shortened).alias("shortened"),
+    name_level = F.when(distance == 0, 2).when((distance <= 2) | shortened, 1).otherwise(0)
+    return (
+        payees.join(workers, "block")
+        .groupBy(*_PAIR)
+        .agg(
+            distance.alias("name_distance"),
+            same_branch.alias("same_branch"),
+            name_level.alias("name_level"),
+            same_branch.cast("int").alias("branch_level"),
+        )
     )
-    for side, role in zip(_PAIR, ("paid", "worked")):
-        pairs = pairs.join(calendars.select(side, F.col("calendar").alias(role)), side)
-
-    def days_where(combine) -> Column:
-        counts = F.map_zip_with("paid", "worked", lambda _, a, b: F.bit_count(combine(a, b)))
-        return F.aggregate(F.map_values(counts), F.lit(0), lambda total, n: total + F.zeroifnull(n))
-
-    distance, agreement = F.col("name_distance"), F.col("day_agreement")
-    evidence = pairs.select(
-        *_PAIR,
-        "name_distance",
-        "same_branch",
-        F.size(F.array_intersect(F.map_keys("paid"), F.map_keys("worked"))).alias("shared_weeks"),
-        F.try_divide(
-            days_where(lambda a, b: a.bitwiseAND(b)), days_where(lambda a, b: a.bitwiseOR(b))
-        ).alias("day_agreement"),
-        F.when(distance == 0, 2)
-        .when((distance <= 2) | F.col("shortened"), 1)
-        .otherwise(0)
-        .alias("name_level"),
-        F.col("same_branch").cast("int").alias("branch_level"),
+
+
+def _compare_days(pairs: DataFrame, weeks: DataFrame) -> DataFrame:
+    """Add the share of days on which hours and jobs agree, in the weeks that have both."""
+    payees, workers = _sides(weeks, "week", F.col("days"))
+    overlaps = (
+        pairs.select(*_PAIR)
+        .join(payees, "emp_code")
+        .join(workers, ["employeenumber", "week"])
+        .groupBy(*_PAIR)
+        .agg(
+            F.count("*").alias("shared_weeks"),
+            F.expr("sum(bit_count(paid & worked)) / sum(bit_count(paid | worked)) day_agreement"),
+        )
     )
+    agreement = F.col("day_agreement")
     days_level = F.when(agreement >= 0.85, 3).when(agreement >= 0.75, 2).when(agreement >= 0, 1)
-    return evidence.withColumn("days_level", days_level.otherwise(0))
+    compared = pairs.join(overlaps, _PAIR, "left").withColumn("days_level", days_level)
+    return compared.fillna(0, ["shared_weeks", "days_level"])
 
 
 def _learn_probability(pairs: DataFrame) -> Column:

@@ -57,7 +57,8 @@ def suggest_services(materials: DataFrame, smoothing: float = 0.5) -> DataFrame:
     return (
         scores.groupBy("event", "line_count", "known_service")
         .agg(F.sort_array(F.collect_list(option)).alias("options"))
-        .withColumns({"suggested_service": best.service, "confidence": F.try_divide(F.lit(1), odds)})
+        .withColumn("suggested_service", best.service)
+        .withColumn("confidence", F.try_divide(F.lit(1), odds))
         .drop("options")
     )
 

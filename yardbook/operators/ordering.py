@@ -27,7 +27,8 @@ def with_running_totals(
     """
     sliced = _slice(rows, [*within, *order])
     piece = [*within, "slice"]
-    earlier = Window.partitionBy(*within).orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
+    by_slice = Window.partitionBy(*within).orderBy("slice")
+    earlier = by_slice.rowsBetween(Window.unboundedPreceding, -1)
     offsets = (
         sliced.groupBy(*piece)
         .agg(*(F.sum(value).alias(name) for name, value in totals.items()))

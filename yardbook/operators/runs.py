@@ -62,6 +62,7 @@ def unbroken_runs(
         }
     )
     daily = join_up(points, may_continue=F.lit(True))
-    edges_together = daily.withColumn("day", F.when(~F.col("opens") & ~F.col("closes"), F.col("day")))
+    at_edge = F.col("opens") | F.col("closes")
+    edges_together = daily.withColumn("day", F.when(~at_edge, F.col("day")))
     whole = join_up(edges_together, may_continue=F.col("opens"))
     return whole.select(*keys, "started_at", "ended_at", *states, "readings", *peaks)

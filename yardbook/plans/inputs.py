@@ -1,4 +1,4 @@
-"""What the ready-to-run queries start from."""
+"""What the ready-to-run queries start from: a folder of raw exports, or a warehouse."""
 
 from __future__ import annotations
 
@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from yardbook.cleaning.ledgers import ORDERS
 from yardbook.cleaning.monthly import clean_monthly_report
 from yardbook.cleaning.payroll import clean_payroll
-from yardbook.cleaning.services import label_materials, label_work_orders
+from yardbook.cleaning.services import Labeller, label_materials, label_work_orders
 from yardbook.cleaning.weekly import stamp_week
 from yardbook.session import scratch_path
 from yardbook.sinks.table import Warehouse
@@ -19,44 +19,68 @@ from yardbook.sources.landing import Landing
 
 # The dates that queries use unless they are given others: the close of the first half of 2024.
 WEEKLY_RUN_DATE = date(2024, 6, 26)
+EXTRA_APPEND_RUN_DATE = date(2024, 6, 23)
 CLOSING_DATE = date(2024, 6, 30)
 FIRST_SCORED_MONTH = date(2024, 5, 1)
 FIRST_FORECAST_WEEK = date(2024, 6, 2)
 
 
 class Inputs(Exports):
-    """The exports, and the rows that the loads would store from them, without storing any."""
+    """The loaded rows of each feed.
+
+    In a warehouse these are the stored tables. From raw exports they are cleaned on the way, just
+    as a load would store them.
+    """
 
     def orders(self) -> DataFrame:
+        if self._is_stored(WORK_ORDERS):
+            return self._stored(WORK_ORDERS)
         return stamp_week(self.rows(WORK_ORDERS), WORK_ORDERS)
 
-    def labelled_orders(self) -> DataFrame:
-        return label_work_orders(self.orders(), self.mapping())
-
-    def current_orders(self, up_to: str = "branch") -> DataFrame:
-        """One row per order, with the ledger's columns as far as the last one that is needed."""
-        return ORDERS.up_to(up_to).current(self.orders())
-
-    def labelled_current_orders(self, up_to: str = "branch") -> DataFrame:
-        return label_work_orders(self.current_orders(up_to), self.mapping())
-
     def materials(self) -> DataFrame:
+        if self._is_stored(MATERIALS):
+            return self._stored(MATERIALS)
         return stamp_week(self.rows(MATERIALS), MATERIALS)
 
-    def labelled_materials(self) -> DataFrame:
-        return label_materials(self.materials(), self.mapping())
-
     def payroll(self) -> DataFrame:
+        if self._is_stored(PAYROLL):
+            return self._stored(PAYROLL)
         return clean_payroll(self.rows(PAYROLL))
 
     def monthly(self, feed: Feed) -> DataFrame:
+        if self._is_stored(feed):
+            return self._stored(feed)
         return clean_monthly_report(self.rows(feed), feed)
 
+    def current_orders(self, up_to: str = "branch") -> DataFrame:
+        """One row per order, with the ledger's columns as far as the last one that is needed."""
+        orders = self.orders()
+        return ORDERS.up_to(up_to).current(orders, *({"service"} & set(orders.columns)))
+
+    def labelled_orders(self) -> DataFrame:
+        return self._labelled(self.orders(), label_work_orders)
+
+    def labelled_current_orders(self, up_to: str = "branch") -> DataFrame:
+        return self._labelled(self.current_orders(up_to), label_work_orders)
+
+    def labelled_materials(self) -> DataFrame:
+        return self._labelled(self.materials(), label_materials)
+
     def landing(self) -> Landing:
         """The archived files, restored to a fresh folder tree."""
         folder = scratch_path(self.spark, "landing")
         return Landing(self.spark, folder).restore(self.archived_files())
 
+    def _is_stored(self, feed: Feed) -> bool:
+        return Warehouse(self.spark, self.folder).has(feed.table)
+
+    def _stored(self, feed: Feed) -> DataFrame:
+        return Warehouse(self.spark, self.folder).open(feed.table).read()
+
+    def _labelled(self, rows: DataFrame, label: Labeller) -> DataFrame:
+        """Stored rows keep the service that they were given when they were loaded."""
+        return rows if "service" in rows.columns else label(rows, self.mapping())
+
 
 def fresh_warehouse(spark: SparkSession) -> Warehouse:
     return Warehouse(spark, scratch_path(spark, "warehouse"))

@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from yardbook.functions.dates import starts_week
 from yardbook.jobs import monthly, upkeep, weekly
-from yardbook.plans.inputs import Inputs, fresh_warehouse
+from yardbook.plans.inputs import EXTRA_APPEND_RUN_DATE, Inputs, fresh_warehouse
 from yardbook.sinks.database import Database, embedded_database, read_table
 from yardbook.sinks.table import Warehouse
+from yardbook.sinks.updates import distinct_dates
 from yardbook.sources import feeds
 from yardbook.sources.feeds import STAMP, Feed
 
@@ -35,6 +38,20 @@ def paid_invoices_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return _loaded_report(spark, data_dir, feeds.PAID_INVOICES)
 
 
+def route_work_weekly_append(
+    spark: SparkSession, data_dir: str, extra_run_date: date = EXTRA_APPEND_RUN_DATE
+) -> DataFrame:
+    """Append each weekly route report on the Monday after it, then make one extra run.
+
+    Nothing is ever removed from this table, so the extra run stores its week a second time.
+    """
+    warehouse, exported = fresh_warehouse(spark), Inputs(spark, data_dir).rows(feeds.ROUTE_WORK)
+    sundays = distinct_dates(exported.where(starts_week("file_date")), "file_date")
+    mondays = [sunday + timedelta(days=1) for sunday in sundays]
+    monthly.append_weekly_route_work(warehouse, exported, [*mondays, extra_run_date])
+    return warehouse.read(monthly.WEEKLY_ROUTE_WORK)
+
+
 def work_order_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load every week of work orders, each labelled with its service."""
     inputs, warehouse = Inputs(spark, data_dir), fresh_warehouse(spark)
@@ -80,10 +97,11 @@ def database_period_publish(
     """
     feed, database = feeds.EMPLOYEE_TOTALS, database or embedded_database(spark)
     warehouse = _warehouse_with_report(spark, data_dir, feed)
-    upkeep.publish_report(warehouse, feed, database)
+    upkeep.publish_table(warehouse, feed.table, database)
     latest = max(warehouse.table(monthly.monthly_table(feed)).periods(), default=None)
-    upkeep.publish_report(warehouse, feed, database, since=latest)
-    return read_table(spark, database, feed.table, STAMP)
+    upkeep.publish_table(warehouse, feed.table, database, since=latest)
+    published = read_table(spark, database, feed.table, STAMP)
+    return published.select(*monthly.report_columns(feed), STAMP)
 
 
 def _warehouse_with_report(spark: SparkSession, data_dir: str, feed: Feed) -> Warehouse:

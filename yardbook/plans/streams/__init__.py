@@ -10,31 +10,31 @@ from yardbook.jobs.calls import CALL_DATE, SNAPSHOT
 from yardbook.jobs.monthly import stored_reports
 from yardbook.plans.inputs import Inputs, fresh_warehouse
 from yardbook.reports.finance import control_totals
-from yardbook.session import scratch_path
-from yardbook.sources.feeds import MATERIALS, WORK_ORDERS
+from yardbook.sources.arrivals import replay
+from yardbook.sources.exports import POLL_TABLE
+from yardbook.sources.feeds import MATERIALS, WORK_ORDERS, Feed
 from yardbook.streaming import calls, work_orders, workbooks
-from yardbook.streaming.runner import replay
 
 _BATCHES = 3
 
 
 def call_snapshot_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each desk's snapshot current as polls arrive."""
-    warehouse, polls = fresh_warehouse(spark), _as_stream(Inputs(spark, data_dir).polls())
+    warehouse, polls = fresh_warehouse(spark), _poll_stream(Inputs(spark, data_dir))
     calls.keep_snapshot(warehouse, polls, every=None).awaitTermination()
     return warehouse.read(SNAPSHOT)
 
 
 def call_queue_window_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each desk's queue length over sliding half-hour windows."""
-    warehouse, polls = fresh_warehouse(spark), _as_stream(Inputs(spark, data_dir).polls())
+    warehouse, polls = fresh_warehouse(spark), _poll_stream(Inputs(spark, data_dir))
     calls.keep_queue_windows(warehouse, polls, every=None).awaitTermination()
     return warehouse.read(calls.QUEUE_WINDOWS).drop(CALL_DATE)
 
 
 def call_backlog_episode_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track the episodes in which callers pile up at a desk."""
-    warehouse, polls = fresh_warehouse(spark), _as_stream(Inputs(spark, data_dir).polls())
+    warehouse, polls = fresh_warehouse(spark), _poll_stream(Inputs(spark, data_dir))
     calls.keep_backlog_episodes(warehouse, polls, every=None).awaitTermination()
     return warehouse.read(calls.BACKLOG_EPISODES).drop(CALL_DATE)
 
@@ -42,7 +42,7 @@ def call_backlog_episode_stream(spark: SparkSession, data_dir: str) -> DataFrame
 def work_order_load_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label and store work orders as they arrive, once each."""
     inputs, warehouse = Inputs(spark, data_dir), fresh_warehouse(spark)
-    orders = _as_stream(inputs.rows(WORK_ORDERS))
+    orders = _feed_stream(inputs, WORK_ORDERS)
     work_orders.load_distinct_orders(warehouse, orders, inputs.mapping()).awaitTermination()
     return warehouse.read(work_orders.DISTINCT_ORDERS)
 
@@ -50,7 +50,7 @@ def work_order_load_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def technician_totals_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep weekly totals per technician and service as work orders arrive."""
     inputs, warehouse = Inputs(spark, data_dir), fresh_warehouse(spark)
-    orders = _as_stream(inputs.rows(WORK_ORDERS))
+    orders = _feed_stream(inputs, WORK_ORDERS)
     work_orders.keep_technician_totals(warehouse, orders, inputs.mapping()).awaitTermination()
     return warehouse.read(work_orders.TECHNICIAN_TOTALS)
 
@@ -58,7 +58,7 @@ def technician_totals_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def material_order_join_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pair material lines with their work orders, whichever arrives first."""
     inputs, warehouse = Inputs(spark, data_dir), fresh_warehouse(spark)
-    orders, lines = _as_stream(inputs.rows(WORK_ORDERS)), _as_stream(inputs.rows(MATERIALS))
+    orders, lines = _feed_stream(inputs, WORK_ORDERS), _feed_stream(inputs, MATERIALS)
     work_orders.pair_orders_with_materials(warehouse, orders, lines).awaitTermination()
     return warehouse.read(work_orders.ORDER_MATERIALS)
 
@@ -71,5 +71,9 @@ def period_file_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return control_totals(stored_reports(warehouse))
 
 
-def _as_stream(rows: DataFrame) -> DataFrame:
-    return replay(rows, scratch_path(rows.sparkSession, "arrivals"), _BATCHES)
+def _poll_stream(inputs: Inputs) -> DataFrame:
+    return replay(inputs.spark, inputs.path(POLL_TABLE), dict(inputs.polls().dtypes), _BATCHES)
+
+
+def _feed_stream(inputs: Inputs, feed: Feed) -> DataFrame:
+    return replay(inputs.spark, inputs.path(feed.source), dict(inputs.rows(feed).dtypes), _BATCHES)

@@ -17,18 +17,20 @@ def weekly_technician_report(
     spark: SparkSession, data_dir: str, run_date: date = WEEKLY_RUN_DATE
 ) -> DataFrame:
     """Load the three weekly feeds, then store one week's productivity by technician and service."""
-    return _stored_report(spark, data_dir, run_date)
+    inputs, warehouse = Inputs(spark, data_dir), fresh_warehouse(spark)
+    weekly.run_weekly(warehouse, weekly.WeeklyInputs.from_exports(inputs), run_date)
+    return warehouse.read(weekly.REPORT_TABLE)
 
 
 def technician_report_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the technician report for every week, each as it would have read at the time."""
-    return _stored_report(spark, data_dir, run_date=None)
+    return _rebuilt_report(spark, data_dir, ReportRules())
 
 
 def corrected_technician_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every week's report with only that week's hours, and no rows doubled by a new number."""
     rules = ReportRules(week_hours_only=True, merge_renumbered=True)
-    return _stored_report(spark, data_dir, run_date=None, rules=rules)
+    return _rebuilt_report(spark, data_dir, rules)
 
 
 def technician_work_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,10 +100,8 @@ def route_rebalancing(spark: SparkSession, data_dir: str) -> DataFrame:
     return rebalancing.propose_moves(inputs.orders(), inputs.payroll())
 
 
-def _stored_report(
-    spark: SparkSession, data_dir: str, run_date: date | None, rules: ReportRules = ReportRules()
-) -> DataFrame:
-    warehouse = fresh_warehouse(spark)
-    inputs = weekly.WeeklyInputs.from_exports(Inputs(spark, data_dir))
-    weekly.run_weekly(warehouse, inputs, run_date, rules)
+def _rebuilt_report(spark: SparkSession, data_dir: str, rules: ReportRules) -> DataFrame:
+    inputs, warehouse = Inputs(spark, data_dir), fresh_warehouse(spark)
+    orders, materials = inputs.labelled_orders(), inputs.labelled_materials()
+    weekly.rebuild_report(warehouse, orders, materials, inputs.payroll(), rules)
     return warehouse.read(weekly.REPORT_TABLE)

@@ -40,7 +40,8 @@ def match_exceptions(orders: DataFrame, payroll: DataFrame) -> DataFrame:
 
 def near_matches(exceptions: DataFrame, max_distance: int = 3) -> DataFrame:
     """For each name without payroll, the names without work that are a few edits away."""
-    names = materialize(exceptions.select("issue", F.concat_ws(" ", *PERSON).alias("name")).distinct())
+    full_name = F.concat_ws(" ", *PERSON).alias("name")
+    names = materialize(exceptions.select("issue", full_name).distinct())
     work, paid = (names.where(F.col("issue") == i).select("name") for i in (NO_PAYROLL, NO_WORK))
     pairs = edit_distance_join(work.toDF("work_name"), paid.toDF("payroll_name"), max_distance)
     nearest_first = Window.partitionBy("work_name").orderBy("distance", "payroll_name")

@@ -19,15 +19,22 @@ import json
 import uuid
 from collections import Counter
 from collections.abc import Container
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass, field, replace
 from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from yardbook.errors import ConcurrentWriteError, SchemaError, StreamProgressError
+from yardbook.errors import (
+    ConcurrentWriteError,
+    MissingTableError,
+    SchemaError,
+    StreamProgressError,
+)
 from yardbook.folders import Folder
 
+_VERSIONS = "_versions"
+
 
 @dataclass(frozen=True)
 class TableSpec:
@@ -56,6 +63,19 @@ class Warehouse:
     def read(self, spec: TableSpec) -> DataFrame:
         return self.table(spec).read()
 
+    def has(self, name: str) -> bool:
+        return self._versions(name).has(_Version.file_name(1))
+
+    def open(self, name: str) -> Table:
+        """A table that some job has already written, by its name alone."""
+        version = _Version.latest(self._versions(name))
+        if version is None:
+            raise MissingTableError(f"{self.root} has no table {name}")
+        return self.table(TableSpec(name, version.columns, version.period))
+
+    def _versions(self, name: str) -> Folder:
+        return Folder(self.spark, f"{self.root}/{name}/{_VERSIONS}")
+
 
 class Table:
     """A table as of the moment it was opened, plus the changes made through this object.
@@ -68,15 +88,17 @@ class Table:
         self.spark = spark
         self.path = path
         self.period = spec.period
-        self._arrives_by_period = spec.arrives_by_period
-        self._declared = StructType.fromDDL(spec.columns)
-        self._versions = Folder(spark, f"{path}/_versions")
-        self.version = _latest_version(self._versions)
-        state = json.loads(self._versions.read_text(_file_of(self.version))) if self.version else {}
-        self.schema = StructType.fromJson(state["schema"]) if state else self._declared
-        self.folders: list[str] = state.get("folders", [])
-        self._last_batch: int = state.get("last_batch", -1)
-        self._last_batch_folders: list[str] = state.get("last_batch_folders", [])
+        self._spec = spec
+        self._versions = Folder(spark, f"{path}/{_VERSIONS}")
+        self._now = _Version.latest(self._versions) or _Version(0, spec.columns, spec.period)
+
+    @property
+    def schema(self) -> StructType:
+        return StructType.fromDDL(self._now.columns)
+
+    @property
+    def folders(self) -> list[str]:
+        return self._now.folders
 
     def periods(self) -> list[date]:
         """The periods that hold rows, oldest first."""
@@ -95,88 +117,102 @@ class Table:
     def read(self, periods: Container[date] | None = None) -> DataFrame:
         """The stored rows, of all periods or of the given ones. Other periods are not listed."""
         wanted = [f for f in self.folders if periods is None or _period_of(f) in periods]
-        reader = self.spark.read.schema(self.schema)
+        schema = self.schema
+        reader = self.spark.read.schema(schema)
         if not wanted:
             return reader.parquet().limit(0)
         paths = [f"{self.path}/{folder}" for folder in wanted]
-        return reader.option("basePath", self.path).parquet(*paths).to(self.schema)
+        return reader.option("basePath", self.path).parquet(*paths).to(schema)
 
     def append(self, rows: DataFrame) -> None:
-        self._change(self.folders, self.schema, rows)
+        self._publish(self._write(rows, self._now))
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace all rows, and any columns that earlier writes added to the declared ones."""
-        self._change([], self._declared, rows)
+        self._publish(self._write(rows, replace(self._now, columns=self._spec.columns, folders=[])))
 
     def replace_periods(self, periods: Container[date], rows: DataFrame) -> None:
         """Drop the given periods and add the rows, in one step."""
-        self._change([f for f in self.folders if _period_of(f) not in periods], self.schema, rows)
+        kept = [folder for folder in self.folders if _period_of(folder) not in periods]
+        self._publish(self._write(rows, replace(self._now, folders=kept)))
 
     def append_batch(self, rows: DataFrame, batch_id: int) -> list[date]:
         """Add a stream's batch once, however often it is replayed, and return its periods."""
-        if batch_id < self._last_batch:
+        if batch_id < self._now.batch_id:
             raise StreamProgressError(f"{self.path} is ahead of its stream's saved progress")
-        if batch_id > self._last_batch:
-            schema = self._widened(self.schema, rows.schema)
-            added = self._write(rows)
-            self._publish(schema, self.folders + added, batch_id, added)
-        return sorted(map(_period_of, self._last_batch_folders))
-
-    def _change(self, kept: list[str], base: StructType, rows: DataFrame) -> None:
-        schema = self._widened(base, rows.schema)
-        folders = kept + self._write(rows)
-        if folders != self.folders or not self.version:
-            self._publish(schema, folders, self._last_batch, self._last_batch_folders)
-
-    def _write(self, rows: DataFrame) -> list[str]:
-        """Write rows to a new folder. Rebalancing splits a large period over many tasks."""
+        if batch_id > self._now.batch_id:
+            draft = self._write(rows, self._now)
+            added = draft.folders[len(self.folders) :]
+            self._publish(replace(draft, batch_id=batch_id, batch_folders=added))
+        return sorted(map(_period_of, self._now.batch_folders))
+
+    def _write(self, rows: DataFrame, base: _Version) -> _Version:
+        """Write rows to a new folder, and return ``base`` with them added but not yet published."""
+        columns = self._widened(StructType.fromDDL(base.columns), rows.schema).toDDL()
         name = f"write={datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
         path = f"{self.path}/{name}"
         if self.period is None:
             rows.write.parquet(path)
-            return [name]
-        grouped = rows if self._arrives_by_period else rows.hint("rebalance", self.period)
-        grouped.write.partitionBy(self.period).parquet(path)
-        return [f"{name}/{part}" for part in _subfolders(self.spark, path)]
-
-    def _publish(
-        self, schema: StructType, folders: list[str], batch_id: int, batch_folders: list[str]
-    ) -> None:
-        state = {
-            "schema": schema.jsonValue(),
-            "folders": folders,
-            "last_batch": batch_id,
-            "last_batch_folders": batch_folders,
-        }
-        if not self._versions.publish_text(_file_of(self.version + 1), json.dumps(state)):
+            added = [name]
+        else:
+            # Unlike a plain repartition, rebalancing splits a large period over many tasks.
+            grouped = rows if self._spec.arrives_by_period else rows.hint("rebalance", self.period)
+            grouped.write.partitionBy(self.period).parquet(path)
+            added = [f"{name}/{part}" for part in _subfolders(self.spark, path)]
+        return replace(base, columns=columns, folders=base.folders + added)
+
+    def _publish(self, draft: _Version) -> None:
+        if draft.number and draft == self._now:
+            return
+        version = replace(draft, number=draft.number + 1)
+        name = _Version.file_name(version.number)
+        if not self._versions.publish_text(name, json.dumps(asdict(version))):
             raise ConcurrentWriteError(f"{self.path} changed during this run; run the job again")
-        self.version, self.schema, self.folders = self.version + 1, schema, folders
-        self._last_batch, self._last_batch_folders = batch_id, batch_folders
+        self._now = version
 
     def _widened(self, base: StructType, incoming: StructType) -> StructType:
         """The table's columns plus the new ones among ``incoming``, matched by name."""
-        given = {field.name: field.dataType.simpleString() for field in incoming}
-        wrong = [name for name in self._declared.names if name not in given] + [
-            field.name
-            for field in base
-            if field.name in given and given[field.name] != field.dataType.simpleString()
+        given = {column.name: column.dataType.simpleString() for column in incoming}
+        declared = StructType.fromDDL(self._spec.columns).names
+        absent = [name for name in declared if name not in given]
+        mistyped = [
+            column.name
+            for column in base
+            if column.name in given and given[column.name] != column.dataType.simpleString()
         ]
-        if wrong:
+        if wrong := absent + mistyped:
             raise SchemaError(f"rows for {self.path} lack or mistype: {', '.join(wrong)}")
-        added = [field for field in incoming.toNullable() if field.name not in base.names]
+        added = [column for column in incoming.toNullable() if column.name not in base.names]
         return StructType(base.fields + added)
 
 
-def _file_of(version: int) -> str:
-    return f"{version:012d}.json"
-
+@dataclass(frozen=True)
+class _Version:
+    """What a table consists of, and the last batch that a stream added to it."""
 
-def _latest_version(versions: Folder) -> int:
-    """Versions have no gaps, so a search finds the last without listing years of them."""
-    beyond = 1
-    while versions.has(_file_of(beyond)):
-        beyond *= 2
-    return bisect.bisect_left(range(1, beyond), True, key=lambda n: not versions.has(_file_of(n)))
+    number: int
+    columns: str
+    period: str | None
+    folders: list[str] = field(default_factory=list)
+    batch_id: int = -1
+    batch_folders: list[str] = field(default_factory=list)
+
+    @staticmethod
+    def file_name(number: int) -> str:
+        return f"{number:012d}.json"
+
+    @classmethod
+    def latest(cls, versions: Folder) -> _Version | None:
+        """Numbers have no gaps, so a search finds the last one without listing years of files."""
+
+        def is_unused(number: int) -> bool:
+            return not versions.has(cls.file_name(number))
+
+        beyond = 1
+        while not is_unused(beyond):
+            beyond *= 2
+        last = bisect.bisect_left(range(1, beyond), True, key=is_unused)
+        return cls(**json.loads(versions.read_text(cls.file_name(last)))) if last else None
 
 
 def _subfolders(spark: SparkSession, path: str) -> list[str]:

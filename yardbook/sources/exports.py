@@ -9,9 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from yardbook.errors import SchemaError
 from yardbook.folders import Folder
+from yardbook.sources.arrivals import watch_folder
 from yardbook.sources.feeds import Feed, ddl
 from yardbook.sources.polls import POLL_COLUMNS
 
+POLL_TABLE = "call_payloads"
 MAPPING_COLUMNS = {"event": "string", "service_type": "string"}
 ARCHIVE_COLUMNS = {"file_path": "string", "modified_at": "timestamp_ntz", "file_bytes": "binary"}
 
@@ -38,19 +40,23 @@ class Exports:
             return self.rows(feed)
         return self.spark.read.schema(ddl({**feed.columns, **feed.origin})).parquet()
 
+    def watch(self, feed: Feed) -> DataFrame:
+        """A stream of the feed's rows, as files are added to its table."""
+        return watch_folder(self.spark, self.path(feed.source), {**feed.columns, **feed.origin})
+
     def mapping(self) -> DataFrame:
         """The hand-kept list of events and their services."""
         return self._read("event_service_mapping", MAPPING_COLUMNS, MAPPING_COLUMNS)
 
     def polls(self) -> DataFrame:
         """The replies of the call desks' phone systems."""
-        return self._read("call_payloads", POLL_COLUMNS, POLL_COLUMNS)
+        return self._read(POLL_TABLE, POLL_COLUMNS, POLL_COLUMNS)
 
     def archived_files(self) -> DataFrame:
         """An archive of a landing folder, with one row per file."""
         return self._read("export_files", ARCHIVE_COLUMNS, ARCHIVE_COLUMNS)
 
-    def _path(self, table: str) -> str:
+    def path(self, table: str) -> str:
         return f"{self.folder}/{table}.parquet"
 
     def _read(
@@ -61,7 +67,7 @@ class Exports:
         keep_others: bool = False,
     ) -> DataFrame:
         """Spark reads an absent column as nulls, so the files' own schema is checked first."""
-        path = self._path(table)
+        path = self.path(table)
         found = dict(self.spark.read.parquet(path).dtypes)
         missing = [name for name in required if name not in found]
         if missing:

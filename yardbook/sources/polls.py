@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from yardbook.sources.arrivals import watch_folder
 from yardbook.sources.feeds import ddl
 
 POLL_COLUMNS = {
@@ -63,6 +64,11 @@ def read_poll_files(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.options(**_FILE_OPTIONS).json(folder, ddl(POLL_COLUMNS), mode="FAILFAST")
 
 
+def watch_poll_files(spark: SparkSession, folder: str) -> DataFrame:
+    """As :func:`read_poll_files`, but as a stream."""
+    return watch_folder(spark, folder, POLL_COLUMNS, "json", mode="FAILFAST", **_FILE_OPTIONS)
+
+
 def parse_polls(polls: DataFrame, queue_name: str = QUEUE_NAME) -> DataFrame:
     """Parse each reply once, in a batch or a stream, and keep its first group of that name.
 

@@ -1,17 +1,15 @@
-"""Starting streams, and feeding them from folders."""
+"""Starting streams that keep warehouse tables up to date."""
 
 from __future__ import annotations
 
-import math
-from collections.abc import Callable, Mapping
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from yardbook.session import scratch_scope, with_setting
 from yardbook.sinks.table import TableSpec, Warehouse
 from yardbook.sinks.updates import compact
-from yardbook.sources.feeds import ddl
 
 # Left at its default, Spark starts one task per file just to look up a batch's file sizes.
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
@@ -66,20 +64,3 @@ def keep_summary(
         compact(seen)
 
     return start(warehouse, summary.name, stream, apply_batch, every)
-
-
-def watch_parquet(
-    spark: SparkSession, folder: str, columns: Mapping[str, str], files_per_batch: int = 1000
-) -> DataFrame:
-    """A stream of the Parquet files that arrive in a folder, read with the declared columns."""
-    reader = spark.readStream.schema(ddl(columns)).option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
-
-
-def replay(rows: DataFrame, folder: str, batches: int = 3) -> DataFrame:
-    """Copy a table into a new folder and stream it from there, to start a stream from history."""
-    spark = rows.sparkSession
-    rows_per_file = math.ceil(rows.count() / batches)
-    rows.write.option("maxRecordsPerFile", rows_per_file).parquet(folder)
-    files = len(spark.read.schema(rows.schema).parquet(folder).inputFiles())
-    return watch_parquet(spark, folder, dict(rows.dtypes), math.ceil(files / batches))

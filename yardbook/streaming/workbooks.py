@@ -13,6 +13,7 @@ from yardbook.jobs.workbooks import journal_entries, store_reports
 from yardbook.session import in_parallel, materialize
 from yardbook.sinks.table import Table, TableSpec, Warehouse
 from yardbook.sinks.updates import replace_matching
+from yardbook.sources.arrivals import FILES_PER_BATCH, watch_folder
 from yardbook.sources.feeds import STAMP
 from yardbook.sources.landing import Landing
 from yardbook.sources.routing import SLOT, monthly_versions
@@ -24,11 +25,19 @@ JOB = "monthly_workbook_stream"
 _BEST_VERSIONS = TableSpec(
     "stream_state/best_workbooks", "branch string, feed string, file_date date, file_path string"
 )
-_BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
+_BINARY_FILE = {
+    "path": "string",
+    "modificationTime": "timestamp",
+    "length": "bigint",
+    "content": "binary",
+}
 
 
 def load_monthly_workbooks(
-    warehouse: Warehouse, landing: Landing, files_per_batch: int = 10_000, every: str | None = None
+    warehouse: Warehouse,
+    landing: Landing,
+    files_per_batch: int = FILES_PER_BATCH,
+    every: str | None = None,
 ) -> StreamingQuery:
     """Keep each branch's month equal to the greatest valid version of its workbook.
 
@@ -46,18 +55,18 @@ def load_monthly_workbooks(
         )
 
     _quarantine_empty_uploads(warehouse, landing)
-    root = Folder(warehouse.spark, landing.folder).qualified
-    arrivals = (
-        warehouse.spark.readStream.format("binaryFile")
-        .schema(_BINARY_FILE)
-        .options(recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
-        .load(landing.folder)
-        .select(
-            F.substr("path", F.lit(len(root) + 2)).alias("file_path"),
-            F.col("length").alias("size_bytes"),
-        )
+    stream = monthly_versions(_arrivals(landing, files_per_batch))
+    return start(warehouse, JOB, stream, apply_batch, every)
+
+
+def _arrivals(landing: Landing, files_per_batch: int) -> DataFrame:
+    """A stream of the relative paths and sizes of new files. Their content is not read."""
+    spark, folder = landing.spark, landing.folder
+    files = watch_folder(
+        spark, folder, _BINARY_FILE, "binaryFile", files_per_batch, recursiveFileLookup="true"
     )
-    return start(warehouse, JOB, monthly_versions(arrivals), apply_batch, every)
+    below_root = F.substr("path", F.lit(len(Folder(spark, folder).qualified) + 2))
+    return files.select(below_root.alias("file_path"), F.col("length").alias("size_bytes"))
 
 
 def _quarantine_empty_uploads(warehouse: Warehouse, landing: Landing) -> None:
