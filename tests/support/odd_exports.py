@@ -94,7 +94,7 @@ def _weekly_rows(draw, feed):
     rows = [
         {**_row(draw, feed, week), "branch": branch, "file_date": week}
         for branch, week in _delivered(draw, WEEKS)
-        for _ in range(30)
+        for _ in range(draw.choice([3, 36, 36, 36, 36]))
     ]
     return _with_copies(draw, rows)
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tests.support.frames import frame
 from yardbook import periods
 from yardbook.functions import dates, events, names, numbers, text
-from yardbook.session import with_setting
+from yardbook.session import with_settings
 
 
 def evaluate(spark, function, data_type, inputs):
@@ -120,6 +120,6 @@ def test_calendar_columns_agree_with_the_rules_for_one_date(spark, rule):
 
 def test_local_hours_ignore_the_session_time_zone(spark):
     skipped_by_summer_time = datetime(2024, 3, 10, 2, 30)
-    with with_setting(spark, "spark.sql.session.timeZone", "America/New_York"):
+    with with_settings(spark, {"spark.sql.session.timeZone": "America/New_York"}):
         cases = {skipped_by_summer_time: datetime(2024, 3, 10, 2)}
         check(spark, dates.hour_of, "timestamp_ntz", cases)

@@ -19,13 +19,13 @@ from yardbook.operators.latest import greatest_per_key
 from yardbook.operators.ordering import exact_medians, with_running_totals
 from yardbook.operators.ridge import two_way_effects
 from yardbook.operators.runs import unbroken_runs
-from yardbook.session import with_setting
+from yardbook.session import with_settings
 
 
 @pytest.fixture
 def many_slices(spark):
     """Keep Spark from merging small partitions, so that groups span several as they do at scale."""
-    with with_setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
+    with with_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         yield
 
 

@@ -11,14 +11,14 @@ from yardbook.operators.joins import lookup_join
 from yardbook.plans import calls, customers, technicians
 from yardbook.plans.inputs import Inputs
 from yardbook.reports.productivity import work_totals
-from yardbook.session import with_setting
+from yardbook.session import with_settings
 from yardbook.sources.feeds import PAID_INVOICES, STAMP, WORK_ORDERS
 
 
 @pytest.fixture
 def plan_of(spark, capsys):
     def explain(rows):
-        with with_setting(spark, "spark.sql.maxMetadataStringLength", "2000"):
+        with with_settings(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
             rows.explain()
         return capsys.readouterr().out
 
@@ -35,7 +35,7 @@ def test_labelling_shuffles_only_the_mapping(spark, sample_dir, plan_of):
 
 
 def test_a_mapping_over_the_broadcast_limit_is_not_broadcast(spark, sample_dir, plan_of):
-    with with_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "10"):
+    with with_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10"}):
         assert "Broadcast" not in plan_of(Inputs(spark, sample_dir).labelled_orders())
 
 

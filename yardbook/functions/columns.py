@@ -21,12 +21,16 @@ def add_up(terms: Iterable[Column]) -> Column:
     return functools.reduce(operator.add, terms)
 
 
+def named(columns: Mapping[str, Column]) -> list[Column]:
+    return [column.alias(name) for name, column in columns.items()]
+
+
 def computed_once(columns: Mapping[str, Column]) -> Column:
     """Select costly columns so that the optimizer cannot copy them into later filters.
 
     It pushes filters below a plain projection, but never below a generator of the filtered column.
     """
-    return F.inline(F.array(F.struct(*(value.alias(name) for name, value in columns.items()))))
+    return F.inline(F.array(F.struct(*named(columns))))
 
 
 def literal_map(entries: Mapping[object, object]) -> Column:

@@ -6,7 +6,6 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from yardbook.cleaning.ledgers import INVOICES
 from yardbook.models import cancellation, segments
 from yardbook.plans.inputs import CLOSING_DATE, FIRST_SCORED_MONTH, Inputs
 from yardbook.reports import accounts, finance, programs
@@ -78,5 +77,15 @@ def commission_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def receivables_aging(spark: SparkSession, data_dir: str, as_of: date = CLOSING_DATE) -> DataFrame:
     """Open invoice balances per branch and route, by age."""
-    ledger = INVOICES.current(Inputs(spark, data_dir).monthly(PAID_INVOICES))
-    return finance.receivables_aging(ledger, as_of)
+    return finance.receivables_aging(Inputs(spark, data_dir).invoice_ledger(), as_of)
+
+
+def account_billing_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Work that was not invoiced, and invoices without work, per account and month."""
+    inputs = Inputs(spark, data_dir)
+    return finance.billing_gaps(inputs.current_orders(), inputs.invoice_ledger())
+
+
+def invoice_collection_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How quickly each branch's invoices get paid, allowing for those that are still open."""
+    return finance.collection_curve(Inputs(spark, data_dir).invoice_ledger())

@@ -9,7 +9,7 @@ from yardbook.jobs import monthly, weekly, workbooks
 from yardbook.plans.inputs import Inputs, fresh_warehouse
 from yardbook.reports import deliveries, finance
 from yardbook.sources import routing
-from yardbook.sources.feeds import MONTHLY_FEEDS, PAID_INVOICES, WEEKLY_FEEDS, WORK_ORDERS
+from yardbook.sources.feeds import MONTHLY_FEEDS, PAID_INVOICES, WEEKLY_FEEDS, WORK_ORDERS, Feed
 from yardbook.sources.workbooks import Workbooks
 
 
@@ -63,10 +63,12 @@ def workbook_header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def missing_export_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weekly and monthly exports that a branch never delivered."""
-    inputs = Inputs(spark, data_dir)
-    return deliveries.missing_exports(
-        {feed: inputs.delivered(feed) for feed in (*WEEKLY_FEEDS, *MONTHLY_FEEDS)}
-    )
+    return deliveries.missing_exports(_all_feeds(spark, data_dir))
+
+
+def export_size_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The exports that are far larger or smaller than their branch's usual ones."""
+    return deliveries.unusual_sizes(_all_feeds(spark, data_dir))
 
 
 def load_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,6 +87,11 @@ def work_date_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
     return deliveries.work_date_bounds(Inputs(spark, data_dir).rows(WORK_ORDERS))
 
 
+def _all_feeds(spark: SparkSession, data_dir: str) -> dict[Feed, DataFrame]:
+    inputs = Inputs(spark, data_dir)
+    return {feed: inputs.delivered(feed) for feed in (*WEEKLY_FEEDS, *MONTHLY_FEEDS)}
+
+
 def _listing(spark: SparkSession, data_dir: str) -> DataFrame:
     size = F.length("file_bytes").cast("bigint").alias("size_bytes")
     return Inputs(spark, data_dir).archived_files().select("file_path", "modified_at", size)

@@ -6,7 +6,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from yardbook.cleaning.ledgers import ORDERS
+from yardbook.cleaning.ledgers import INVOICES, ORDERS
 from yardbook.cleaning.monthly import clean_monthly_report
 from yardbook.cleaning.payroll import clean_payroll
 from yardbook.cleaning.services import Labeller, label_materials, label_work_orders
@@ -14,7 +14,7 @@ from yardbook.cleaning.weekly import stamp_week
 from yardbook.session import scratch_path
 from yardbook.sinks.table import Warehouse
 from yardbook.sources.exports import Exports
-from yardbook.sources.feeds import MATERIALS, PAYROLL, WORK_ORDERS, Feed
+from yardbook.sources.feeds import MATERIALS, PAID_INVOICES, PAYROLL, WORK_ORDERS, Feed
 from yardbook.sources.landing import Landing
 
 # The dates that queries use unless they are given others: the close of the first half of 2024.
@@ -57,6 +57,9 @@ class Inputs(Exports):
         orders = self.orders()
         return ORDERS.up_to(up_to).current(orders, *({"service"} & set(orders.columns)))
 
+    def invoice_ledger(self) -> DataFrame:
+        return INVOICES.current(self.monthly(PAID_INVOICES))
+
     def labelled_orders(self) -> DataFrame:
         return self._labelled(self.orders(), label_work_orders)
 

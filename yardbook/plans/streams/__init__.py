@@ -10,6 +10,7 @@ from yardbook.jobs.calls import CALL_DATE, SNAPSHOT
 from yardbook.jobs.monthly import stored_reports
 from yardbook.plans.inputs import Inputs, fresh_warehouse
 from yardbook.reports.finance import control_totals
+from yardbook.session import FEW_LISTING_TASKS, with_settings
 from yardbook.sources.arrivals import replay
 from yardbook.sources.exports import POLL_TABLE
 from yardbook.sources.feeds import MATERIALS, WORK_ORDERS, Feed
@@ -67,7 +68,8 @@ def period_file_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load monthly workbooks as they land; return control totals of the stored tables."""
     inputs, warehouse = Inputs(spark, data_dir), fresh_warehouse(spark)
     per_batch = math.ceil(inputs.archived_files().count() / _BATCHES) or 1
-    workbooks.load_monthly_workbooks(warehouse, inputs.landing(), per_batch).awaitTermination()
+    with with_settings(spark, FEW_LISTING_TASKS):
+        workbooks.load_monthly_workbooks(warehouse, inputs.landing(), per_batch).awaitTermination()
     return control_totals(stored_reports(warehouse))
 
 

@@ -61,6 +61,12 @@ def technician_week_productivity(spark: SparkSession, data_dir: str) -> DataFram
     return technicians.week_productivity(inputs.orders(), inputs.payroll())
 
 
+def technician_service_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each week's paid hours shared among a technician's services, so that they can be added."""
+    inputs = Inputs(spark, data_dir)
+    return technicians.service_hours(inputs.labelled_orders(), inputs.payroll())
+
+
 def technician_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten technicians with the most revenue per day, for each week and service."""
     current = Inputs(spark, data_dir).labelled_current_orders(up_to="eventname")
@@ -84,6 +90,11 @@ def recall_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     return technicians.recall_attribution(Inputs(spark, data_dir).labelled_current_orders())
 
 
+def technician_recall_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each technician's work has to be redone within 30 days."""
+    return technicians.recall_rates(Inputs(spark, data_dir).labelled_current_orders())
+
+
 def quality_audit_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Two jobs per technician and week, drawn at random for inspection."""
     return technicians.audit_sample(Inputs(spark, data_dir).orders())

@@ -46,6 +46,32 @@ def missing_exports(exported: Mapping[Feed, DataFrame]) -> DataFrame:
     )
 
 
+def unusual_sizes(exported: Mapping[Feed, DataFrame], factor: float = 1.5) -> DataFrame:
+    """The exports with far more or far fewer rows than the branch's last eight of their kind.
+
+    A file that was cut short or pasted in twice passes every check of its rows, and shows only
+    here. Its size must be off by ``factor``, and by more than chance would explain in a small one.
+    """
+
+    def sizes(feed: Feed, rows: DataFrame) -> DataFrame:
+        files = rows.groupBy(*feed.origin).agg(F.count("*").alias("row_count"))
+        if feed.measures:
+            files = files.withColumn("age", version_age()).where(F.col("age") == 1)
+        monthly = starts_month("file_date") & F.lit(bool(feed.measures))
+        return files.withColumns({"feed": F.lit(feed.source), "monthly": monthly})
+
+    series = Window.partitionBy("feed", "branch", "monthly").orderBy("file_date")
+    recent = series.rowsBetween(-8, -1)
+    size, usual = F.col("row_count"), F.col("usual_rows")
+    return (
+        union_all(sizes(feed, rows) for feed, rows in exported.items())
+        .withColumn("usual_rows", F.percentile(size, 0.5).over(recent))
+        .where(~size.between(usual / factor, usual * factor))
+        .where(F.abs(size - usual) > 4 * F.sqrt(usual))
+        .select("feed", *SHEET, "row_count", "usual_rows")
+    )
+
+
 def load_profile(exported: Mapping[Feed, DataFrame]) -> DataFrame:
     """Rows and non-null values per column in the newest version of each monthly file."""
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from yardbook.functions.columns import literal_map, union_all
@@ -59,6 +59,54 @@ def commission_reconciliation(employee_totals: DataFrame, current: DataFrame) ->
     )
 
 
+def billing_gaps(current: DataFrame, ledger: DataFrame) -> DataFrame:
+    """The accounts and months whose invoices do not add up to the work that was done for them."""
+    key = ["branch", "accountid", "month"]
+    invoices = ledger.dropna(subset="invoicedate").withColumns(
+        {"month": month_of("invoicedate"), "due": to_units("invoicedue")}
+    )
+    sides = [_field_work(current).select(*key, "field_amount"), invoices.select(*key, "due")]
+    worked, invoiced = (F.zeroifnull(F.sum(name)) for name in ("field_amount", "due"))
+    issue = F.when(F.col("invoices") == 0, "not_invoiced").when(F.col("jobs") == 0, "no_work")
+    return (
+        union_all(sides)
+        .where(F.col("accountid") != 0)
+        .groupBy(*key)
+        .agg(
+            F.count("field_amount").alias("jobs"),
+            F.count("due").alias("invoices"),
+            from_units(worked).alias("field_amount"),
+            from_units(invoiced).alias("invoiced_amount"),
+            from_units(worked - invoiced).alias("unbilled"),
+        )
+        .where(F.col("unbilled") != 0)
+        .withColumn("issue", issue.otherwise("amount_differs"))
+    )
+
+
+def collection_curve(ledger: DataFrame) -> DataFrame:
+    """Per branch, the share of invoices that is settled within each number of days.
+
+    Settled invoices alone would flatter a branch, since the slow ones are still open. So this is a
+    Kaplan-Meier estimate: an open invoice counts until the end of the last month that listed it.
+    """
+    is_settled = F.col("balance") <= 0
+    last_seen = F.when(is_settled, F.col("paiddate")).otherwise(F.last_day(STAMP))
+    branch = Window.partitionBy("branch")
+    stays_open = 1 - F.col("settled") / F.col("open_before")
+    return (
+        ledger.where(F.col("invoicedue") > 0)
+        .withColumn("days", F.datediff(last_seen, "invoicedate"))
+        .dropna(subset="days")
+        .groupBy("branch", F.greatest("days", F.lit(0)).alias("days"))
+        .agg(F.count("*").alias("leaving"), F.count_if(is_settled).alias("settled"))
+        .withColumn("open_before", F.sum("leaving").over(branch.orderBy(F.desc("days"))))
+        .withColumn("share_settled", 1 - F.product(stays_open).over(branch.orderBy("days")))
+        .where(F.col("settled") > 0)
+        .select("branch", "days", "open_before", "settled", "share_settled")
+    )
+
+
 def receivables_aging(ledger: DataFrame, as_of: date) -> DataFrame:
     """Open balances of the invoice ledger per branch and route, split by the invoices' age."""
     age = F.datediff(F.lit(as_of), "invoicedate")

@@ -4,10 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from yardbook.functions.columns import union_all
 from yardbook.functions.dates import days_within_month, month_of
 from yardbook.functions.numbers import exact_sum, finite
 from yardbook.functions.text import fold
@@ -22,36 +21,40 @@ _PRODUCT = ["item", "unit"]
 def order_reconciliation(current: DataFrame, materials: DataFrame) -> DataFrame:
     """Per order number: its material lines, and how many contradict the current order.
 
-    Spark cannot split a hot key in a full outer join. So lines look up their order in a left join,
-    and orders without lines come in through the aggregation.
+    Orders and lines each claim an account and a date, and the claims are counted. With no join,
+    an order that holds a large share of all lines is reduced by every task before it is shuffled.
     """
-    orders = current.select(
-        "woheaderid",
-        "accountid",
-        F.col("completeddate").alias("order_date"),
-        F.lit(True).alias("has_order"),
-    )
-    lines = materials.dropna(subset="wonumber").select(
-        F.col("wonumber").alias("woheaderid"), "accountnum", "completeddate", F.lit(1).alias("line")
+    columns = ("woheaderid", "account", "day", "is_order")
+    orders = current.select("woheaderid", "accountid", "completeddate", F.lit(True))
+    lines = materials.select("wonumber", "accountnum", "completeddate", F.lit(False))
+    facts = "stack(2, 'account', account, 'date', bigint(unix_date(day))) AS (fact, value)"
+    claims = (
+        orders.union(lines.dropna(subset="wonumber"))
+        .toDF(*columns)
+        .selectExpr("woheaderid", "is_order", facts)
+        .groupBy("woheaderid", "fact", "value")
+        .agg(F.count_if(~F.col("is_order")).alias("lines"), F.bool_or("is_order").alias("of_order"))
     )
+
+    def lines_where(condition: Column) -> Column:
+        return F.sum(F.when(condition, F.col("lines")).otherwise(0))
+
+    def mismatches(fact: str) -> Column:
+        known, of_order = (F.col("fact") == fact) & F.col("value").isNotNull(), F.col("of_order")
+        return F.when(F.bool_or(known & of_order), lines_where(known & ~of_order)).otherwise(0)
+
+    line_count = lines_where(F.col("fact") == "account")
     status = (
-        F.when(F.col("has_order").isNull(), "no_order")
-        .when(F.col("line_count") == 0, "no_materials")
-        .when(F.col("account_mismatches") + F.col("date_mismatches") > 0, "mismatch")
+        F.when(~F.bool_or("of_order"), "no_order")
+        .when(line_count == 0, "no_materials")
+        .when(mismatches("account") + mismatches("date") > 0, "mismatch")
         .otherwise("ok")
     )
-    orders = materialize(orders)
-    return (
-        union_all([lines.join(orders, "woheaderid", "left"), orders])
-        .groupBy("woheaderid")
-        .agg(
-            F.count("line").alias("line_count"),
-            F.count_if(F.col("accountnum") != F.col("accountid")).alias("account_mismatches"),
-            F.count_if(F.col("completeddate") != F.col("order_date")).alias("date_mismatches"),
-            F.bool_or("has_order").alias("has_order"),
-        )
-        .withColumn("status", status)
-        .drop("has_order")
+    return claims.groupBy("woheaderid").agg(
+        line_count.alias("line_count"),
+        mismatches("account").alias("account_mismatches"),
+        mismatches("date").alias("date_mismatches"),
+        status.alias("status"),
     )
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from yardbook.cleaning.payroll import PAID_COLUMNS
-from yardbook.functions.columns import add_up
+from yardbook.functions.columns import add_up, union_all
 from yardbook.functions.dates import week_of
 from yardbook.functions.events import is_recall
 from yardbook.functions.names import PERSON, payroll_name, work_order_name
@@ -24,26 +24,32 @@ _EMPLOYEE_WEEK = ["week", "employeenumber"]
 
 def week_productivity(orders: DataFrame, payroll: DataFrame) -> DataFrame:
     """Revenue per paid hour for each employee and week, with that week's hours counted once."""
-    staffed = orders.withColumnRenamed(STAMP, "week").dropna(subset="employeenumber")
-    work = staffed.groupBy(*_EMPLOYEE_WEEK).agg(
-        F.count_distinct("woheaderid").alias("jobs"), exact_sum("completedamount").alias("revenue")
-    )
-    names = staffed.select(*_EMPLOYEE_WEEK, *work_order_name()).distinct()
-    paid = payroll.groupBy(F.col(STAMP).alias("week"), *payroll_name(), "emp_code").agg(
-        F.sum(add_up(map(to_units, PAID_COLUMNS))).alias("hours")
-    )
-    pay = (
-        names.join(paid, ["week", *PERSON])
-        .groupBy(*_EMPLOYEE_WEEK)
-        .agg(
-            F.count_distinct("emp_code").alias("pay_codes"),
-            from_units(F.sum("hours")).alias("paid_hours"),
-        )
-    )
     return (
-        work.join(pay, _EMPLOYEE_WEEK, "left")
+        _weekly_work(orders)
+        .join(_weekly_pay(orders, payroll), _EMPLOYEE_WEEK, "left")
         .fillna({"pay_codes": 0})
+        .withColumn("paid_hours", from_units("hundredths"))
         .withColumn("dollar_per_hour", ratio("revenue", "paid_hours"))
+        .drop("hundredths")
+    )
+
+
+def service_hours(orders: DataFrame, payroll: DataFrame) -> DataFrame:
+    """Each employee's paid hours of a week, shared among their services by number of jobs.
+
+    Unlike the hours in the weekly report these can be added up. Running totals are rounded rather
+    than single shares, so the shares come to exactly the hours paid.
+    """
+    employee_week = Window.partitionBy(*_EMPLOYEE_WEEK)
+    share = "hundredths * so_far div all_jobs - hundredths * (so_far - jobs) div all_jobs"
+    return (
+        _weekly_work(orders.dropna(subset="woheaderid"), folded("service"))
+        .join(_weekly_pay(orders, payroll), _EMPLOYEE_WEEK, "left")
+        .withColumn("so_far", F.sum("jobs").over(employee_week.orderBy("service")))
+        .withColumn("all_jobs", F.sum("jobs").over(employee_week))
+        .withColumn("hours", from_units(F.expr(share)))
+        .withColumn("dollar_per_hour", ratio("revenue", "hours"))
+        .select(*_EMPLOYEE_WEEK, "service", "jobs", "revenue", "hours", "dollar_per_hour")
     )
 
 
@@ -114,6 +120,31 @@ def recall_attribution(current: DataFrame) -> DataFrame:
     )
 
 
+def recall_rates(current: DataFrame, within_days: int = 30) -> DataFrame:
+    """The share of each employee's regular jobs that was redone within ``within_days``.
+
+    ``at_least`` is the lower end of the rate's 95 percent Wilson interval. Ranking by it keeps one
+    unlucky job from putting a newcomer at the top.
+    """
+    done = current.where(~is_recall()).select("employeenumber", "woheaderid")
+    redone = (
+        recall_attribution(current)
+        .where(F.col("days_after") <= within_days)
+        .selectExpr("cause_employeenumber AS employeenumber", "cause_woheaderid")
+        .distinct()
+    )
+    jobs, hits, z = F.col("jobs"), F.col("redone_jobs"), 1.96
+    margin = z * F.sqrt(hits * (1 - hits / jobs) + z**2 / 4)
+    return (
+        union_all([done, redone])
+        .dropna(subset="employeenumber")
+        .groupBy("employeenumber")
+        .agg(F.count("woheaderid").alias("jobs"), F.count("cause_woheaderid").alias("redone_jobs"))
+        .withColumn("recall_rate", hits / jobs)
+        .withColumn("at_least", (hits + z**2 / 2 - margin) / (jobs + z**2))
+    )
+
+
 def name_history(orders: DataFrame) -> DataFrame:
     """The runs of weeks in which an employee number mostly went by one name."""
     names = ["emplastname", "empfirstname"]
@@ -156,3 +187,25 @@ def audit_sample(orders: DataFrame, picks: int = 2, seed: int = 0) -> DataFrame:
         .where(F.col("pick_no") <= picks)
         .join(sizes, _EMPLOYEE_WEEK)
     )
+
+
+def _staffed(orders: DataFrame) -> DataFrame:
+    return orders.withColumnRenamed(STAMP, "week").dropna(subset="employeenumber")
+
+
+def _weekly_work(orders: DataFrame, *per: Column) -> DataFrame:
+    jobs, revenue = F.count_distinct("woheaderid"), exact_sum("completedamount")
+    groups = _staffed(orders).groupBy(*_EMPLOYEE_WEEK, *per)
+    return groups.agg(jobs.alias("jobs"), revenue.alias("revenue"))
+
+
+def _weekly_pay(orders: DataFrame, payroll: DataFrame) -> DataFrame:
+    """The ``pay_codes`` and ``hundredths`` of hours under the names an employee had in a week."""
+    spellings = _staffed(orders).select(*_EMPLOYEE_WEEK, "empfirstname", "emplastname").distinct()
+    names = spellings.select(*_EMPLOYEE_WEEK, *work_order_name()).distinct()
+    paid = payroll.groupBy(F.col(STAMP).alias("week"), *payroll_name(), "emp_code").agg(
+        F.sum(add_up(map(to_units, PAID_COLUMNS))).alias("hundredths")
+    )
+    codes, hundredths = F.count_distinct("emp_code"), F.sum("hundredths")
+    groups = names.join(paid, ["week", *PERSON]).groupBy(*_EMPLOYEE_WEEK)
+    return groups.agg(codes.alias("pay_codes"), hundredths.alias("hundredths"))

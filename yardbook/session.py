@@ -7,7 +7,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -18,7 +18,11 @@ from yardbook.folders import Folder
 
 T = TypeVar("T")
 
+# Left at its default, Spark starts one task per file just to look up the files of a stream's batch.
+FEW_LISTING_TASKS = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": "32"}
+
 DEFAULT_SETTINGS = {
+    **FEW_LISTING_TASKS,
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -28,6 +32,9 @@ DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# For folders that are only ever read after their write has returned.
+WITHOUT_SUCCESS_FILE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+
 _application_folders: dict[tuple[str, str], str] = {}
 _scope_folder: contextvars.ContextVar[str | None] = contextvars.ContextVar("scope", default=None)
 
@@ -43,14 +50,13 @@ def build_session(
 
 
 @contextmanager
-def with_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
-    """Change a session setting for the length of a ``with`` block."""
-    before = spark.conf.get(name)
-    spark.conf.set(name, value)
-    try:
+def with_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a ``with`` block."""
+    with ExitStack() as restore:
+        for name, value in settings.items():
+            restore.callback(spark.conf.set, name, spark.conf.get(name))
+            spark.conf.set(name, value)
         yield
-    finally:
-        spark.conf.set(name, before)
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
@@ -81,7 +87,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     path = scratch_path(spark, "step")
-    rows.write.parquet(path)
+    rows.write.options(**WITHOUT_SUCCESS_FILE).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

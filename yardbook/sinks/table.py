@@ -32,6 +32,7 @@ from yardbook.errors import (
     StreamProgressError,
 )
 from yardbook.folders import Folder
+from yardbook.session import WITHOUT_SUCCESS_FILE
 
 _VERSIONS = "_versions"
 
@@ -151,14 +152,11 @@ class Table:
         columns = self._widened(StructType.fromDDL(base.columns), rows.schema).toDDL()
         name = f"write={datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
         path = f"{self.path}/{name}"
-        if self.period is None:
-            rows.write.parquet(path)
-            added = [name]
-        else:
+        if self.period and not self._spec.arrives_by_period:
             # Unlike a plain repartition, rebalancing splits a large period over many tasks.
-            grouped = rows if self._spec.arrives_by_period else rows.hint("rebalance", self.period)
-            grouped.write.partitionBy(self.period).parquet(path)
-            added = [f"{name}/{part}" for part in _subfolders(self.spark, path)]
+            rows = rows.hint("rebalance", self.period)
+        rows.write.options(**WITHOUT_SUCCESS_FILE).parquet(path, partitionBy=self.period)
+        added = [f"{name}/{p}" for p in _subfolders(self.spark, path)] if self.period else [name]
         return replace(base, columns=columns, folders=base.folders + added)
 
     def _publish(self, draft: _Version) -> None:

@@ -7,13 +7,10 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from yardbook.session import scratch_scope, with_setting
+from yardbook.session import scratch_scope
 from yardbook.sinks.table import TableSpec, Warehouse
 from yardbook.sinks.updates import compact
 
-# Left at its default, Spark starts one task per file just to look up a batch's file sizes.
-_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
-
 
 def start(
     warehouse: Warehouse,
@@ -27,20 +24,17 @@ def start(
     It runs a batch ``every`` interval, such as ``"5 minutes"``. Without an interval it drains what
     has arrived and ends.
     """
-    spark = warehouse.spark
 
     def run_batch(batch: DataFrame, batch_id: int) -> None:
-        with scratch_scope(spark):
+        with scratch_scope(warehouse.spark):
             apply_batch(batch, batch_id)
 
-    writer = (
+    return (
         stream.writeStream.foreachBatch(run_batch)
         .option("checkpointLocation", f"{warehouse.root}/stream_progress/{name}")
         .trigger(**({"processingTime": every} if every else {"availableNow": True}))
+        .start()
     )
-    # A stream keeps the settings that it started with.
-    with with_setting(spark, _LISTING_TASKS, str(spark.sparkContext.defaultParallelism)):
-        return writer.start()
 
 
 def keep_summary(
