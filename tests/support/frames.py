@@ -11,7 +11,7 @@ from yardbook.sources.landing import Landing
 from yardbook.sources.polls import POLL_COLUMNS
 
 EXPORT_TABLES = {
-    **{feed.source: ddl({**feed.columns, **feed.origin}) for feed in WEEKLY_FEEDS + MONTHLY_FEEDS},
+    **{feed.source: ddl(feed.raw_columns) for feed in WEEKLY_FEEDS + MONTHLY_FEEDS},
     "event_service_mapping": ddl(MAPPING_COLUMNS),
     "call_payloads": ddl(POLL_COLUMNS),
     "export_files": ddl(ARCHIVE_COLUMNS),

@@ -16,7 +16,7 @@ MONTHS = [date(2024, month, 1) for month in (2, 4, 5, 6)]
 VERSIONS = [".xlsx", "_v2.xlsx", "_v10.xlsx", " (1).xlsx"]
 
 EVENTS = [
-    *("Lawn Round 1", "LAWN ROUND 1 ", " Aeration", "Aeration", "aeration  ", "Tree and Pest"),
+    *("Lawn Feed", "LAWN FEED ", " Aeration", "Aeration", "aeration  ", "Tree and Pest"),
     *("Recall Lawn", "recall: pest", " recall tree", "Flowerbed", "Árbol", "Arbol", "Moles"),
     *("Palms", "Soil test", "Tree Spray", "", None),
 ]

@@ -75,6 +75,24 @@ def test_a_missing_export_fails_the_run(run, odd_dir, caplog):
     assert "no weekly route report for 2020-02-02" in caplog.text
 
 
+def test_a_month_without_workbooks_fails_the_run(run, tmp_path, caplog):
+    assert run("monthly-workbooks", "--landing", tmp_path, "--run-date", "2024-06-02") == 1
+    assert "paid_invoices_by_route export for 2024-05-01" in caplog.text
+
+
+@pytest.mark.parametrize(
+    "command",
+    [
+        ["load-monthly", "route_work", "--exports"],
+        ["weekly-report", "--exports"],
+        ["monthly-workbooks", "--all", "--landing"],
+    ],
+)
+def test_a_mistyped_folder_fails_the_run(run, tmp_path, caplog, command):
+    assert run(*command, tmp_path / "typo") == 1
+    assert f"folder {tmp_path / 'typo'}" in caplog.text
+
+
 def test_landed_polls_feed_the_call_tables(spark, warehouse, run, odd_dir, expected, tmp_path):
     polls = f"{tmp_path}/polls"
     write_poll_files(Exports(spark, odd_dir).polls(), polls)
@@ -100,7 +118,7 @@ def test_an_order_stream_drains_its_export_table(warehouse, run, odd_dir, expect
 def test_a_reloaded_month_is_listed_as_superseded(spark, run, tmp_path, capsys):
     sheet = workbook([["amountbilled", "prodvalue"], [1, 2]])
     landing = land(spark, tmp_path / "landing", {report_path("n", date(2024, 5, 1)): sheet})
-    assert run("monthly-workbooks", "--landing", landing.folder, "--run-date", "2024-06-02") == 0
+    assert run("monthly-workbooks", "--landing", landing.folder, "--all") == 0
     assert run("stream-workbooks", "--landing", landing.folder) == 0
     assert run("superseded", "route_work") == 0
     (folder,) = capsys.readouterr().out.splitlines()

@@ -6,12 +6,7 @@ from pyspark.sql import functions as F
 from tests.support.compare import rows, values
 from tests.support.faults import STOPPED, failing_at
 from tests.support.frames import frame
-from yardbook.errors import (
-    ConcurrentWriteError,
-    MissingTableError,
-    SchemaError,
-    StreamProgressError,
-)
+from yardbook.errors import ConcurrentWriteError, NotFoundError, SchemaError, StreamProgressError
 from yardbook.periods import Span
 from yardbook.sinks.table import TableSpec
 from yardbook.sinks.updates import append_distinct, compact
@@ -28,7 +23,7 @@ def notes(spark):
 def test_a_table_that_was_never_written_is_empty(warehouse):
     assert warehouse.read(NOTES).dtypes == [("month", "date"), ("note", "string")]
     assert warehouse.read(NOTES).isEmpty()
-    with pytest.raises(MissingTableError):
+    with pytest.raises(NotFoundError):
         warehouse.open(NOTES.name)
 
 

@@ -13,8 +13,8 @@ class MissingExportError(YardbookError):
     """A job that needs an export found none for its period."""
 
 
-class MissingTableError(YardbookError):
-    """A warehouse has no table of the requested name."""
+class NotFoundError(YardbookError):
+    """A folder or table that a job was pointed at does not exist."""
 
 
 class ConcurrentWriteError(YardbookError):

@@ -91,6 +91,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def no_rows(spark: SparkSession, columns: str) -> DataFrame:
+    """An empty DataFrame that the optimizer knows to be empty, and drops from joins and unions."""
+    return spark.createDataFrame([], columns).limit(0)
+
+
 def in_parallel(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     """Submit independent Spark actions together. All finish before a failure is raised."""
     with ThreadPoolExecutor(max_workers=len(actions) or 1) as pool:

@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import bisect
 import json
+import logging
 import uuid
 from collections import Counter
 from collections.abc import Container
@@ -25,14 +26,11 @@ from datetime import UTC, date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from yardbook.errors import (
-    ConcurrentWriteError,
-    MissingTableError,
-    SchemaError,
-    StreamProgressError,
-)
+from yardbook.errors import ConcurrentWriteError, NotFoundError, SchemaError, StreamProgressError
 from yardbook.folders import Folder
-from yardbook.session import WITHOUT_SUCCESS_FILE
+from yardbook.session import WITHOUT_SUCCESS_FILE, no_rows
+
+log = logging.getLogger(__name__)
 
 _VERSIONS = "_versions"
 
@@ -71,7 +69,7 @@ class Warehouse:
         """A table that some job has already written, by its name alone."""
         version = _Version.latest(self._versions(name))
         if version is None:
-            raise MissingTableError(f"{self.root} has no table {name}")
+            raise NotFoundError(f"{self.root} has no table {name}")
         return self.table(TableSpec(name, version.columns, version.period))
 
     def _versions(self, name: str) -> Folder:
@@ -118,12 +116,11 @@ class Table:
     def read(self, periods: Container[date] | None = None) -> DataFrame:
         """The stored rows, of all periods or of the given ones. Other periods are not listed."""
         wanted = [f for f in self.folders if periods is None or _period_of(f) in periods]
-        schema = self.schema
-        reader = self.spark.read.schema(schema)
         if not wanted:
-            return reader.parquet().limit(0)
-        paths = [f"{self.path}/{folder}" for folder in wanted]
-        return reader.option("basePath", self.path).parquet(*paths).to(schema)
+            return no_rows(self.spark, self._now.columns)
+        schema = self.schema
+        reader = self.spark.read.schema(schema).option("basePath", self.path)
+        return reader.parquet(*(f"{self.path}/{folder}" for folder in wanted)).to(schema)
 
     def append(self, rows: DataFrame) -> None:
         self._publish(self._write(rows, self._now))
@@ -166,6 +163,9 @@ class Table:
         name = _Version.file_name(version.number)
         if not self._versions.publish_text(name, json.dumps(asdict(version))):
             raise ConcurrentWriteError(f"{self.path} changed during this run; run the job again")
+        before, after = set(self.folders), set(version.folders)
+        changes = len(after - before), len(before - after)
+        log.info("%s: version %d adds %d folders and drops %d", self.path, version.number, *changes)
         self._now = version
 
     def _widened(self, base: StructType, incoming: StructType) -> StructType:

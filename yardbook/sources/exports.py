@@ -7,8 +7,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from yardbook.errors import SchemaError
+from yardbook.errors import NotFoundError, SchemaError
 from yardbook.folders import Folder
+from yardbook.session import no_rows
 from yardbook.sources.arrivals import watch_folder
 from yardbook.sources.feeds import Feed, ddl
 from yardbook.sources.polls import POLL_COLUMNS
@@ -29,20 +30,20 @@ class Exports:
         """A feed's raw rows. Monthly reports keep columns beyond the declared ones."""
         return self._read(
             feed.source,
-            {**feed.columns, **feed.origin},
+            feed.raw_columns,
             required=(*feed.required, *feed.origin),
             keep_others=bool(feed.measures),
         )
 
     def delivered(self, feed: Feed) -> DataFrame:
         """As :meth:`rows`, but a feed that was never delivered has no rows instead of failing."""
-        if Folder(self.spark, self.folder).has(f"{feed.source}.parquet"):
+        if self._has(feed.source):
             return self.rows(feed)
-        return self.spark.read.schema(ddl({**feed.columns, **feed.origin})).parquet()
+        return no_rows(self.spark, ddl(feed.raw_columns))
 
     def watch(self, feed: Feed) -> DataFrame:
         """A stream of the feed's rows, as files are added to its table."""
-        return watch_folder(self.spark, self.path(feed.source), {**feed.columns, **feed.origin})
+        return watch_folder(self.spark, self.path(feed.source), feed.raw_columns)
 
     def mapping(self) -> DataFrame:
         """The hand-kept list of events and their services."""
@@ -59,6 +60,14 @@ class Exports:
     def path(self, table: str) -> str:
         return f"{self.folder}/{table}.parquet"
 
+    def _has(self, table: str) -> bool:
+        """A mistyped folder must not pass for one to which nothing has been delivered."""
+        if Folder(self.spark, self.path(table)).exists():
+            return True
+        if not Folder(self.spark, self.folder).exists():
+            raise NotFoundError(f"there is no exports folder {self.folder}")
+        return False
+
     def _read(
         self,
         table: str,
@@ -67,6 +76,8 @@ class Exports:
         keep_others: bool = False,
     ) -> DataFrame:
         """Spark reads an absent column as nulls, so the files' own schema is checked first."""
+        if not self._has(table):
+            raise NotFoundError(f"{self.folder} has no export table {table}")
         path = self.path(table)
         found = dict(self.spark.read.parquet(path).dtypes)
         missing = [name for name in required if name not in found]

@@ -40,6 +40,10 @@ class Feed:
         sheet = {"branch": "string", "file_date": "date"}
         return {**sheet, "file_name": "string"} if self.measures else sheet
 
+    @property
+    def raw_columns(self) -> dict[str, str]:
+        return {**self.columns, **self.origin}
+
 
 def ddl(columns: Mapping[str, str]) -> str:
     return ", ".join(f"`{name}` {data_type}" for name, data_type in columns.items())

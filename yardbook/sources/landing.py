@@ -19,6 +19,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from yardbook.errors import NotFoundError
 from yardbook.folders import Folder
 from yardbook.session import materialize
 from yardbook.sources import xlsx
@@ -87,6 +88,8 @@ class Landing:
                     paths = [posixpath.relpath(file.path, root) for file in files]
                     yield pa.record_batch([paths, [file.size for file in files]], _LISTING)
 
+        if store.get_file_info(root).type != fs.FileType.Directory:
+            raise NotFoundError(f"there is no landing folder {self.folder}")
         tops = [entry.path for entry in store.get_file_info(fs.FileSelector(root))]
         folders = self.spark.createDataFrame(pa.table({"path": pa.array(tops, pa.string())}))
         return materialize(folders.mapInArrow(walk, "file_path string, size_bytes bigint"))
