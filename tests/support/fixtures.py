@@ -21,7 +21,6 @@ def spark(tmp_path_factory):
         "spark.ui.showConsoleProgress": "false",
         # The suite runs thousands of tiny jobs, which end before full JIT compilation pays off.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
-        "spark.sql.codegen.cache.maxEntries": "2000",
     }
     # A task may fail once and be retried, as on a cluster.
     session = build_session("local[*,2]", settings)

@@ -64,10 +64,13 @@ class TestSegments:
         assert used.tolist() == [0, 1, 2, 3, 4]
         assert (nearest == accounts.segment).mean() >= 0.98
 
-    def test_accounts_that_are_all_alike_share_one_segment(self, spark):
-        orders = [(account, -5.0, None) for account in range(10)]
+    @pytest.mark.parametrize("amounts", [[5], [0] * 10, [0, 0, 7, 90, 90]])
+    def test_a_few_kinds_of_account_get_a_segment_each_in_order_of_revenue(self, spark, amounts):
+        orders = [(account, amount or -5, None) for account, amount in enumerate(amounts)]
         current = frame(spark, "accountid bigint, completedamount double, eventname string", orders)
-        assert rows(segment_accounts(current)) == [(n, 1, 0.0, 0.0, 0) for n in range(10)]
+        kinds = sorted(set(amounts))
+        expected = [(n, 1, amount, 0, kinds.index(amount)) for n, amount in enumerate(amounts)]
+        assert rows(segment_accounts(current)) == expected
 
 
 class TestForecast:

@@ -12,6 +12,7 @@ from tests.support.compare import assert_same_rows, rows, run_sql, values
 from tests.support.faults import stopping_before_commit
 from tests.support.frames import frame, land, write_exports
 from tests.support.odd_exports import MAPPING, odd_exports
+from yardbook.errors import MissingExportError
 from yardbook.jobs import weekly
 from yardbook.jobs.journal import quarantine_table
 from yardbook.jobs.monthly import monthly_table
@@ -200,7 +201,8 @@ def test_a_bare_header_clears_its_month_and_a_broken_file_does_not(spark, wareho
         report_path("n", JUNE, "_v2.xlsx"): workbook([MEASURES]),
         report_path("s", JUNE, "_v2.xlsx"): workbook([MEASURES, ["see notes"]]),
     }
-    run_monthly(warehouse, land(spark, tmp_path / "landing", corrections), date(2024, 7, 2))
+    with pytest.raises(MissingExportError, match=feeds.PAID_INVOICES.name):
+        run_monthly(warehouse, land(spark, tmp_path / "landing", corrections), date(2024, 7, 2))
     assert rows(warehouse.read(ROUTES), "branch", STAMP) == [("n", MAY), ("s", MAY), ("s", JUNE)]
     set_aside = rows(warehouse.read(quarantine_table(MONTHLY_JOB)), "branch", "reason")
     assert set_aside == [("s", "not a number: row 2, column 1")]

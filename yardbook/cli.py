@@ -21,7 +21,7 @@ from yardbook.jobs import calls, monthly, upkeep, weekly, workbooks
 from yardbook.periods import Span
 from yardbook.plans.catalog import all_queries
 from yardbook.reports.productivity import ReportRules
-from yardbook.session import build_session, scratch_scope
+from yardbook.session import build_session
 from yardbook.sinks.database import Database
 from yardbook.sinks.table import Warehouse
 from yardbook.sources import feeds
@@ -183,10 +183,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("yardbook").setLevel(logging.INFO)
-    spark = build_session()
     try:
-        with scratch_scope(spark):
-            args.command(spark, args)
+        args.command(build_session(), args)
     except YardbookError as error:
         log.error("%s", error)
         return 1

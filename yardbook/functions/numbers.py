@@ -17,6 +17,9 @@ from yardbook.functions.text import BLANK_MARKERS, is_blank
 
 MONEY = "decimal(18,2)"
 
+# The type of the figures in the technician report.
+FIGURE = "decimal(16,2)"
+
 _DECIMAL_NUMBER = r"\A *[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)? *\z"
 _NO_MEASURE = rf"(?i)\A *({'|'.join(BLANK_MARKERS)}|[+-]?inf|[+-]?infinity) *\z"
 
@@ -64,6 +67,16 @@ def from_units(units: ColumnOrName, places: int = 2, decimal_type: str = MONEY)
     return (as_column(units) * Decimal(10) ** -places).cast(decimal_type)
 
 
+def to_millionths(number: ColumnOrName) -> Column:
+    """The technician report adds numbers to six places, and rounds only their sum."""
+    return to_units(number, 6)
+
+
+def figure(millionths: ColumnOrName) -> Column:
+    """A sum of :func:`to_millionths`, rounded for the technician report."""
+    return from_units(millionths, 6, FIGURE)
+
+
 def exact_sum(number: ColumnOrName, places: int = 2, decimal_type: str = MONEY) -> Column:
     """Aggregate: the sum of doubles that are each rounded to ``places``; 0 with none."""
     return from_units(F.zeroifnull(F.sum(to_units(number, places))), places, decimal_type)

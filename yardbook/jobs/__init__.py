@@ -1 +1 @@
-"""The scheduled jobs. Each one changes tables in a warehouse and is safe to run again."""
+"""The scheduled jobs. Each changes tables in a warehouse and can be rerun after a failure."""

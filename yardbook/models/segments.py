@@ -48,8 +48,10 @@ def segment_accounts(current: DataFrame, segments: int = 5, seed: int = 1) -> Da
 
 def _fit(points: DataFrame, segments: int, seed: int) -> KMeansModel:
     """A cluster can lose all of its points on the way; another start then fills them all."""
+    # The block solver fails where there are fewer distinct points than clusters.
+    k_means = KMeans(k=segments, maxIter=200, tol=0.005, solver="row")
     for attempt in range(_ATTEMPTS):
-        model = KMeans(k=segments, seed=seed + attempt, maxIter=200, tol=0.005).fit(points)
+        model = k_means.setSeed(seed + attempt).fit(points)
         if all(model.summary.clusterSizes[: len(model.clusterCenters())]):
             break
     return model

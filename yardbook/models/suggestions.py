@@ -1,4 +1,9 @@
-"""Suggesting a service for an event from the products that are used on it."""
+"""Suggesting a service for an event from the products that are used on it.
+
+The model is multinomial naive Bayes over labelled material lines. It consists of counts, so an
+event's own lines can be subtracted again: every event is judged by a model that never saw its
+label. That also makes the labelled events a held-out test of the suggestions.
+"""
 
 from __future__ import annotations
 
@@ -10,14 +15,11 @@ from yardbook.functions.text import fold
 from yardbook.operators.joins import lookup_join
 from yardbook.session import materialize
 
+_EVENT = ["event", "line_count", "known_service"]
 
-def suggest_services(materials: DataFrame, smoothing: float = 0.5) -> DataFrame:
-    """Per event: its known service, the most likely one given its items, and that likelihood.
 
-    The model is multinomial naive Bayes over labelled lines. It consists of counts, so an event's
-    own lines can be subtracted again: every event is judged by a model that never saw its label.
-    That also makes the labelled events a held-out test of the suggestions.
-    """
+def suggest_services(materials: DataFrame, smoothing: float = 0.5) -> DataFrame:
+    """Per event: its known service, the most likely one given its items, and that likelihood."""
     usage = materialize(
         materials.dropna(subset=["wonumber", "eventname", "itemdescription", "useunit"])
         .groupBy(
@@ -27,43 +29,54 @@ def suggest_services(materials: DataFrame, smoothing: float = 0.5) -> DataFrame:
         )
         .agg(F.count("*").alias("lines"))
     )
-    events = usage.groupBy("event", "known_service").agg(F.sum("lines").alias("line_count"))
+    return _most_likely(_scores(usage, smoothing))
+
+
+def _scores(usage: DataFrame, smoothing: float) -> DataFrame:
+    """The log likelihood of each event under each service; null if no other event has that one.
+
+    Every item is first scored as if the service never used it. That needs no join by item, and
+    leaves a correction for only those pairs of item and service that do occur.
+    """
     labelled = usage.dropna(subset="known_service").withColumnRenamed("known_service", "service")
     item_totals = labelled.groupBy("item", "service").agg(F.sum("lines").alias("item_lines"))
-    service_totals = labelled.groupBy("service").agg(F.sum("lines").alias("service_lines"))
-
-    # An item that a service never uses scores only the smoothing. That baseline needs no join by
-    # item, which leaves a correction for the pairs of item and service that do occur.
     seen = _without_own("item_lines", "lines")
     corrections = (
         lookup_join(usage, item_totals, "item")
         .groupBy("event", "service")
         .agg(F.sum(F.col("lines") * F.log1p(seen / smoothing)).alias("correction"))
     )
-    others = _without_own("service_lines", "line_count")
+
+    # The services are the keywords and those in the mapping, so their list is short.
+    service_totals = labelled.groupBy("service").agg(F.sum("lines").alias("service_lines"))
+    services = service_totals.agg(F.collect_list(F.struct("service", "service_lines"))).scalar()
     vocabulary = usage.agg(F.count_distinct("item")).scalar()
+    others = _without_own("service_lines", "line_count")
     baseline = F.log(others) - F.col("line_count") * F.log(others / smoothing + vocabulary)
-    services = service_totals.agg(F.collect_list(F.struct("service", "service_lines"))).scalar()
-    scores = (
-        events.withColumn("services", services)
-        .select(*events.columns, F.inline_outer("services"))
+    return (
+        usage.groupBy("event", "known_service")
+        .agg(F.sum("lines").alias("line_count"))
+        .withColumn("services", services)
+        .select(*_EVENT, F.inline_outer("services"))
         .join(corrections, ["event", "service"], "left")
         .withColumn("score", F.when(others > 0, F.round(baseline + F.zeroifnull("correction"), 6)))
     )
 
+
+def _without_own(total: str, own: str) -> Column:
+    """A service's count without what the event being judged has contributed to it."""
+    is_own = F.col("service") == F.col("known_service")
+    return F.col(total) - F.when(is_own, F.col(own)).otherwise(0)
+
+
+def _most_likely(scores: DataFrame) -> DataFrame:
     option = F.when(F.col("score").isNotNull(), F.struct("score", "service"))
-    options, best = F.col("options"), F.array_max("options")
-    odds = F.aggregate(options, F.lit(0.0), lambda total, o: total + F.exp(o.score - best.score))
+    best = F.array_max("options")
+    odds = F.aggregate("options", F.lit(0.0), lambda total, o: total + F.exp(o.score - best.score))
     return (
-        scores.groupBy("event", "line_count", "known_service")
+        scores.groupBy(*_EVENT)
         .agg(F.sort_array(F.collect_list(option)).alias("options"))
         .withColumn("suggested_service", best.service)
         .withColumn("confidence", F.try_divide(F.lit(1), odds))
         .drop("options")
     )
-
-
-def _without_own(total: str, own: str) -> Column:
-    """A service's count without what the event being judged has contributed to it."""
-    is_own = F.col("service") == F.col("known_service")
-    return F.col(total) - F.when(is_own, F.col(own)).otherwise(0)

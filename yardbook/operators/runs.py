@@ -8,9 +8,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-
-def interval(length: timedelta) -> Column:
-    return F.make_dt_interval(secs=F.lit(length.total_seconds()))
+from yardbook.functions.dates import interval
 
 
 def unbroken_runs(
@@ -25,44 +23,38 @@ def unbroken_runs(
     """One row per run of a key's readings with equal ``states`` and no pause over ``max_gap``.
 
     A run has its ``started_at``, ``ended_at``, number of ``readings`` and the maximum of each
-    ``peaks`` column. Runs are first found day by day. Only each day's first and last run can
-    cross midnight, so a key's whole history meets in one task with at most two rows per day.
+    ``peaks`` column. Runs are first found day by day. Only the run that opens a day and the one
+    that closes it can cross midnight. These lose their ``day`` and are joined in a second pass,
+    so a key's whole history meets in one task with at most two rows per day.
     """
+    in_order = Window.partitionBy(*keys, "day").orderBy("started_at")
+    follows_on = F.col("started_at") - F.lag("ended_at").over(in_order) <= interval(max_gap)
+    for state in states:
+        follows_on &= F.col(state).eqNullSafe(F.lag(state).over(in_order))
 
-    def join_up(pieces: DataFrame, may_continue: Column) -> DataFrame:
-        continues = may_continue & (
-            F.col("started_at") - F.lag("ended_at").over(in_order) <= interval(max_gap)
-        )
-        for state in states:
-            continues &= F.col(state).eqNullSafe(F.lag(state).over(in_order))
+    def join_up(pieces: DataFrame, continues: Column) -> DataFrame:
         return (
-            pieces.withColumn("starts", ~continues.eqNullSafe(True))
-            .withColumn("run", F.count_if("starts").over(in_order))
+            pieces.withColumn("starts_run", ~continues.eqNullSafe(True))
+            .withColumn("run", F.count_if("starts_run").over(in_order))
             .groupBy(*keys, "day", "run", *states)
             .agg(
                 F.min("started_at").alias("started_at"),
+                F.max("ended_at").alias("ended_at"),
                 F.sum("readings").alias("readings"),
-                *(F.max(name).alias(name) for name in ("ended_at", "opens", "closes", *peaks)),
+                F.bool_or("opens_day").alias("opens_day"),
+                F.bool_or("closes_day").alias("closes_day"),
+                *(F.max(name).alias(name) for name in peaks),
             )
         )
 
-    in_order = Window.partitionBy(*keys, "day").orderBy("started_at")
-    points = readings.select(
-        *keys,
-        *states,
-        *peaks,
-        F.to_date(time).alias("day"),
-        F.col(time).alias("started_at"),
-        F.col(time).alias("ended_at"),
-        F.lit(1).alias("readings"),
-    ).withColumns(
-        {
-            "opens": F.lag("started_at").over(in_order).isNull(),
-            "closes": F.lead("started_at").over(in_order).isNull(),
-        }
+    single_readings = (
+        readings.withColumns({"started_at": F.col(time), "ended_at": F.col(time)})
+        .withColumns({"day": F.to_date(time), "readings": F.lit(1)})
+        .withColumn("opens_day", F.lag("started_at").over(in_order).isNull())
+        .withColumn("closes_day", F.lead("started_at").over(in_order).isNull())
     )
-    daily = join_up(points, may_continue=F.lit(True))
-    at_edge = F.col("opens") | F.col("closes")
-    edges_together = daily.withColumn("day", F.when(~at_edge, F.col("day")))
-    whole = join_up(edges_together, may_continue=F.col("opens"))
-    return whole.select(*keys, "started_at", "ended_at", *states, "readings", *peaks)
+    daily_runs = join_up(single_readings, follows_on)
+    stays_in_its_day = ~F.col("opens_day") & ~F.col("closes_day")
+    regrouped = daily_runs.withColumn("day", F.when(stays_in_its_day, F.col("day")))
+    runs = join_up(regrouped, follows_on & F.col("opens_day"))
+    return runs.select(*keys, "started_at", "ended_at", *states, "readings", *peaks)

@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from yardbook.cleaning.workbooks import Workbooks
 from yardbook.jobs import monthly, weekly, workbooks
 from yardbook.plans.inputs import Inputs, fresh_warehouse
 from yardbook.reports import deliveries, finance
 from yardbook.sources import routing
 from yardbook.sources.feeds import MONTHLY_FEEDS, PAID_INVOICES, WEEKLY_FEEDS, WORK_ORDERS, Feed
-from yardbook.sources.workbooks import Workbooks
 
 
 def workbook_weekly_run(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -55,7 +55,8 @@ class Inputs(Exports):
     def current_orders(self, up_to: str = "branch") -> DataFrame:
         """One row per order, with the ledger's columns as far as the last one that is needed."""
         orders = self.orders()
-        return ORDERS.up_to(up_to).current(orders, *({"service"} & set(orders.columns)))
+        stored_label = ["service"] if "service" in orders.columns else []
+        return ORDERS.up_to(up_to).current(orders, *stored_label)
 
     def invoice_ledger(self) -> DataFrame:
         return INVOICES.current(self.monthly(PAID_INVOICES))

@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from yardbook.models import linkage
 from yardbook.plans.inputs import Inputs
-from yardbook.reports import payroll, productivity
+from yardbook.reports import hours, payroll
 
 
 def payroll_paid_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total paid hours per pay code and name."""
-    return productivity.paid_hours(Inputs(spark, data_dir).payroll())
+    return hours.paid_hours(Inputs(spark, data_dir).payroll())
 
 
 def payroll_match_exceptions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from yardbook.jobs.calls import CALL_DATE, SNAPSHOT
 from yardbook.jobs.monthly import stored_reports
 from yardbook.plans.inputs import Inputs, fresh_warehouse
 from yardbook.reports.finance import control_totals
-from yardbook.session import FEW_LISTING_TASKS, with_settings
+from yardbook.session import FEW_LISTING_TASKS, scratch_scope, with_settings
+from yardbook.sinks.table import Warehouse
 from yardbook.sources.arrivals import replay
 from yardbook.sources.exports import POLL_TABLE
 from yardbook.sources.feeds import MATERIALS, WORK_ORDERS, Feed
@@ -21,60 +24,84 @@ _BATCHES = 3
 
 def call_snapshot_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each desk's snapshot current as polls arrive."""
-    warehouse, polls = fresh_warehouse(spark), _poll_stream(Inputs(spark, data_dir))
-    calls.keep_snapshot(warehouse, polls, every=None).awaitTermination()
-    return warehouse.read(SNAPSHOT)
+    return _after_all_polls(spark, data_dir, calls.keep_snapshot).read(SNAPSHOT)
 
 
 def call_queue_window_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each desk's queue length over sliding half-hour windows."""
-    warehouse, polls = fresh_warehouse(spark), _poll_stream(Inputs(spark, data_dir))
-    calls.keep_queue_windows(warehouse, polls, every=None).awaitTermination()
+    warehouse = _after_all_polls(spark, data_dir, calls.keep_queue_windows)
     return warehouse.read(calls.QUEUE_WINDOWS).drop(CALL_DATE)
 
 
 def call_backlog_episode_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track the episodes in which callers pile up at a desk."""
-    warehouse, polls = fresh_warehouse(spark), _poll_stream(Inputs(spark, data_dir))
-    calls.keep_backlog_episodes(warehouse, polls, every=None).awaitTermination()
+    warehouse = _after_all_polls(spark, data_dir, calls.keep_backlog_episodes)
     return warehouse.read(calls.BACKLOG_EPISODES).drop(CALL_DATE)
 
 
 def work_order_load_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label and store work orders as they arrive, once each."""
-    inputs, warehouse = Inputs(spark, data_dir), fresh_warehouse(spark)
-    orders = _feed_stream(inputs, WORK_ORDERS)
-    work_orders.load_distinct_orders(warehouse, orders, inputs.mapping()).awaitTermination()
+    warehouse = _after_all_orders(spark, data_dir, work_orders.load_distinct_orders)
     return warehouse.read(work_orders.DISTINCT_ORDERS)
 
 
 def technician_totals_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep weekly totals per technician and service as work orders arrive."""
-    inputs, warehouse = Inputs(spark, data_dir), fresh_warehouse(spark)
-    orders = _feed_stream(inputs, WORK_ORDERS)
-    work_orders.keep_technician_totals(warehouse, orders, inputs.mapping()).awaitTermination()
+    warehouse = _after_all_orders(spark, data_dir, work_orders.keep_technician_totals)
     return warehouse.read(work_orders.TECHNICIAN_TOTALS)
 
 
 def material_order_join_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pair material lines with their work orders, whichever arrives first."""
-    inputs, warehouse = Inputs(spark, data_dir), fresh_warehouse(spark)
-    orders, lines = _feed_stream(inputs, WORK_ORDERS), _feed_stream(inputs, MATERIALS)
-    work_orders.pair_orders_with_materials(warehouse, orders, lines).awaitTermination()
-    return warehouse.read(work_orders.ORDER_MATERIALS)
+    inputs = Inputs(spark, data_dir)
+
+    def start(warehouse: Warehouse) -> StreamingQuery:
+        orders, lines = _feed_stream(inputs, WORK_ORDERS), _feed_stream(inputs, MATERIALS)
+        return work_orders.pair_orders_with_materials(warehouse, orders, lines)
+
+    return _drained(spark, start).read(work_orders.ORDER_MATERIALS)
 
 
 def period_file_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load monthly workbooks as they land; return control totals of the stored tables."""
-    inputs, warehouse = Inputs(spark, data_dir), fresh_warehouse(spark)
-    per_batch = math.ceil(inputs.archived_files().count() / _BATCHES) or 1
-    with with_settings(spark, FEW_LISTING_TASKS):
-        workbooks.load_monthly_workbooks(warehouse, inputs.landing(), per_batch).awaitTermination()
-    return control_totals(stored_reports(warehouse))
+    inputs = Inputs(spark, data_dir)
+
+    def start(warehouse: Warehouse) -> StreamingQuery:
+        files_per_batch = math.ceil(inputs.archived_files().count() / _BATCHES) or 1
+        return workbooks.load_monthly_workbooks(warehouse, inputs.landing(), files_per_batch)
+
+    return control_totals(stored_reports(_drained(spark, start)))
+
+
+def _drained(spark: SparkSession, start: Callable[[Warehouse], StreamingQuery]) -> Warehouse:
+    """A fresh warehouse after a stream has run to its end. Any copy of its input is gone."""
+    warehouse = fresh_warehouse(spark)
+    with scratch_scope(spark), with_settings(spark, FEW_LISTING_TASKS):
+        start(warehouse).awaitTermination()
+    return warehouse
+
+
+def _after_all_polls(
+    spark: SparkSession, data_dir: str, keep: Callable[..., StreamingQuery]
+) -> Warehouse:
+    inputs = Inputs(spark, data_dir)
+
+    def start(warehouse: Warehouse) -> StreamingQuery:
+        polls = replay(spark, inputs.path(POLL_TABLE), dict(inputs.polls().dtypes), _BATCHES)
+        return keep(warehouse, polls, every=None)
+
+    return _drained(spark, start)
+
+
+def _after_all_orders(
+    spark: SparkSession, data_dir: str, keep: Callable[..., StreamingQuery]
+) -> Warehouse:
+    inputs = Inputs(spark, data_dir)
 
+    def start(warehouse: Warehouse) -> StreamingQuery:
+        return keep(warehouse, _feed_stream(inputs, WORK_ORDERS), inputs.mapping())
 
-def _poll_stream(inputs: Inputs) -> DataFrame:
-    return replay(inputs.spark, inputs.path(POLL_TABLE), dict(inputs.polls().dtypes), _BATCHES)
+    return _drained(spark, start)
 
 
 def _feed_stream(inputs: Inputs, feed: Feed) -> DataFrame:

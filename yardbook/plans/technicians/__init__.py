@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from yardbook.jobs import upkeep, weekly
 from yardbook.models import pricing, rebalancing
 from yardbook.plans.inputs import WEEKLY_RUN_DATE, Inputs, fresh_warehouse
-from yardbook.reports import productivity, technicians
+from yardbook.reports import hours, productivity, technicians
 from yardbook.reports.productivity import ReportRules
 
 
@@ -45,13 +45,13 @@ def technician_material_usage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def technician_roster(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every technician and service seen in the work orders, without crew prefixes."""
-    return productivity.roster(Inputs(spark, data_dir).labelled_orders()).drop("first_week")
+    return hours.roster(Inputs(spark, data_dir).labelled_orders()).drop("first_week")
 
 
 def technician_hours_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """The roster linked to paid hours by name."""
-    hours = productivity.paid_hours(Inputs(spark, data_dir).payroll())
-    matched = productivity.attach_hours(technician_roster(spark, data_dir), hours)
+    paid = hours.paid_hours(Inputs(spark, data_dir).payroll())
+    matched = hours.attach_hours(technician_roster(spark, data_dir), paid)
     return matched.select("service", "employeenumber", "technician", "emp_code", "total_hours")
 
 

@@ -11,10 +11,10 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from yardbook.functions.dates import hour_of
+from yardbook.functions.dates import hour_of, interval
 from yardbook.operators.latest import greatest_per_key
-from yardbook.operators.runs import interval, unbroken_runs
-from yardbook.sources.polls import POLL, QUEUE_COLUMNS, USABLE, usable
+from yardbook.operators.runs import unbroken_runs
+from yardbook.sources.polls import POLL, USABLE, agent_rows, usable
 
 # One and a half polling intervals.
 STALE_AFTER = timedelta(seconds=450)
@@ -33,13 +33,6 @@ def poll_statuses(parsed: DataFrame) -> DataFrame:
     )
 
 
-def agent_rows(polls: DataFrame) -> DataFrame:
-    """One row per entry in a usable poll's agent list, numbered from 1, with the queue's values."""
-    entries = polls.select("*", F.posexplode("agents").alias("index", "agent"))
-    agent_no = (F.col("index") + 1).alias("agent_no")
-    return entries.select("poll_id", agent_no, "site", "captured_at", "agent.*", *QUEUE_COLUMNS)
-
-
 def agent_daily_calls(parsed: DataFrame) -> DataFrame:
     """Calls answered, received and made per agent and day."""
     counters = {kind: f"agt_calls_{kind}" for kind in ("answered", "inbound", "outgoing")}
@@ -82,45 +75,16 @@ def presence_spells(parsed: DataFrame, max_gap: timedelta = SPELL_GAP) -> DataFr
 def poll_gaps(parsed: DataFrame, stale_after: timedelta = STALE_AFTER) -> DataFrame:
     """The long pauses between a site's usable polls, with the polls that failed during each.
 
-    Each moment with a poll looks for the usable ones around it within its day. Only a day's first
-    and last stretch then meet those of other days, to close the pauses that cross midnight.
+    Pauses are found within each day. Only a day's first and last one then meet those of other
+    days, to find the ends that lie beyond midnight.
     """
-    time, start, end = F.col("captured_at"), F.col("gap_start"), F.col("gap_end")
-    good_time = F.when(F.col("is_usable"), time)
-    day = Window.partitionBy("site", "day")
-    in_order = day.orderBy(time)
-    before = in_order.rowsBetween(Window.unboundedPreceding, -1)
-    onwards = day.orderBy(time.desc()).rowsBetween(Window.unboundedPreceding, 0)
-    at_edge = F.lag(time).over(in_order).isNull() | F.lead(time).over(in_order).isNull()
-
-    moments = parsed.groupBy("site", "captured_at").agg(
-        F.bool_or(F.col("status") == USABLE).alias("is_usable"),
-        F.count_distinct("poll_id").alias("polls"),
-    )
-    stretches = (
-        moments.withColumn("day", F.to_date(time))
-        .withColumns(
-            {
-                "gap_start": F.max(good_time).over(before),
-                "gap_end": F.min(good_time).over(onwards),
-                "at_edge": at_edge,
-            }
-        )
-        .groupBy("site", "day", "gap_start", "gap_end")
-        .agg(
-            F.min(time).alias("captured_at"),
-            F.sum(F.when(F.col("is_usable"), 0).otherwise(F.col("polls"))).alias("failed_polls"),
-            F.bool_or("at_edge").alias("at_edge"),
-        )
-    )
+    start, end = F.col("gap_start"), F.col("gap_end")
+    earlier, from_here_on = _site_day_frames()
     return (
-        stretches.withColumn("day", F.when(~F.col("at_edge"), F.col("day")))
-        .withColumns(
-            {
-                "gap_start": F.coalesce(start, F.max(F.greatest(start, end)).over(before)),
-                "gap_end": F.min(end).over(onwards),
-            }
-        )
+        _pauses_within_days(parsed)
+        .withColumn("day", F.when(~F.col("at_edge"), F.col("day")))
+        .withColumn("gap_start", F.coalesce(start, F.max(F.greatest(start, end)).over(earlier)))
+        .withColumn("gap_end", F.min(end).over(from_here_on))
         .where(end - start > interval(stale_after))
         .groupBy("site", "gap_start", "gap_end")
         .agg(
@@ -179,3 +143,42 @@ def _increase(counter: str, in_order: WindowSpec) -> Column:
     earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
     reading, previous = F.col(counter), F.last(counter, ignorenulls=True).over(earlier)
     return F.when(reading >= previous, reading - previous).otherwise(reading)
+
+
+def _pauses_within_days(parsed: DataFrame) -> DataFrame:
+    """Cut each site's day at its usable polls. A pause at the day's edge may lack an end."""
+    time = F.col("captured_at")
+    usable_time = F.when(F.col("is_usable"), time)
+    earlier, from_here_on = _site_day_frames()
+    is_first, is_last = F.count("*").over(earlier) == 0, F.count("*").over(from_here_on) == 1
+    surroundings = {
+        "gap_start": F.max(usable_time).over(earlier),
+        "gap_end": F.min(usable_time).over(from_here_on),
+        "at_edge": is_first | is_last,
+    }
+    moments = parsed.groupBy("site", "captured_at").agg(
+        F.bool_or(F.col("status") == USABLE).alias("is_usable"),
+        F.count_distinct("poll_id").alias("polls"),
+    )
+    return (
+        moments.withColumn("day", F.to_date(time))
+        .withColumns(surroundings)
+        .groupBy("site", "day", "gap_start", "gap_end")
+        .agg(
+            F.min(time).alias("captured_at"),
+            F.sum(F.when(F.col("is_usable"), 0).otherwise(F.col("polls"))).alias("failed_polls"),
+            F.bool_or("at_edge").alias("at_edge"),
+        )
+    )
+
+
+def _site_day_frames() -> tuple[WindowSpec, WindowSpec]:
+    """The rows of a site's ``day`` before each row, and those from it on.
+
+    The second runs backwards, because Spark recomputes a frame that is open ahead for every row.
+    """
+    day = Window.partitionBy("site", "day")
+    return (
+        day.orderBy("captured_at").rowsBetween(Window.unboundedPreceding, -1),
+        day.orderBy(F.desc("captured_at")).rowsBetween(Window.unboundedPreceding, 0),
+    )

@@ -8,12 +8,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from yardbook.cleaning.monthly import newest_files, non_null_counts, version_age
+from yardbook.cleaning.workbooks import text_cells
 from yardbook.functions.columns import union_all
 from yardbook.functions.dates import previous_month, report_week, starts_month, week_end
 from yardbook.session import materialize
 from yardbook.sources.feeds import FILE, SHEET, Feed
 from yardbook.sources.routing import SLOT, monthly_versions, weekly_files
-from yardbook.sources.workbooks import text_cells
 
 
 def missing_exports(exported: Mapping[Feed, DataFrame]) -> DataFrame:

@@ -13,7 +13,7 @@ from yardbook.functions.text import MISSING_TEXT
 from yardbook.operators.components import cluster_by_shared_links
 from yardbook.operators.edit_distance import edit_distance_join
 from yardbook.operators.joins import lookup_join
-from yardbook.reports.productivity import paid_hours
+from yardbook.reports.hours import paid_hours
 from yardbook.session import materialize
 
 NO_PAYROLL, NO_WORK = "no_payroll", "no_work"

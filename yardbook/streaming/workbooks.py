@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from yardbook.cleaning.monthly import accepted
+from yardbook.cleaning.workbooks import UNREADABLE, Workbooks, file_name
 from yardbook.folders import Folder
 from yardbook.jobs.journal import quarantine_files
 from yardbook.jobs.workbooks import journal_entries, store_reports
@@ -17,7 +18,6 @@ from yardbook.sources.arrivals import FILES_PER_BATCH, watch_folder
 from yardbook.sources.feeds import STAMP
 from yardbook.sources.landing import Landing
 from yardbook.sources.routing import SLOT, monthly_versions
-from yardbook.sources.workbooks import UNREADABLE, Workbooks, file_name
 from yardbook.streaming.runner import start
 
 JOB = "monthly_workbook_stream"
