@@ -12,14 +12,22 @@ from yardbook.sources.polls import parse_polls, read_poll_files, write_poll_file
 
 
 def call_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store each desk's current agents and queue counters."""
+    """Store each desk's current agents and queue counters.
+
+    One row per agent in the incoming queue of the desk's latest usable poll. If that poll lists
+    nobody the desk has no rows.
+    """
     warehouse = fresh_warehouse(spark)
     refresh_snapshot(warehouse, Inputs(spark, data_dir).polls())
     return warehouse.read(SNAPSHOT)
 
 
 def call_agent_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land the polls as JSON files, then store the agents of every usable one."""
+    """Land the polls as JSON files, then store the agents of every usable one.
+
+    One row per poll and agent entry, so that what the snapshot overwrites every five minutes can be
+    looked up later. A poll that was delivered twice counts once.
+    """
     warehouse, folder = fresh_warehouse(spark), scratch_path(spark, "polls")
     write_poll_files(Inputs(spark, data_dir).polls(), folder)
     record_history(warehouse, read_poll_files(spark, folder))
@@ -27,27 +35,45 @@ def call_agent_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def call_payload_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every reply, and why it cannot feed the snapshot if it cannot."""
+    """Every reply, and why it cannot feed the snapshot if it cannot.
+
+    One row per poll, with a ``status`` of http_error, malformed, no_group, incomplete or ok.
+    """
     return calls.poll_statuses(_parsed_polls(spark, data_dir))
 
 
 def call_agent_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Calls answered, received and made per agent and day."""
+    """Calls answered, received and made per agent and day.
+
+    The phone system reports running counters that start again at midnight and when it restarts. A
+    day's calls are the sum of the counters' rises, with a fall read as a restart.
+    """
     return calls.agent_daily_calls(_parsed_polls(spark, data_dir))
 
 
 def call_queue_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Calls queued and abandoned per desk and hour."""
+    """Calls queued and abandoned per desk and hour.
+
+    Worked out from running counters, as for agents. The abandon rate shows the hours in which a
+    desk needs more people.
+    """
     return calls.hourly_queue(_parsed_polls(spark, data_dir))
 
 
 def agent_presence_spells(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each agent's unbroken spells in one presence state."""
+    """Each agent's unbroken spells in one presence state.
+
+    One row per spell. It ends when the state changes or the agent is not seen for over 15 minutes.
+    """
     return calls.presence_spells(_parsed_polls(spark, data_dir))
 
 
 def call_poll_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The periods in which a desk's snapshot went stale."""
+    """The periods in which a desk's snapshot went stale.
+
+    One row per pause of over seven and a half minutes between usable polls. With no
+    ``failed_polls`` the poller was down; with some, the phone system was.
+    """
     return calls.poll_gaps(_parsed_polls(spark, data_dir))
 
 

@@ -13,79 +13,134 @@ from yardbook.sources.feeds import CUSTOMER_GROWTH, EMPLOYEE_TOTALS, PAID_INVOIC
 
 
 def account_visit_gaps(spark: SparkSession, data_dir: str, as_of: date = CLOSING_DATE) -> DataFrame:
-    """How regularly each customer gets each service."""
+    """How regularly each customer gets each service.
+
+    One row per account and service, with the longest and the median gap between days with a visit,
+    and the days from the last one to ``as_of``. It finds customers who are overdue.
+    """
     return accounts.visit_gaps(Inputs(spark, data_dir).labelled_orders(), as_of)
 
 
 def account_revenue_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All customers by revenue, with the running share of the total."""
+    """All customers by revenue, with the running share of the total.
+
+    It shows how much of the business rests on its largest accounts. Credits count, and a corrected
+    order counts once.
+    """
     return accounts.revenue_ranking(Inputs(spark, data_dir).current_orders(up_to="accountid"))
 
 
 def account_household_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Accounts that are tied together by shared e-mail addresses."""
+    """Accounts that are tied together by shared e-mail addresses.
+
+    One row per account, with the least account number of its household. Ties may run through other
+    accounts. An address used by more than 20 accounts is a placeholder and ties none.
+    """
     return accounts.households(Inputs(spark, data_dir).orders())
 
 
 def account_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Five segments of customers by visits, spending and recalls."""
+    """Five segments of customers by visits, spending and recalls.
+
+    One row per account. Segments are found by k-means and numbered from 0 by rising revenue.
+    """
     return segments.segment_accounts(Inputs(spark, data_dir).current_orders(up_to="eventname"))
 
 
 def account_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The share of each month's new customers who hold a program in later months."""
+    """The share of each month's new customers who hold a program in later months.
+
+    One row per cohort and month. An account belongs to the first month that it ended with a
+    program, and counts again if it comes back after a gap.
+    """
     return programs.cohort_retention(Inputs(spark, data_dir).monthly(CUSTOMER_GROWTH))
 
 
 def growth_rollforward_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Programs whose annual value does not roll forward."""
+    """Programs whose annual value does not roll forward.
+
+    ``movement_gap`` is the change within a month that additions and cancellations do not explain,
+    such as a price rise. ``carry_gap`` is the jump from one month's end to the next one's start.
+    """
     return programs.rollforward_audit(Inputs(spark, data_dir).monthly(CUSTOMER_GROWTH))
 
 
 def program_churn_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Monthly gains, losses and churn per program category."""
+    """Monthly gains, losses and churn per program category.
+
+    Over all branches. Churn is what was cancelled as a share of what the month began with, both in
+    programs and in annual dollars.
+    """
     return programs.monthly_churn(Inputs(spark, data_dir).monthly(CUSTOMER_GROWTH))
 
 
 def program_cross_sell(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The program categories that customers hold together."""
+    """The program categories that customers hold together.
+
+    One row per month and ordered pair. ``confidence`` is the share of the first category's holders
+    who have the other too, and a ``lift`` above 1 means more than chance would give.
+    """
     return programs.cross_sell(Inputs(spark, data_dir).monthly(CUSTOMER_GROWTH))
 
 
 def program_cancel_risk(
     spark: SparkSession, data_dir: str, score_from: date = FIRST_SCORED_MONTH
 ) -> DataFrame:
-    """The chance that each active program is cancelled in the following month."""
+    """The chance that each active program is cancelled in the following month.
+
+    One row per program and month from ``score_from`` on, scored by a model of the months before.
+    ``cancelled`` is what then happened, where that is known.
+    """
     inputs = Inputs(spark, data_dir)
     growth = inputs.monthly(CUSTOMER_GROWTH)
     return cancellation.cancellation_risk(growth, inputs.orders(), score_from)
 
 
 def route_month_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each route's monthly billing beside its field revenue and open balance."""
+    """Each route's monthly billing beside its field revenue and open balance.
+
+    The three figures come from three exports, and each is null where its export has nothing for the
+    route. ``billing_gap`` should be near zero.
+    """
     inputs = Inputs(spark, data_dir)
     route_work, invoices = inputs.monthly(ROUTE_WORK), inputs.monthly(PAID_INVOICES)
     return finance.route_scorecard(route_work, invoices, inputs.current_orders())
 
 
 def commission_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The totals on which commission is paid, against each employee's work orders."""
+    """The totals on which commission is paid, against each employee's work orders.
+
+    One row per employee number and month in either export, with the difference and the commission
+    as a share of the work actually filed.
+    """
     inputs = Inputs(spark, data_dir)
     totals = inputs.monthly(EMPLOYEE_TOTALS)
     return finance.commission_reconciliation(totals, inputs.current_orders(up_to="employeenumber"))
 
 
 def receivables_aging(spark: SparkSession, data_dir: str, as_of: date = CLOSING_DATE) -> DataFrame:
-    """Open invoice balances per branch and route, by age."""
+    """Open invoice balances per branch and route, by age.
+
+    Each invoice counts in its latest known state. Its age runs from the invoice date to ``as_of``,
+    and the five buckets add up to the open balance.
+    """
     return finance.receivables_aging(Inputs(spark, data_dir).invoice_ledger(), as_of)
 
 
 def account_billing_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Work that was not invoiced, and invoices without work, per account and month."""
+    """Work that was not invoiced, and invoices without work, per account and month.
+
+    One row wherever the two amounts differ. ``unbilled`` is the work less the invoices, and
+    ``issue`` is not_invoiced, no_work or amount_differs.
+    """
     inputs = Inputs(spark, data_dir)
     return finance.billing_gaps(inputs.current_orders(), inputs.invoice_ledger())
 
 
 def invoice_collection_curve(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How quickly each branch's invoices get paid, allowing for those that are still open."""
+    """How quickly each branch's invoices get paid, allowing for those that are still open.
+
+    One row per branch and number of days after which some invoice was settled. ``share_settled``
+    rises with the days, and where it levels off is what a branch never collects.
+    """
     return finance.collection_curve(Inputs(spark, data_dir).invoice_ledger())

@@ -14,76 +14,126 @@ from yardbook.sources.feeds import MONTHLY_FEEDS, PAID_INVOICES, WEEKLY_FEEDS, W
 
 
 def workbook_weekly_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The weekly job for all weeks, from workbook files to the stored report."""
+    """The weekly job for all weeks, from workbook files to the stored report.
+
+    Files that fail their checks are quarantined and the report is made without them. Returns the
+    report of every week.
+    """
     inputs, warehouse = Inputs(spark, data_dir), fresh_warehouse(spark)
     workbooks.run_weekly(warehouse, inputs.landing(), inputs.mapping())
     return warehouse.read(weekly.REPORT_TABLE)
 
 
 def workbook_monthly_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The four monthly loads from workbook files, as control totals of the stored tables."""
+    """The four monthly loads from workbook files, as control totals of the stored tables.
+
+    One row per report, branch, month and measure, with the rows stored and their sum, to tick off
+    against the branch's own figures.
+    """
     warehouse = fresh_warehouse(spark)
     workbooks.run_monthly(warehouse, Inputs(spark, data_dir).landing())
     return finance.control_totals(monthly.stored_reports(warehouse))
 
 
 def period_file_select(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The one file to load for each branch, monthly report and month."""
+    """The one file to load for each branch, monthly report and month.
+
+    Corrections arrive under the same name with a suffix. The greatest path wins, whatever the
+    files' times or content, so the choice is repeatable.
+    """
     chosen = routing.monthly_files(_listing(spark, data_dir))
     return chosen.withColumnsRenamed({"feed": "report", "file_date": "month"})
 
 
 def weekly_file_route(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The feed and week of every file in the weekly folders, or none if it is ignored."""
+    """The feed and week of every file in the weekly folders, or none if it is ignored.
+
+    Only the exact name of a feed and a Sunday is loaded. This shows a branch why its copy, lock
+    file or misdated export was not.
+    """
     return routing.weekly_folder_routes(_listing(spark, data_dir))
 
 
 def late_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Files that landed too late for any scheduled run to load them."""
+    """Files that landed too late for any scheduled run to load them.
+
+    One row per such file, with the period that was due when it arrived. It takes a catch-up run to
+    load them.
+    """
     return deliveries.late_files(_listing(spark, data_dir))
 
 
 def workbook_cell_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The typed cells on the first sheet of every landed workbook."""
+    """The typed cells on the first sheet of every landed workbook.
+
+    One row per cell with a value, as text, number or date, for looking into a file without opening
+    it. Formulas give their stored result, and error cells give nothing.
+    """
     return workbooks.scan_cells(fresh_warehouse(spark), Inputs(spark, data_dir).landing())
 
 
 def workbook_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every workbook that is due, and why it cannot be loaded if it cannot."""
+    """Every workbook that is due, and why it cannot be loaded if it cannot.
+
+    ``status`` is the first that applies of unreadable, missing_column, bad_value, empty and ok.
+    """
     landing = Inputs(spark, data_dir).landing()
     checks = Workbooks.open(landing, routing.due_files(landing.list_files())).checks
     return checks.select("file_path", "feed", "status", "missing_columns", "data_rows")
 
 
 def workbook_header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Columns that appear in or vanish from a branch's monthly workbooks."""
+    """Columns that appear in or vanish from a branch's monthly workbooks.
+
+    Monthly loads accept any columns, so a changed export would otherwise go unnoticed. One row per
+    heading added or dropped since the last readable month.
+    """
     landing = Inputs(spark, data_dir).landing()
     return deliveries.header_drift(landing.read_sheets(routing.monthly_files(landing.list_files())))
 
 
 def missing_export_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The weekly and monthly exports that a branch never delivered."""
+    """The weekly and monthly exports that a branch never delivered.
+
+    Every branch owes every period for which any export of that rhythm exists. One row per gap, with
+    the last period before it that the branch did deliver.
+    """
     return deliveries.missing_exports(_all_feeds(spark, data_dir))
 
 
 def export_size_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The exports that are far larger or smaller than their branch's usual ones."""
+    """The exports that are far larger or smaller than their branch's usual ones.
+
+    One row per such file, with its rows and the median of the branch's eight files before it.
+    """
     return deliveries.unusual_sizes(_all_feeds(spark, data_dir))
 
 
 def load_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows and non-null values per column in each monthly export, before cleaning."""
+    """Rows and non-null values per column in each monthly export, before cleaning.
+
+    One row per file and column, rejected files included. Cleaning turns gaps into zeros, so this is
+    the only place where a column that arrived empty shows.
+    """
     inputs = Inputs(spark, data_dir)
     return deliveries.load_profile({feed: inputs.rows(feed) for feed in MONTHLY_FEEDS})
 
 
 def export_version_diff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What a corrected invoice export changed against the version before it."""
+    """What a corrected invoice export changed against the version before it.
+
+    One row per raw row that the two versions hold a different number of times. An edited row
+    appears twice, as it was and as it is.
+    """
     return deliveries.version_diff(Inputs(spark, data_dir).rows(PAID_INVOICES), PAID_INVOICES)
 
 
 def work_date_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The completion dates that each weekly export covers, and its late rows."""
+    """The completion dates that each weekly export covers, and its late rows.
+
+    The weekly report goes by the week a row was filed in. One row per branch and file shows how
+    many rows were done before or after that week, or have no date.
+    """
     return deliveries.work_date_bounds(Inputs(spark, data_dir).rows(WORK_ORDERS))
 
 

@@ -19,22 +19,38 @@ from yardbook.sources.feeds import STAMP, Feed
 
 
 def route_work_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load every month of completed work by route."""
+    """Load every month of completed work by route.
+
+    Each branch and month comes from its greatest file name, and one amount that is no number
+    rejects that file. Gaps become 0, or '0' in text. Returns every stored row.
+    """
     return _loaded_report(spark, data_dir, feeds.ROUTE_WORK)
 
 
 def employee_totals_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load every month of work totals and commission by employee."""
+    """Load every month of work totals and commission by employee.
+
+    The rows arrive already totalled, so they are only cleaned: gaps, NaN and infinities become 0.
+    Each branch and month comes from its greatest file name. Returns every stored row.
+    """
     return _loaded_report(spark, data_dir, feeds.EMPLOYEE_TOTALS)
 
 
 def customer_growth_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load every month of programs gained and lost by account."""
+    """Load every month of programs gained and lost by account.
+
+    The twelve measures give programs, accounts and annual dollars at the month's start, added,
+    cancelled and at its end. Gaps become 0. Returns every stored row.
+    """
     return _loaded_report(spark, data_dir, feeds.CUSTOMER_GROWTH)
 
 
 def paid_invoices_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load every month of invoices by route."""
+    """Load every month of invoices by route.
+
+    An invoice has a row in each month until it is settled. One amount that is no number rejects its
+    file. Missing ids become 0 and missing dates stay null. Returns every stored row.
+    """
     return _loaded_report(spark, data_dir, feeds.PAID_INVOICES)
 
 
@@ -53,35 +69,55 @@ def route_work_weekly_append(
 
 
 def work_order_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load every week of work orders, each labelled with its service."""
+    """Load every week of work orders, each labelled with its service.
+
+    Nothing is filled or dropped, so corrections and copies of an order are all kept. An order
+    without a number gets no service. Returns every stored row.
+    """
     inputs, warehouse = Inputs(spark, data_dir), fresh_warehouse(spark)
     weekly.load_work_orders(warehouse, inputs.delivered(feeds.WORK_ORDERS), inputs.mapping())
     return warehouse.read(weekly.WORK_ORDER_TABLE)
 
 
 def material_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load every week of material lines, each labelled with its service."""
+    """Load every week of material lines, each labelled with its service.
+
+    A line that lacks its order, event, item or unit gets no service, which keeps it out of the
+    reports. Returns every stored row.
+    """
     inputs, warehouse = Inputs(spark, data_dir), fresh_warehouse(spark)
     weekly.load_materials(warehouse, inputs.delivered(feeds.MATERIALS), inputs.mapping())
     return warehouse.read(weekly.MATERIAL_TABLE)
 
 
 def payroll_hours_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load every week's payroll sheets as typed rows of hours."""
+    """Load every week's payroll sheets as typed rows of hours.
+
+    Banners and the footer are cut off, and the hours are found by heading in whatever order a
+    branch uses. A sheet that lacks a heading or has junk for hours is quarantined whole.
+    """
     warehouse = fresh_warehouse(spark)
     weekly.load_payroll(warehouse, Inputs(spark, data_dir).delivered(feeds.PAYROLL))
     return warehouse.read(weekly.PAYROLL_TABLE)
 
 
 def work_order_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the table of current orders from the earlier weeks, then merge in the latest."""
+    """Build the table of current orders from the earlier weeks, then merge in the latest.
+
+    Branches send an order again when they correct it. This gives one row per order number: the one
+    filed last, with the week in which the order first appeared.
+    """
     warehouse = fresh_warehouse(spark)
     _merge_latest_period(warehouse, Inputs(spark, data_dir).labelled_orders(), upkeep.merge_orders)
     return warehouse.read(upkeep.CURRENT_ORDERS)
 
 
 def invoice_ledger_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the invoice ledger from the earlier months, then merge in the latest."""
+    """Build the invoice ledger from the earlier months, then merge in the latest.
+
+    One row per invoice, as the latest month that lists it has it. An invoice that drops out of the
+    exports keeps its last known state.
+    """
     warehouse = fresh_warehouse(spark)
     invoices = Inputs(spark, data_dir).monthly(feeds.PAID_INVOICES)
     _merge_latest_period(warehouse, invoices, upkeep.merge_invoices)

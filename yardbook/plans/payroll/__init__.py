@@ -10,44 +10,76 @@ from yardbook.reports import hours, payroll
 
 
 def payroll_paid_hours(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Total paid hours per pay code and name."""
+    """Total paid hours per pay code and name.
+
+    Regular and overtime hours count, over all weeks and branches. Names are split into last and
+    first name in the form in which they are compared with work orders.
+    """
     return hours.paid_hours(Inputs(spark, data_dir).payroll())
 
 
 def payroll_match_exceptions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The names for which work orders and payroll do not pair one to one."""
+    """The names for which work orders and payroll do not pair one to one.
+
+    ``issue`` is no_payroll, no_work or ambiguous. The first leaves a technician's hours blank in
+    the weekly report, and the last multiplies their rows.
+    """
     inputs = Inputs(spark, data_dir)
     return payroll.match_exceptions(inputs.orders(), inputs.payroll())
 
 
 def payroll_near_matches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Payroll names within three edits of a technician who has no payroll."""
+    """Payroll names within three edits of a technician who has no payroll.
+
+    One row per such pair, with ``choice`` 1 for the closest. These are the likely typos and
+    initials for the payroll clerk to fix.
+    """
     return payroll.near_matches(payroll_match_exceptions(spark, data_dir))
 
 
 def technician_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Employee numbers and pay codes that are tied together by shared names."""
+    """Employee numbers and pay codes that are tied together by shared names.
+
+    One row per number or code. A chain of rehires and name changes ends up in one cluster, but so
+    do namesakes; ``payroll_identity_linkage`` tells those apart.
+    """
     inputs = Inputs(spark, data_dir)
     return payroll.identity_clusters(inputs.orders(), inputs.payroll())
 
 
 def payroll_identity_linkage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The employee number behind each pay code, learned from names, branches and days worked."""
+    """The employee number behind each pay code, learned from names, branches and days worked.
+
+    One row per link, with its probability and the evidence for it. A code that fits nobody appears
+    once with a null employee number.
+    """
     inputs = Inputs(spark, data_dir)
     return linkage.link_pay_codes(inputs.orders(), inputs.payroll())
 
 
 def payroll_sum_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Payroll rows that do not add up to their stated total."""
+    """Payroll rows that do not add up to their stated total.
+
+    Both the seven days and the pay categories, unpaid hours included, should equal the total. One
+    row per payroll row where either does not.
+    """
     return payroll.sum_audit(Inputs(spark, data_dir).payroll())
 
 
 def overtime_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each employee's unbroken runs of weeks with overtime."""
+    """Each employee's unbroken runs of weeks with overtime.
+
+    One row per pay code and run, with its length and overtime hours. A week without overtime or
+    without a payroll row ends a run. Long ones point to a crew that is short of people.
+    """
     return payroll.overtime_streaks(Inputs(spark, data_dir).payroll())
 
 
 def timesheet_job_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Days with jobs but no hours, or hours but no jobs."""
+    """Days with jobs but no hours, or hours but no jobs.
+
+    One row per name and such day. Only people known to both feeds are checked, and only on days
+    that one of their timesheets covers.
+    """
     inputs = Inputs(spark, data_dir)
     return payroll.timesheet_mismatches(inputs.orders(), inputs.payroll())

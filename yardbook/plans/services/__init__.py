@@ -13,44 +13,76 @@ from yardbook.sources.feeds import MATERIALS
 
 
 def classification_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Repeated work orders and mapping events, which make a one-row lookup ambiguous."""
+    """Repeated work orders and mapping events, which make a one-row lookup ambiguous.
+
+    ``kind`` is repeated_order for a number filed more than once in a week, and repeated_mapping or
+    conflicting_mapping for an event listed more than once. ``affected_rows`` says what is at stake.
+    """
     inputs = Inputs(spark, data_dir)
     return services.classification_conflicts(inputs.orders(), inputs.materials(), inputs.mapping())
 
 
 def mapping_impact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The orders and dollars that the mapping moves between services."""
+    """The orders and dollars that the mapping moves between services.
+
+    One row per pair of the service that keywords alone would give and the one that orders really
+    get. It shows what depends on the hand-kept list.
+    """
     return services.mapping_impact(Inputs(spark, data_dir).labelled_orders())
 
 
 def unmapped_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The event names in use that the mapping lacks."""
+    """The event names in use that the mapping lacks.
+
+    One row per event, with the service its keywords give and how much, where and when it is used,
+    so that the busiest can be added first.
+    """
     inputs = Inputs(spark, data_dir)
     return services.unmapped_events(inputs.orders(), inputs.materials(), inputs.mapping())
 
 
 def event_service_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A service for each event, suggested by the products used on it."""
+    """A service for each event, suggested by the products used on it.
+
+    One row per event name, with a confidence between 0 and 1. It proposes mapping rows for events
+    labelled 'other', and a disagreement with a known service hints at a wrong one.
+    """
     return suggestions.suggest_services(Inputs(spark, data_dir).labelled_materials())
 
 
 def service_revenue_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Jobs, customers and revenue by month, service, branch and route, with subtotals."""
+    """Jobs, customers and revenue by month, service, branch and route, with subtotals.
+
+    ``depth`` says how many of the four levels a row is grouped by, which tells a subtotal from a
+    missing value. A corrected order counts once.
+    """
     return services.revenue_rollup(Inputs(spark, data_dir).labelled_current_orders())
 
 
 def accounts_served_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated customers per service by week, over four weeks and to date."""
+    """Estimated customers per service by week, over four weeks and to date.
+
+    One row per service and week. The counts come from mergeable sketches and are typically within
+    one percent.
+    """
     return services.accounts_served(Inputs(spark, data_dir).labelled_orders())
 
 
 def job_value_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated percentiles of the amount billed per job, by service and month."""
+    """Estimated percentiles of the amount billed per job, by service and month.
+
+    The median, 90th and 99th percentile of the amounts above zero, so that credits and free recalls
+    do not pull them down.
+    """
     return services.job_value_quantiles(Inputs(spark, data_dir).labelled_orders())
 
 
 def job_price_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every job against its service's usual price for the area."""
+    """Every job against its service's usual price for the area.
+
+    The usual price is a straight line through each service's billed jobs. One row per current order
+    with an amount and an area; a large gap suggests a wrong price or measurement.
+    """
     current = Inputs(spark, data_dir).labelled_current_orders(up_to="eventname")
     return pricing.expected_prices(current)
 
@@ -58,23 +90,39 @@ def job_price_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def service_demand_forecast(
     spark: SparkSession, data_dir: str, first_week: date = FIRST_FORECAST_WEEK
 ) -> DataFrame:
-    """Each branch's jobs per service, forecast four weeks ahead and set against what happened."""
+    """Each branch's jobs per service, forecast four weeks ahead and set against what happened.
+
+    One row per branch, service and week from ``first_week`` on, for staffing. ``naive_jobs`` simply
+    repeats the last known week, and is what the forecast has to beat.
+    """
     return demand.forecast_demand(Inputs(spark, data_dir).labelled_orders(), first_week)
 
 
 def material_order_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Lines without an order, orders without lines, and lines that contradict their order."""
+    """Lines without an order, orders without lines, and lines that contradict their order.
+
+    One row per order number on either side, with a ``status`` of no_order, no_materials, mismatch
+    or ok. A missing account or date is no mismatch.
+    """
     inputs = Inputs(spark, data_dir)
     current = inputs.current_orders(up_to="accountid")
     return materials.order_reconciliation(current, inputs.materials())
 
 
 def application_rate_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Applications of tracked products at over three times the usual dose."""
+    """Applications of tracked products at over three times the usual dose.
+
+    A dose is the quantity per 1,000 square feet of the order, and the usual one is the exact median
+    for that product and unit. One row per such line, be it a spill or a misplaced decimal point.
+    """
     inputs = Inputs(spark, data_dir)
     return materials.dose_outliers(inputs.current_orders(up_to="measurement"), inputs.materials())
 
 
 def product_usage_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Monthly use of each product per branch."""
+    """Monthly use of each product per branch.
+
+    One row per branch, month, product and unit, for purchasing and the chemical-use records. A line
+    that was delivered twice counts once, and units are not converted.
+    """
     return materials.monthly_product_usage(Inputs(spark, data_dir).rows(MATERIALS))

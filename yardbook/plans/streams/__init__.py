@@ -23,36 +23,60 @@ _BATCHES = 3
 
 
 def call_snapshot_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep each desk's snapshot current as polls arrive."""
+    """Keep each desk's snapshot current as polls arrive.
+
+    It ends with the same table as ``call_snapshot``. A poll that arrives late never replaces a
+    newer one.
+    """
     return _after_all_polls(spark, data_dir, calls.keep_snapshot).read(SNAPSHOT)
 
 
 def call_queue_window_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep each desk's queue length over sliding half-hour windows."""
+    """Keep each desk's queue length over sliding half-hour windows.
+
+    One row per desk and window, with the most and the mean callers waiting. Windows start every ten
+    minutes, and a late poll revises the three that it lies in.
+    """
     warehouse = _after_all_polls(spark, data_dir, calls.keep_queue_windows)
     return warehouse.read(calls.QUEUE_WINDOWS).drop(CALL_DATE)
 
 
 def call_backlog_episode_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Track the episodes in which callers pile up at a desk."""
+    """Track the episodes in which callers pile up at a desk.
+
+    An episode is a run of polls, at most 12 minutes apart, with more callers waiting than agents. A
+    late poll may lengthen one or join two.
+    """
     warehouse = _after_all_polls(spark, data_dir, calls.keep_backlog_episodes)
     return warehouse.read(calls.BACKLOG_EPISODES).drop(CALL_DATE)
 
 
 def work_order_load_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Label and store work orders as they arrive, once each."""
+    """Label and store work orders as they arrive, once each.
+
+    Only exact copies are dropped. An order that is sent again with any change, or in another week,
+    is stored again.
+    """
     warehouse = _after_all_orders(spark, data_dir, work_orders.load_distinct_orders)
     return warehouse.read(work_orders.DISTINCT_ORDERS)
 
 
 def technician_totals_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep weekly totals per technician and service as work orders arrive."""
+    """Keep weekly totals per technician and service as work orders arrive.
+
+    Days worked, jobs and revenue are exact, and count in the week the work was done. A late order
+    revises that week.
+    """
     warehouse = _after_all_orders(spark, data_dir, work_orders.keep_technician_totals)
     return warehouse.read(work_orders.TECHNICIAN_TOTALS)
 
 
 def material_order_join_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pair material lines with their work orders, whichever arrives first."""
+    """Pair material lines with their work orders, whichever arrives first.
+
+    One row per line and order row with the same order number that were filed within 14 days of each
+    other. It gives each line its technician and area.
+    """
     inputs = Inputs(spark, data_dir)
 
     def start(warehouse: Warehouse) -> StreamingQuery:
@@ -63,7 +87,11 @@ def material_order_join_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def period_file_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load monthly workbooks as they land; return control totals of the stored tables."""
+    """Load monthly workbooks as they land; return control totals of the stored tables.
+
+    Each branch and month ends with its greatest valid version. Here a broken correction leaves the
+    older file in place, and a late file touches no other month.
+    """
     inputs = Inputs(spark, data_dir)
 
     def start(warehouse: Warehouse) -> StreamingQuery:

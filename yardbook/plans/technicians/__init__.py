@@ -16,97 +16,165 @@ from yardbook.reports.productivity import ReportRules
 def weekly_technician_report(
     spark: SparkSession, data_dir: str, run_date: date = WEEKLY_RUN_DATE
 ) -> DataFrame:
-    """Load the three weekly feeds, then store one week's productivity by technician and service."""
+    """Load the three weekly feeds, then store one week's productivity by technician and service.
+
+    A row has days worked, hours, and revenue, area, jobs and product use per day. Hours are linked
+    by name and cover all weeks so far. They repeat on each service, and namesakes repeat the row.
+    """
     inputs, warehouse = Inputs(spark, data_dir), fresh_warehouse(spark)
     weekly.run_weekly(warehouse, weekly.WeeklyInputs.from_exports(inputs), run_date)
     return warehouse.read(weekly.REPORT_TABLE)
 
 
 def technician_report_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the technician report for every week, each as it would have read at the time."""
+    """Store the technician report for every week, each as it would have read at the time.
+
+    This is for filling a new report table in one pass. A week's rows use only files of that week
+    and earlier ones.
+    """
     return _rebuilt_report(spark, data_dir, ReportRules())
 
 
 def corrected_technician_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every week's report with only that week's hours, and no rows doubled by a new number."""
+    """Every week's report with only that week's hours, and no rows doubled by a new number.
+
+    It has the columns of the usual report, but its hours per day and dollars per hour compare like
+    with like.
+    """
     rules = ReportRules(week_hours_only=True, merge_renumbered=True)
     return _rebuilt_report(spark, data_dir, rules)
 
 
 def technician_work_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Weekly days, revenue, jobs, recalls and area per technician and service."""
+    """Weekly days, revenue, jobs, recalls and area per technician and service.
+
+    This is the report's part from work orders, for every week. Spellings that differ only in case
+    or trailing spaces are one technician. Area is in thousands of square feet.
+    """
     return productivity.work_totals(Inputs(spark, data_dir).labelled_orders())
 
 
 def technician_material_usage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Weekly application rate and gallons per day, per technician and service."""
+    """Weekly application rate and gallons per day, per technician and service.
+
+    This is the report's part from material lines, for every week. Gallons count only the tracked
+    products of a service, over the days on which one of them was used.
+    """
     return productivity.material_usage(Inputs(spark, data_dir).labelled_materials())
 
 
 def technician_roster(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every technician and service seen in the work orders, without crew prefixes."""
+    """Every technician and service seen in the work orders, without crew prefixes.
+
+    One row per service, employee number and name, in lower case. These are the names that are
+    looked up in the payroll.
+    """
     return hours.roster(Inputs(spark, data_dir).labelled_orders()).drop("first_week")
 
 
 def technician_hours_match(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The roster linked to paid hours by name."""
+    """The roster linked to paid hours by name.
+
+    One row per roster entry and pay code under its name, or one with nulls if there is none. It
+    shows where each figure for hours in the report comes from.
+    """
     paid = hours.paid_hours(Inputs(spark, data_dir).payroll())
     matched = hours.attach_hours(technician_roster(spark, data_dir), paid)
     return matched.select("service", "employeenumber", "technician", "emp_code", "total_hours")
 
 
 def technician_week_productivity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Revenue per paid hour for each technician and week."""
+    """Revenue per paid hour for each technician and week.
+
+    Exactly one row per employee number and week, over all services and with only that week's hours.
+    Unlike the weekly report it can be summed.
+    """
     inputs = Inputs(spark, data_dir)
     return technicians.week_productivity(inputs.orders(), inputs.payroll())
 
 
 def technician_service_hours(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each week's paid hours shared among a technician's services, so that they can be added."""
+    """Each week's paid hours shared among a technician's services, so that they can be added.
+
+    One row per week, employee number and service. Hours follow the number of jobs, and are null for
+    someone who is not on that week's payroll.
+    """
     inputs = Inputs(spark, data_dir)
     return technicians.service_hours(inputs.labelled_orders(), inputs.payroll())
 
 
 def technician_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten technicians with the most revenue per day, for each week and service."""
+    """The ten technicians with the most revenue per day, for each week and service.
+
+    A corrected order counts once, in the week in which it was last filed. Ties go to the lower
+    employee number.
+    """
     current = Inputs(spark, data_dir).labelled_current_orders(up_to="eventname")
     return technicians.leaderboard(current)
 
 
 def technician_revenue_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each technician's weekly revenue against earlier weeks."""
+    """Each technician's weekly revenue against earlier weeks.
+
+    An order counts in the week it was done, however late it was filed. Weeks without work count as
+    zero in the previous week's figure and in the four-week mean.
+    """
     return technicians.revenue_trend(Inputs(spark, data_dir).current_orders(up_to="employeenumber"))
 
 
 def technician_name_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the names each employee number has had, and when."""
+    """Store the names each employee number has had, and when.
+
+    One row per run of weeks in which a name was the number's most frequent one. It is valid until
+    the next run starts, which explains why old reports and payrolls spell someone differently.
+    """
     warehouse = fresh_warehouse(spark)
     upkeep.store_name_history(warehouse, Inputs(spark, data_dir).orders())
     return warehouse.read(upkeep.NAME_HISTORY)
 
 
 def recall_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each recall traced to the visit, and the technician, whose work was redone."""
+    """Each recall traced to the visit, and the technician, whose work was redone.
+
+    One row per recall. Its cause is the last regular visit on an earlier day for the same account,
+    route and service, and is null if there was none.
+    """
     return technicians.recall_attribution(Inputs(spark, data_dir).labelled_current_orders())
 
 
 def technician_recall_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often each technician's work has to be redone within 30 days."""
+    """How often each technician's work has to be redone within 30 days.
+
+    One row per employee number. A job counts once however many recalls it caused. Rank by
+    ``at_least``, which allows for how few jobs a rate may rest on.
+    """
     return technicians.recall_rates(Inputs(spark, data_dir).labelled_current_orders())
 
 
 def quality_audit_sample(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Two jobs per technician and week, drawn at random for inspection."""
+    """Two jobs per technician and week, drawn at random for inspection.
+
+    Every order has the same chance, however often it was sent. The draw is repeatable, so an
+    inspector can check that nobody picked the jobs by hand.
+    """
     return technicians.audit_sample(Inputs(spark, data_dir).orders())
 
 
 def technician_route_effects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of the billing over list value is due to each technician and to each route."""
+    """How much of the billing over list value is due to each technician and to each route.
+
+    One price index per technician and per route, where 1 is list value. Both are fitted together,
+    so nobody looks good merely for having a rich route.
+    """
     return pricing.technician_route_effects(Inputs(spark, data_dir).current_orders())
 
 
 def route_rebalancing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Account moves between a branch's routes that even out its technicians' workloads."""
+    """Account moves between a branch's routes that even out its technicians' workloads.
+
+    One row per proposed move, with both technicians' loads before and after as multiples of a fair
+    share. Shares follow paid hours, and large accounts move first so that few customers notice.
+    """
     inputs = Inputs(spark, data_dir)
     return rebalancing.propose_moves(inputs.orders(), inputs.payroll())
 
