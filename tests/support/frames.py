@@ -6,12 +6,12 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from yardbook.sources.exports import ARCHIVE_COLUMNS, MAPPING_COLUMNS
-from yardbook.sources.feeds import MONTHLY_FEEDS, WEEKLY_FEEDS, ddl
+from yardbook.sources.feeds import ALL_FEEDS, ddl
 from yardbook.sources.landing import Landing
 from yardbook.sources.polls import POLL_COLUMNS
 
 EXPORT_TABLES = {
-    **{feed.source: ddl(feed.raw_columns) for feed in WEEKLY_FEEDS + MONTHLY_FEEDS},
+    **{feed.source: ddl(feed.raw_columns) for feed in ALL_FEEDS},
     "event_service_mapping": ddl(MAPPING_COLUMNS),
     "call_payloads": ddl(POLL_COLUMNS),
     "export_files": ddl(ARCHIVE_COLUMNS),

@@ -27,22 +27,29 @@ def cancellation_risk(growth: DataFrame, orders: DataFrame, score_from: date) ->
     recalls in the month. ``cancelled`` is what happened next, where that is known.
     """
     examples = materialize(_examples(growth, orders))
-    is_training = (F.col("month") < score_from) & F.col("cancelled").isNotNull()
-    label = F.col("cancelled").cast("double")
-    base_rate = examples.where(is_training).agg(F.avg(label)).first()[0] or 0.0
-    if not 0 < base_rate < 1:
-        scored = examples.withColumn("risk", F.lit(base_rate))
+    examples = examples.withColumn("label", F.col("cancelled").cast("double"))
+    training = examples.where(F.col("month") < score_from).dropna(subset="label")
+    active = examples.where(F.col("month") >= score_from)
+
+    base_rate = training.agg(F.avg("label")).first()[0] or 0.0
+    if 0 < base_rate < 1:
+        scored = _fit_and_score(training, active, base_rate)
     else:
-        blended = (F.sum(label) + base_rate * _PRIOR_EXAMPLES) / (F.count("*") + _PRIOR_EXAMPLES)
-        rates = examples.where(is_training).groupBy("category").agg(blended.alias("category_rate"))
-        inputs = (
-            examples.join(materialize(rates), "category", "left")
-            .fillna({"category_rate": base_rate})
-            .withColumns({"features": _features(), "label": label})
-        )
-        model = LogisticRegression(regParam=1e-3, tol=1e-5).fit(inputs.where(is_training))
-        scored = model.transform(inputs).withColumn("risk", vector_to_array("probability")[1])
-    return scored.where(F.col("month") >= score_from).select(*PROGRAM, "month", "cancelled", "risk")
+        scored = active.withColumn("risk", F.lit(base_rate))
+    return scored.select(*PROGRAM, "month", "cancelled", "risk")
+
+
+def _fit_and_score(training: DataFrame, active: DataFrame, base_rate: float) -> DataFrame:
+    blended = (F.sum("label") + base_rate * _PRIOR_EXAMPLES) / (F.count("*") + _PRIOR_EXAMPLES)
+    rates = materialize(training.groupBy("category").agg(blended.alias("category_rate")))
+
+    def with_features(examples: DataFrame) -> DataFrame:
+        rated = examples.join(rates, "category", "left").fillna({"category_rate": base_rate})
+        return rated.withColumn("features", _features())
+
+    model = LogisticRegression(regParam=1e-3, tol=1e-5).fit(with_features(training))
+    scored = model.transform(with_features(active))
+    return scored.withColumn("risk", vector_to_array("probability")[1])
 
 
 def _examples(growth: DataFrame, orders: DataFrame) -> DataFrame:
@@ -67,10 +74,10 @@ def _examples(growth: DataFrame, orders: DataFrame) -> DataFrame:
     known_in = month_of(F.greatest("completeddate", STAMP)).alias("month")
     visits = (
         orders.dropna(subset=["accountid", "completeddate"])
-        .groupBy("branch", "accountid", known_in)
+        .groupBy("accountid", known_in)
         .agg(F.count("*").alias("visits"), F.count_if(is_recall()).alias("recalls"))
     )
-    examples = lookup_join(programs, visits, ["branch", "accountid", "month"], "left")
+    examples = lookup_join(programs, visits, ["accountid", "month"], "left")
     return examples.fillna({"visits": 0, "recalls": 0})
 
 
@@ -80,6 +87,7 @@ def _features() -> Column:
         F.array(
             F.log1p(F.greatest(F.col("annual_value") / held, F.lit(0))),
             F.log1p(held),
+            F.log1p("visits"),
             F.col("added").cast("double"),
             F.zeroifnull(1 / (1 + F.col("age"))),
             (recalls > 0).cast("double"),

@@ -14,7 +14,7 @@ from yardbook.sources.feeds import STAMP
 
 _SERIES = ["branch", "service"]
 
-# Weekly growth is capped, and only half of it is carried forward: seasons level off.
+# Weekly growth is capped, and only half of it is carried into the future: seasons level off.
 _MAX_WEEKLY_GROWTH = 0.05
 _GROWTH_CARRIED = 0.5
 _TREND_WEEKS = 13
@@ -63,8 +63,9 @@ def forecast_demand(
 
 
 def _weekly_growth(past: DataFrame) -> DataFrame:
-    """Per service, the recent slope of its total jobs as a share of their mean."""
-    growth = F.zeroifnull(-F.regr_slope("jobs", "age") / F.avg("jobs"))
+    """Per service, the recent slope of its total jobs as a share of their present level."""
+    present = F.abs(F.regr_intercept("jobs", "age"))
+    growth = F.zeroifnull(F.try_divide(-F.regr_slope("jobs", "age"), present))
     capped = F.greatest(F.lit(-_MAX_WEEKLY_GROWTH), F.least(F.lit(_MAX_WEEKLY_GROWTH), growth))
     return (
         past.where(F.col("age") <= _TREND_WEEKS)
@@ -76,7 +77,9 @@ def _weekly_growth(past: DataFrame) -> DataFrame:
 
 
 def _projection(first_week: date) -> Column:
+    """A level is as old as the weeks it averages, so it first catches up with the last of them."""
     level = F.try_divide("weighted_jobs", "weight")
-    weeks_on = F.col("mean_age") + F.datediff("week", F.lit(first_week)) / 7
-    projected = level * (1 + _GROWTH_CARRIED * F.zeroifnull("growth") * weeks_on)
-    return F.round(F.greatest(projected, F.lit(0.0)), 3)
+    weeks_behind = F.col("mean_age") - 1
+    weeks_ahead = F.datediff("week", F.lit(first_week)) / 7 + 1
+    growth = F.zeroifnull("growth") * (weeks_behind + _GROWTH_CARRIED * weeks_ahead)
+    return F.round(F.greatest(level * (1 + growth), F.lit(0.0)), 3)

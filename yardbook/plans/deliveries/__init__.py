@@ -10,7 +10,7 @@ from yardbook.jobs import monthly, weekly, workbooks
 from yardbook.plans.inputs import Inputs, fresh_warehouse
 from yardbook.reports import deliveries, finance
 from yardbook.sources import routing
-from yardbook.sources.feeds import MONTHLY_FEEDS, PAID_INVOICES, WEEKLY_FEEDS, WORK_ORDERS, Feed
+from yardbook.sources.feeds import ALL_FEEDS, MONTHLY_FEEDS, PAID_INVOICES, WORK_ORDERS, Feed
 
 
 def workbook_weekly_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,7 +78,7 @@ def workbook_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     ``status`` is the first that applies of unreadable, missing_column, bad_value, empty and ok.
     """
     landing = Inputs(spark, data_dir).landing()
-    checks = Workbooks.open(landing, routing.due_files(landing.list_files())).checks
+    checks = Workbooks.open(landing, routing.due_files(landing.list_files()), ALL_FEEDS).checks
     return checks.select("file_path", "feed", "status", "missing_columns", "data_rows")
 
 
@@ -139,7 +139,7 @@ def work_date_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _all_feeds(spark: SparkSession, data_dir: str) -> dict[Feed, DataFrame]:
     inputs = Inputs(spark, data_dir)
-    return {feed: inputs.delivered(feed) for feed in (*WEEKLY_FEEDS, *MONTHLY_FEEDS)}
+    return {feed: inputs.delivered(feed) for feed in ALL_FEEDS}
 
 
 def _listing(spark: SparkSession, data_dir: str) -> DataFrame:

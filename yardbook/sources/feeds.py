@@ -174,3 +174,4 @@ PAID_INVOICES = Feed(
 
 WEEKLY_FEEDS = (WORK_ORDERS, MATERIALS, PAYROLL)
 MONTHLY_FEEDS = (ROUTE_WORK, EMPLOYEE_TOTALS, CUSTOMER_GROWTH, PAID_INVOICES)
+ALL_FEEDS = (*WEEKLY_FEEDS, *MONTHLY_FEEDS)

@@ -15,7 +15,7 @@ from yardbook.session import in_parallel, materialize
 from yardbook.sinks.table import Table, TableSpec, Warehouse
 from yardbook.sinks.updates import replace_matching
 from yardbook.sources.arrivals import FILES_PER_BATCH, watch_folder
-from yardbook.sources.feeds import STAMP
+from yardbook.sources.feeds import MONTHLY_FEEDS, STAMP
 from yardbook.sources.landing import Landing
 from yardbook.sources.routing import SLOT, monthly_versions
 from yardbook.streaming.runner import start
@@ -47,7 +47,7 @@ def load_monthly_workbooks(
     """
 
     def apply_batch(files: DataFrame, _: int) -> None:
-        books = Workbooks.open(landing, files)
+        books = Workbooks.open(landing, files, MONTHLY_FEEDS)
         in_parallel(
             warehouse.spark,
             lambda: quarantine_files(warehouse, JOB, journal_entries(books.checks)),
