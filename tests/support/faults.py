@@ -3,6 +3,7 @@
 from contextlib import contextmanager
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from yardbook.folders import Folder
@@ -28,3 +29,14 @@ def stopping_before_commit(table_name):
 def failing_at(rows, condition):
     """The same rows, but computing one that meets the condition fails its task."""
     return rows.where(F.when(F.expr(condition), F.raise_error(STOPPED)).otherwise(True))
+
+
+def losing_first_attempts(rows):
+    """The same rows, but every task that reads them fails once, after passing them all on."""
+
+    def pass_on(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("executor lost")
+
+    return rows.mapInArrow(pass_on, rows.schema)

@@ -115,6 +115,21 @@ def test_an_order_stream_drains_its_export_table(warehouse, run, odd_dir, expect
     assert_same_rows(totals, expected("technician_totals_stream"))
 
 
+def test_the_weekly_route_report_is_appended_from_workbooks(spark, warehouse, run, tmp_path):
+    sunday = date(2024, 6, 16)
+    amounts = {
+        report_path("n", sunday): 1,
+        report_path("n", sunday, "_v2.xlsx"): 2,
+        report_path("n", date(2024, 6, 1)): 3,
+        report_path("s", sunday): "junk",
+    }
+    files = {path: workbook([["amountbilled", "prodvalue"], [a]]) for path, a in amounts.items()}
+    landing = land(spark, tmp_path / "landing", files)
+    assert run("append-route-work", "2024-06-17", "--landing", landing.folder) == 0
+    assert values(warehouse.open("route_work_weekly").read(), "amountbilled") == [2]
+    assert values(warehouse.open("quarantine/route_work_weekly").read(), "branch") == ["s"]
+
+
 def test_a_reloaded_month_is_listed_as_superseded(spark, run, tmp_path, capsys):
     sheet = workbook([["amountbilled", "prodvalue"], [1, 2]])
     landing = land(spark, tmp_path / "landing", {report_path("n", date(2024, 5, 1)): sheet})

@@ -92,9 +92,13 @@ def monthly_workbooks(spark: SparkSession, args: Namespace) -> None:
 
 def append_route_work(spark: SparkSession, args: Namespace) -> None:
     """Append the latest weekly route report, once for each run date."""
-    exported = Exports(spark, args.exports).delivered(feeds.ROUTE_WORK)
     warehouse = Warehouse(spark, args.warehouse)
-    runs = monthly.append_weekly_route_work(warehouse, exported, args.run_dates)
+    if args.landing:
+        landing = Landing(spark, args.landing)
+        runs = workbooks.append_weekly_route_work(warehouse, landing, args.run_dates)
+    else:
+        exported = Exports(spark, args.exports).delivered(feeds.ROUTE_WORK)
+        runs = monthly.append_weekly_route_work(warehouse, exported, args.run_dates)
     if weeks := [str(run.week) for run in runs if run.failed]:
         raise MissingExportError(f"no weekly route report for {', '.join(weeks)}")
 
@@ -209,9 +213,11 @@ def _add_loads(add: Callable[..., ArgumentParser]) -> None:
         when.add_argument(
             "--all", dest="run_date", action="store_const", const=None, help="load every period"
         )
-    add(append_route_work, "warehouse", "exports").add_argument(
-        "run_dates", nargs="*", type=date.fromisoformat, default=[date.today()]
-    )
+    append = add(append_route_work, "warehouse")
+    append.add_argument("run_dates", nargs="*", type=date.fromisoformat, default=[date.today()])
+    source = append.add_mutually_exclusive_group(required=True)
+    for folder in ("exports", "landing"):
+        source.add_argument(f"--{folder}", help=_FOLDERS[folder])
     add(call_snapshot, "warehouse", "polls")
     add(call_history, "warehouse", "polls")
 

@@ -54,7 +54,10 @@ class Folder:
             stream.write(text.encode())
         finally:
             stream.close()
-        return not self.has(name) and self._store.rename(draft, self._child(name))
+        published = not self.has(name) and self._store.rename(draft, self._child(name))
+        if not published:
+            self._store.delete(draft, False)
+        return published
 
     def new_child_until_exit(self, prefix: str) -> str:
         """Make a uniquely named subfolder that lasts until this application ends."""

@@ -70,20 +70,20 @@ def append_unseen(table: Table, rows: DataFrame, key: str) -> None:
     table.append(rows)
 
 
-def append_distinct(table: Table, rows: DataFrame) -> None:
+def append_distinct(table: Table, rows: DataFrame, source: Sequence[str] = ()) -> None:
     """Add one copy of each row that equals no stored row. ``rows`` is evaluated twice.
 
-    One aggregation drops both kinds of repeat, and thins out copies before they are shuffled.
+    Only stored rows with the period and ``source`` columns of a new one are compared. A single
+    aggregation drops both kinds of repeat, and thins out copies before they are shuffled.
     """
-    stored = table.read(distinct_dates(rows, table.period) if table.folders else [])
-    table.append(
-        stored.select(*rows.columns, F.lit(False).alias("is_new"))
-        .union(rows.withColumn("is_new", F.lit(True)))
-        .groupBy(*rows.columns)
-        .agg(F.bool_and("is_new").alias("is_new"))
-        .where("is_new")
-        .drop("is_new")
-    )
+    candidates = rows.withColumn("is_new", F.lit(True))
+    if table.folders:
+        origins = materialize(rows.select(table.period, *source).distinct())
+        stored = table.read(distinct_dates(origins, table.period))
+        alike = stored.join(origins, origins.columns, "left_semi")
+        candidates = candidates.union(alike.select(*rows.columns, F.lit(False)))
+    distinct = candidates.groupBy(*rows.columns).agg(F.bool_and("is_new").alias("is_new"))
+    table.append(distinct.where("is_new").drop("is_new"))
 
 
 def merge_by_key(

@@ -7,11 +7,13 @@ must be reported rather than let an older version load in its place.
 
 from __future__ import annotations
 
+import itertools
 import math
 import posixpath
 import sys
 import uuid
 from collections.abc import Iterator
+from functools import partial
 
 import pyarrow as pa
 from pyarrow import fs
@@ -58,15 +60,8 @@ class Landing:
 
         A file appears whole, so a stream never sees half of one and a retried task does no harm.
         """
-        store, root = self._store, self._root
-
-        def write(batches: Batches) -> Batches:
-            for batch in batches:
-                for path, content in zip(batch["file_path"].to_pylist(), batch["file_bytes"]):
-                    _write_file(store, root, path, content.as_buffer())
-                yield batch.select(["file_path"])
-
-        store.create_dir(root)
+        self._store.create_dir(self._root)
+        write = partial(_write_files, self._store, self._root)
         written = archive.select("file_path", "file_bytes").mapInArrow(write, "file_path string")
         written.write.format("noop").mode("append").save()
         return self
@@ -77,22 +72,12 @@ class Landing:
         Each branch folder is walked by a task. The listing is stored, so that later steps and
         retried tasks agree on it while files keep arriving.
         """
-        store, root = self._store, self._root
-
-        def walk(batches: Batches) -> Batches:
-            for batch in batches:
-                for top in store.get_file_info(batch["path"].to_pylist()):
-                    below = fs.FileSelector(top.path, recursive=True, allow_not_found=True)
-                    entries = [top] if top.is_file else store.get_file_info(below)
-                    files = [entry for entry in entries if entry.is_file]
-                    paths = [posixpath.relpath(file.path, root) for file in files]
-                    yield pa.record_batch([paths, [file.size for file in files]], _LISTING)
-
-        if store.get_file_info(root).type != fs.FileType.Directory:
+        if self._store.get_file_info(self._root).type != fs.FileType.Directory:
             raise NotFoundError(f"there is no landing folder {self.folder}")
-        tops = [entry.path for entry in store.get_file_info(fs.FileSelector(root))]
-        folders = self.spark.createDataFrame(pa.table({"path": pa.array(tops, pa.string())}))
-        return materialize(folders.mapInArrow(walk, "file_path string, size_bytes bigint"))
+        tops = [entry.path for entry in self._store.get_file_info(fs.FileSelector(self._root))]
+        branches = self.spark.createDataFrame(pa.table({"path": pa.array(tops, pa.string())}))
+        walk = partial(_walk, self._store, self._root)
+        return materialize(branches.mapInArrow(walk, "file_path string, size_bytes bigint"))
 
     def read_sheets(self, files: DataFrame) -> DataFrame:
         """Decode the first sheet of each listed file into a grid, keeping the listing's columns.
@@ -100,37 +85,50 @@ class Landing:
         Rows with a value get their ``row_no``, ``cells`` and ``kinds`` (a letter per cell). Every
         file also gets a row 0, with the ``error`` that made it unreadable, if any.
         """
-        store, root = self._store, self._root
-
-        def decode(batches: Batches) -> Batches:
-            for batch in batches:
-                owners, rows = [], []
-                for index, path in enumerate(batch["file_path"].to_pylist()):
-                    sheet = _read_sheet(store, f"{root}/{path}")
-                    owners += [index] * len(sheet)
-                    rows += sheet
-                    if len(rows) >= _ROWS_PER_BATCH or index == len(batch) - 1:
-                        columns = [*batch.take(owners).columns, *map(list, zip(*rows))]
-                        yield pa.record_batch(columns, pa.schema([*batch.schema, *_DECODED]))
-                        owners, rows = [], []
-
         total_bytes = files.agg(F.sum("size_bytes")).first()[0] or 0
         cores = self.spark.sparkContext.defaultParallelism
         tasks = max(cores, math.ceil(total_bytes / WORKBOOK_BYTES_PER_TASK))
         spread = files.drop("size_bytes").repartition(tasks, "file_path")
+        decode = partial(_decode, self._store, self._root)
         decoded = "row_no int, cells array<string>, kinds string, error string"
         return spread.mapInArrow(decode, f"{spread.schema.toDDL()}, {decoded}")
 
 
-def _write_file(store: fs.FileSystem, root: str, path: str, content: pa.Buffer) -> None:
-    if path.startswith("/") or ".." in path.split("/"):
-        raise ValueError(f"archived path leaves the landing folder: {path}")
-    target = f"{root}/{path}"
-    draft = f"{posixpath.dirname(target)}/.{uuid.uuid4().hex}"
-    store.create_dir(posixpath.dirname(target))
-    with store.open_output_stream(draft) as stream:
-        stream.write(content)
-    store.move(draft, target)
+def _write_files(store: fs.FileSystem, root: str, batches: Batches) -> Batches:
+    for batch in batches:
+        for path, content in zip(batch["file_path"].to_pylist(), batch["file_bytes"]):
+            if path.startswith("/") or ".." in path.split("/"):
+                raise ValueError(f"archived path leaves the landing folder: {path}")
+            folder = posixpath.dirname(f"{root}/{path}")
+            draft = f"{folder}/.{uuid.uuid4().hex}"
+            store.create_dir(folder)
+            with store.open_output_stream(draft) as stream:
+                stream.write(content.as_buffer())
+            store.move(draft, f"{root}/{path}")
+        yield batch.select(["file_path"])
+
+
+def _walk(store: fs.FileSystem, root: str, batches: Batches) -> Batches:
+    for batch in batches:
+        for top in store.get_file_info(batch["path"].to_pylist()):
+            below = fs.FileSelector(top.path, recursive=True, allow_not_found=True)
+            entries = [top] if top.is_file else store.get_file_info(below)
+            files = [entry for entry in entries if entry.is_file]
+            paths = [posixpath.relpath(file.path, root) for file in files]
+            yield pa.record_batch([paths, [file.size for file in files]], _LISTING)
+
+
+def _decode(store: fs.FileSystem, root: str, batches: Batches) -> Batches:
+    for files in batches:
+        schema = pa.schema([*files.schema, *_DECODED])
+        rows = (
+            (nth_file, *row)
+            for nth_file, path in enumerate(files["file_path"].to_pylist())
+            for row in _read_sheet(store, f"{root}/{path}")
+        )
+        while some_rows := list(itertools.islice(rows, _ROWS_PER_BATCH)):
+            owners, *decoded = map(list, zip(*some_rows))
+            yield pa.record_batch([*files.take(owners).columns, *decoded], schema)
 
 
 def _read_sheet(store: fs.FileSystem, path: str) -> list[tuple]:

@@ -60,7 +60,7 @@ def load_distinct_orders(
 
     def apply_batch(batch: DataFrame, _: int) -> None:
         table = warehouse.table(DISTINCT_ORDERS)
-        append_distinct(table, batch)
+        append_distinct(table, batch, source=["branch"])
         compact(table)
 
     stream = clean_work_orders(orders, mapping)
