@@ -94,7 +94,8 @@ def test_payroll_names_split_at_the_first_comma_or_period(spark):
 
 def test_the_first_keyword_in_order_of_priority_names_the_service(spark):
     cases = {"Tree and LAWN": "Lawn", "Pest, flowerbed": "Flowerbed", "Street": "Tree"}
-    check(spark, events.keyword_service, "string", {**cases, "Estimate": "other", None: "other"})
+    cases |= {"Estimate": "other", None: "other"}
+    check(spark, lambda event: events.keyword_service(text.fold(event)), "string", cases)
 
 
 @pytest.mark.parametrize(

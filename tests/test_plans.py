@@ -6,6 +6,7 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
+from tests.support.compare import assert_same_rows
 from yardbook.jobs import weekly
 from yardbook.operators.joins import lookup_join
 from yardbook.plans import calls, customers, technicians
@@ -29,14 +30,25 @@ def shuffle_keys(plan):
     return re.findall(r"Exchange hashpartitioning\((.*), \d+\)", plan)
 
 
+@pytest.fixture
+def no_automatic_broadcast(spark):
+    with with_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        yield
+
+
+@pytest.mark.usefixtures("no_automatic_broadcast")
 def test_labelling_shuffles_only_the_mapping(spark, sample_dir, plan_of):
     plan = plan_of(Inputs(spark, sample_dir).labelled_orders())
     assert "BroadcastHashJoin" in plan and len(shuffle_keys(plan)) == 1
 
 
-def test_a_mapping_over_the_broadcast_limit_is_not_broadcast(spark, sample_dir, plan_of):
-    with with_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10"}):
-        assert "Broadcast" not in plan_of(Inputs(spark, sample_dir).labelled_orders())
+@pytest.mark.usefixtures("no_automatic_broadcast")
+def test_a_large_mapping_gives_the_same_labels_by_shuffle(spark, odd_dir, plan_of, monkeypatch):
+    broadcast = Inputs(spark, odd_dir).labelled_orders()
+    monkeypatch.setattr("yardbook.operators.joins.MAX_BROADCAST_BYTES", 10)
+    shuffled = Inputs(spark, odd_dir).labelled_orders()
+    assert "Broadcast" not in plan_of(shuffled)
+    assert_same_rows(shuffled, broadcast)
 
 
 def test_cleaning_does_not_shuffle_rows(spark, sample_dir, plan_of):

@@ -65,18 +65,15 @@ def rows_of(exported: DataFrame, files: DataFrame) -> DataFrame:
 
 
 def clean_rows(rows: DataFrame, feed: Feed) -> DataFrame:
-    """Make the measures numbers, fill what is missing and stamp the period.
+    """Make the measures of accepted files numbers, fill what is missing and stamp the period.
 
-    Null, NaN and infinite numbers become 0 and null text becomes ``'0'``. Dates stay null.
+    Blank, NaN and infinite numbers become 0 and null text becomes ``'0'``. Dates stay null.
     """
-    numbers = {}
-    for name, data_type in rows.dtypes:
-        column = F.col(f"`{name}`")
-        if name in feed.measures:
-            is_text = data_type == "string"
-            numbers[name] = parse_measure(column) if is_text else finite(column.cast("double"))
-        elif data_type in _FLOATING:
-            numbers[name] = finite(column)
+    numbers = {
+        name: finite(F.col(f"`{name}`").try_cast("double"))
+        for name, data_type in rows.dtypes
+        if name in feed.measures or data_type in _FLOATING
+    }
     filled = rows.withColumns(numbers).fillna(0).fillna(MISSING_TEXT)
     return filled.withColumnRenamed("file_date", STAMP)
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from yardbook.functions.events import SERVICE_KEYWORDS, keyword_service
 from yardbook.functions.text import fold
+from yardbook.operators.joins import fits_broadcast, lookup_join
 
 # Takes rows and the mapping, and returns the rows with their service.
 Labeller = Callable[[DataFrame, DataFrame], DataFrame]
@@ -61,10 +62,16 @@ def conflicts_in_use(rows: DataFrame, mapping: DataFrame) -> DataFrame:
 def _label(
     rows: DataFrame, mapping: DataFrame, keywords: Sequence[str], mapped: Column, needs: list[str]
 ) -> DataFrame:
-    """A mapped event never falls back on keywords, even if the mapping leaves it no service."""
+    """A mapped event never falls back on keywords, even if the mapping leaves it no service.
+
+    A few events make up most rows, so they are shuffled only if the mapping is too large to copy.
+    """
+    keyed, lookup = rows.withColumn("event", fold("eventname")), resolve_mapping(mapping)
+    if fits_broadcast(mapping):
+        looked_up = keyed.join(F.broadcast(lookup), "event", "left")
+    else:
+        looked_up = lookup_join(keyed, lookup, "event", "left")
+    is_mapped = F.col("mapping_rows").isNotNull()
+    service = F.when(is_mapped, mapped).otherwise(keyword_service("event", keywords))
     identified = F.expr(" AND ".join(f"{name} IS NOT NULL" for name in needs))
-    service = F.when(F.col("event").isNull(), keyword_service("eventname", keywords)).otherwise(
-        mapped
-    )
-    looked_up = rows.join(resolve_mapping(mapping), fold("eventname") == F.col("event"), "left")
     return looked_up.select(*rows.columns, F.when(identified, service).alias("service"))

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from yardbook.functions.columns import ColumnOrName
+from yardbook.functions.columns import ColumnOrName, as_column
 
 # Services that are recognised by their own name inside an event's name, in order of priority.
 SERVICE_KEYWORDS = ("Lawn", "Flowerbed", "Pest", "Tree")
@@ -15,9 +15,9 @@ OTHER_SERVICE = "other"
 
 
 def keyword_service(event: ColumnOrName, keywords: Sequence[str] = SERVICE_KEYWORDS) -> Column:
-    """The first keyword that the event contains, in any case; ``other`` with none."""
-    lowered = F.lower(event)
-    hits = (F.when(lowered.contains(keyword.lower()), keyword) for keyword in keywords)
+    """The first keyword that an event in compared form contains; ``other`` with none."""
+    event = as_column(event)
+    hits = (F.when(event.contains(keyword.lower()), keyword) for keyword in keywords)
     return F.coalesce(*hits, F.lit(OTHER_SERVICE))
 
 

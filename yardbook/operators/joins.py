@@ -3,6 +3,18 @@
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+MAX_BROADCAST_BYTES = 32 * 2**20
+
+
+def fits_broadcast(lookup: DataFrame) -> bool:
+    """Measure whether a table is small enough to copy to every executor.
+
+    Its length as JSON stands for its size in memory, which compressed files say little about.
+    """
+    size = lookup.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
+    return (size or 0) <= MAX_BROADCAST_BYTES
 
 
 def lookup_join(
