@@ -214,6 +214,18 @@ class TestRebalancing:
         assert rows(moves, "from_route", "to_route") == [("r1", "r2")] * 31
         assert 900 not in values(moves, "accountid")
 
+    def test_a_pool_crew_neither_gives_nor_takes(self, spark):
+        jobs = {("n", 1): 40, ("n", 2): 20, ("n", 900): 4, ("s", 3): 1, ("s", 900): 4}
+        done = [(branch, number) for (branch, number), count in jobs.items() for _ in range(count)]
+        orders = [
+            {"branch": branch, "employeenumber": number, "routename": f"R{number}"}
+            | {"accountid": n, "woheaderid": n, STAMP: WEEKS[0]}
+            for n, (branch, number) in enumerate(done)
+        ]
+        no_payroll = frame(spark, PAYROLL_TABLE.columns, [])
+        moves = propose_moves(frame(spark, WORK_ORDER_TABLE.columns, orders), no_payroll)
+        assert rows(moves, "from_route", "to_route") == [("r1", "r2")] * 10
+
     def test_moves_even_out_loads_and_disturb_few_customers(self, sample):
         orders = sample.orders()
         moves = propose_moves(orders, sample.payroll()).toPandas()

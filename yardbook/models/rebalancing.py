@@ -38,7 +38,7 @@ def propose_moves(
 
     Loads are multiples of the fair share. Only technicians more than ``tolerance`` over it give
     accounts away, and nobody ends up further from it than they began. Accounts on several routes
-    of a branch, such as property managers, stay where they are.
+    of a branch, such as property managers, stay where they are, as do those of pool crews.
     """
     jobs = orders.dropna(subset=["woheaderid", "routename"]).withColumn("route", fold("routename"))
     visits = jobs.groupBy(*_ROUTE, "accountid").agg(F.count_distinct("woheaderid").alias("jobs"))
@@ -47,7 +47,8 @@ def propose_moves(
         lambda: materialize(lookup_join(visits, _route_leads(jobs, recent_weeks), _ROUTE)),
         lambda: materialize(_weekly_hours(jobs, payroll)),
     )
-    crews = materialize(_line_up(materialize(_workloads(stops, hours)), tolerance))
+    staff = materialize(_branch_staff(stops).join(hours, _TECHNICIAN, "left"))
+    crews = materialize(_line_up(_with_fair_shares(staff), tolerance))
     moves = materialize(_match(_offers(stops, crews), crews))
     return _with_loads(moves, crews)
 
@@ -81,9 +82,9 @@ def _weekly_hours(jobs: DataFrame, payroll: DataFrame) -> DataFrame:
     )
 
 
-def _workloads(stops: DataFrame, hours: DataFrame) -> DataFrame:
-    """Each lead's ``load`` and ``fair`` share. Unknown hours count as the branch's mean."""
-    crews = (
+def _branch_staff(stops: DataFrame) -> DataFrame:
+    """Each lead's ``load`` in the branch where most of it lies. A pool crew has no such branch."""
+    leads = (
         stops.groupBy(*_TECHNICIAN, "route")
         .agg(F.sum("jobs").alias("jobs"))
         .groupBy(*_TECHNICIAN)
@@ -91,13 +92,23 @@ def _workloads(stops: DataFrame, hours: DataFrame) -> DataFrame:
             F.sum("jobs").alias("load"),
             F.min(F.struct("jobs", "route"))["route"].alias("lightest_route"),
         )
-        .join(hours, _TECHNICIAN, "left")
     )
-    means = crews.groupBy("branch").agg(
+    busiest = F.max(F.struct("load", "branch", "lightest_route")).alias("busiest")
+    return (
+        leads.groupBy("employeenumber")
+        .agg(busiest, F.sum("load").alias("whole_load"))
+        .where(F.col("busiest.load") > F.col("whole_load") / 2)
+        .select("employeenumber", "busiest.*")
+    )
+
+
+def _with_fair_shares(staff: DataFrame) -> DataFrame:
+    """Add each technician's ``fair`` load. Unknown hours count as the branch's mean."""
+    means = staff.groupBy("branch").agg(
         F.avg("load").alias("mean_load"), F.avg("hours").alias("mean_hours")
     )
     capacity = F.coalesce(F.col("hours") / F.col("mean_hours"), F.lit(1))
-    return lookup_join(crews, means, "branch").select(
+    return lookup_join(staff, means, "branch").select(
         *_TECHNICIAN, "lightest_route", "load", (F.col("mean_load") * capacity).alias("fair")
     )
 
