@@ -26,4 +26,5 @@ def test_a_global_ranking_has_no_gaps_or_repeats(spark, odd_dir):
 def test_restored_files_are_whole_and_alone(spark, odd_dir, tmp_path):
     archive = Inputs(spark, odd_dir).archived_files()
     landing = Landing(spark, str(tmp_path)).restore(losing_first_attempts(archive))
-    assert rows(landing.list_files()) == rows(archive.selectExpr("file_path", "length(file_bytes)"))
+    sizes = rows(landing.list_files(), "file_path", "size_bytes")
+    assert sizes == rows(archive.selectExpr("file_path", "length(file_bytes)"))

@@ -3,14 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from yardbook.cleaning.workbooks import Workbooks
 from yardbook.jobs import monthly, weekly, workbooks
 from yardbook.plans.inputs import Inputs, fresh_warehouse
 from yardbook.reports import deliveries, finance
 from yardbook.sources import routing
-from yardbook.sources.feeds import ALL_FEEDS, MONTHLY_FEEDS, PAID_INVOICES, WORK_ORDERS, Feed
+from yardbook.sources.feeds import ALL_FEEDS, MONTHLY_FEEDS, PAID_INVOICES, Feed
 
 
 def workbook_weekly_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,7 +40,7 @@ def period_file_select(spark: SparkSession, data_dir: str) -> DataFrame:
     Corrections arrive under the same name with a suffix. The greatest path wins, whatever the
     files' times or content, so the choice is repeatable.
     """
-    chosen = routing.monthly_files(_listing(spark, data_dir))
+    chosen = routing.monthly_files(Inputs(spark, data_dir).listing())
     return chosen.withColumnsRenamed({"feed": "report", "file_date": "month"})
 
 
@@ -51,7 +50,7 @@ def weekly_file_route(spark: SparkSession, data_dir: str) -> DataFrame:
     Only the exact name of a feed and a Sunday is loaded. This shows a branch why its copy, lock
     file or misdated export was not.
     """
-    return routing.weekly_folder_routes(_listing(spark, data_dir))
+    return routing.weekly_folder_routes(Inputs(spark, data_dir).listing())
 
 
 def late_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,7 +59,7 @@ def late_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per such file, with the period that was due when it arrived. It takes a catch-up run to
     load them.
     """
-    return deliveries.late_files(_listing(spark, data_dir))
+    return deliveries.late_files(Inputs(spark, data_dir).listing())
 
 
 def workbook_cell_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -134,14 +133,9 @@ def work_date_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
     The weekly report goes by the week a row was filed in. One row per branch and file shows how
     many rows were done before or after that week, or have no date.
     """
-    return deliveries.work_date_bounds(Inputs(spark, data_dir).rows(WORK_ORDERS))
+    return deliveries.work_date_bounds(Inputs(spark, data_dir).orders())
 
 
 def _all_feeds(spark: SparkSession, data_dir: str) -> dict[Feed, DataFrame]:
     inputs = Inputs(spark, data_dir)
     return {feed: inputs.delivered(feed) for feed in ALL_FEEDS}
-
-
-def _listing(spark: SparkSession, data_dir: str) -> DataFrame:
-    size = F.length("file_bytes").cast("bigint").alias("size_bytes")
-    return Inputs(spark, data_dir).archived_files().select("file_path", "modified_at", size)

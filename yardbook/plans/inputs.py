@@ -5,17 +5,20 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from yardbook.cleaning.ledgers import INVOICES, ORDERS
 from yardbook.cleaning.monthly import clean_monthly_report
 from yardbook.cleaning.payroll import clean_payroll
 from yardbook.cleaning.services import Labeller, label_materials, label_work_orders
 from yardbook.cleaning.weekly import stamp_week
+from yardbook.folders import Folder
 from yardbook.session import scratch_path
 from yardbook.sinks.table import Warehouse
 from yardbook.sources.exports import Exports
 from yardbook.sources.feeds import MATERIALS, PAID_INVOICES, PAYROLL, WORK_ORDERS, Feed
 from yardbook.sources.landing import Landing
+from yardbook.sources.polls import read_poll_files
 
 # The dates that queries use unless they are given others: the close of the first half of 2024.
 WEEKLY_RUN_DATE = date(2024, 6, 26)
@@ -29,9 +32,14 @@ class Inputs(Exports):
     """The loaded rows of each feed.
 
     In a warehouse these are the stored tables. From raw exports they are cleaned on the way, just
-    as a load would store them.
+    as a load would store them. Subfolders named ``landing`` and ``polls`` are read in place of the
+    tables of archived files and replies.
     """
 
+    def delivered(self, feed: Feed) -> DataFrame:
+        """A warehouse holds no raw rows, which must not pass for nothing having been delivered."""
+        return self.rows(feed) if self._is_stored(feed) else super().delivered(feed)
+
     def orders(self) -> DataFrame:
         if self._is_stored(WORK_ORDERS):
             return self._stored(WORK_ORDERS)
@@ -71,10 +79,27 @@ class Inputs(Exports):
         return self._labelled(self.materials(), label_materials)
 
     def landing(self) -> Landing:
-        """The archived files, restored to a fresh folder tree."""
+        """The live landing folder, or else the archived files restored to a fresh one."""
+        if live := self._subfolder("landing"):
+            return Landing(self.spark, live)
         folder = scratch_path(self.spark, "landing")
         return Landing(self.spark, folder).restore(self.archived_files())
 
+    def listing(self) -> DataFrame:
+        """The ``file_path``, ``modified_at`` and ``size_bytes`` of every landed file."""
+        if self._subfolder("landing"):
+            return self.landing().list_files()
+        size = F.length("file_bytes").cast("bigint").alias("size_bytes")
+        return self.archived_files().select("file_path", "modified_at", size)
+
+    def polls(self) -> DataFrame:
+        if live := self._subfolder("polls"):
+            return read_poll_files(self.spark, live)
+        return super().polls()
+
+    def _subfolder(self, name: str) -> str | None:
+        return f"{self.folder}/{name}" if Folder(self.spark, self.folder).has(name) else None
+
     def _is_stored(self, feed: Feed) -> bool:
         return Warehouse(self.spark, self.folder).has(feed.table)
 

@@ -12,7 +12,7 @@ from yardbook.cleaning.workbooks import text_cells
 from yardbook.functions.columns import union_all
 from yardbook.functions.dates import previous_month, report_week, starts_month, week_end
 from yardbook.session import materialize
-from yardbook.sources.feeds import FILE, SHEET, Feed
+from yardbook.sources.feeds import FILE, SHEET, STAMP, Feed
 from yardbook.sources.routing import SLOT, monthly_versions, weekly_files
 
 
@@ -106,16 +106,16 @@ def version_diff(exported: DataFrame, feed: Feed) -> DataFrame:
     )
 
 
-def work_date_bounds(exported_orders: DataFrame) -> DataFrame:
+def work_date_bounds(orders: DataFrame) -> DataFrame:
     """The completion dates in each weekly file, against its week and against all history."""
-    done = F.col("completeddate")
+    done, week = F.col("completeddate"), F.col(STAMP)
     files = materialize(
-        exported_orders.groupBy(*SHEET).agg(
+        orders.groupBy("branch", week.alias("file_date")).agg(
             F.count("*").alias("row_count"),
             F.min(done).alias("first_date"),
             F.max(done).alias("last_date"),
-            F.count_if(done < F.col("file_date")).alias("late_rows"),
-            F.count_if(done > week_end("file_date")).alias("future_rows"),
+            F.count_if(done < week).alias("late_rows"),
+            F.count_if(done > week_end(week)).alias("future_rows"),
             F.count_if(done.isNull()).alias("undated_rows"),
         )
     )

@@ -33,7 +33,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 WORKBOOK_BYTES_PER_TASK = 16 * 2**20
 
 _ROWS_PER_BATCH = 10_000
-_LISTING = pa.schema([("file_path", pa.string()), ("size_bytes", pa.int64())])
+_LISTING = pa.schema(
+    [("file_path", pa.string()), ("modified_at", pa.timestamp("us")), ("size_bytes", pa.int64())]
+)
 _DECODED = pa.schema(
     [
         ("row_no", pa.int32()),
@@ -67,7 +69,7 @@ class Landing:
         return self
 
     def list_files(self) -> DataFrame:
-        """The relative ``file_path`` and ``size_bytes`` of every file, as of now.
+        """The relative ``file_path``, ``modified_at`` in UTC and ``size_bytes`` of every file.
 
         Each branch folder is walked by a task. The listing is stored, so that later steps and
         retried tasks agree on it while files keep arriving.
@@ -77,7 +79,8 @@ class Landing:
         tops = [entry.path for entry in self._store.get_file_info(fs.FileSelector(self._root))]
         branches = self.spark.createDataFrame(pa.table({"path": pa.array(tops, pa.string())}))
         walk = partial(_walk, self._store, self._root)
-        return materialize(branches.mapInArrow(walk, "file_path string, size_bytes bigint"))
+        listed = "file_path string, modified_at timestamp_ntz, size_bytes bigint"
+        return materialize(branches.mapInArrow(walk, listed))
 
     def read_sheets(self, files: DataFrame) -> DataFrame:
         """Decode the first sheet of each listed file into a grid, keeping the listing's columns.
@@ -115,7 +118,8 @@ def _walk(store: fs.FileSystem, root: str, batches: Batches) -> Batches:
             entries = [top] if top.is_file else store.get_file_info(below)
             files = [entry for entry in entries if entry.is_file]
             paths = [posixpath.relpath(file.path, root) for file in files]
-            yield pa.record_batch([paths, [file.size for file in files]], _LISTING)
+            times, sizes = [file.mtime for file in files], [file.size for file in files]
+            yield pa.record_batch([paths, times, sizes], _LISTING)
 
 
 def _decode(store: fs.FileSystem, root: str, batches: Batches) -> Batches:
