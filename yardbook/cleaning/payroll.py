@@ -8,9 +8,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from yardbook.functions.dates import week_end
 from yardbook.functions.numbers import parse_hours
-from yardbook.functions.text import MISSING_TEXT, is_blank
+from yardbook.functions.text import BLANK_MARKERS, MISSING_TEXT
 from yardbook.operators import grids
 from yardbook.session import materialize
 from yardbook.sources.feeds import SHEET, STAMP
@@ -83,18 +82,18 @@ def payroll_rows(
 ) -> DataFrame:
     """One typed row per data row of the accepted sheets. Blanks become 0, or ``'0'`` in text."""
 
-    def filled(index: Column | int) -> Column:
-        cell = F.get("cells", index)
-        return F.when(is_blank(cell), MISSING_TEXT).otherwise(cell)
+    def filled(index: str | int) -> str:
+        cell = f"get(cells, {index})"
+        return f"if(ifnull({cell}, '') IN {BLANK_MARKERS}, '{MISSING_TEXT}', {cell})"
 
     indexes = layout.hours_indexes().alias("indexes")
     hours = enumerate((*layout.hours_positions, *layout.hours_headings))
-    return grids.data_rows(grid, checks, SHEET, layout.frame, indexes).select(
-        *(filled(position - 1).alias(name) for name, position in layout.text_positions.items()),
-        *(filled(F.get("indexes", nth)).try_cast("double").alias(name) for nth, name in hours),
-        week_end("file_date").alias("end_of_week"),
-        F.col("file_date").alias("start_of_week"),
-        F.col("file_date").alias(STAMP),
+    return grids.data_rows(grid, checks, SHEET, layout.frame, indexes).selectExpr(
+        *(f"{filled(position - 1)} AS {name}" for name, position in layout.text_positions.items()),
+        *(f"try_cast({filled(f'indexes[{nth}]')} AS double) AS {name}" for nth, name in hours),
+        "date_add(file_date, 6) AS end_of_week",
+        "file_date AS start_of_week",
+        f"file_date AS {STAMP}",
         "branch",
     )
 

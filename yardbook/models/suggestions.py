@@ -1,7 +1,7 @@
 """Suggesting a service for an event from the products that are used on it.
 
 The model is multinomial naive Bayes over labelled material lines. It consists of counts, so an
-event's own lines can be subtracted again: every event is judged by a model that never saw its
+event's own lines can be subtracted again: every event is scored by a model that never saw its
 label. That also makes the labelled events a held-out test of the suggestions.
 """
 
@@ -64,7 +64,7 @@ def _scores(usage: DataFrame, smoothing: float) -> DataFrame:
 
 
 def _without_own(total: str, own: str) -> Column:
-    """A service's count without what the event being judged has contributed to it."""
+    """A service's count without what the event being scored has contributed to it."""
     is_own = F.col("service") == F.col("known_service")
     return F.col(total) - F.when(is_own, F.col(own)).otherwise(0)
 

@@ -56,17 +56,6 @@ def check_sheets(
         lambda index: F.struct(F.col("non_numbers")[index].alias("row_no"), index.alias("index")),
     )
     bad_cells = F.filter(suspects, lambda cell: frame.is_data(cell.row_no))
-    missing, bad_cell = F.col("missing_columns"), F.col("bad_cell")
-    status = (
-        F.when(missing.isNotNull(), MISSING_COLUMN)
-        .when(bad_cell.isNotNull(), BAD_VALUE)
-        .when(F.col("data_rows") == 0, EMPTY)
-        .otherwise(OK)
-    )
-    reason = F.when(missing.isNotNull(), F.format_string("missing columns: %s", missing)).when(
-        bad_cell.isNotNull(),
-        F.format_string("not a number: row %d, column %d", bad_cell.row_no, bad_cell["index"] + 1),
-    )
     return (
         _outline(grid, sheet, frame.header_row, parse)
         .select(
@@ -77,7 +66,7 @@ def check_sheets(
             F.nullif(F.array_join(absent, ","), F.lit("")).alias("missing_columns"),
             F.array_min(bad_cells).alias("bad_cell"),
         )
-        .withColumns({"status": status, "reason": reason})
+        .withColumns(_verdict())
         .drop("bad_cell")
     )
 
@@ -90,6 +79,21 @@ def data_rows(
     return grid.join(accepted, list(sheet)).where(frame.is_data(F.col("row_no")))
 
 
+def _verdict() -> dict[str, Column]:
+    missing, bad_cell = F.col("missing_columns"), F.col("bad_cell")
+    status = (
+        F.when(missing.isNotNull(), MISSING_COLUMN)
+        .when(bad_cell.isNotNull(), BAD_VALUE)
+        .when(F.col("data_rows") == 0, EMPTY)
+        .otherwise(OK)
+    )
+    reason = F.when(missing.isNotNull(), F.format_string("missing columns: %s", missing)).when(
+        bad_cell.isNotNull(),
+        F.format_string("not a number: row %d, column %d", bad_cell.row_no, bad_cell["index"] + 1),
+    )
+    return {"status": status, "reason": reason}
+
+
 def _outline(
     grid: DataFrame, sheet: Sequence[str], header_row: int, parse: Callable[[Column], Column]
 ) -> DataFrame:
