@@ -6,6 +6,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
+from pyarrow import fs
 from pyspark.sql import SparkSession
 
 
@@ -27,6 +28,10 @@ class Folder:
         """The absolute path as a percent-encoded URI."""
         return self._store.makeQualified(self._path).toUri().toASCIIString()
 
+    def for_tasks(self) -> tuple[fs.FileSystem, str]:
+        """The file system and path by which Python code on the executors reaches the folder."""
+        return fs.FileSystem.from_uri(self.uri.replace("s3a://", "s3://", 1))
+
     def exists(self) -> bool:
         return self._store.exists(self._path)
 

@@ -2,11 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from yardbook.functions.columns import ColumnOrName, named
+
 MAX_BROADCAST_BYTES = 32 * 2**20
 
+# The salts that a key's rows use are the bits of one bigint.
+_SALTS = 64
+
 
 def fits_broadcast(lookup: DataFrame) -> bool:
     """Measure whether a table is small enough to copy to every executor.
@@ -27,3 +34,53 @@ def lookup_join(
     that shuffle, and shows Spark its true size so that a small one is broadcast instead.
     """
     return rows.join(lookup.hint("rebalance"), on, how)
+
+
+def salted_join(
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    spread_by: Sequence[ColumnOrName],
+    how: str = "inner",
+) -> DataFrame:
+    """An inner or left join that deals each key's rows over 64 tasks by a hash of ``spread_by``.
+
+    A lookup row is copied only to the salts that its key's rows use, so rare keys cost nothing
+    extra. ``rows`` is read twice.
+    """
+    salted = _with_salt(rows, spread_by)
+    in_use = salted.groupBy(*keys).agg(_used_salts())
+    return _join_on_salts(salted, lookup.join(in_use, list(keys)), keys, how)
+
+
+def with_group_totals(
+    rows: DataFrame,
+    keys: Sequence[str],
+    totals: Mapping[str, Column],
+    spread_by: Sequence[ColumnOrName],
+    having: Column | None = None,
+) -> DataFrame:
+    """Give each row the aggregates of its group, like a window that never holds a whole group.
+
+    Rows with a null key, and those of groups whose totals fail ``having``, are left out. The
+    totals reach the rows as in :func:`salted_join`.
+    """
+    salted = _with_salt(rows, spread_by)
+    groups = salted.groupBy(*keys).agg(_used_salts(), *named(totals))
+    return _join_on_salts(salted, groups if having is None else groups.where(having), keys, "inner")
+
+
+def _with_salt(rows: DataFrame, spread_by: Sequence[ColumnOrName]) -> DataFrame:
+    return rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), _SALTS).cast("int"))
+
+
+def _used_salts() -> Column:
+    return F.expr("bit_or(shiftleft(1L, _salt)) AS _salts")
+
+
+def _join_on_salts(
+    salted: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str
+) -> DataFrame:
+    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
+    copies = copies.where(F.bit_get("_salts", "_salt") == 1).drop("_salts")
+    return salted.join(copies, [*keys, "_salt"], how).drop("_salt")

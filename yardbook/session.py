@@ -4,10 +4,13 @@ from __future__ import annotations
 
 import contextvars
 import tempfile
+import threading
 import uuid
+import zipfile
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import ExitStack, contextmanager
+from pathlib import Path
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -38,6 +41,8 @@ DEFAULT_SETTINGS = {
 WITHOUT_SUCCESS_FILE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 
 _application_folders: dict[tuple[str, str], str] = {}
+_applications_with_library: set[str] = set()
+_shipping = threading.Lock()
 _scope_folder: contextvars.ContextVar[str | None] = contextvars.ContextVar("scope", default=None)
 
 
@@ -81,14 +86,14 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             _scope_folder.reset(token)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute rows once into the shared folder and read them back.
+def materialize(rows: DataFrame, path: str | None = None) -> DataFrame:
+    """Compute rows once into the shared folder, or a new ``path``, and read them back.
 
     The result survives the loss of executors and has no lineage. Spark also knows its true size,
     so it broadcasts the rows in a join only if they fit under the broadcast threshold.
     """
     spark = rows.sparkSession
-    path = scratch_path(spark, "step")
+    path = path or scratch_path(spark, "step")
     rows.write.options(**WITHOUT_SUCCESS_FILE).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
@@ -108,6 +113,22 @@ def in_parallel(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     return [action.result() for action in running]
 
 
+def ship_library(spark: SparkSession) -> None:
+    """Let tasks import this package on executors that do not have it installed."""
+    package, context = Path(__file__).parent, spark.sparkContext
+    with _shipping:
+        # A package that is no folder came as an archive, which Spark already distributes.
+        if context.applicationId in _applications_with_library or not package.is_dir():
+            return
+        target = Folder(spark, f"{_application_folder(spark)}/{package.name}-library.zip")
+        store, path = target.for_tasks()
+        with store.open_output_stream(path) as stream, zipfile.ZipFile(stream, "w") as archive:
+            for file in package.rglob("*.py"):
+                archive.writestr(file.relative_to(package.parent).as_posix(), file.read_bytes())
+        context.addPyFile(target.uri)
+        _applications_with_library.add(context.applicationId)
+
+
 def _application_folder(spark: SparkSession) -> str:
     """This application's own subfolder of the shared one."""
     shared = _shared_folder(spark)

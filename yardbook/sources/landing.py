@@ -54,8 +54,7 @@ class Landing:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
-        uri = Folder(spark, folder).uri.replace("s3a://", "s3://", 1)
-        self._store, self._root = fs.FileSystem.from_uri(uri)
+        self._store, self._root = Folder(spark, folder).for_tasks()
 
     def restore(self, archive: DataFrame) -> Landing:
         """Write each archived ``file_bytes`` to its ``file_path`` under the folder.
