@@ -17,7 +17,10 @@ def test_the_bands_reach_the_promised_collision_probability(template, window):
 
 
 def test_every_template_is_found_under_its_own_name_wherever_it_stands(spark):
-    texts = [f"{prose(n, 7 * n)}\n{t.text.upper()} {prose(n, n % 3)}" for n, t in enumerate(COMMON_TEMPLATES)]
+    texts = [
+        f"{prose(n, 7 * n)}\n{template.text.upper()} {prose(n, n % 3)}"
+        for n, template in enumerate(COMMON_TEMPLATES)
+    ]
     found = rows(with_licenses(documents(spark, texts)), "doc_id", "licenses")
     assert found == [(n, [template.license]) for n, template in enumerate(COMMON_TEMPLATES)]
 

@@ -20,7 +20,7 @@ from yardbook.session import ship_library
 SLICE_BYTES = 2**20
 
 Batches = Iterator[pa.RecordBatch]
-Columns = Sequence[pa.Array | np.ndarray | list]
+Columns = Sequence[pa.Array | pa.ChunkedArray | np.ndarray | list]
 
 
 def text_bytes(column: str) -> Column:
@@ -64,6 +64,25 @@ def map_batches(
     return rows.mapInArrow(lambda batches: (as_batch(c, target) for c in generate(batches)), schema)
 
 
+def map_groups(
+    key: str, schema: str, combine: Callable[..., Columns], *sides: DataFrame
+) -> DataFrame:
+    """The rows that ``combine`` makes of each key's rows in one or two DataFrames.
+
+    It gets a table for each side, so the key must keep groups small by construction.
+    """
+    ship_library(sides[0].sparkSession)
+    target = arrow_schema(schema)
+
+    def run(*tables: pa.Table) -> pa.Table:
+        return pa.Table.from_batches([as_batch(combine(*tables), target)])
+
+    left, *right = (side.groupBy(key) for side in sides)
+    if right:
+        return left.cogroup(*right).applyInArrow(lambda ours, theirs: run(ours, theirs), schema)
+    return left.applyInArrow(lambda rows: run(rows), schema)
+
+
 def slices(sizes: np.ndarray, limit: int) -> list[slice]:
     """Cut rows into consecutive slices that exceed ``limit`` by at most their last row."""
     starts = np.flatnonzero(run_starts(offsets_of(sizes)[:-1] // limit)).tolist()
@@ -114,10 +133,7 @@ def arrow_schema(schema: str) -> pa.Schema:
 
 
 def as_batch(columns: Columns, schema: pa.Schema) -> pa.RecordBatch:
-    arrays = [
-        column.cast(kind) if isinstance(column, pa.Array) else pa.array(column, kind)
-        for column, kind in zip(columns, schema.types, strict=True)
-    ]
+    arrays = [_as_array(column, kind) for column, kind in zip(columns, schema.types, strict=True)]
     return pa.record_batch(arrays, schema)
 
 
@@ -129,3 +145,9 @@ def unused_name() -> str:
 def _lengths(values: pa.Array) -> np.ndarray:
     measure = pc.list_value_length if pa.types.is_nested(values.type) else pc.binary_length
     return measure(values).to_numpy()
+
+
+def _as_array(column: pa.Array | pa.ChunkedArray | Sequence, kind: pa.DataType) -> pa.Array:
+    if isinstance(column, pa.ChunkedArray):
+        column = column.combine_chunks()
+    return column.cast(kind) if isinstance(column, pa.Array) else pa.array(column, kind)
