@@ -50,20 +50,17 @@ class StepFiles:
         self._stem = f"{folder}/{uuid.uuid4().hex}"
         self._step = 0
 
-    def write(self, symbols: np.ndarray, common: np.ndarray) -> None:
+    def write(self, cells: np.ndarray) -> None:
         self._step += 1
-        with self._store.open_output_stream(self._path) as stream:
-            stream.write(common)
-            stream.write(symbols)
+        with self._store.open_output_stream(self._path, compression=None) as stream:
+            stream.write(cells)
 
-    def take(self, common_type: np.dtype) -> tuple[np.ndarray, np.ndarray]:
+    def take(self, cell_type: np.dtype) -> np.ndarray:
         """Read the latest file and remove it."""
         with self._store.open_input_file(self._path) as stream:
-            content = np.frombuffer(stream.read(), np.uint8)
+            cells = np.frombuffer(stream.read_buffer(), cell_type)
         self._store.delete_file(self._path)
-        width = common_type.itemsize
-        split = (len(content) + 1) // (width + 1) * width
-        return content[split:], content[:split].view(common_type)
+        return cells
 
     @property
     def _path(self) -> str:
@@ -76,32 +73,35 @@ def sort_suffixes(
     """Sort the suffixes of one or more non-empty strings, with common prefixes up to ``limit``.
 
     A string joins in the step that reaches its length, so all of them are complete in the last.
+    A row is stored as one *cell*, with its common prefix above the byte of its symbol.
     """
     by_length = np.argsort(-np.diff(offsets), kind="stable")
-    starts, lengths = offsets[by_length], np.diff(offsets)[by_length]
-    common_type = np.min_scalar_type(limit)
-    files.write(np.zeros(0, np.uint8), np.zeros(1, common_type))
-    rows, total = np.arange(0), len(data) + len(starts)
-    numbers = np.arange(total, dtype="<u4" if total <= 2**24 else "<u8")
+    lengths, total = np.diff(offsets)[by_length], len(data) + len(by_length)
+    cell_type = np.min_scalar_type(limit << 8 | 255)
+    numbers = np.arange(total, dtype=np.uint32 if total <= 2**24 else np.uint64)
+    key_space, cell_space = np.empty_like(numbers), np.empty(total + 1, cell_type)
+
+    files.write(np.zeros(1, cell_type))
+    rows = owners = np.arange(0)
     for column in range(lengths[0], -1, -1):
-        symbols, common = files.take(common_type)
-        strings = np.count_nonzero(lengths >= column)
-        slots, touched, shared = _extend(symbols, common, rows, numbers)
-        rows = np.concatenate((slots + strings, np.arange(len(rows), strings)))
+        cells, strings = files.take(cell_type), np.count_nonzero(lengths >= column)
+        by_symbol = np.argsort(cells[rows].astype(np.uint8), kind="stable")
+        slots, touched, shared = _extend(cells, rows[by_symbol], numbers, key_space)
+        owners = np.concatenate((by_length[len(rows) : strings], owners[by_symbol]))
+        rows = np.concatenate((np.arange(len(rows), strings), slots + strings))
 
-        old = np.ones(len(common) + strings, bool)
+        grown, old = cell_space[: len(cells) + strings], np.ones(len(cells) + strings, bool)
         old[rows] = False
-        next_symbols = np.empty(len(old) - 1, np.uint8)
-        next_common = np.zeros(len(old), common_type)
-        next_symbols[old[:-1]], next_common[old] = symbols, common
-        next_symbols[rows] = data[starts[:strings] + column - 1]
-        next_common[touched + strings] = np.minimum(shared, limit)
-        files.write(next_symbols, next_common)
-    return SortedSuffixes(*files.take(common_type), rows[np.argsort(by_length)])
+        grown[old], grown[rows] = cells, data[offsets[owners] + column - 1]
+        touched += strings
+        grown[touched] = np.minimum(shared, limit) << 8 | grown[touched] & 255
+        files.write(grown)
+    cells = files.take(cell_type)
+    return SortedSuffixes(cells[:-1].astype(np.uint8), cells >> 8, rows[np.argsort(owners)])
 
 
 def _extend(
-    symbols: np.ndarray, common: np.ndarray, rows: np.ndarray, numbers: np.ndarray
+    cells: np.ndarray, rows: np.ndarray, numbers: np.ndarray, key_space: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Put each of the rows' symbols before its suffix.
 
@@ -109,9 +109,11 @@ def _extend(
     with a new neighbour above, and the lengths of those prefixes.
     """
     # A key is a symbol above its row's number, so sorted keys list each symbol's rows in order.
-    keys, width = numbers[: len(symbols)].copy(), numbers.itemsize
-    keys.view(np.uint8)[width - 1 :: width] = symbols
-    wanted, row_bits = keys[rows], 8 * (width - 1)
+    keys, row_bits = key_space[: len(cells) - 1], 8 * numbers.itemsize - 8
+    keys[:] = cells[:-1]
+    keys <<= row_bits
+    keys |= numbers[: len(keys)]
+    wanted = keys[rows]
     keys.sort()
     slots = np.searchsorted(keys, wanted)
 
@@ -119,7 +121,7 @@ def _extend(
     above, below = keys[touched - 1], keys[touched]
     alike = (above ^ below) >> row_bits == 0
     starts, stops = ((key[alike] & 2**row_bits - 1).astype(np.int64) + 1 for key in (above, below))
-    return slots, touched[alike], _range_minima(common, starts, stops) + 1
+    return slots, touched[alike], (_range_minima(cells, starts, stops) >> 8) + 1
 
 
 def _range_minima(values: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:

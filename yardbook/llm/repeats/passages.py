@@ -121,7 +121,7 @@ def _covers(documents: DataFrame, settings: Repeats, id_column: str, text_column
     result = scratch_path(spark, "repeats")
     with scratch_scope(spark):
         spans = union_all(_repeated_spans(strings, settings, math.ceil(settings.min_length / 2)))
-        covers = F.collect_set(F.struct("start", "length")).alias("covers")
+        covers = F.collect_list(F.struct("start", "length")).alias("covers")
         return store(spans.groupBy(*DOCUMENT_KEY).agg(covers), result)
 
 
@@ -129,13 +129,16 @@ def _repeated_spans(
     strings: DataFrame, settings: Repeats, anchor_length: int
 ) -> Iterator[DataFrame]:
     """The places and lengths of runs of windows that recur among ``strings``."""
-    place = strings.select(*_PLACE).schema.toDDL().replace(" NOT NULL", "")
+    place = strings.select(*_PLACE).schema.toNullable().toDDL()
     cut = partial(_cut, settings.min_length, anchor_length)
     pieces = store(map_batches(strings, f"{place}, length int, anchor bigint, digest bigint", cut))
 
     size, copies = F.col("size"), F.col("copies")
-    shared = with_group_totals(pieces, ["anchor"], {"size": F.count("*")}, _PLACE, size > 1)
-    shared = store(shared.drop("size"))
+    totals = {"size": F.count("*"), "alike": F.min("digest") == F.max("digest")}
+    shared = store(with_group_totals(pieces, ["anchor"], totals, _PLACE, size > 1).drop("size"))
+    yield shared.where("alike").select(*_PLACE, "length")
+
+    shared = shared.where("NOT alike")
     distinct = store(
         shared.groupBy(*_CONTENT)
         .agg(F.count("*").alias("copies"), F.min(F.struct(*_PLACE)).alias("first"))
@@ -157,33 +160,35 @@ def _repeated_spans(
 
 
 def _cut(window: int, anchor_length: int, batches: Batches) -> Iterator[Columns]:
-    for batch in sliced_by(batches, "bytes", _CUT_BYTES):
+    for batch in sliced_by(batches, "bytes"):
         data, offsets = flat_bytes(batch["bytes"])
-        for origin in range(0, len(data) - window + 1, 4 * _CUT_BYTES):
-            part = data[origin : origin + 4 * _CUT_BYTES + window - 1]
-            firsts, counts, owners, anchors = _runs(part, offsets - origin, window, anchor_length)
-            lengths = counts + window - 1
-            pieces = map(slice, firsts.tolist(), (firsts + lengths).tolist())
-            digests = map(xxhash.xxh3_64_intdigest, map(part.tobytes().__getitem__, pieces))
-            yield (
-                *batch.select(DOCUMENT_KEY).take(owners).columns,
-                batch["start"].to_numpy()[owners] + origin + firsts - offsets[owners],
-                lengths,
-                anchors.view(np.int64),
-                np.fromiter(digests, np.uint64, len(firsts)).view(np.int64),
-            )
+        if len(data) < window:
+            continue
+        origins = range(0, len(data) - window + 1, _CUT_BYTES)
+        found = (_runs(data, offsets, origin, window, anchor_length) for origin in origins)
+        firsts, counts, owners, anchors = map(np.concatenate, zip(*found))
+        lengths = counts + window - 1
+        pieces = map(slice, firsts.tolist(), (firsts + lengths).tolist())
+        digests = map(xxhash.xxh3_64_digest, map(data.tobytes().__getitem__, pieces))
+        yield (
+            *batch.select(DOCUMENT_KEY).take(owners).columns,
+            batch["start"].to_numpy()[owners] + firsts - offsets[owners],
+            lengths,
+            anchors.view(np.int64),
+            np.frombuffer(b"".join(digests), np.int64),
+        )
 
 
 def _runs(
-    data: np.ndarray, offsets: np.ndarray, window: int, anchor_length: int
+    data: np.ndarray, offsets: np.ndarray, origin: int, window: int, anchor_length: int
 ) -> tuple[np.ndarray, ...]:
-    """The first window, number of windows, string and anchor of each piece.
+    """The first window, number of windows, string and anchor of the pieces in one stretch.
 
     In periodic text an anchor recurs within its run, which may then be of any length and hold
     equal windows. Such a run is cut into two or more pieces, so that it is never taken as unique.
     """
-    longest = window - anchor_length + 1
-    hashes = rolling_hashes(data, anchor_length)
+    longest, offsets = window - anchor_length + 1, offsets - origin
+    hashes = rolling_hashes(data[origin : origin + _CUT_BYTES + window - 1], anchor_length)
     anchors = rolling_extremes(np.minimum, hashes, longest)
     chosen = hashes[hashes == rolling_extremes(np.maximum, np.pad(anchors, longest - 1), longest)]
     recurring = chosen[~run_starts(chosen)]
@@ -199,7 +204,7 @@ def _runs(
     parts = np.maximum(stops - firsts + steps - 1, 0) // steps
     firsts, stops, steps, owners = np.repeat([firsts, stops, steps, owners], parts, axis=1)
     firsts += ranges(0, parts) * steps
-    return firsts, np.minimum(stops - firsts, steps), owners, anchors[firsts]
+    return origin + firsts, np.minimum(stops - firsts, steps), owners, anchors[firsts]
 
 
 def _with_bytes(pieces: DataFrame, strings: DataFrame, place: str) -> DataFrame:
@@ -253,7 +258,7 @@ def _find_repeats(
         owners, edges = np.nonzero(np.diff(marks, prepend=False, append=False))
         owners, firsts, stops = owners[::2], edges[::2], edges[1::2]
         yield (
-            *(pieces[name].combine_chunks().take(owners) for name in DOCUMENT_KEY),
+            *pieces.select(DOCUMENT_KEY).take(owners).columns,
             pieces["start"].to_numpy()[owners] + firsts,
             stops - firsts + window - 1,
         )
