@@ -1,8 +1,6 @@
 import struct
 
-import pyarrow as pa
 import pytest
-import regex
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -10,7 +8,7 @@ from hypothesis import strategies as st
 from tests.llm.corpora import ODD_TEXTS, documents, with_clashing_columns
 from tests.support.compare import rows
 from tests.support.frames import frame
-from yardbook.llm.bpe.codec import Decoder, with_decoded_text, with_token_ids
+from yardbook.llm.bpe.codec import Decoder, Encoder, with_decoded_text, with_token_ids
 from yardbook.llm.bpe.merges import Merges
 from yardbook.llm.bpe.transducer import Transducer
 from yardbook.llm.bpe.utf8 import Utf8Stream
@@ -31,13 +29,15 @@ def transducer(merges, request):
     return Transducer(merges, max_transitions=request.param)
 
 
+@pytest.fixture(scope="module")
+def encoder(merges, transducer):
+    return Encoder(merges, transducer)
+
+
 @settings(deadline=None, max_examples=500)
 @given(text=TEXTS)
-def test_the_transducer_agrees_with_the_library(merges, transducer, library_encoding, text):
-    pieces = pa.array(regex.findall(merges.pattern, text), pa.large_binary())
-    encoded = transducer.encode_all(pieces).to_pylist()
-    assert encoded == list(map(transducer.encode, pieces.to_pylist()))
-    assert ids_of(b"".join(encoded)) == library_encoding.encode_ordinary(text)
+def test_the_transducer_agrees_with_the_library(encoder, library_encoding, text):
+    assert encoder.encode_all([text])[0].tolist() == library_encoding.encode_ordinary(text)
 
 
 @pytest.mark.parametrize("unit", ["a", "-", "the", "0123"])
@@ -52,7 +52,7 @@ def test_a_token_that_no_merge_reaches_serves_only_a_whole_piece():
     ranks = {bytes([n]): n for n in range(256)} | {b"bc": 256, b"ab": 257, b"cd": 258, b"abcd": 259}
     library = tiktoken.Encoding("few", pat_str=".+", mergeable_ranks=ranks, special_tokens={})
     for text in ("abcd", "abcdd", "abdcd"):
-        assert ids_of(Transducer(Merges(ranks)).encode(text.encode())) == library.encode(text)
+        assert Encoder(Merges(ranks)).encode_all([text])[0].tolist() == library.encode(text)
 
 
 @settings(max_examples=500)

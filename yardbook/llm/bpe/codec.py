@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator, Sequence
-from functools import cached_property
+from functools import lru_cache, partial
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
@@ -30,9 +31,9 @@ def with_token_ids(
 
     The ids are an array or, if ``packed``, little-endian unsigned 32-bit integers in a binary.
     """
-    encoder = _Encoder(documents.sparkSession.sparkContext.broadcast(merges), packed)
+    encode = partial(_encode, documents.sparkSession.sparkContext.broadcast(merges), packed)
     schema = f"n_tokens bigint, token_ids {'binary' if packed else 'array<int>'}"
-    return with_results(documents, schema, encoder, text_bytes(text_column))
+    return with_results(documents, schema, encode, text_bytes(text_column))
 
 
 def with_decoded_text(rows: DataFrame, merges: Merges, ids_column: str = "token_ids") -> DataFrame:
@@ -42,8 +43,37 @@ def with_decoded_text(rows: DataFrame, merges: Merges, ids_column: str = "token_
     """
     packed = isinstance(rows.schema[ids_column].dataType, BinaryType)
     ids = F.coalesce(ids_column, F.lit(b"") if packed else F.array())
-    decoder = rows.sparkSession.sparkContext.broadcast(Decoder(merges))
-    return with_results(rows, "decoded string", lambda batch: decoder.value.decode_all(batch), ids)
+    decode = partial(_decode, rows.sparkSession.sparkContext.broadcast(merges))
+    return with_results(rows, "decoded string", decode, ids)
+
+
+def with_round_trip(documents: DataFrame, merges: Merges, text_column: str = "text") -> DataFrame:
+    """Add the columns of :func:`with_token_ids`, packed, and of decoding them, in one pass."""
+    both = partial(_round_trip, documents.sparkSession.sparkContext.broadcast(merges))
+    schema = "n_tokens bigint, token_ids binary, decoded string"
+    return with_results(documents, schema, both, text_bytes(text_column))
+
+
+class Encoder:
+    """Splits texts into pieces, and runs the transducer once on each different piece."""
+
+    def __init__(self, merges: Merges, transducer: Transducer | None = None):
+        self._transducer = transducer or Transducer(merges)
+        self._split = partial(regex.compile(merges.pattern).findall, concurrent=False)
+        whole = {token: n for token, n in merges.ranks.items() if not merges.is_reachable(token)}
+        self._whole_pieces = pa.array(list(whole), pa.large_binary())
+        self._whole_ids = pa.array(
+            [n.to_bytes(ID_BYTES, "little") for n in whole.values()], pa.large_binary()
+        )
+
+    def encode_all(self, texts: Iterable[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts, and the offsets of each text's among them."""
+        found = list(map(self._split, texts))
+        pieces = pa.array(list(chain.from_iterable(found)), pa.large_binary()).dictionary_encode()
+        whole = self._whole_ids.take(pc.index_in(pieces.dictionary, self._whole_pieces))
+        encoded = pc.coalesce(whole, self._transducer.encode(pieces.dictionary))
+        ids, ends = flat_bytes(encoded.take(pieces.indices))
+        return ids.view("<i4"), ends[offsets_of(list(map(len, found)))] // ID_BYTES
 
 
 class Decoder:
@@ -61,34 +91,34 @@ class Decoder:
             yield characters.feed(flat_bytes(self._tokens.take(ids))[0].tobytes())
         yield characters.finish()
 
-    def decode_all(self, rows: pa.Array) -> Columns:
+    def decode_all(self, rows: pa.Array) -> list[str]:
         if pa.types.is_nested(rows.type):
             ids = rows.flatten().fill_null(-1).to_numpy()
             per_row = np.split(ids, offsets_of(rows.value_lengths().to_numpy())[1:-1])
         else:
             per_row = (np.frombuffer(row, "<u4", len(row) // ID_BYTES) for row in rows.to_pylist())
-        return [["".join(self.stream(_chunks(ids))) for ids in per_row]]
+        return ["".join(self.stream(_chunks(ids))) for ids in per_row]
 
 
-class _Encoder:
-    """Each task grows its own transducer, and runs it once on each different piece of a slice."""
+# A worker keeps its latest encoder and decoder, so that the transducer grows from task to task.
+_encoder_for, _decoder_for = lru_cache(1)(Encoder), lru_cache(1)(Decoder)
 
-    def __init__(self, merges: Broadcast[Merges], packed: bool):
-        self._merges, self._packed = merges, packed
 
-    @cached_property
-    def _transducer(self) -> Transducer:
-        return Transducer(self._merges.value)
+def _encode(merges: Broadcast[Merges], packed: bool, texts: pa.Array) -> Columns:
+    strings = (text.decode(errors="replace") for text in texts.to_pylist())
+    ids, offsets = _encoder_for(merges.value).encode_all(strings)
+    if packed:
+        return np.diff(offsets), binary_array(ids, offsets * ID_BYTES)
+    return np.diff(offsets), pa.ListArray.from_arrays(offsets, ids)
 
-    def __call__(self, texts: pa.Array) -> Columns:
-        split = regex.compile(self._merges.value.pattern).findall
-        found = [split(t.decode(errors="replace"), concurrent=False) for t in texts.to_pylist()]
-        pieces = pa.array(list(chain.from_iterable(found)), pa.large_binary()).dictionary_encode()
-        ids, ends = flat_bytes(self._transducer.encode_all(pieces.dictionary).take(pieces.indices))
-        offsets = ends[offsets_of(list(map(len, found)))] // ID_BYTES
-        if self._packed:
-            return np.diff(offsets), binary_array(ids, offsets * ID_BYTES)
-        return np.diff(offsets), pa.ListArray.from_arrays(offsets, ids.view("<i4"))
+
+def _decode(merges: Broadcast[Merges], ids: pa.Array) -> Columns:
+    return [_decoder_for(merges.value).decode_all(ids)]
+
+
+def _round_trip(merges: Broadcast[Merges], texts: pa.Array) -> Columns:
+    counts, ids = _encode(merges, True, texts)
+    return counts, ids, *_decode(merges, ids)
 
 
 def _chunks(ids: np.ndarray) -> Iterator[np.ndarray]:

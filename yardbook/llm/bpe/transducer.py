@@ -8,27 +8,31 @@ which they agree. The bytes that it holds back are its lookahead, which the voca
 
 from __future__ import annotations
 
+from array import array
+from functools import cache
+
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 
 from yardbook.llm.batches import binary_array, flat_bytes, slices
 from yardbook.llm.bpe.merges import Merges
 
 ID_BYTES = 4
-MAX_TRANSITIONS = 400_000
+MAX_TRANSITIONS = 1_000_000
 
-_LONGEST_IN_STEP = 48
-_BYTES_IN_STEP = 2**19
+# The input symbols are the 256 bytes and the end of a piece.
+_END, _SYMBOLS = 256, 257
 _START = 0
+_BYTES_AT_A_TIME = 2**19
+_FEWEST_IN_STEP = 32
 
 
 class Transducer:
     """Encodes pieces to ids, as little-endian unsigned 32-bit integers.
 
-    A state is named by its pending bytes and numbered in steps of 256, so that a number plus a
-    byte names a transition. Each transition is worked out on first use. Beyond
-    ``max_transitions`` all are forgotten, which bounds memory and changes no result.
+    A state is named by its pending bytes. A transition is worked out on first use and gets a
+    number, under which flat arrays hold its target and output. Beyond ``max_transitions`` all are
+    forgotten before the next pieces are read, which bounds memory and changes no result.
     """
 
     def __init__(self, merges: Merges, max_transitions: int = MAX_TRANSITIONS):
@@ -36,103 +40,102 @@ class Transducer:
         self._ids = {token: n.to_bytes(ID_BYTES, "little") for token, n in merges.ranks.items()}
         self._tokens = {packed: token for token, packed in self._ids.items()}
         self._token_starts = {token[:n] for token in merges.ranks for n in range(1, len(token) + 1)}
-        self._unreachable = [token for token in merges.ranks if not merges.is_reachable(token)]
-        self._transitions: dict[int, tuple[bytes, int]] = {}
         self._forget()
 
-    def encode(self, piece: bytes) -> bytes:
-        if piece in self._ids and not self._merges.is_reachable(piece):
-            return self._ids[piece]
-        emitted, state = self.run(piece)
-        return emitted + self._final_outputs[state >> 8]
-
-    def encode_all(self, pieces: pa.Array) -> pa.Array:
-        """Encode an array of pieces. The short ones take their transitions in step."""
-        unreachable = pc.is_in(pieces, pa.array(self._unreachable, pieces.type))
-        alone = pc.or_(unreachable, pc.greater(pc.binary_length(pieces), _LONGEST_IN_STEP))
-        short = pc.if_else(alone, pa.scalar(b"", pieces.type), pieces)
-        parts = slices(pc.binary_length(short).to_numpy(), _BYTES_IN_STEP)
-        encoded = pa.chunked_array([self._run_in_step(short[p]) for p in parts], pa.large_binary())
-        others = pa.array(map(self.encode, pieces.filter(alone).to_pylist()), pa.large_binary())
-        return pc.replace_with_mask(encoded.combine_chunks(), alone, others)
+    def encode(self, pieces: pa.Array) -> pa.Array:
+        """The ids that merging gives for each of an array of pieces."""
+        parts = slices(np.diff(flat_bytes(pieces)[1]), _BYTES_AT_A_TIME)
+        encoded = [self._run_in_step(pieces[part]) for part in parts]
+        return pa.chunked_array(encoded, pa.large_binary()).combine_chunks()
 
     def run(self, data: bytes) -> tuple[bytes, int]:
-        """The ids that are certain after reading the bytes, and the state that is reached."""
-        known, output, state = self._transitions.get, bytearray(), _START
+        """The ids that are certain after the first bytes of a piece, and the state reached."""
+        if data in self._states:
+            return b"", self._states[data]
+        output, state = bytearray(), _START
         for byte in data:
-            emitted, state = known(state + byte) or self._determinise(state, byte)
-            output += emitted
+            move = self._transition(state * _SYMBOLS + byte)
+            output += self._outputs[self._output_offsets[move] : self._output_offsets[move + 1]]
+            state = self._targets[move]
         return bytes(output), state
 
     def _run_in_step(self, pieces: pa.Array) -> pa.Array:
-        """Read one byte of every piece at a time, looking up each different transition once."""
-        if len(self._transitions) >= self._max_transitions:
+        """Read one symbol of every piece at a time. The last few pieces finish on their own."""
+        if len(self._targets) >= self._max_transitions:
             self._forget()
         data, offsets = flat_bytes(pieces)
-        known, outputs = self._transitions.get, []
-        output_of_byte, states = np.empty(len(data), np.int64), np.full(len(pieces), _START)
-        lengths = np.diff(offsets)
-        for column in range(lengths.max()):
-            active = np.flatnonzero(lengths > column)
-            at = offsets[active] + column
-            keys, taken = np.unique(states[active] + data[at], return_inverse=True)
-            moves = [known(k) or self._add_transition(k & ~255, k & 255) for k in keys.tolist()]
-            states[active] = np.array([target for _, target in moves])[taken]
-            output_of_byte[at] = taken + len(outputs)
-            outputs += [emitted for emitted, _ in moves]
-        finals, reached = np.unique(states >> 8, return_inverse=True)
-        in_order = np.insert(output_of_byte, offsets[1:], reached + len(outputs))
-        outputs += map(self._final_outputs.__getitem__, finals.tolist())
-        ids, ends = flat_bytes(pa.array(outputs, pa.large_binary()).take(in_order))
-        return binary_array(ids, ends[offsets + np.arange(len(offsets))])
-
-    def _determinise(self, state: int, byte: int) -> tuple[bytes, int]:
-        pending = self._pending[state >> 8]
-        if len(self._transitions) >= self._max_transitions:
-            self._forget()
-            _, state = self._replay(pending)
-        return self._add_transition(state, byte)
-
-    def _add_transition(self, state: int, byte: int) -> tuple[bytes, int]:
-        text = self._pending[state >> 8] + bytes([byte])
+        symbols = np.insert(data.astype(np.int16), offsets[1:], _END)
+        offsets = offsets + np.arange(len(offsets))
+        moves = np.empty(len(symbols), np.int32)
+        places, states = offsets[:-1], np.full(len(pieces), _START)
+        while len(places) >= _FEWEST_IN_STEP:
+            read = symbols.take(places)
+            moves[places] = taken = self._transitions(states * _SYMBOLS + read)
+            going = np.flatnonzero(read != _END)
+            places = places.take(going) + 1
+            states = np.frombuffer(self._targets, np.int64).take(taken.take(going))
+        for first, state in zip(places.tolist(), states.tolist()):
+            rest = symbols[first : offsets[np.searchsorted(offsets, first, "right")]]
+            for place, symbol in enumerate(rest.tolist(), first):
+                moves[place] = move = self._transition(state * _SYMBOLS + symbol)
+                state = self._targets[move]
+        outputs = binary_array(bytes(self._outputs), np.array(self._output_offsets))
+        ids, ends = flat_bytes(outputs.take(moves))
+        return binary_array(ids, ends[offsets])
+
+    def _transitions(self, keys: np.ndarray) -> np.ndarray:
+        """A direct-mapped cache answers for nearly all keys without a Python call each."""
+        cached = self._cache.take(keys % len(self._cache), axis=0)
+        moves, missed = cached[:, 1], np.flatnonzero(cached[:, 0] != keys)
+        wanted, places = np.unique(keys[missed], return_inverse=True)
+        found = np.fromiter(map(self._transition, wanted.tolist()), np.int64, len(wanted))
+        self._cache[wanted % len(self._cache)] = np.column_stack((wanted, found))
+        moves[missed] = found[places]
+        return moves
+
+    def _transition(self, key: int) -> int:
+        if (move := self._moves.get(key)) is None:
+            output, target = self._determinise(*divmod(key, _SYMBOLS))
+            self._moves[key] = move = len(self._targets)
+            self._targets.append(target)
+            self._outputs += output
+            self._output_offsets.append(len(self._outputs))
+        return move
+
+    def _determinise(self, state: int, symbol: int) -> tuple[bytes, int]:
+        """The ids on which all open guesses agree after one more symbol, and the next state."""
+        pending = self._pending[state]
+        if symbol == _END:
+            return self._encodings[pending], _START
+        text = pending + bytes([symbol])
         cuts = [cut for cut in range(len(text)) if text[cut:] in self._token_starts]
-        guesses = [self._final_outputs[self._states[text[:cut]] >> 8] for cut in cuts]
+        guesses = [self._encodings[text[:cut]] for cut in cuts]
         least, greatest, agreed, settled = min(guesses), max(guesses), 0, 0
         while agreed < len(least) and greatest.startswith(least[: agreed + ID_BYTES]):
             settled += len(self._tokens[least[agreed : agreed + ID_BYTES]])
             agreed += ID_BYTES
         if agreed:
-            more, target = self._replay(text[settled:])
-            transition = least[:agreed] + more, target
-        else:
-            transition = b"", self._add_state(text, cuts, guesses)
-        self._transitions[state + byte] = transition
-        return transition
-
-    def _add_state(self, text: bytes, cuts: list[int], guesses: list[bytes]) -> int:
-        """If the piece ends here, one guess alone ends in a token that may follow its others."""
-        merges = self._merges
-        for cut, guess in zip(cuts, guesses):
-            last = text[cut:]
-            if merges.is_reachable(last) and (
-                not guess or merges.stay_apart(self._tokens[guess[-ID_BYTES:]], last)
-            ):
-                self._final_outputs.append(guess + self._ids[last])
-                break
-        self._states[text] = len(self._pending) << 8
+            more, target = self.run(text[settled:])
+            return least[:agreed] + more, target
+        self._encodings[text] = next(
+            guess + self._ids[text[cut:]]
+            for cut, guess in zip(cuts, guesses)
+            if self._may_follow(guess[-ID_BYTES:], text[cut:])
+        )
+        self._states[text] = len(self._pending)
         self._pending.append(text)
-        return self._states[text]
+        return b"", self._states[text]
 
-    def _replay(self, data: bytes) -> tuple[bytes, int]:
-        """As :meth:`run`, but nothing is forgotten meanwhile."""
-        if data in self._states:
-            return b"", self._states[data]
-        known, output, state = self._transitions.get, b"", _START
-        for byte in data:
-            emitted, state = known(state + byte) or self._add_transition(state, byte)
-            output += emitted
-        return output, state
+    def _is_next_token(self, previous_id: bytes, text: bytes) -> bool:
+        """If a piece ends, this holds for exactly one of the open guesses."""
+        if not self._merges.is_reachable(text):
+            return False
+        return not previous_id or self._merges.stay_apart(self._tokens[previous_id], text)
 
     def _forget(self) -> None:
-        self._transitions.clear()
-        self._states, self._pending, self._final_outputs = {b"": _START}, [b""], [b""]
+        self._states, self._pending, self._encodings = {b"": _START}, [b""], {b"": b""}
+        self._moves: dict[int, int] = {}
+        self._targets = array("q")
+        self._outputs, self._output_offsets = bytearray(), array("q", [0])
+        self._cache = np.full((2 * self._max_transitions + 1, 2), -1)
+        self._may_follow = cache(self._is_next_token)

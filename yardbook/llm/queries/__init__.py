@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from yardbook.llm.bpe.codec import with_decoded_text, with_token_ids
+from yardbook.llm.bpe.codec import with_round_trip
 from yardbook.llm.corpus import default_merges, read_table
 from yardbook.llm.decontamination import with_contamination
 from yardbook.llm.extraction.main_text import with_main_text
@@ -108,9 +108,7 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, digests of its token ids and of the text that they decode to."""
-    merges = default_merges()
-    encoded = with_token_ids(read_table(spark, data_dir, "documents"), merges, packed=True)
-    return with_decoded_text(encoded, merges).select(
+    return with_round_trip(read_table(spark, data_dir, "documents"), default_merges()).select(
         "doc_id",
         "n_tokens",
         F.sha2("token_ids", 256).alias("ids_sha256"),
