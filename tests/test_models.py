@@ -15,7 +15,7 @@ from yardbook.cleaning.payroll import DAY_COLUMNS
 from yardbook.jobs.weekly import MATERIAL_TABLE, PAYROLL_TABLE, WORK_ORDER_TABLE
 from yardbook.models.cancellation import cancellation_risk
 from yardbook.models.demand import forecast_demand
-from yardbook.models.linkage import CROWDED_BLOCK, link_pay_codes
+from yardbook.models.linkage import link_pay_codes
 from yardbook.models.pricing import technician_route_effects
 from yardbook.models.rebalancing import propose_moves
 from yardbook.models.segments import segment_accounts
@@ -153,23 +153,24 @@ class Staff:
     def __init__(self):
         self.draw, self.orders, self.payroll = random.Random(1), [], []
 
-    def hire(self, number, name, code, paid_as=None, branch="n", weeks=WEEKS):
+    def hire(self, number, name, code, paid_as=None, branch="n", weeks=WEEKS, usual=None, noise=0):
         first, last = name.split()
         for week in weeks:
-            days = self.draw.sample(range(7), 4)
+            days = usual or self.draw.sample(range(7), 4)
+            paid_days = set(days) ^ {d for d in range(7) if noise and self.draw.random() < noise}
             person = {"employeenumber": number, "empfirstname": first, "emplastname": last}
             self.orders += [
                 {**person, "branch": branch, "completeddate": week + timedelta(days=day)}
                 for day in days
             ]
             payee = {"emp_code": code, "name": paid_as or f"{last}, {first}", "branch": branch}
-            hours = {day: 8.0 * (index in days) for index, day in enumerate(DAY_COLUMNS)}
+            hours = {day: 8.0 * (index in paid_days) for index, day in enumerate(DAY_COLUMNS)}
             self.payroll.append({**payee, **hours, "start_of_week": week})
 
-    def links(self, spark):
+    def links(self, spark, *more):
         orders = frame(spark, WORK_ORDER_TABLE.columns, self.orders)
         found = link_pay_codes(orders, frame(spark, PAYROLL_TABLE.columns, self.payroll))
-        return rows(found, "emp_code", "employeenumber")
+        return rows(found, "emp_code", "employeenumber", *more)
 
 
 class TestLinkage:
@@ -187,11 +188,28 @@ class TestLinkage:
         assert staff.links(spark) == list(zip("ABCDEFGH", [1, 2, 3, 4, 5, 6, 6, None]))
 
     def test_a_crowd_of_namesakes_is_told_apart_by_its_days(self, spark):
-        staff, numbers = Staff(), range(100, 100 + 3 * CROWDED_BLOCK)
+        staff, numbers = Staff(), range(100, 172)
         for number in numbers:
             staff.hire(number, "Ann Reed", f"P{number}")
         assert staff.links(spark) == [(f"P{number}", number) for number in numbers]
 
+    @pytest.mark.parametrize(("people", "noise"), [(13, 0), (500, 0.15)])
+    def test_a_family_that_works_the_same_days_is_linked_at_any_size(self, spark, people, noise):
+        staff, numbers = Staff(), range(1000, 1000 + people)
+        for number in numbers:
+            first = "".join(staff.draw.choices("abdeilmnorstu", k=6))
+            code, paid_as = f"P{number}", f"Reed, {first}e"
+            staff.hire(number, f"{first} Reed", code, paid_as, usual=range(1, 6), noise=noise)
+        assert staff.links(spark) == [(f"P{number}", number) for number in numbers]
+
+    def test_people_whom_nothing_tells_apart_are_ambiguous(self, spark):
+        staff = Staff()
+        for number, code in enumerate("AB"):
+            staff.hire(number, "Ann Reed", code, usual=range(1, 6))
+        staff.hire(None, "Di Park", "C")
+        expected = [("A", None, "ambiguous"), ("B", None, "ambiguous"), ("C", None, "unmatched")]
+        assert staff.links(spark, "status") == expected
+
 
 class TestRebalancing:
     def test_a_half_timer_ends_with_half_the_jobs_of_a_full_timer(self, spark):

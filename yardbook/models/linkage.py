@@ -3,6 +3,9 @@
 This is probabilistic record linkage (Fellegi and Sunter, 1969). Candidate pairs are compared on
 name, branch and days worked, and expectation maximisation learns from the data how much each kind
 of agreement says. The days are what tell namesakes apart.
+
+One rule finds the candidates at every size. Distinct names are matched first, and people are then
+attached to their names by branch. People whose records are identical are compared once.
 """
 
 from __future__ import annotations
@@ -16,17 +19,16 @@ from yardbook.functions.columns import add_up
 from yardbook.functions.dates import week_of
 from yardbook.functions.names import PERSON, payroll_name, work_order_name
 from yardbook.functions.text import MISSING_TEXT
-from yardbook.operators.joins import lookup_join
-from yardbook.operators.latest import greatest_per_key
+from yardbook.operators.edit_distance import edit_distance_join
+from yardbook.operators.joins import salted_join, with_group_totals
 from yardbook.session import materialize
 
-# A block with more names than this is split further by the days its people worked.
-CROWDED_BLOCK = 24
+_MAX_TYPOS = 2
 
 # Starting beliefs: how often each level of agreement, from worst to best, occurs among true pairs
 # and among false ones. They also steady the estimates, weighing as much as this many pairs.
 _PRIORS = {
-    "name_level": ([0.04, 0.11, 0.85], [0.70, 0.05, 0.25]),
+    "name_level": ([0.02, 0.05, 0.08, 0.85], [0.55, 0.17, 0.03, 0.25]),
     "branch_level": ([0.01, 0.99], [0.50, 0.50]),
     "days_level": ([0.01, 0.01, 0.05, 0.93], [0.20, 0.70, 0.09, 0.01]),
 }
@@ -38,27 +40,38 @@ _ACCENTED, _PLAIN = "àáâãäåçèéêëìíîïñòóôõöøùúûüýÿ",
 # A record's ``id`` is a pay code if it is from the payroll, and an employee number otherwise.
 _WHO = ["from_payroll", "id"]
 _PAIR = ["emp_code", "employeenumber"]
+_LIKENESS = ["name_level", "closeness", "day_agreement", "shared_weeks"]
 
 
 def link_pay_codes(orders: DataFrame, payroll: DataFrame, threshold: float = 0.5) -> DataFrame:
     """The links between pay codes and employee numbers, with their evidence and probability.
 
-    A pair is linked if it is likely enough and the best that one of its two sides has. So a person
-    whose code or number changed keeps both links. Codes without a link appear once, with nulls.
+    A pair is ``linked`` if it is likely enough and the single best that one of its two sides has.
+    So a person whose code or number changed keeps both links. A code without a link appears once,
+    with nulls, as ``ambiguous`` if its best candidates tie and as ``unmatched`` if it has none.
     """
     records = materialize(_worked_days(orders).unionByName(_paid_days(payroll)))
     weeks = records.where(F.col("days") > 0).groupBy(*_WHO, "week")
-    weeks = materialize(weeks.agg(F.bit_or("days").alias("days")))
-    pairs = materialize(_compare_days(_compare_names(_blocks(_aliases(records), weeks)), weeks))
+    weeks, aliases = materialize(weeks.agg(F.bit_or("days").alias("days"))), _aliases(records)
+    kinds = _stand_ins(aliases, weeks)
+    people = materialize(aliases.join(kinds.where("id = stand_in"), _WHO))
+    pairs = _compare_days(materialize(_compare_names(people)), weeks)
+    pairs = materialize(pairs.withColumn("closeness", -F.col("name_distance")))
 
     likely = pairs.withColumn("probability", _learn_probability(pairs))
     likely = likely.where(F.col("probability") >= threshold)
-    merit = ["probability", "day_agreement", "shared_weeks"]
-    best_of_code, best_of_number = (greatest_per_key(likely, [side], merit) for side in _PAIR)
-    links = best_of_code.union(best_of_number).distinct().drop(*_PRIORS)
-    codes = records.where("from_payroll").select(F.col("id").alias("emp_code")).distinct()
-    return codes.join(links, "emp_code", "left").withColumn(
-        "employeenumber", F.col("employeenumber").cast("bigint")
+    of_code, of_number = (_as_good_or_better(side, "probability", *_LIKENESS) for side in _PAIR)
+    likely = likely.withColumn("sure", ((of_code == 1) | (of_number == 1)) & ~F.col("has_twins"))
+    links = likely.where("sure").drop("sure", "has_twins", "closeness", *_PRIORS)
+    contested = likely.selectExpr("emp_code AS stand_in", "'ambiguous' AS status").distinct()
+    codes = kinds.where("from_payroll").selectExpr("id AS emp_code", "stand_in")
+    number = F.col("employeenumber").cast("bigint")
+    status = F.coalesce(F.when(number.isNotNull(), "linked"), "status", F.lit("unmatched"))
+    return (
+        codes.join(links, "emp_code", "left")
+        .join(contested, "stand_in", "left")
+        .drop("stand_in")
+        .withColumns({"employeenumber": number, "status": status})
     )
 
 
@@ -101,34 +114,28 @@ def _aliases(records: DataFrame) -> DataFrame:
     return materialize(records.select(*_WHO, "branch", *PERSON).distinct().withColumns(names))
 
 
-def _blocks(aliases: DataFrame, weeks: DataFrame) -> DataFrame:
-    """Put aliases in small blocks by their whole name, or by their branch and any part of it.
+def _stand_ins(aliases: DataFrame, weeks: DataFrame) -> DataFrame:
+    """Everyone with the ``stand_in`` for all who have the same names, branches and days."""
+    facts = aliases.select(*_WHO, F.xxhash64("branch", *PERSON).alias("fact"))
+    facts = facts.union(weeks.select(*_WHO, F.xxhash64("week", "days"))).distinct()
+    evidence = facts.groupBy(*_WHO).agg(F.bit_xor("fact").alias("evidence"))
+    totals = {"stand_in": F.min("id"), "has_twins": F.count("*") > 1}
+    return materialize(with_group_totals(evidence, ["from_payroll", "evidence"], totals, ["id"]))
 
-    In a crowded block, people meet only if they also worked the very same days in three successive
-    weeks of theirs. Where a crowd shares even that, it is no clue to who is who.
-    """
-    first, last, branch = F.col("first_name"), F.col("last_name"), F.col("branch")
-    keys = F.array(
-        F.concat(last, F.lit(","), first),
-        F.concat(last, F.lit(","), first, F.lit("@"), branch),
-        F.concat(last, F.lit(",@"), branch),
-        F.concat(F.lit(","), first, F.lit("@"), branch),
-    )
-    by_name = _mark_crowded(aliases.withColumn("block", F.explode(F.array_compact(keys))))
-
-    in_order = Window.partitionBy(*_WHO).orderBy("week")
-    stretch = F.concat_ws(" ", "week", *(F.lead("days", step).over(in_order) for step in range(3)))
-    by_days = _mark_crowded(
-        by_name.where("crowded")
-        .join(weeks.select(*_WHO, stretch.alias("stretch")), _WHO)
-        .select(*aliases.columns, F.concat_ws(" ", "block", "stretch").alias("block"))
-    )
-    return materialize(by_name.unionByName(by_days).where("NOT crowded"))
 
-
-def _mark_crowded(members: DataFrame) -> DataFrame:
-    sizes = members.groupBy("block").agg((F.count("*") > CROWDED_BLOCK).alias("crowded"))
-    return lookup_join(members, sizes, "block")
+def _similar_names(people: DataFrame) -> DataFrame:
+    """Per branch, the ``paid`` and ``worked`` names with few typos or one surname and initial."""
+    stem = F.concat_ws(" ", "last_name", F.left("first_name", F.lit(1))).alias("stem")
+    paid, worked = (
+        people.where(side).select("branch", stem, F.col("name").alias(role)).distinct()
+        for side, role in (("from_payroll", "paid"), ("NOT from_payroll", "worked"))
+    )
+    names = paid.select("paid").distinct(), worked.select("worked").distinct()
+    misspelt = edit_distance_join(*names, _MAX_TYPOS)
+    by_typos = paid.join(misspelt, "paid").join(worked, ["branch", "worked"], "left_semi")
+    by_initial = salted_join(paid, worked, ["branch", "stem"], ["paid"])
+    columns = ["branch", "paid", "worked"]
+    return materialize(by_typos.select(columns).union(by_initial.select(columns)).distinct())
 
 
 def _sides(rows: DataFrame, shared: str, value: Column) -> tuple[DataFrame, DataFrame]:
@@ -140,29 +147,43 @@ def _sides(rows: DataFrame, shared: str, value: Column) -> tuple[DataFrame, Data
     )
 
 
-def _compare_names(blocks: DataFrame) -> DataFrame:
-    """One row per pair that shares a block, with how well its names and branches agree."""
-    payees, workers = _sides(blocks, "block", F.struct("branch", *PERSON))
+def _compare_names(people: DataFrame) -> DataFrame:
+    """One row per candidate pair, with how well its names and branches agree.
+
+    Candidates have similar names in one branch, or are the only two anywhere with their name.
+    """
+    people = people.withColumn("name", F.concat_ws(" ", "last_name", "first_name"))
+    people = people.where(F.col("name") != "")
+    payees = people.where("from_payroll").selectExpr(
+        "id AS emp_code", "branch", "name AS paid", "has_twins AS twin_codes"
+    )
+    workers = people.where("NOT from_payroll").selectExpr(
+        "id AS employeenumber", "branch", "name AS worked", "has_twins AS twin_numbers"
+    )
+    offers = payees.join(_similar_names(people), ["branch", "paid"])
+    local = salted_join(offers, workers, ["branch", "worked"], ["emp_code"])
     paid, worked = F.col("paid"), F.col("worked")
-    full_names = [F.concat_ws(" ", side.last_name, side.first_name) for side in (paid, worked)]
-    distance = F.min(F.levenshtein(*full_names))
-    same_branch = F.bool_or(paid.branch == worked.branch)
-    shortened = F.bool_or(
-        (paid.last_name == worked.last_name)
-        & (
-            paid.first_name.startswith(worked.first_name)
-            | worked.first_name.startswith(paid.first_name)
-        )
+    only_payees, only_workers = (
+        with_group_totals(side, [name], {"alone": F.min(own) == F.max(own)}, [own], F.col("alone"))
+        .drop("branch", "alone")
+        .distinct()
+        for side, name, own in zip((payees, workers), ("paid", "worked"), _PAIR)
+    )
+    distance, same_branch = F.levenshtein(paid, worked), F.bool_or(F.col("branch").isNotNull())
+    name_level = (
+        F.when(distance == 0, 3)
+        .when(paid.startswith(worked) | worked.startswith(paid), 2)
+        .otherwise((distance <= _MAX_TYPOS).cast("int"))
     )
-    name_level = F.when(distance == 0, 2).when((distance <= 2) | shortened, 1).otherwise(0)
     return (
-        payees.join(workers, "block")
+        local.unionByName(only_payees.join(only_workers, paid == worked), allowMissingColumns=True)
         .groupBy(*_PAIR)
         .agg(
-            distance.alias("name_distance"),
+            F.min(distance).alias("name_distance"),
             same_branch.alias("same_branch"),
-            name_level.alias("name_level"),
+            F.max(name_level).alias("name_level"),
             same_branch.cast("int").alias("branch_level"),
+            F.bool_or(F.col("twin_codes") | F.col("twin_numbers")).alias("has_twins"),
         )
     )
 
@@ -186,11 +207,24 @@ def _compare_days(pairs: DataFrame, weeks: DataFrame) -> DataFrame:
     return compared.fillna(0, ["shared_weeks", "days_level"])
 
 
+def _as_good_or_better(side: str, *merit: str) -> Column:
+    """The number of a side's pairs that are at least as good as this one."""
+    return F.count("*").over(Window.partitionBy(side).orderBy(*map(F.desc, merit)))
+
+
 def _learn_probability(pairs: DataFrame) -> Column:
-    """Fit the model to the counts of the 24 patterns of agreement; return a pair's posterior."""
-    counts = np.zeros([len(true_rates) for true_rates, _ in _PRIORS.values()])
-    for *pattern, count in pairs.groupBy(*_PRIORS).count().collect():
-        counts[tuple(pattern)] = count
+    """Fit the model to the counts of the 32 patterns of agreement; return a pair's posterior.
+
+    The first guess takes as true the pairs that neither side can better. Where everyone works the
+    same days, the model thus learns that days prove nothing.
+    """
+    likeness = F.struct(*_LIKENESS)
+    of_code, of_number = (F.max(likeness).over(Window.partitionBy(side)) for side in _PAIR)
+    guessed = pairs.withColumn("leads", (likeness == of_code) & (likeness == of_number))
+    patterns = guessed.groupBy(*_PRIORS).agg(F.count("*"), F.count_if("leads"))
+    counts, among_true = np.zeros([2, *(len(true_rates) for true_rates, _ in _PRIORS.values())])
+    for *pattern, count, leading in patterns.collect():
+        counts[tuple(pattern)], among_true[tuple(pattern)] = count, leading
 
     def likelihood(weights: np.ndarray, outcome: int) -> np.ndarray:
         size = weights.sum() + _PRIOR_PAIRS
@@ -198,7 +232,7 @@ def _learn_probability(pairs: DataFrame) -> Column:
         priors = [np.array(prior[outcome]) * _PRIOR_PAIRS for prior in _PRIORS.values()]
         return size * np.einsum("i,j,k", *((m + p) / size for m, p in zip(margins, priors)))
 
-    among_true = among_false = np.zeros_like(counts)
+    among_false = counts - among_true
     for _ in range(_ESTIMATION_STEPS):
         true, false = likelihood(among_true, 0), likelihood(among_false, 1)
         posterior = true / (true + false)

@@ -33,10 +33,10 @@ def edit_distance_join(left: DataFrame, right: DataFrame, max_distance: int) ->
     return (
         left_keys.toDF(left_name, "signature")
         .join(right_keys.toDF(right_name, "signature").hint("merge"), "signature")
-        .select(left_name, right_name)
-        .distinct()
         .withColumn("distance", F.levenshtein(left_name, right_name, max_distance))
         .where(F.col("distance") >= 0)
+        .select(left_name, right_name, "distance")
+        .distinct()
     )
 
 

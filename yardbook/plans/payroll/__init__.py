@@ -50,8 +50,8 @@ def technician_identity_clusters(spark: SparkSession, data_dir: str) -> DataFram
 def payroll_identity_linkage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The employee number behind each pay code, learned from names, branches and days worked.
 
-    One row per link, with its probability and the evidence for it. A code that fits nobody appears
-    once with a null employee number.
+    One row per link, with its probability and the evidence for it. A code that fits nobody, or
+    several people equally well, appears once with a null employee number; ``status`` says which.
     """
     inputs = Inputs(spark, data_dir)
     return linkage.link_pay_codes(inputs.orders(), inputs.payroll())
