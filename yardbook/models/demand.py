@@ -14,21 +14,18 @@ from yardbook.sources.feeds import STAMP
 
 _SERIES = ["branch", "service"]
 
-# Weekly growth is capped, and only half of it is carried into the future: seasons level off.
-_MAX_WEEKLY_GROWTH = 0.05
-_GROWTH_CARRIED = 0.5
-_TREND_WEEKS = 13
-
 
 def forecast_demand(
-    orders: DataFrame, first_week: date, weeks: int = 4, memory: float = 0.8
+    orders: DataFrame, first_week: date, weeks: int = 4, memory: float = 0.8, damping: float = 0.5
 ) -> DataFrame:
     """Forecast ``weeks`` weeks from ``first_week`` on, from earlier weeks alone.
 
     A series' level is its mean over the weeks in which the branch delivered a file, each week
     weighing ``memory`` times as much as the next. Single series are too noisy to show a trend, so
-    the level grows as the service does over all branches. Each forecast stands beside what
-    happened and beside the naive guess, which is the last week before it.
+    the level grows as the service does over all branches, by a line through all past weeks with
+    the same weights. Seasons level off, so each week ahead adds ``damping`` times the growth of
+    the one before. Each forecast stands beside what happened and beside the naive guess, which is
+    the last week before it.
     """
     week, age = F.col("week"), F.col("age")
     jobs = materialize(
@@ -47,7 +44,8 @@ def forecast_demand(
         F.sum(weight * F.col("jobs")).alias("weighted_jobs"),
         F.sum(F.when(age == 1, F.col("jobs")).otherwise(0)).alias("naive_jobs"),
     )
-    series = lookup_join(series.join(exposure, "branch"), _weekly_growth(past), "service", "left")
+    growth = _weekly_growth(past, weight)
+    series = lookup_join(series.join(exposure, "branch"), growth, "service", "left")
     horizon = [first_week + timedelta(weeks=ahead) for ahead in range(weeks)]
     return (
         series.withColumn("week", F.explode(F.lit(horizon)))
@@ -57,29 +55,32 @@ def forecast_demand(
             "week",
             F.zeroifnull("jobs").alias("actual_jobs"),
             "naive_jobs",
-            _projection(first_week).alias("forecast_jobs"),
+            _projection(first_week, damping).alias("forecast_jobs"),
         )
     )
 
 
-def _weekly_growth(past: DataFrame) -> DataFrame:
-    """Per service, the recent slope of its total jobs as a share of their present level."""
-    present = F.abs(F.regr_intercept("jobs", "age"))
-    growth = F.zeroifnull(F.try_divide(-F.regr_slope("jobs", "age"), present))
-    capped = F.greatest(F.lit(-_MAX_WEEKLY_GROWTH), F.least(F.lit(_MAX_WEEKLY_GROWTH), growth))
+def _weekly_growth(past: DataFrame, weight: Column) -> DataFrame:
+    """Per service, the weighted slope of its total jobs as a share of their weighted mean."""
+    age, jobs = F.col("age"), F.col("jobs")
+
+    def mean(value: Column) -> Column:
+        return F.try_divide(F.sum(weight * value), F.sum(weight))
+
+    slope = F.try_divide(mean(age) * mean(jobs) - mean(age * jobs), mean(age**2) - mean(age) ** 2)
     return (
-        past.where(F.col("age") <= _TREND_WEEKS)
-        .groupBy("service", "age")
+        past.groupBy("service", "age")
         .agg(F.sum("jobs").alias("jobs"))
         .groupBy("service")
-        .agg(capped.alias("growth"))
+        .agg(F.when(F.count("*") > 1, F.try_divide(slope, mean(jobs))).alias("growth"))
     )
 
 
-def _projection(first_week: date) -> Column:
+def _projection(first_week: date, damping: float) -> Column:
     """A level is as old as the weeks it averages, so it first catches up with the last of them."""
     level = F.try_divide("weighted_jobs", "weight")
     weeks_behind = F.col("mean_age") - 1
     weeks_ahead = F.datediff("week", F.lit(first_week)) / 7 + 1
-    growth = F.zeroifnull("growth") * (weeks_behind + _GROWTH_CARRIED * weeks_ahead)
+    damped = damping * (1 - damping**weeks_ahead) / (1 - damping) if damping < 1 else weeks_ahead
+    growth = F.zeroifnull("growth") * (weeks_behind + damped)
     return F.round(F.greatest(level * (1 + growth), F.lit(0.0)), 3)

@@ -9,6 +9,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from yardbook.errors import ConvergenceError
 from yardbook.functions.events import is_recall
 from yardbook.functions.numbers import exact_sum
 from yardbook.session import materialize
@@ -53,5 +54,5 @@ def _fit(points: DataFrame, segments: int, seed: int) -> KMeansModel:
     for attempt in range(_ATTEMPTS):
         model = k_means.setSeed(seed + attempt).fit(points)
         if all(model.summary.clusterSizes[: len(model.clusterCenters())]):
-            break
-    return model
+            return model
+    raise ConvergenceError(f"every start left a segment empty; ask for fewer than {segments}")
