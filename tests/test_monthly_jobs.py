@@ -1,6 +1,7 @@
 import math
 from datetime import date
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.support.compare import rows, values
@@ -123,3 +124,16 @@ def test_the_weekly_append_adds_a_week_as_often_as_it_is_run(spark, warehouse):
     assert outcomes == [(False, 1), (True, 0), (False, 1)]
     assert values(warehouse.read(WEEKLY_ROUTE_WORK), "branch") == ["n", "n"]
     assert values(warehouse.read(quarantine_table(WEEKLY_ROUTE_WORK.name)), "branch") == ["s"]
+
+
+@pytest.mark.parametrize("odd_file", ["a.parquet", "c.parquet"])
+def test_every_file_of_an_export_has_its_columns_checked(spark, tmp_path, odd_file):
+    usual = exported(spark, ROUTE_WORK, [billed("n", APRIL, "1")]).toArrow()
+    folder, exports = tmp_path / "route_work_rows.parquet", Exports(spark, str(tmp_path))
+    folder.mkdir()
+    pq.write_table(usual, folder / "b.parquet")
+    pq.write_table(usual.append_column("tip", [[2.5]]), folder / odd_file)
+    assert rows(exports.rows(ROUTE_WORK), "tip") == [(None,), (2.5,)]
+    pq.write_table(usual.drop_columns("prodvalue"), folder / odd_file)
+    with pytest.raises(SchemaError, match=f"{odd_file} lacks required columns: prodvalue"):
+        exports.rows(ROUTE_WORK)

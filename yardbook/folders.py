@@ -35,6 +35,12 @@ class Folder:
     def exists(self) -> bool:
         return self._store.exists(self._path)
 
+    def is_file(self) -> bool:
+        return self._store.getFileStatus(self._path).isFile()
+
+    def size_bytes(self) -> int:
+        return self._store.getContentSummary(self._path).getLength()
+
     def has(self, name: str) -> bool:
         return self._store.exists(self._child(name))
 

@@ -12,9 +12,11 @@ from yardbook.folders import Folder
 from yardbook.session import no_rows
 from yardbook.sources.arrivals import watch_folder
 from yardbook.sources.feeds import Feed, ddl
+from yardbook.sources.footers import file_layouts
 from yardbook.sources.polls import POLL_COLUMNS
 
 POLL_TABLE = "call_payloads"
+MAPPING_TABLE = "event_service_mapping"
 MAPPING_COLUMNS = {"event": "string", "service_type": "string"}
 ARCHIVE_COLUMNS = {"file_path": "string", "modified_at": "timestamp_ntz", "file_bytes": "binary"}
 
@@ -47,7 +49,7 @@ class Exports:
 
     def mapping(self) -> DataFrame:
         """The hand-kept list of events and their services."""
-        return self._read("event_service_mapping", MAPPING_COLUMNS, MAPPING_COLUMNS)
+        return self._read(MAPPING_TABLE, MAPPING_COLUMNS, MAPPING_COLUMNS)
 
     def polls(self) -> DataFrame:
         """The replies of the call desks' phone systems."""
@@ -75,13 +77,19 @@ class Exports:
         required: Iterable[str],
         keep_others: bool = False,
     ) -> DataFrame:
-        """Spark reads an absent column as nulls, so the files' own schema is checked first."""
+        """Spark reads an absent column as nulls, so every file's own schema is checked first."""
         if not self._has(table):
             raise NotFoundError(f"{self.folder} has no export table {table}")
         path = self.path(table)
-        found = dict(self.spark.read.parquet(path).dtypes)
-        missing = [name for name in required if name not in found]
-        if missing:
-            raise SchemaError(f"{table} lacks required columns: {', '.join(missing)}")
-        others = {name: found[name] for name in found if keep_others and name not in declared}
-        return self.spark.read.schema(ddl({**declared, **others})).parquet(path)
+        if Folder(self.spark, path).is_file():
+            layouts = {path: self.spark.read.parquet(path).columns}
+        else:
+            layouts = file_layouts(self.spark, path)
+        columns = dict(declared)
+        for file, found in layouts.items():
+            if missing := [name for name in required if name not in found]:
+                raise SchemaError(f"{file} lacks required columns: {', '.join(missing)}")
+            if keep_others and not columns.keys() >= set(found):
+                for name, data_type in self.spark.read.parquet(file).dtypes:
+                    columns.setdefault(name, data_type)
+        return self.spark.read.schema(ddl(columns)).parquet(path)
