@@ -186,13 +186,25 @@ def test_columns_that_only_some_files_have_are_kept(spark, warehouse, tmp_path):
         report_path("s", MAY): workbook([[*MEASURES, "wocount"], [3, None, 9]]),
     }
     run_monthly(warehouse, land(spark, tmp_path / "landing", files))
-    assert rows(warehouse.read(ROUTES), *MEASURES, "wocount", "routename", "other_columns") == [
-        (1.0, 0.0, 0, "0", {"zone": "east"}),
-        (2.0, 0.0, 0, "0", {"zone": "0"}),
-        (3.0, 0.0, 9, "0", {}),
+    assert rows(warehouse.read(ROUTES), *MEASURES, "wocount", "routename", "zone") == [
+        (1.0, 0.0, 0, "0", "east"),
+        (2.0, 0.0, 0, "0", "0"),
+        (3.0, 0.0, 9, "0", "0"),
     ]
 
 
+def test_further_columns_keep_their_kind_until_another_kind_arrives(spark, warehouse, tmp_path):
+    header = [*MEASURES, "Tip ($)", "due", "wocount", "Branch"]
+    may = {report_path("n", MAY): workbook([header, [1, 1, 2.5, MAY, "many", "own"]])}
+    run_monthly(warehouse, land(spark, tmp_path / "may", may))
+    found = rows(warehouse.read(ROUTES), "Tip ($)", "due", "wocount_text", "Branch_", "branch")
+    assert found == [(2.5, MAY, "many", "own", "n")]
+
+    other = {report_path("s", MAY): workbook([[*MEASURES, "tip ($)"], [1, 1, "none"]])}
+    run_monthly(warehouse, land(spark, tmp_path / "other", other))
+    assert rows(warehouse.read(ROUTES), "Tip ($)", "due") == [("2.5", MAY), ("none", None)]
+
+
 def test_a_bare_header_clears_its_month_and_a_broken_file_does_not(spark, warehouse, tmp_path):
     sheet = workbook([MEASURES, [1, 1]])
     files = {report_path(branch, month): sheet for branch in "ns" for month in (MAY, JUNE)}

@@ -7,30 +7,27 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from yardbook.cleaning.monthly import accepted
-from yardbook.cleaning.workbooks import UNREADABLE, Workbooks, file_name
+from yardbook.cleaning.workbooks import Workbooks
 from yardbook.folders import Folder
 from yardbook.jobs.journal import quarantine_files
 from yardbook.jobs.workbooks import journal_entries, store_reports
-from yardbook.session import in_parallel, materialize
+from yardbook.session import in_parallel, materialize, scratch_scope
 from yardbook.sinks.table import Table, TableSpec, Warehouse
-from yardbook.sinks.updates import replace_matching
+from yardbook.sinks.updates import distinct_dates, replace_matching
 from yardbook.sources.arrivals import FILES_PER_BATCH, watch_folder
-from yardbook.sources.feeds import MONTHLY_FEEDS, STAMP
+from yardbook.sources.feeds import MONTHLY_FEEDS, STAMP, ddl
 from yardbook.sources.landing import Landing
 from yardbook.sources.routing import SLOT, monthly_versions
 from yardbook.streaming.runner import start
 
 JOB = "monthly_workbook_stream"
 
-_BEST_VERSIONS = TableSpec(
-    "stream_state/best_workbooks", "branch string, feed string, file_date date, file_path string"
+BEST_VERSIONS = TableSpec(
+    "stream_state/best_workbooks_by_month",
+    "branch string, feed string, file_date date, file_path string",
+    "file_date",
 )
-_BINARY_FILE = {
-    "path": "string",
-    "modificationTime": "timestamp",
-    "length": "bigint",
-    "content": "binary",
-}
+_MANIFEST = {"file_path": "string", "modified_at": "timestamp_ntz", "size_bytes": "bigint"}
 
 
 def load_monthly_workbooks(
@@ -42,8 +39,10 @@ def load_monthly_workbooks(
     """Keep each branch's month equal to the greatest valid version of its workbook.
 
     Unlike a scheduled reload, a file replaces only its own month, so a late one cannot erase newer
-    data. A broken correction is quarantined and leaves the older version in place. Spark's file
-    stream never shows files of zero bytes, so those are quarantined whenever the stream starts.
+    data. A broken correction is quarantined and leaves the older version in place.
+
+    The stream reads a manifest of the files that the executors find new or changed, so it sees just
+    what a scheduled load sees. They look ``every`` interval, or once if there is none.
     """
 
     def apply_batch(files: DataFrame, _: int) -> None:
@@ -54,25 +53,29 @@ def load_monthly_workbooks(
             lambda: store_reports(warehouse, _winners(warehouse, books), _replace_branch_months),
         )
 
-    _quarantine_empty_uploads(warehouse, landing)
-    stream = monthly_versions(_arrivals(landing, files_per_batch))
-    return start(warehouse, JOB, stream, apply_batch, every)
-
+    def catch_up() -> StreamingQuery:
+        manifest = f"{warehouse.root}/stream_state/landed_workbooks"
+        _extend_manifest(landing, manifest, files_per_batch)
+        files = watch_folder(warehouse.spark, manifest, _MANIFEST, files_per_batch=1)
+        return start(warehouse, f"{JOB}_manifest", monthly_versions(files), apply_batch, None)
 
-def _arrivals(landing: Landing, files_per_batch: int) -> DataFrame:
-    """A stream of the relative paths and sizes of new files. Their content is not read."""
-    spark, folder = landing.spark, landing.folder
-    files = watch_folder(
-        spark, folder, _BINARY_FILE, "binaryFile", files_per_batch, recursiveFileLookup="true"
-    )
-    below_root = F.substr("path", F.lit(len(Folder(spark, folder).qualified) + 2))
-    return files.select(below_root.alias("file_path"), F.col("length").alias("size_bytes"))
+    if every is None:
+        return catch_up()
+    clock = warehouse.spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1)
+    return start(warehouse, f"{JOB}_clock", clock, lambda *_: catch_up().awaitTermination(), every)
 
 
-def _quarantine_empty_uploads(warehouse: Warehouse, landing: Landing) -> None:
-    empty = monthly_versions(landing.list_files()).where(F.col("size_bytes") == 0)
-    reason = F.lit(f"{UNREADABLE}: the file is empty").alias("reason")
-    quarantine_files(warehouse, JOB, empty.select(*SLOT, file_name(), reason))
+def _extend_manifest(landing: Landing, manifest: str, files_per_part: int) -> None:
+    spark = landing.spark
+    with scratch_scope(spark):
+        new = monthly_versions(landing.list_files()).select(*_MANIFEST)
+        if Folder(spark, manifest).exists():
+            listed = spark.read.schema(ddl(_MANIFEST)).parquet(manifest)
+            new = materialize(new.subtract(listed))
+            if new.isEmpty():
+                return
+        writer = new.hint("rebalance").write.option("maxRecordsPerFile", files_per_part)
+        writer.parquet(manifest, mode="append")
 
 
 def _winners(warehouse: Warehouse, books: Workbooks) -> Workbooks:
@@ -80,10 +83,11 @@ def _winners(warehouse: Warehouse, books: Workbooks) -> Workbooks:
 
     A replayed batch wins the same slots again, and so finishes whatever it left undone.
     """
-    best = warehouse.table(_BEST_VERSIONS)
-    known = best.read().unionByName(accepted(books.checks).select(*SLOT, "file_path"))
-    best.overwrite(known.groupBy(*SLOT).agg(F.max("file_path").alias("file_path")))
-    winning = books.checks.join(best.read(), "file_path", "left_semi")
+    best, valid = warehouse.table(BEST_VERSIONS), accepted(books.checks)
+    months = distinct_dates(valid, "file_date")
+    known = best.read(months).unionByName(valid.select(*SLOT, "file_path"))
+    best.replace_periods(months, known.groupBy(*SLOT).agg(F.max("file_path").alias("file_path")))
+    winning = valid.join(best.read(months), "file_path", "left_semi")
     return Workbooks(books.grid, materialize(winning))
 
 
