@@ -1,6 +1,7 @@
 """Each stream must end with its batch result, whatever the order of arrival and the stops."""
 
 import random
+import time
 from datetime import date
 from pathlib import Path
 
@@ -16,11 +17,13 @@ from yardbook.jobs.calls import CALL_DATE, SNAPSHOT
 from yardbook.jobs.journal import quarantine_table
 from yardbook.jobs.monthly import monthly_table
 from yardbook.plans.statements import sql_statements
+from yardbook.sinks.table import TableSpec
 from yardbook.sources.arrivals import replay, watch_folder
 from yardbook.sources.exports import POLL_TABLE, Exports
 from yardbook.sources.feeds import MATERIALS, ROUTE_WORK, STAMP, WORK_ORDERS
 from yardbook.sources.polls import POLL_COLUMNS
 from yardbook.streaming import calls, work_orders, workbooks
+from yardbook.streaming.runner import keep_summary
 
 MAY, JUNE = date(2024, 5, 1), date(2024, 6, 1)
 STREAMED_TABLES = [WORK_ORDERS.source, MATERIALS.source, POLL_TABLE]
@@ -158,3 +161,48 @@ def test_each_month_holds_its_greatest_loadable_workbook(spark, warehouse, tmp_p
     assert stored_after({}) == [("n", MAY, 3), ("n", MAY, 3), ("n", JUNE, 2), ("s", JUNE, 2)]
     set_aside = values(warehouse.read(quarantine_table(workbooks.JOB)), "file_name")
     assert [name[-8:] for name in set_aside] == ["_v3.xlsx", "_v4.xlsx"]
+
+
+def test_a_running_workbook_stream_sees_what_a_scheduled_load_sees(spark, warehouse, tmp_path):
+    sheet = workbook([["amountbilled", "prodvalue"], [1]])
+    landing = land(spark, tmp_path / "landing", {report_path("_south", MAY): sheet})
+    running = workbooks.load_monthly_workbooks(warehouse, landing, every="1 second")
+
+    def wait_for(spec, branch):
+        deadline = time.monotonic() + 300
+        while branch not in values(warehouse.read(spec), "branch"):
+            assert not running.awaitTermination(1) and time.monotonic() < deadline
+
+    try:
+        wait_for(monthly_table(ROUTE_WORK), "_south")
+        may = warehouse.table(workbooks.BEST_VERSIONS).period_versions()[MAY]
+        land(
+            spark,
+            tmp_path / "landing",
+            {report_path("e", JUNE): b"", report_path("n", JUNE): sheet},
+        )
+        wait_for(quarantine_table(workbooks.JOB), "e")
+        wait_for(monthly_table(ROUTE_WORK), "n")
+    finally:
+        for stream in (running, *spark.streams.active):
+            stream.stop()
+    assert warehouse.table(workbooks.BEST_VERSIONS).period_versions()[MAY] == may
+
+
+def test_a_late_row_recomputes_only_its_own_group(warehouse, inbox):
+    details = TableSpec("details", "file_date date, employeenumber bigint", "file_date")
+    counts = TableSpec("counts", f"{details.columns}, count bigint", "file_date")
+    summarized = []
+
+    def summarize(orders):
+        summarized.append(values(orders, "employeenumber"))
+        return orders.groupBy("file_date", "employeenumber").count()
+
+    for numbers in ([1, 1, 2, None], [None]):
+        inbox.deliver(
+            WORK_ORDERS.source, [{"file_date": MAY, "employeenumber": n} for n in numbers]
+        )
+        stream, keys = inbox.orders().select("file_date", "employeenumber"), ["employeenumber"]
+        keep_summary(warehouse, stream, details, counts, keys, summarize, None).awaitTermination()
+    assert summarized[1] == [None, None]
+    assert rows(warehouse.read(counts), "employeenumber", "count") == [(None, 2), (1, 2), (2, 1)]

@@ -99,3 +99,13 @@ def test_compaction_merges_only_scattered_periods(warehouse, notes):
     compact(table, max_folders=2)
     assert table.folders_per_period() == {APRIL: 2, MAY: 1}
     assert table.read().count() == 5
+
+
+def test_compaction_leaves_a_large_folder_alone(warehouse, notes):
+    table = warehouse.table(NOTES)
+    table.append(notes(*((MAY, f"note {n}") for n in range(5000))))
+    (large,) = table.folders
+    for _ in range(2):
+        table.append(notes((MAY, "a")))
+    compact(table, max_folders=2)
+    assert (table.folders[0], len(table.folders), table.read().count()) == (large, 2, 5002)

@@ -15,6 +15,7 @@ the version that it opened. Jobs use only ``read``, ``append``, ``overwrite`` an
 from __future__ import annotations
 
 import bisect
+import hashlib
 import json
 import logging
 import uuid
@@ -106,6 +107,13 @@ class Table:
     def folders_per_period(self) -> Counter[date]:
         return Counter(map(_period_of, self.folders))
 
+    def period_versions(self) -> dict[date, str]:
+        """For each period, a digest of its folders, which changes whenever its rows may have."""
+        digests = {period: hashlib.sha256() for period in self.periods()}
+        for folder in self.folders:
+            digests[_period_of(folder)].update(folder.encode())
+        return {period: digest.hexdigest()[:16] for period, digest in digests.items()}
+
     def superseded_folders(self) -> list[str]:
         """Paths that only earlier versions or failed writes used, for a retention job to expire."""
         found = _subfolders(self.spark, self.path)
@@ -115,12 +123,11 @@ class Table:
 
     def read(self, periods: Container[date] | None = None) -> DataFrame:
         """The stored rows, of all periods or of the given ones. Other periods are not listed."""
-        wanted = [f for f in self.folders if periods is None or _period_of(f) in periods]
-        if not wanted:
-            return no_rows(self.spark, self._now.columns)
-        schema = self.schema
-        reader = self.spark.read.schema(schema).option("basePath", self.path)
-        return reader.parquet(*(f"{self.path}/{folder}" for folder in wanted)).to(schema)
+        return self._read([f for f in self.folders if periods is None or _period_of(f) in periods])
+
+    def last_batch(self) -> DataFrame:
+        """The rows that :meth:`append_batch` added last."""
+        return self._read(self._now.batch_folders)
 
     def append(self, rows: DataFrame) -> None:
         self._publish(self._write(rows, self._now))
@@ -144,6 +151,18 @@ class Table:
             self._publish(replace(draft, batch_id=batch_id, batch_folders=added))
         return sorted(map(_period_of, self._now.batch_folders))
 
+    def merge_folders(self, folders: list[str]) -> None:
+        """Rewrite some folders as one per period. The table's rows stay the same."""
+        kept = [folder for folder in self.folders if folder not in folders]
+        self._publish(self._write(self._read(folders), replace(self._now, folders=kept)))
+
+    def _read(self, folders: list[str]) -> DataFrame:
+        if not folders:
+            return no_rows(self.spark, self._now.columns)
+        schema = self.schema
+        reader = self.spark.read.schema(schema).option("basePath", self.path)
+        return reader.parquet(*(f"{self.path}/{folder}" for folder in folders)).to(schema)
+
     def _write(self, rows: DataFrame, base: _Version) -> _Version:
         """Write rows to a new folder, and return ``base`` with them added but not yet published."""
         columns = self._widened(StructType.fromDDL(base.columns), rows.schema).toDDL()

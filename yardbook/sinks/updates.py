@@ -6,12 +6,15 @@ be stopped at any point and run again.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from yardbook.folders import Folder
+from yardbook.functions.columns import literal_map
 from yardbook.periods import Span
 from yardbook.session import materialize
 from yardbook.sinks.table import Table
@@ -105,12 +108,38 @@ def merge_by_key(
     table.replace_periods(touched, stored.join(incoming, key, "left_anti").unionByName(merged))
 
 
+def changed_periods(table: Table, versions: DataFrame) -> list[date]:
+    """The periods whose version in a table is not the one in rows of a period and a version."""
+    current, known = table.period_versions(), dict(versions.distinct().collect())
+    return sorted(day for day in {*current, *known} if current.get(day) != known.get(day))
+
+
+def refresh_digest(source: Table, digest: Table, reduce: Callable[[DataFrame], DataFrame]) -> None:
+    """Keep ``digest`` equal to ``reduce`` of each period of ``source``, reading only what changed.
+
+    A digest row carries its period's version in ``made_from``, so any reload, backfill or stopped
+    run shows as a period whose version differs.
+    """
+    current = source.period_versions()
+    if stale := changed_periods(source, digest.read().select(digest.period, "made_from")):
+        made_from = literal_map({day: current.get(day, "") for day in stale})[F.col(source.period)]
+        digest.replace_periods(stale, reduce(source.read(stale)).withColumn("made_from", made_from))
+
+
 def compact(table: Table, max_folders: int = 16) -> None:
-    """Rewrite each period that appends have spread over more than ``max_folders`` folders."""
-    if table.period is None:
-        if len(table.folders) > max_folders:
-            table.overwrite(table.read())
-        return
-    scattered = [day for day, count in table.folders_per_period().items() if count > max_folders]
-    if scattered:
-        table.replace_periods(scattered, table.read(scattered))
+    """Merge the small folders of each period that appends have spread over ``max_folders``.
+
+    A folder that is larger than all smaller ones together stays, so a row is rewritten only a
+    logarithmic number of times.
+    """
+    by_period = defaultdict(list)
+    for folder in table.folders:
+        by_period[folder.partition("/")[2]].append(folder)
+    small = []
+    for folders in (own for own in by_period.values() if len(own) > max_folders):
+        sizes = sorted((Folder(table.spark, f"{table.path}/{f}").size_bytes(), f) for f in folders)
+        while len(sizes) > 2 and 2 * sizes[-1][0] > sum(size for size, _ in sizes):
+            sizes.pop()
+        small += [folder for _, folder in sizes]
+    if small:
+        table.merge_folders(small)

@@ -42,10 +42,12 @@ QUEUE_COLUMNS = {
 QUEUE_NAME = "incoming"
 USABLE = "ok"
 
-_REPLY = f"""struct<content array<struct<
-    grp_id string, grp_name string, grp_agents_total bigint,
+# Spark would read any JSON value into a string, so text fields are read as variants and checked.
+_AGENT_TEXTS = [name for name, data_type in AGENT_FIELDS.items() if data_type == "string"]
+_REPLY = f"""struct<__seal bigint, content array<struct<
+    grp_id variant, grp_name variant, grp_agents_total bigint,
     grp_stats array<struct<{ddl(COUNTER_FIELDS)}>>,
-    agents array<struct<{ddl(AGENT_FIELDS)}>>>>>"""
+    agents array<struct<{ddl(AGENT_FIELDS | dict.fromkeys(_AGENT_TEXTS, "variant"))}>>>>>"""
 _STRICT_JSON = {
     "columnNameOfCorruptRecord": "corrupt",
     "allowSingleQuotes": "false",
@@ -85,19 +87,21 @@ def parse_polls(polls: DataFrame, queue_name: str = QUEUE_NAME) -> DataFrame:
         .when(counters.isNull() | queue["agents"].isNull(), "incomplete")
         .otherwise(USABLE)
     )
-    named = F.filter(groups, lambda group: F.lower(group["grp_name"]) == queue_name)
-    well_formed = F.col("complete") & F.col("corrupt").isNull()
+    named = F.filter(groups, lambda group: F.lower(group["grp_name"].cast("string")) == queue_name)
+    content, seal = F.get("parts", 0)["content"], F.xxhash64("body").alias("seal")
+    sealed = (F.size("parts") == 2) & (F.get("parts", 1)["__seal"] == F.col("seal"))
+    well_formed = sealed & F.col("corrupt").isNull() & F.forall(content, _has_proper_texts)
     # Generators keep the optimizer from copying the parse into every filter and field access.
     return (
-        polls.select(*POLL, "http_status", F.inline(F.array(_parse_body(F.col("body")))))
-        .withColumn("groups", F.when(well_formed, F.col("reply.content")))
+        polls.select(*POLL, "http_status", seal, F.inline(F.array(_parse_body(F.col("body")))))
+        .withColumn("groups", F.when(well_formed, content))
         .withColumn("queue", F.explode_outer(F.slice(named, 1, 1)))
         .select(
             *POLL,
             status.alias("status"),
-            queue["agents"].alias("agents"),
-            queue["grp_name"].alias("group_name"),
-            queue["grp_id"].alias("group_id"),
+            queue["agents"].cast(f"array<struct<{ddl(AGENT_FIELDS)}>>").alias("agents"),
+            queue["grp_name"].cast("string").alias("group_name"),
+            queue["grp_id"].cast("string").alias("group_id"),
             queue["grp_agents_total"].alias("total_agents"),
             *(counters[name].alias(name) for name in COUNTER_FIELDS),
         )
@@ -117,6 +121,19 @@ def agent_rows(polls: DataFrame) -> DataFrame:
 
 
 def _parse_body(body: Column) -> Column:
-    """Spark stops reading after the first JSON value; an envelope exposes text that trails it."""
-    envelope = F.concat(F.lit('{"reply":'), body, F.lit(',"complete":true}'))
-    return F.from_json(envelope, f"reply {_REPLY}, complete boolean, corrupt string", _STRICT_JSON)
+    """Spark stops reading after the first JSON value, so the body is listed with its own hash.
+
+    Only a body that is exactly one value leaves that hash as the second of two parts.
+    """
+    seal = F.xxhash64(body).cast("string")
+    envelope = F.concat(F.lit('{"parts":['), body, F.lit(',{"__seal":'), seal, F.lit("}]}"))
+    return F.from_json(envelope, f"parts array<{_REPLY}>, corrupt string", _STRICT_JSON)
+
+
+def _has_proper_texts(group: Column) -> Column:
+    def texts_or_null(owner: Column, *names: str) -> Column:
+        kinds = F.array(*(F.schema_of_variant(owner[name]) for name in names))
+        return F.forall(kinds, lambda kind: kind.isNull() | kind.isin("STRING", "VOID"))
+
+    agents_fit = F.forall(group["agents"], lambda agent: texts_or_null(agent, *_AGENT_TEXTS))
+    return texts_or_null(group, "grp_id", "grp_name") & F.coalesce(agents_fit, F.lit(True))

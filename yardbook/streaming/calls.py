@@ -8,9 +8,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from yardbook.jobs.calls import CALL_DATE, SNAPSHOT, refresh_snapshot, with_call_date
+from yardbook.functions.columns import union_all
+from yardbook.jobs.calls import (
+    AGENT_HISTORY,
+    CALL_DATE,
+    SNAPSHOT,
+    record_history,
+    refresh_snapshot,
+    with_call_date,
+)
 from yardbook.periods import Span
 from yardbook.reports import calls
+from yardbook.session import materialize
 from yardbook.sinks.table import TableSpec, Warehouse
 from yardbook.sinks.updates import compact
 from yardbook.sources.polls import parse_polls
@@ -49,6 +58,14 @@ def keep_snapshot(
     )
 
 
+def keep_history(
+    warehouse: Warehouse, polls: DataFrame, every: str | None = POLLING_INTERVAL
+) -> StreamingQuery:
+    """Add the polls of each new file to the history of agents."""
+    name = AGENT_HISTORY.name
+    return start(warehouse, name, polls, lambda batch, _: record_history(warehouse, batch), every)
+
+
 def keep_queue_windows(
     warehouse: Warehouse, polls: DataFrame, every: str | None = POLLING_INTERVAL
 ) -> StreamingQuery:
@@ -58,7 +75,8 @@ def keep_queue_windows(
     def summarize(readings: DataFrame) -> DataFrame:
         return with_call_date(calls.queue_windows(readings), "window_start")
 
-    return keep_summary(warehouse, stream, _WINDOW_READINGS, QUEUE_WINDOWS, summarize, every)
+    keys = ["site", "window_start"]
+    return keep_summary(warehouse, stream, _WINDOW_READINGS, QUEUE_WINDOWS, keys, summarize, every)
 
 
 def keep_backlog_episodes(
@@ -66,8 +84,8 @@ def keep_backlog_episodes(
 ) -> StreamingQuery:
     """Keep the backlog episodes current, in a table kept by the day on which they end.
 
-    A poll can extend or join only episodes that end on the day before it or later. Those are found
-    again from the stored readings, going back to where the earliest of them began.
+    A poll can extend or join only episodes of its site that end on the day before it or later.
+    Those are found again from the stored readings, going back to where the earliest of them began.
     """
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
@@ -76,10 +94,20 @@ def keep_backlog_episodes(
         if not days:
             return
         unsettled = Span(first=days[0] - timedelta(days=1))
-        earliest_start = F.least(F.to_date(F.min("started_at")), F.lit(unsettled.first))
-        since = episodes.read(unsettled).agg(earliest_start).first()[0]
-        found = with_call_date(calls.backlog_episodes(readings.read(Span(first=since))), "ended_at")
-        episodes.replace_periods(unsettled, found.where(unsettled.holds(CALL_DATE)))
+        day, first_day = F.col(CALL_DATE), F.col("first_day")
+        sites = readings.last_batch().groupBy("site").agg(
+            F.date_sub(F.min(day), 1).alias("first_day")
+        )
+        stored = episodes.read(unsettled).join(sites, "site", "left")
+        starts = stored.where(day >= first_day).groupBy("site").agg(F.min("started_at").alias("at"))
+        since = F.least(F.to_date("at"), first_day).alias("since")
+        sites = materialize(sites.join(starts, "site", "left").select("site", first_day, since))
+
+        recent = readings.read(Span(first=sites.agg(F.min("since")).first()[0]))
+        needed = recent.join(sites, "site").where(day >= F.col("since")).select(recent.columns)
+        found = with_call_date(calls.backlog_episodes(needed), "ended_at").join(sites, "site")
+        parts = stored.where(first_day.isNull() | (day < first_day)), found.where(day >= first_day)
+        episodes.replace_periods(unsettled, union_all(parts).select(episodes.schema.names))
         compact(readings)
 
     stream = with_call_date(calls.backlog_readings(parse_polls(polls)))

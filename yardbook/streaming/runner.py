@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from yardbook.session import scratch_scope
@@ -42,19 +43,24 @@ def keep_summary(
     stream: DataFrame,
     details: TableSpec,
     summary: TableSpec,
+    keys: Sequence[str],
     summarize: Callable[[DataFrame], DataFrame],
     every: str | None,
 ) -> StreamingQuery:
     """Keep a summary of a stream exact, however late its rows come.
 
-    Each batch is added to ``details``, and the periods that it touched are summarized anew. Both
-    tables are kept by the same period, and no summary row may depend on two periods.
+    Each batch is added to ``details``, and only the groups of ``keys`` that it touched are
+    summarized anew. Both tables are kept by the same period, and no group may span two periods.
     """
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         seen = warehouse.table(details)
         touched = seen.append_batch(batch, batch_id)
-        warehouse.table(summary).replace_periods(touched, summarize(seen.read(touched)))
+        totals, group = warehouse.table(summary), F.struct(details.period, *keys)
+        changed = seen.last_batch().select(group.alias("changed")).distinct()
+        affected = seen.read(touched).join(changed, group == F.col("changed"), "left_semi")
+        kept = totals.read(touched).join(changed, group == F.col("changed"), "left_anti")
+        totals.replace_periods(touched, kept.unionByName(summarize(affected)))
         compact(seen)
 
     return start(warehouse, summary.name, stream, apply_batch, every)

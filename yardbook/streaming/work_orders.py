@@ -14,6 +14,8 @@ from yardbook.functions.dates import days_within_month, week_of
 from yardbook.functions.numbers import exact_sum
 from yardbook.functions.text import folded
 from yardbook.jobs.weekly import WORK_ORDER_TABLE
+from yardbook.operators.joins import salted_join
+from yardbook.session import materialize
 from yardbook.sinks.table import TableSpec, Warehouse
 from yardbook.sinks.updates import append_distinct, compact
 from yardbook.sources.feeds import MATERIALS, STAMP, WORK_ORDERS
@@ -91,7 +93,8 @@ def keep_technician_totals(
             exact_sum("completedamount").alias("revenue"),
         )
 
-    return keep_summary(warehouse, stream, _COUNTED_JOBS, TECHNICIAN_TOTALS, summarize, every)
+    keys = ["employeenumber", "service"]
+    return keep_summary(warehouse, stream, _COUNTED_JOBS, TECHNICIAN_TOTALS, keys, summarize, every)
 
 
 def pair_orders_with_materials(
@@ -100,7 +103,7 @@ def pair_orders_with_materials(
     """Append each pair of an order and one of its material lines once both have arrived.
 
     A pair belongs to the batch that brought its later half. Only the weeks within reach of that
-    batch are read to find it.
+    batch are read to find it, and only the rows of the batch's order numbers are joined.
     """
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
@@ -108,8 +111,9 @@ def pair_orders_with_materials(
         numbered = batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
         weeks = sides.append_batch(numbered, batch_id)
         near = [p for p in sides.periods() if any(abs(p - week) <= PAIRING_REACH for week in weeks)]
-        known, is_new = sides.read(near), F.col("batch_id") == batch_id
-        new, earlier = known.where(is_new), known.where(~is_new)
+        new, earlier = sides.last_batch(), sides.read(near).where(F.col("batch_id") != batch_id)
+        earlier = materialize(earlier.join(new.select("woheaderid"), "woheaderid", "left_semi"))
+        known = new.unionByName(earlier)
         pairs.append_batch(_pairs(new, known).union(_pairs(earlier, new)), batch_id)
         compact(sides)
         compact(pairs)
@@ -132,7 +136,7 @@ def _pairs(with_orders: DataFrame, with_lines: DataFrame) -> DataFrame:
         "woheaderid", f"{STAMP} AS material_week", *_LINE_VALUES
     )
     return (
-        orders.join(lines, "woheaderid")
+        salted_join(lines, orders, ["woheaderid"], ["material_week", *_LINE_VALUES])
         .where(F.abs(F.datediff("order_week", "material_week")) <= PAIRING_REACH.days)
         .select("woheaderid", "order_week", "material_week", *_ORDER_VALUES, *_LINE_VALUES)
     )
