@@ -12,7 +12,7 @@ from tests.support.compare import assert_same_rows, run_sql, values
 from tests.support.frames import land
 from yardbook.cli import build_parser, main
 from yardbook.plans.statements import sql_statements
-from yardbook.sinks.database import embedded_database, read_table
+from yardbook.sinks.database import append_rows, embedded_database, read_table
 from yardbook.sources.exports import Exports
 from yardbook.sources.polls import write_poll_files
 
@@ -47,6 +47,16 @@ def test_the_weekly_report_is_stored_and_published(spark, run, odd_dir, expected
     assert_same_rows(published, expected("weekly_technician_report"))
 
 
+def test_a_load_reads_its_mapping_from_a_database_and_ends_there(spark, run, odd_dir, tmp_path):
+    database, connection = embedded_database(spark), tmp_path / "connection.json"
+    connection.write_text(json.dumps({"url": database.url}))
+    events = Exports(spark, odd_dir).mapping().selectExpr("event", "'Snow' AS service_type")
+    append_rows(database, "event_service_mapping", events)
+    options = ["--all", "--mapping-from", connection, "--publish-to", connection]
+    assert run("load-weekly", "work_orders", "--exports", odd_dir, *options) == 0
+    assert "Snow" in values(read_table(spark, database, "work_orders"), "service")
+
+
 def test_queries_run_on_the_loaded_warehouse(spark, warehouse, run, odd_dir, expected, tmp_path):
     for feed in ("work_orders", "materials", "payroll_hours"):
         assert run("load-weekly", feed, "--exports", odd_dir, "--all") == 0

@@ -13,21 +13,21 @@ from collections.abc import Callable, Sequence
 from datetime import date
 from pathlib import Path
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from yardbook.errors import MissingExportError, YardbookError
-from yardbook.jobs import calls, monthly, upkeep, weekly, workbooks
+from yardbook.jobs import monthly, upkeep, weekly, workbooks
 from yardbook.periods import Span
 from yardbook.plans.catalog import all_queries
 from yardbook.reports.productivity import ReportRules
-from yardbook.session import build_session
-from yardbook.sinks.database import Database
+from yardbook.session import build_session, materialize
+from yardbook.sinks.database import Database, read_table
 from yardbook.sinks.table import Warehouse
 from yardbook.sources import feeds
-from yardbook.sources.exports import Exports
+from yardbook.sources.exports import MAPPING_COLUMNS, MAPPING_TABLE, Exports
 from yardbook.sources.landing import Landing
-from yardbook.sources.polls import read_poll_files, watch_poll_files
+from yardbook.sources.polls import watch_poll_files
 from yardbook.streaming import calls as call_streams
 from yardbook.streaming import work_orders as order_streams
 from yardbook.streaming.workbooks import load_monthly_workbooks
@@ -42,6 +42,7 @@ _CALL_STREAMS = {
     "queue-windows": call_streams.keep_queue_windows,
     "backlog-episodes": call_streams.keep_backlog_episodes,
 }
+_CONNECTION = "a JSON file with the JDBC url and properties of a database"
 _FOLDERS = {
     "warehouse": "folder of the stored tables",
     "exports": "folder of Parquet tables with the raw rows and the event mapping",
@@ -53,9 +54,10 @@ _FOLDERS = {
 
 def load_monthly(spark: SparkSession, args: Namespace) -> None:
     """Load one monthly report from its raw rows."""
-    feed = _REPORTS[args.report]
+    warehouse, feed = Warehouse(spark, args.warehouse), _REPORTS[args.report]
     exported = Exports(spark, args.exports).delivered(feed)
-    monthly.load_monthly_report(Warehouse(spark, args.warehouse), feed, exported, args.run_date)
+    monthly.load_monthly_report(warehouse, feed, exported, args.run_date)
+    _publish_if_asked(warehouse, args, feed.table)
 
 
 def load_weekly(spark: SparkSession, args: Namespace) -> None:
@@ -66,28 +68,31 @@ def load_weekly(spark: SparkSession, args: Namespace) -> None:
         weekly.load_payroll(warehouse, exports.delivered(feeds.PAYROLL), weeks)
     elif args.feed == feeds.MATERIALS.table:
         lines = exports.delivered(feeds.MATERIALS)
-        weekly.load_materials(warehouse, lines, exports.mapping(), weeks)
+        weekly.load_materials(warehouse, lines, _mapping(spark, args), weeks)
     else:
         orders = exports.delivered(feeds.WORK_ORDERS)
-        weekly.load_work_orders(warehouse, orders, exports.mapping(), weeks)
+        weekly.load_work_orders(warehouse, orders, _mapping(spark, args), weeks)
+    _publish_if_asked(warehouse, args, args.feed)
 
 
 def weekly_report(spark: SparkSession, args: Namespace) -> None:
     """Load the three weekly feeds, from raw rows or workbooks, and store the technician report."""
-    warehouse, exports = Warehouse(spark, args.warehouse), Exports(spark, args.exports)
+    warehouse, mapping = Warehouse(spark, args.warehouse), _mapping(spark, args)
     rules = ReportRules(week_hours_only=args.corrected, merge_renumbered=args.corrected)
     if args.landing:
-        landing = Landing(spark, args.landing)
-        workbooks.run_weekly(warehouse, landing, exports.mapping(), args.run_date, rules)
+        workbooks.run_weekly(warehouse, Landing(spark, args.landing), mapping, args.run_date, rules)
     else:
-        inputs = weekly.WeeklyInputs.from_exports(exports)
-        weekly.run_weekly(warehouse, inputs, args.run_date, rules)
+        exported = map(Exports(spark, args.exports).delivered, feeds.WEEKLY_FEEDS)
+        weekly.run_weekly(warehouse, weekly.WeeklyInputs(*exported, mapping), args.run_date, rules)
+    loaded = (feed.table for feed in feeds.WEEKLY_FEEDS)
+    _publish_if_asked(warehouse, args, *loaded, weekly.REPORT_TABLE.name)
 
 
 def monthly_workbooks(spark: SparkSession, args: Namespace) -> None:
     """Load all four monthly reports from workbooks."""
     warehouse = Warehouse(spark, args.warehouse)
     workbooks.run_monthly(warehouse, Landing(spark, args.landing), args.run_date)
+    _publish_if_asked(warehouse, args, *_REPORTS)
 
 
 def append_route_work(spark: SparkSession, args: Namespace) -> None:
@@ -104,13 +109,15 @@ def append_route_work(spark: SparkSession, args: Namespace) -> None:
 
 
 def call_snapshot(spark: SparkSession, args: Namespace) -> None:
-    """Refresh the call desks' snapshot once."""
-    calls.refresh_snapshot(Warehouse(spark, args.warehouse), read_poll_files(spark, args.polls))
+    """Refresh the call desks' snapshot from the files that landed since the last run."""
+    warehouse, polls = Warehouse(spark, args.warehouse), watch_poll_files(spark, args.polls)
+    call_streams.keep_snapshot(warehouse, polls, every=None).awaitTermination()
 
 
 def call_history(spark: SparkSession, args: Namespace) -> None:
-    """Add new polls to the history of agents."""
-    calls.record_history(Warehouse(spark, args.warehouse), read_poll_files(spark, args.polls))
+    """Add the polls in the files that landed since the last run to the history of agents."""
+    warehouse, polls = Warehouse(spark, args.warehouse), watch_poll_files(spark, args.polls)
+    call_streams.keep_history(warehouse, polls, every=None).awaitTermination()
 
 
 def update_ledgers(spark: SparkSession, args: Namespace) -> None:
@@ -120,13 +127,12 @@ def update_ledgers(spark: SparkSession, args: Namespace) -> None:
 
 def backfill_services(spark: SparkSession, args: Namespace) -> None:
     """Label the stored rows that have no service yet, after the mapping has changed."""
-    mapping = Exports(spark, args.exports).mapping()
-    upkeep.backfill_services(Warehouse(spark, args.warehouse), mapping)
+    upkeep.backfill_services(Warehouse(spark, args.warehouse), _mapping(spark, args))
 
 
 def publish(spark: SparkSession, args: Namespace) -> None:
     """Copy a stored table to a relational database."""
-    database = Database(**json.loads(args.connection.read_text()))
+    database = _database(args.connection)
     upkeep.publish_table(Warehouse(spark, args.warehouse), args.table, database, args.since)
 
 
@@ -206,6 +212,7 @@ def _add_loads(add: Callable[..., ArgumentParser]) -> None:
         "--corrected", action="store_true", help="count the week's hours only, once per name"
     )
     for options in (one_report, one_feed, report, add(monthly_workbooks, "warehouse", "landing")):
+        options.add_argument("--publish-to", type=Path, help=f"publish the changes; {_CONNECTION}")
         when = options.add_mutually_exclusive_group()
         when.add_argument(
             "--run-date", type=date.fromisoformat, default=date.today(), help="default: today"
@@ -213,6 +220,8 @@ def _add_loads(add: Callable[..., ArgumentParser]) -> None:
         when.add_argument(
             "--all", dest="run_date", action="store_const", const=None, help="load every period"
         )
+    for options in (one_feed, report, add(backfill_services, "warehouse", "exports")):
+        options.add_argument("--mapping-from", type=Path, help=f"read the mapping; {_CONNECTION}")
     append = add(append_route_work, "warehouse")
     append.add_argument("run_dates", nargs="*", type=date.fromisoformat, default=[date.today()])
     source = append.add_mutually_exclusive_group(required=True)
@@ -226,12 +235,9 @@ def _add_upkeep(add: Callable[..., ArgumentParser]) -> None:
     ledgers, published = add(update_ledgers, "warehouse"), add(publish, "warehouse")
     for options in (ledgers, published):
         options.add_argument("--since", type=date.fromisoformat, help="default: all periods")
-    published.add_argument(
-        "--connection", type=Path, required=True, help="JSON file with a JDBC url and properties"
-    )
+    published.add_argument("--connection", type=Path, required=True, help=_CONNECTION)
     for options in (published, add(superseded, "warehouse")):
         options.add_argument("table", help="a table's name, such as technician_report")
-    add(backfill_services, "warehouse", "exports")
 
 
 def _add_streams(add: Callable[..., ArgumentParser]) -> None:
@@ -250,15 +256,31 @@ def _add_queries(parent: ArgumentParser) -> None:
         options = names.add_parser(name, help=about.splitlines()[0], description=about)
         options.add_argument("--data", required=True, help=_FOLDERS["data"])
         options.add_argument("--out", help="new folder for the whole result, as Parquet")
-        for option, default in _date_options(run).items():
+        for option in _date_options(run):
             flag = f"--{option.replace('_', '-')}"
-            options.add_argument(flag, type=date.fromisoformat, default=default, metavar="DATE")
+            options.add_argument(flag, type=date.fromisoformat, required=True, metavar="DATE")
 
 
-def _date_options(run: Callable) -> dict[str, date]:
-    """A query's date parameters, with their defaults."""
+def _date_options(run: Callable) -> list[str]:
+    """A query's date parameters. Their defaults suit only the sample, so they must be given."""
     parameters = inspect.signature(run).parameters.values()
-    return {each.name: each.default for each in parameters if isinstance(each.default, date)}
+    return [each.name for each in parameters if isinstance(each.default, date)]
+
+
+def _database(connection: Path) -> Database:
+    return Database(**json.loads(connection.read_text()))
+
+
+def _mapping(spark: SparkSession, args: Namespace) -> DataFrame:
+    if not args.mapping_from:
+        return Exports(spark, args.exports).mapping()
+    stored = read_table(spark, _database(args.mapping_from), MAPPING_TABLE)
+    return materialize(stored.select(*MAPPING_COLUMNS))
+
+
+def _publish_if_asked(warehouse: Warehouse, args: Namespace, *tables: str) -> None:
+    if args.publish_to:
+        upkeep.publish_changes(warehouse, tables, _database(args.publish_to))
 
 
 def _start_order_stream(
