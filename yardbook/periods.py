@@ -27,6 +27,26 @@ def report_week(run_date: date) -> date:
     return latest_sunday(run_date) - timedelta(weeks=1)
 
 
+@dataclass(frozen=True)
+class Schedule:
+    """When the loads run: weekly on an ISO weekday and monthly on a day, both at one hour."""
+
+    weekday: int = 3
+    day_of_month: int = 2
+    hour: int = 6
+
+    def weekly_run(self, week: str) -> Column:
+        """The time of the run that reports a week."""
+        return self._on(F.date_add(week, 7 + self.weekday))
+
+    def monthly_run(self, month: str) -> Column:
+        """The time of the run that loads a month."""
+        return self._on(F.date_add(F.add_months(month, 1), self.day_of_month - 1))
+
+    def _on(self, day: Column) -> Column:
+        return day.cast("timestamp_ntz") + F.make_dt_interval(hours=F.lit(self.hour))
+
+
 @dataclass(frozen=True)
 class Span:
     """The periods from ``first`` through ``last``. An end left out is open."""

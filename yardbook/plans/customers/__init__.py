@@ -6,6 +6,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from yardbook.cleaning.ledgers import INVOICES
 from yardbook.models import cancellation, segments
 from yardbook.plans.inputs import CLOSING_DATE, FIRST_SCORED_MONTH, Inputs
 from yardbook.reports import accounts, finance, programs
@@ -131,10 +132,12 @@ def account_billing_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Work that was not invoiced, and invoices without work, per account and month.
 
     One row wherever the two amounts differ. ``unbilled`` is the work less the invoices, and
-    ``issue`` is not_invoiced, no_work or amount_differs.
+    ``issue`` is not_invoiced, no_work or amount_differs; or no_export where the branch's invoice
+    export for the month is missing or was rejected, so that nothing can be concluded.
     """
     inputs = Inputs(spark, data_dir)
-    return finance.billing_gaps(inputs.current_orders(), inputs.invoice_ledger())
+    invoices = inputs.monthly(PAID_INVOICES)
+    return finance.billing_gaps(inputs.current_orders(), INVOICES.current(invoices), invoices)
 
 
 def invoice_collection_curve(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from yardbook.cleaning.workbooks import Workbooks
 from yardbook.jobs import monthly, weekly, workbooks
+from yardbook.periods import Schedule
 from yardbook.plans.inputs import Inputs, fresh_warehouse
 from yardbook.reports import deliveries, finance
 from yardbook.sources import routing
@@ -53,13 +54,15 @@ def weekly_file_route(spark: SparkSession, data_dir: str) -> DataFrame:
     return routing.weekly_folder_routes(Inputs(spark, data_dir).listing())
 
 
-def late_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def late_file_audit(
+    spark: SparkSession, data_dir: str, schedule: Schedule = Schedule()
+) -> DataFrame:
     """Files that landed too late for any scheduled run to load them.
 
-    One row per such file, with the period that was due when it arrived. It takes a catch-up run to
-    load them.
+    One row per file that came after the run for its period, by default at 06:00 on Wednesday or on
+    the 2nd. It takes a catch-up run to load them.
     """
-    return deliveries.late_files(Inputs(spark, data_dir).listing())
+    return deliveries.late_files(Inputs(spark, data_dir).listing(), schedule)
 
 
 def workbook_cell_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,7 +91,8 @@ def workbook_header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     heading added or dropped since the last readable month.
     """
     landing = Inputs(spark, data_dir).landing()
-    return deliveries.header_drift(landing.read_sheets(routing.monthly_files(landing.list_files())))
+    files = routing.monthly_files(landing.list_files())
+    return deliveries.header_drift(landing.read_sheets(files, last_row=1))
 
 
 def missing_export_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,8 +1,7 @@
 -- uses: landed_exports
 SELECT file_path, branch, feed, file_date, modified_at,
-       if(is_weekly, modified_at::DATE - (isodow(modified_at) + 7)::INTEGER,
-          (date_trunc('month', modified_at) - INTERVAL 1 MONTH)::DATE) AS period_then_due,
-       if(is_weekly, (period_then_due - file_date) // 7,
-          date_diff('month', file_date, period_then_due))::INTEGER AS periods_late
+       file_date + if(is_weekly, INTERVAL '10 days 6 hours', INTERVAL '1 month 1 day 6 hours')
+           AS scheduled_run,
+       (modified_at::DATE - scheduled_run::DATE)::INTEGER AS days_late
 FROM landed_exports
-WHERE period_then_due > file_date
+WHERE modified_at > scheduled_run

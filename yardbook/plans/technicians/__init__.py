@@ -96,13 +96,23 @@ def technician_week_productivity(spark: SparkSession, data_dir: str) -> DataFram
 def technician_service_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each week's paid hours shared among a technician's services, so that they can be added.
 
-    One row per week, employee number and service. Hours follow the number of jobs, and are null for
-    someone who is not on that week's payroll.
+    One row per week, employee number and service. Every payroll row is shared out once, by number
+    of jobs, also among namesakes. Hours are null for someone who is not on that week's payroll.
     """
     inputs = Inputs(spark, data_dir)
     return technicians.service_hours(inputs.labelled_orders(), inputs.payroll())
 
 
+def weekly_revenue_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each technician's reported weekly revenue is off, and why.
+
+    One row per week and employee number, from the revenue filed that week, less repeated and
+    corrected orders and work of other weeks, plus that week's work filed elsewhere.
+    """
+    inputs = Inputs(spark, data_dir)
+    return technicians.revenue_restatement(inputs.orders(), inputs.current_orders("employeenumber"))
+
+
 def technician_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten technicians with the most revenue per day, for each week and service.
 

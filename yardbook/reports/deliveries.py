@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from yardbook.cleaning.monthly import newest_files, non_null_counts, version_age
 from yardbook.cleaning.workbooks import text_cells
 from yardbook.functions.columns import union_all
-from yardbook.functions.dates import previous_month, report_week, starts_month, week_end
+from yardbook.functions.dates import starts_month, week_end
+from yardbook.periods import Schedule
 from yardbook.session import materialize
 from yardbook.sources.feeds import FILE, SHEET, STAMP, Feed
 from yardbook.sources.routing import SLOT, monthly_versions, weekly_files
@@ -155,18 +156,16 @@ def header_drift(grid: DataFrame) -> DataFrame:
     )
 
 
-def late_files(files: DataFrame) -> DataFrame:
-    """The exports that landed after the scheduled runs had moved on to a later period.
+def late_files(files: DataFrame, schedule: Schedule = Schedule()) -> DataFrame:
+    """The exports that landed after the ``scheduled_run`` for their period.
 
-    No regular run will load them: they need a catch-up run. ``periods_late`` counts the weeks or
-    months between a file's own period and the one that was due on the day it arrived.
+    No regular run will load them: they need a catch-up run. ``days_late`` counts calendar days.
     """
-    arrived, period, due = F.to_date("modified_at"), F.col("file_date"), F.col("period_then_due")
-    weekly = weekly_files(files).withColumn("period_then_due", report_week(arrived))
-    monthly = monthly_versions(files).withColumn("period_then_due", previous_month(arrived))
+    weekly = weekly_files(files).withColumn("scheduled_run", schedule.weekly_run("file_date"))
+    monthly = monthly_versions(files).withColumn("scheduled_run", schedule.monthly_run("file_date"))
+    days_late = F.datediff("modified_at", "scheduled_run").alias("days_late")
     return (
-        weekly.withColumn("periods_late", (F.datediff(due, period) / 7).cast("int"))
-        .union(monthly.withColumn("periods_late", F.months_between(due, period).cast("int")))
-        .where(due > period)
-        .select("file_path", *SLOT, "modified_at", "period_then_due", "periods_late")
+        weekly.union(monthly)
+        .where(F.col("modified_at") > F.col("scheduled_run"))
+        .select("file_path", *SLOT, "modified_at", "scheduled_run", days_late)
     )

@@ -59,15 +59,24 @@ def commission_reconciliation(employee_totals: DataFrame, current: DataFrame) ->
     )
 
 
-def billing_gaps(current: DataFrame, ledger: DataFrame) -> DataFrame:
-    """The accounts and months whose invoices do not add up to the work that was done for them."""
+def billing_gaps(current: DataFrame, ledger: DataFrame, loaded: DataFrame) -> DataFrame:
+    """The accounts and months whose invoices do not add up to the work that was done for them.
+
+    Where the ``loaded`` invoice rows have nothing of a branch's month, invoices may exist unseen.
+    Such gaps are marked ``no_export``.
+    """
+    exported = loaded.selectExpr("branch", f"{STAMP} AS month", "true AS exported").distinct()
     key = ["branch", "accountid", "month"]
     invoices = ledger.dropna(subset="invoicedate").withColumns(
         {"month": month_of("invoicedate"), "due": to_units("invoicedue")}
     )
     sides = [_field_work(current).select(*key, "field_amount"), invoices.select(*key, "due")]
     worked, invoiced = (F.zeroifnull(F.sum(name)) for name in ("field_amount", "due"))
-    issue = F.when(F.col("invoices") == 0, "not_invoiced").when(F.col("jobs") == 0, "no_work")
+    issue = (
+        F.when(F.col("jobs") == 0, "no_work")
+        .when(F.col("exported").isNull(), "no_export")
+        .when(F.col("invoices") == 0, "not_invoiced")
+    )
     return (
         union_all(sides)
         .where(F.col("accountid") != 0)
@@ -80,7 +89,9 @@ def billing_gaps(current: DataFrame, ledger: DataFrame) -> DataFrame:
             from_units(worked - invoiced).alias("unbilled"),
         )
         .where(F.col("unbilled") != 0)
+        .join(exported, ["branch", "month"], "left")
         .withColumn("issue", issue.otherwise("amount_differs"))
+        .select(*key, "jobs", "invoices", "field_amount", "invoiced_amount", "unbilled", "issue")
     )
 
 

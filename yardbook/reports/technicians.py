@@ -17,6 +17,7 @@ from yardbook.functions.names import PERSON, payroll_name, work_order_name
 from yardbook.functions.numbers import MONEY, exact_sum, from_units, ratio, to_units
 from yardbook.functions.text import fold, folded
 from yardbook.operators.joins import lookup_join
+from yardbook.session import materialize
 from yardbook.sources.feeds import STAMP
 
 _EMPLOYEE_WEEK = ["week", "employeenumber"]
@@ -35,24 +36,77 @@ def week_productivity(orders: DataFrame, payroll: DataFrame) -> DataFrame:
 
 
 def service_hours(orders: DataFrame, payroll: DataFrame) -> DataFrame:
-    """Each employee's paid hours of a week, shared among their services by number of jobs.
+    """Each week's paid hours, shared among employees and their services by number of jobs.
 
-    Unlike the hours in the weekly report these can be added up. Running totals are rounded rather
-    than single shares, so the shares come to exactly the hours paid.
+    Every payroll row is allotted once: to the jobs done under its name in its own branch or, if
+    there are none, in any branch. So unlike the hours in the weekly report these can be added up.
+    Running totals are rounded rather than single shares, so the shares come to the hours paid.
     """
-    employee_week = Window.partitionBy(*_EMPLOYEE_WEEK)
+    numbered, name = orders.dropna(subset="woheaderid"), ["week", *PERSON]
+    line = [*_EMPLOYEE_WEEK, "service"]
+    work = materialize(
+        _staffed(numbered)
+        .groupBy(*_EMPLOYEE_WEEK, folded("service"), "branch", *work_order_name())
+        .agg(F.count_distinct("woheaderid").alias("jobs"))
+    )
+    paid = payroll.groupBy(F.col(STAMP).alias("week"), *payroll_name(), "branch").agg(
+        F.sum(add_up(map(to_units, PAID_COLUMNS))).alias("hundredths")
+    )
+    elsewhere = paid.join(work, [*name, "branch"], "left_anti").groupBy(*name)
+    claims = (
+        work.join(paid, [*name, "branch"]).withColumn("pool", F.col("branch")),
+        work.join(elsewhere.agg(F.sum("hundredths").alias("hundredths")), name),
+    )
+    pool = Window.partitionBy(*name, "pool")
     share = "hundredths * so_far div all_jobs - hundredths * (so_far - jobs) div all_jobs"
+    hours = (
+        union_all(claims)
+        .withColumn("so_far", F.sum("jobs").over(pool.orderBy(*line, "branch")))
+        .withColumn("all_jobs", F.sum("jobs").over(pool))
+        .select(*line, F.expr(share).alias("hundredths"))
+    )
     return (
-        _weekly_work(orders.dropna(subset="woheaderid"), folded("service"))
-        .join(_weekly_pay(orders, payroll), _EMPLOYEE_WEEK, "left")
-        .withColumn("so_far", F.sum("jobs").over(employee_week.orderBy("service")))
-        .withColumn("all_jobs", F.sum("jobs").over(employee_week))
-        .withColumn("hours", from_units(F.expr(share)))
+        union_all([_weekly_work(numbered, folded("service")), hours])
+        .groupBy(*line)
+        .agg(
+            F.max("jobs").alias("jobs"),
+            F.max("revenue").alias("revenue"),
+            from_units(F.sum("hundredths")).alias("hours"),
+        )
         .withColumn("dollar_per_hour", ratio("revenue", "hours"))
-        .select(*_EMPLOYEE_WEEK, "service", "jobs", "revenue", "hours", "dollar_per_hour")
     )
 
 
+def revenue_restatement(orders: DataFrame, current: DataFrame) -> DataFrame:
+    """From each employee's revenue by week filed to that by week worked, with every order once.
+
+    The current orders stand, as does every row without an order number. What is filed but does
+    not stand is ``superseded``.
+    """
+    columns = ["employeenumber", STAMP, "completeddate", "completedamount"]
+    standing = current.select(columns).union(orders.where("woheaderid IS NULL").select(columns))
+    cents, filed = to_units("completedamount"), F.col(STAMP)
+    worked = F.coalesce(week_of("completeddate"), filed)
+    moved, nothing = F.when(worked != filed, cents), F.lit(None).cast("bigint")
+    both_weeks = F.stack(F.lit(2), filed, cents, moved, nothing, worked, nothing, nothing, moved)
+    entries = (
+        orders.select("employeenumber", filed.alias("week"), cents.alias("reported")),
+        standing.select("employeenumber", both_weeks.alias("week", "stands", "out", "in")),
+    )
+    reported, stands, out, into = (
+        F.zeroifnull(F.sum(c)) for c in ("reported", "stands", "out", "in")
+    )
+    amounts = {
+        "reported": reported,
+        "superseded": reported - stands,
+        "moved_out": out,
+        "moved_in": into,
+        "restated": stands - out + into,
+    }
+    weeks = union_all(entries).groupBy(*_EMPLOYEE_WEEK)
+    return weeks.agg(*(from_units(amount).alias(name) for name, amount in amounts.items()))
+
+
 def leaderboard(current: DataFrame, places: int = 10) -> DataFrame:
     """The technicians with the most revenue per day worked, for each week and service."""
     ranking = Window.partitionBy("week", "service").orderBy(

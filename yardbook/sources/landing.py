@@ -81,17 +81,18 @@ class Landing:
         listed = "file_path string, modified_at timestamp_ntz, size_bytes bigint"
         return materialize(branches.mapInArrow(walk, listed))
 
-    def read_sheets(self, files: DataFrame) -> DataFrame:
+    def read_sheets(self, files: DataFrame, last_row: float = math.inf) -> DataFrame:
         """Decode the first sheet of each listed file into a grid, keeping the listing's columns.
 
         Rows with a value get their ``row_no``, ``cells`` and ``kinds`` (a letter per cell). Every
-        file also gets a row 0, with the ``error`` that made it unreadable, if any.
+        file also gets a row 0, with the ``error`` that made it unreadable, if any. Rows after
+        ``last_row`` are checked for such errors but not returned.
         """
         total_bytes = files.agg(F.sum("size_bytes")).first()[0] or 0
         cores = self.spark.sparkContext.defaultParallelism
         tasks = max(cores, math.ceil(total_bytes / WORKBOOK_BYTES_PER_TASK))
         spread = files.drop("size_bytes").repartition(tasks, "file_path")
-        decode = partial(_decode, self._store, self._root)
+        decode = partial(_decode, self._store, self._root, last_row)
         decoded = "row_no int, cells array<string>, kinds string, error string"
         return spread.mapInArrow(decode, f"{spread.schema.toDDL()}, {decoded}")
 
@@ -121,13 +122,14 @@ def _walk(store: fs.FileSystem, root: str, batches: Batches) -> Batches:
             yield pa.record_batch([paths, times, sizes], _LISTING)
 
 
-def _decode(store: fs.FileSystem, root: str, batches: Batches) -> Batches:
+def _decode(store: fs.FileSystem, root: str, last_row: float, batches: Batches) -> Batches:
     for files in batches:
         schema = pa.schema([*files.schema, *_DECODED])
         rows = (
             (nth_file, *row)
             for nth_file, path in enumerate(files["file_path"].to_pylist())
             for row in _read_sheet(store, f"{root}/{path}")
+            if row[0] <= last_row
         )
         while some_rows := list(itertools.islice(rows, _ROWS_PER_BATCH)):
             owners, *decoded = map(list, zip(*some_rows))
