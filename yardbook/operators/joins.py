@@ -81,6 +81,7 @@ def _used_salts() -> Column:
 def _join_on_salts(
     salted: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str
 ) -> DataFrame:
-    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
-    copies = copies.where(F.bit_get("_salts", "_salt") == 1).drop("_salts")
+    salts = F.sequence(F.lit(0), F.lit(_SALTS - 1))
+    in_use = F.filter(salts, lambda salt: F.bit_get("_salts", salt) == 1)
+    copies = lookup.withColumn("_salt", F.explode_outer(in_use)).drop("_salts")
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
