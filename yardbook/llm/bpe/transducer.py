@@ -18,7 +18,7 @@ from yardbook.llm.batches import binary_array, flat_bytes, slices
 from yardbook.llm.bpe.merges import Merges
 
 ID_BYTES = 4
-MAX_TRANSITIONS = 1_000_000
+MAX_TRANSITIONS = 300_000
 
 # The input symbols are the 256 bytes and the end of a piece.
 _END, _SYMBOLS = 256, 257
