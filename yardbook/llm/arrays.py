@@ -12,7 +12,9 @@ HASH_BASE = 0x9E3779B97F4A7C15
 
 def offsets_of(lengths: Sequence[int] | np.ndarray) -> np.ndarray:
     """Where each sequence starts, followed by where the last one ends."""
-    return np.concatenate(([0], np.cumsum(lengths, dtype=np.int64)))
+    offsets = np.zeros(len(lengths) + 1, np.int64)
+    offsets[1:] = lengths
+    return np.cumsum(offsets, out=offsets)
 
 
 def owners_of(offsets: np.ndarray) -> np.ndarray:
@@ -44,10 +46,12 @@ def distinct_rows(columns: Sequence[np.ndarray]) -> tuple[list[np.ndarray], np.n
         if (int(key.max(initial=0)) + 1) * radix >= 2**63:
             key = np.unique(key, return_inverse=True)[1]
         key = key * radix + column
-    distinct, places = np.unique(key, return_inverse=True)
-    examples = np.empty(len(distinct), np.int64)
-    examples[places] = np.arange(len(key))
-    return [column[examples] for column in columns], places
+    order = np.argsort(key)
+    new = run_starts(key.take(order))
+    places = np.empty(len(key), np.int32 if len(key) < 2**31 else np.int64)
+    places[order] = np.cumsum(new, dtype=places.dtype) - 1
+    examples = np.compress(new, order)
+    return [column.take(examples) for column in columns], places
 
 
 def merge_spans(starts: np.ndarray, stops: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -10,22 +10,19 @@ from functools import cached_property
 
 import numpy as np
 
-from yardbook.llm.arrays import offsets_of
-
 _HEADER = np.dtype([("count", "<i8"), ("low_bits", "<i8"), ("buckets", "<i8")])
-_BITS = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little")
-_NTH_SET_BIT = np.argsort(1 - _BITS, axis=1, kind="stable").astype(np.uint8)
 
 
 def encode(values: np.ndarray) -> bytes:
     """About 2 + log2(largest / count) bits per value. Values lie between 0 and 2**56."""
+    values = values.astype("<i8")
     count, largest = len(values), int(values.max(initial=0))
     low_bits = max((largest // max(count, 1)).bit_length() - 1, 0)
     # Two spare buckets let a search beyond the largest value find an empty one and its end.
     buckets = (largest >> low_bits) + 3
     high = np.zeros(count + buckets, bool)
     high[(values >> low_bits) + np.arange(1, count + 1)] = True
-    value_bytes = values.astype("<u8").view(np.uint8).reshape(count, 8)
+    value_bytes = values.view(np.uint8).reshape(count, 8)
     low = np.unpackbits(value_bytes, axis=1, count=low_bits, bitorder="little")
     header = np.array((count, low_bits, buckets), _HEADER)
     packed = (np.packbits(bits, bitorder="little").tobytes() for bits in (high, low))
@@ -33,55 +30,50 @@ def encode(values: np.ndarray) -> bytes:
 
 
 class EliasFano:
-    """A view of an encoded sequence, for instance in a memory-mapped file."""
+    """A view of an encoded sequence, for instance in a memory-mapped file.
+
+    Only the places of the high bits are worked out, on first use. The low bits, which are most of
+    the data, are read where they lie.
+    """
 
     def __init__(self, buffer):
         self.count, self._low_bits, self._buckets = np.frombuffer(buffer, _HEADER, 1)[0].tolist()
         content = np.frombuffer(buffer, np.uint8, offset=_HEADER.itemsize)
         self._high, low = np.split(content, [(self.count + self._buckets + 7) // 8])
-        self._low_words = np.ndarray(len(low) - 7, "<i8", low, strides=(1,))
+        self._low_words = np.ndarray(len(low) - 7, "V8", low, strides=(1,))
 
     def __getitem__(self, positions: np.ndarray) -> np.ndarray:
-        buckets = self._ones.select(positions) - positions - 1
-        return buckets << self._low_bits | self._low(positions)
+        return self._bucket_of.take(positions) << self._low_bits | self._low(positions)
 
     def successor(self, targets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The position of the first value at or above each target, and whether it equals it."""
         buckets = np.minimum(targets >> self._low_bits, self._buckets - 2)
         wanted = targets & (1 << self._low_bits) - 1
-        first = self._zeros.select(buckets) - buckets
-        stop = self._zeros.select(buckets + 1) - buckets - 1
-
-        searching = np.flatnonzero(stop > first)
-        lower, upper, goal = first[searching], stop[searching], wanted[searching]
-        while len(searching):
-            middle = (lower + upper) >> 1
-            below = self._low(middle) < goal
-            lower, upper = np.where(below, middle + 1, lower), np.where(below, upper, middle)
-            first[searching] = lower
-            still = np.flatnonzero(lower < upper)
-            searching, lower, upper, goal = (a[still] for a in (searching, lower, upper, goal))
+        first, stop = self._bucket_starts.take(buckets), self._bucket_starts[1:].take(buckets)
+        sizes = stop - first
+        for power in reversed(range(int(sizes.max(initial=0)).bit_length())):
+            at = np.flatnonzero(sizes >= 1 << power)
+            skipped = (self._low(first.take(at) + (1 << power) - 1) < wanted.take(at)) << power
+            first[at] += skipped
+            sizes[at] -= skipped
         return first, (first < stop) & (self._low(first) == wanted)
 
-    def _low(self, positions: np.ndarray) -> np.ndarray:
+    def _low(self, positions: np.ndarray) -> np.ndarray | int:
+        if not self._low_bits:
+            return 0
         bits = positions * self._low_bits
-        return self._low_words[bits >> 3] >> (bits & 7) & (1 << self._low_bits) - 1
+        return self._low_words[bits >> 3].view("<i8") >> (bits & 7) & (1 << self._low_bits) - 1
 
     @cached_property
-    def _ones(self) -> _SetBits:
-        return _SetBits(self._high)
+    def _bucket_of(self) -> np.ndarray:
+        return _others_before(self._high) - 1
 
     @cached_property
-    def _zeros(self) -> _SetBits:
-        return _SetBits(~self._high)
-
+    def _bucket_starts(self) -> np.ndarray:
+        return _others_before(~self._high)
 
-class _SetBits:
-    def __init__(self, bits: np.ndarray):
-        self._bits = bits
-        self._before = offsets_of(np.bitwise_count(bits))
 
-    def select(self, ranks: np.ndarray) -> np.ndarray:
-        """The position of the set bit of each rank, counted from zero."""
-        at = np.searchsorted(self._before, ranks, "right") - 1
-        return at * 8 + _NTH_SET_BIT[self._bits[at], ranks - self._before[at]]
+def _others_before(bits: np.ndarray) -> np.ndarray:
+    """For each set bit, the number of unset bits before it."""
+    places = np.flatnonzero(np.unpackbits(bits, bitorder="little").view(bool))
+    return places - np.arange(len(places))

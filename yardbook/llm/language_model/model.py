@@ -20,10 +20,11 @@ from pyspark.sql import functions as F
 from yardbook.folders import Folder
 from yardbook.llm.arrays import distinct_rows, ranges, run_starts
 from yardbook.llm.batches import Batches, Columns, binary_array, flat_bytes, map_batches, sliced_by
-from yardbook.llm.language_model import shards, tokens
+from yardbook.llm.language_model import shards
 from yardbook.llm.language_model.packing import pack_grams, unpack_grams
-from yardbook.llm.language_model.tokens import Block, each_row
+from yardbook.llm.language_model.tokens import Block, each_row, tokenize
 from yardbook.llm.language_model.trie import PROBABILITY_OF_CODE, Trie
+from yardbook.llm.language_model.vocabulary import count_vocabulary, number_words
 from yardbook.llm.steps import store
 from yardbook.session import scratch_path, scratch_scope
 
@@ -82,10 +83,10 @@ class LanguageModel:
         """
         result = scratch_path(self.spark, "scores")
         with scratch_scope(self.spark):
-            blocks = tokens.tokenize(
+            blocks = tokenize(
                 documents, F.lit(False), id_column, text_column, Training.block_bytes
             )
-            numbered = store(tokens.number_words(blocks, self._table("vocabulary")))
+            numbered = store(number_words(blocks, self._table("vocabulary")))
             return store(self.score_blocks(numbered, id_column).drop("trained_on"), result)
 
     def score_blocks(self, blocks: DataFrame, id_column: str) -> DataFrame:
@@ -158,9 +159,9 @@ def _train(
     spark, order = documents.sparkSession, settings.order
     numbered = scratch_path(spark, "blocks")
     with scratch_scope(spark):
-        blocks = tokens.tokenize(documents, training, id_column, text_column, settings.block_bytes)
-        vocabulary = store(tokens.count_vocabulary(blocks), f"{folder}/vocabulary")
-        blocks = store(tokens.number_words(blocks, vocabulary), numbered)
+        blocks = tokenize(documents, training, id_column, text_column, settings.block_bytes)
+        vocabulary = store(count_vocabulary(blocks), f"{folder}/vocabulary")
+        blocks = store(number_words(blocks, vocabulary), numbered)
     summary = Summary(order, *vocabulary.agg(F.zeroifnull(F.sum("count")), F.count("*")).first())
     with scratch_scope(spark):
         chosen = shards.choose_bounds(blocks, order, summary.train_tokens, settings.shard_tokens)
@@ -205,17 +206,18 @@ def _score(summary: Summary, batches: Batches) -> Iterator[Columns]:
     """Interpolate from single words up to the longest context that each token has."""
     for row in each_row(batches):
         block = Block(row)
-        counts = block.word_counts[block.tokens]
-        by_word = summary.word_probabilities(counts)
-        by_context = by_word.copy()
+        counts = block.word_counts.take(block.tokens)
+        by_context = by_word = summary.word_probabilities(counts)
         if summary.train_tokens:
             _, places = block.grams(summary.order)
             codes = flat_bytes(row["codes"].flatten())[0].reshape(-1, summary.order - 1, 2)
-            words_before = ranges(0, block.lengths)
+            codes, words_before = codes.take(places, axis=0), ranges(0, block.lengths)
             for extra in range(summary.order - 1):
-                at = np.flatnonzero(words_before >= extra)
-                backoff, share = PROBABILITY_OF_CODE[codes[places[at - extra], extra]].T
-                by_context[at] = np.minimum(share + backoff * by_context[at], 1)
+                backoff, share = (
+                    PROBABILITY_OF_CODE.take(np.roll(own, extra)) for own in codes[:, extra].T
+                )
+                longer = np.minimum(share + backoff * by_context, 1)
+                by_context = np.where(words_before >= extra, longer, by_context)
         known, base, score = (
             np.add.reduceat(values, block.offsets[:-1])
             for values in (np.sign(counts), np.log10(by_word), np.log10(by_context))

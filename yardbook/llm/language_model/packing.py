@@ -1,4 +1,4 @@
-"""Compact bytes for the integers and sorted n-grams that travel between tasks."""
+"""Compact bytes for the integers, words and sorted n-grams that travel between tasks."""
 
 from __future__ import annotations
 
@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from yardbook.llm.arrays import offsets_of
 from yardbook.llm.batches import binary_array, flat_bytes
@@ -33,15 +34,25 @@ def pack(values: np.ndarray, offsets: np.ndarray | None = None) -> pa.Array:
 def unpack(packed: Binary) -> tuple[np.ndarray, np.ndarray]:
     """The integers of all binary values, and the offsets of each value's among them."""
     data, offsets = flat_bytes(packed)
-    lasts = np.flatnonzero(data < 128)
-    values = data[lasts].astype(np.int64)
-    longer, places = np.arange(len(lasts)), lasts
-    while len(longer):
-        groups = data[places - 1]
-        continued = np.flatnonzero(groups > 127)
-        longer, places = longer[continued], places[continued] - 1
-        values[longer] = values[longer] << 7 | groups[continued] & 127
-    return values, np.searchsorted(lasts, offsets)
+    starts = np.flatnonzero(np.append(True, data < 128))
+    sizes = np.diff(starts).astype(np.uint8)
+    longest = int(sizes.max(initial=0))
+    values = np.zeros(len(sizes), np.int32 if longest <= 4 else np.int64)
+    padded = np.append(data & 127, np.zeros(longest, np.uint8))
+    for group in reversed(range(longest)):
+        values <<= 7
+        values |= padded[group:].take(starts[:-1]) * (sizes > group)
+    return values, np.searchsorted(starts, offsets)
+
+
+def pack_words(words: pa.Array, offsets: Sequence[int]) -> pa.Array:
+    """Words, which hold no spaces, as one binary value per non-empty run."""
+    return pc.binary_join(pa.ListArray.from_arrays(offsets, words.cast(pa.binary())), b" ")
+
+
+def unpack_words(packed: Binary) -> tuple[pa.Array, np.ndarray]:
+    runs = pc.split_pattern(binary_array(*flat_bytes(packed)).cast(pa.binary()), b" ")
+    return runs.flatten(), runs.offsets.to_numpy()
 
 
 def pack_grams(grams: Sequence[np.ndarray], offsets: np.ndarray | None = None) -> list[pa.Array]:
@@ -65,6 +76,12 @@ def unpack_grams(packed: Sequence[Binary]) -> tuple[list[np.ndarray], np.ndarray
             fresh = np.zeros(len(stored), bool)
             fresh[offsets[:-1]] = True
         sums = np.cumsum(stored)
-        grams.append(sums - np.maximum.accumulate((sums - stored) * fresh))
+        sums -= np.maximum.accumulate((sums - stored) * fresh)
+        grams.append(narrowed(sums))
         fresh |= stored != 0
     return grams, offsets
+
+
+def narrowed(values: np.ndarray) -> np.ndarray:
+    """The same integers in 32 bits if they fit with room to spare; those gather twice as fast."""
+    return values.astype(np.int32) if values.max(initial=0) < 2**30 else values

@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 
 from yardbook.folders import Folder
 from yardbook.llm.arrays import distinct_rows
-from yardbook.llm.batches import Batches, Columns, arrow_schema, as_batch, map_batches
-from yardbook.llm.language_model.packing import pack, pack_grams, unpack, unpack_grams
+from yardbook.llm.batches import Batches, Columns, map_batches, map_groups
+from yardbook.llm.language_model.packing import narrowed, pack, pack_grams, unpack, unpack_grams
 from yardbook.llm.language_model.tokens import Block, each_row
 from yardbook.llm.language_model.trie import edge_contexts, write_trie
 from yardbook.llm.steps import store
@@ -71,13 +71,10 @@ def build_tries(
     Every task attempt writes under a new name, so only files of successful attempts are named.
     """
     schema = f"{packet_schema(order)}, counts binary"
-    target = arrow_schema(f"{schema}, edges {_EDGES}")
-
-    def merge(packets: pa.Table) -> pa.Table:
-        return pa.Table.from_batches([as_batch(_merge(packets, bounds.value), target)])
-
     packets = map_batches(blocks, schema, partial(_count, order, bounds))
-    counted = store(packets.groupBy("shard").applyInArrow(merge, f"{schema}, edges {_EDGES}"))
+    counted = store(
+        map_groups("shard", f"{schema}, edges {_EDGES}", partial(_merge, bounds), packets)
+    )
     context = Window.partitionBy("context")
     shared = (
         counted.select("shard", F.inline("edges"))
@@ -106,15 +103,15 @@ def _count(order: int, bounds: Broadcast[np.ndarray], batches: Batches) -> Itera
             yield shards, *pack_grams(grams, offsets), pack(np.bincount(places), offsets)
 
 
-def _merge(packets: pa.Table, bounds: np.ndarray) -> Columns:
+def _merge(bounds: Broadcast[np.ndarray], packets: pa.Table) -> Columns:
     """Add up a shard's counts.
 
     The next shard's first n-gram joins with a count of zero: a query that falls between the two
     shards may share its context.
     """
     shard = packets["shard"][0].as_py()
-    grams, _ = unpack_grams([packets[name] for name in word_columns(bounds.shape[1])])
-    following = bounds[shard : shard + 1]
+    grams, _ = unpack_grams([packets[name] for name in word_columns(bounds.value.shape[1])])
+    following = narrowed(bounds.value[shard : shard + 1])
     grams, places = distinct_rows([np.append(*parts) for parts in zip(grams, following.T)])
     seen, _ = unpack(packets["counts"])
     counts = np.bincount(places[: len(seen)], seen, len(grams[0])).astype(np.int64)

@@ -1,8 +1,4 @@
-"""Documents as blocks of word numbers, so that Spark moves a row per block and not per token.
-
-A block numbers its own distinct words. Only those meet the vocabulary, in a shuffle join, so the
-vocabulary never has to fit on one machine.
-"""
+"""Documents as blocks of word numbers, so that Spark moves a row per block and not per token."""
 
 from __future__ import annotations
 
@@ -15,27 +11,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from yardbook.llm.arrays import distinct_rows, offsets_of
-from yardbook.llm.batches import (
-    Batches,
-    Columns,
-    arrow_schema,
-    as_batch,
-    map_batches,
-    sliced_by,
-    text_bytes,
-)
-from yardbook.llm.language_model.packing import pack, unpack
+from yardbook.llm.batches import Batches, Columns, map_batches, sliced_by, text_bytes
+from yardbook.llm.language_model.packing import narrowed, pack, pack_words, unpack
 from yardbook.llm.steps import store
 from yardbook.llm.words import SPACED_LOWER, Words
-from yardbook.operators.ordering import with_running_totals
 
 # No word is empty, so the empty string can stand before a text and for its end.
 BOUNDARY = b""
 # The id of an unknown word, and of the places in an n-gram that lie beyond the end.
 NO_WORD = 0
 
-_CARRIED = ["block", "ids", "training", "lengths"]
-
 
 def tokenize(
     documents: DataFrame, training: Column, id_column: str, text_column: str, block_bytes: int
@@ -48,41 +33,12 @@ def tokenize(
     )
     schema = (
         f"ids array<{texts.schema['id'].dataType.simpleString()}>, training array<boolean>, "
-        "lengths array<bigint>, tokens binary, words array<binary>, train_counts array<bigint>"
+        "lengths array<bigint>, tokens binary, n_words bigint, words binary, train_counts binary"
     )
     blocks = map_batches(texts, schema, partial(_tokenize, block_bytes))
     return store(blocks.withColumn("block", F.monotonically_increasing_id()))
 
 
-def count_vocabulary(blocks: DataFrame) -> DataFrame:
-    """Each training ``word``, its ``count``, and its ``word_id``: its rank, counted from one."""
-    counts = store(
-        blocks.select(F.inline(F.arrays_zip("words", "train_counts")).alias("word", "count"))
-        .where(F.col("count") > 0)
-        .groupBy("word")
-        .agg(F.sum("count").alias("count"))
-    )
-    return with_running_totals(counts, [F.desc("count"), "word"], {"word_id": F.lit(1)})
-
-
-def number_words(blocks: DataFrame, vocabulary: DataFrame) -> DataFrame:
-    """Replace each block's words by their ids and counts, ready for :class:`Block`."""
-    known = (
-        blocks.select("block", F.posexplode("words").alias("position", "word"))
-        .join(vocabulary.hint("shuffle_hash"), "word")
-        .select(F.col("block").alias("in_block"), "position", "word_id", "count")
-    )
-    carried = blocks.select(*_CARRIED).schema.toDDL().replace(" NOT NULL", "")
-    schema = f"{carried}, tokens binary, word_ids binary, word_counts binary"
-    target = arrow_schema(schema)
-
-    def renumber(block: pa.Table, found: pa.Table) -> pa.Table:
-        return pa.Table.from_batches([as_batch(_renumber(block, found), target)])
-
-    by_block = blocks.select(*_CARRIED, "tokens").groupBy("block")
-    return by_block.cogroup(known.groupBy("in_block")).applyInArrow(renumber, schema)
-
-
 class Block:
     """One numbered block. Its tokens are places in ``word_ids``, which rise from ``NO_WORD``."""
 
@@ -92,8 +48,8 @@ class Block:
         self.training = row["training"].flatten().to_numpy(zero_copy_only=False)
         self.lengths = row["lengths"].flatten().to_numpy()
         self.offsets = offsets_of(self.lengths)
-        self.tokens = unpack(row["tokens"])[0].astype(np.int32)
-        self.word_ids = np.cumsum(unpack(row["word_ids"])[0])
+        self.tokens = unpack(row["tokens"])[0]
+        self.word_ids = narrowed(np.cumsum(unpack(row["word_ids"])[0]))
         self.word_counts = unpack(row["word_counts"])[0]
 
     @property
@@ -117,7 +73,7 @@ class Block:
                 goes_on &= ~np.roll(is_end, 1 - ahead)
             columns.append(np.roll(self.tokens, -ahead) * goes_on)
         distinct, places = distinct_rows([column[at] for column in columns])
-        return [self.word_ids[column] for column in distinct], places
+        return [self.word_ids.take(column) for column in distinct], places
 
 
 def each_row(batches: Batches) -> Batches:
@@ -134,19 +90,11 @@ def _tokenize(block_bytes: int, batches: Batches) -> Iterator[Columns]:
         yield (
             *map(_one_list, (batch["id"], batch["training"], lengths)),
             pack(tokens),
-            *map(_one_list, (distinct, train_counts)),
+            [len(distinct)],
+            pack_words(distinct, [0, len(distinct)]),
+            pack(train_counts),
         )
 
 
-def _renumber(block: pa.Table, found: pa.Table) -> Columns:
-    tokens, _ = unpack(block["tokens"])
-    found = found.sort_by("word_id")
-    places = np.full(tokens.max() + 1, NO_WORD)
-    places[found["position"].to_numpy()] = np.arange(1, len(found) + 1)
-    word_ids, counts = (np.append(0, found[name].to_numpy()) for name in ("word_id", "count"))
-    packed = map(pack, (places[tokens], np.diff(word_ids, prepend=0), counts))
-    return *(block[name].combine_chunks() for name in _CARRIED), *packed
-
-
 def _one_list(values: pa.Array | np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays([0, len(values)], values)

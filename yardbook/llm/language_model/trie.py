@@ -80,7 +80,7 @@ def write_trie(
         levels[-1]["pointers"] = elias_fano.encode(pointers)
         levels[-1]["backoffs"] = quantise(diversity * kinds / mass).tobytes()
 
-        words = grams[k][nodes[k]] + 1
+        words = grams[k].take(nodes[k]).astype(np.int64) + 1
         words += np.repeat(offsets_of(words[pointers[1:] - 1])[:-1], children)
         shares = np.maximum(seen, 1) / np.repeat(mass, children)
         levels.append({"words": elias_fano.encode(words), "shares": quantise(shares).tobytes()})
@@ -117,19 +117,18 @@ class Trie:
         An unseen context leaves everything to the shorter one. Sorted n-grams share their walk.
         """
         codes = np.empty((len(grams[0]), len(grams) - 1, 2), np.uint8)
-        codes[:] = CERTAIN, IMPOSSIBLE
-        alive, nodes = np.arange(len(codes)), np.zeros(len(codes), np.int64)
+        new, walks = np.zeros(len(codes), bool), np.zeros(len(codes), np.int64)
+        nodes, found = np.zeros(1, np.int64), np.ones(1, bool)
         for k, level in enumerate(self._levels):
-            words = grams[k][alive]
-            new = run_starts(nodes, words)
-            children, found = self._children(k, nodes[new], words[new])
-            step = np.cumsum(new) - 1
-            alive, step = alive[found[step]], step[found[step]]
-            nodes = children[step]
+            new |= run_starts(grams[k])
+            parents = np.compress(new, walks)
+            nodes, equal = self._children(k, nodes.take(parents), np.compress(new, grams[k]))
+            found = found.take(parents) & equal
+            nodes, walks = nodes * found, np.cumsum(new) - 1
             if level.shares is not None:
-                codes[alive, k - 1, 1] = level.shares[nodes]
+                codes[:, k - 1, 1] = np.where(found, level.shares[nodes], IMPOSSIBLE).take(walks)
             if level.backoffs is not None:
-                codes[alive, k, 0] = level.backoffs[nodes]
+                codes[:, k, 0] = np.where(found, level.backoffs[nodes], CERTAIN).take(walks)
         return codes
 
     def _children(
@@ -140,7 +139,8 @@ class Trie:
         if k == 0:
             return sequence.successor(words + 1)
         pointers, new = self._levels[k - 1].pointers, run_starts(parents)
-        first, stop = pointers[parents[new]], pointers[parents[new] + 1]
+        parents = np.compress(new, parents)
+        first, stop = pointers[parents], pointers[parents + 1]
         base = sequence[np.maximum(first - 1, 0)] * (first > 0)
         own = np.cumsum(new) - 1
         positions, equal = sequence.successor(base[own] + words + 1)
