@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,28 +27,32 @@ def cluster_by_shared_links(memberships: DataFrame, max_sharers: int | None = No
         .where(sharers.between(2, max_sharers) if max_sharers else sharers >= 2)
     )
     edges = lookup_join(linked, anchors, "link").where(F.col("member") > F.col("lower"))
-    stars = _flatten_to_stars(edges.select("member", "lower"))
+    stars = flatten_to_stars(edges.select("member", "lower"), lambda rows: rows.distinct())
     alone = memberships.select("member", F.col("member").alias("lower"))
     return stars.unionByName(alone).groupBy("member").agg(F.min("lower").alias("cluster"))
 
 
-def _flatten_to_stars(edges: DataFrame) -> DataFrame:
+def flatten_to_stars(edges: DataFrame, thin: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Move edges (``member`` > ``lower``) until each one ends at the least node of its component.
 
     A node's parent is its least neighbour. In one pass the edge to a parent jumps to the
     grandparent and every other edge moves to the parents of its ends. This is the connect,
     shortcut and alter scheme of Liu and Tarjan (2019): a chain halves in every pass.
+
+    ``thin`` reduces the edges before each pass and keeps their components. Repeats that it leaves
+    may remain in the result.
     """
     member, lower, parent = F.col("member"), F.col("lower"), F.col("parent")
     source = F.when(lower == parent, member).otherwise(parent)
     target = F.coalesce("next_lower", "lower")
     while True:
-        parents = edges.groupBy("member").agg(F.min("lower").alias("parent"))
-        ends = lookup_join(edges, parents, "member")
-        ends = materialize(lookup_join(ends, parents.toDF("lower", "next_lower"), "lower", "left"))
+        edges = thin(edges)
+        # Stored, so that both joins can split a hot node without rebalancing the parents first.
+        parents = materialize(edges.groupBy("member").agg(F.min("lower").alias("parent")))
+        ends = edges.join(parents, "member")
+        ends = materialize(ends.join(parents.toDF("lower", "next_lower"), "lower", "left"))
         if ends.where((source != member) | (target != lower)).isEmpty():
             return ends.select("member", "lower")
-        moved = ends.where(source != target).select(
+        edges = ends.where(source != target).select(
             F.greatest(source, target).alias("member"), F.least(source, target).alias("lower")
         )
-        edges = moved.distinct()
