@@ -74,7 +74,8 @@ def clean_rows(rows: DataFrame, feed: Feed) -> DataFrame:
         for name, data_type in rows.dtypes
         if name in feed.measures or data_type in _FLOATING
     }
-    filled = rows.withColumns(numbers).fillna(0).fillna(MISSING_TEXT)
+    fill = None if feed.fills_absent_columns else list(feed.columns)
+    filled = rows.withColumns(numbers).fillna(0, fill).fillna(MISSING_TEXT, fill)
     return filled.withColumnRenamed("file_date", STAMP)
 
 

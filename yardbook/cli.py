@@ -17,15 +17,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from yardbook.errors import MissingExportError, YardbookError
-from yardbook.jobs import monthly, upkeep, weekly, workbooks
+from yardbook.jobs import erasure, monthly, publishing, upkeep, weekly, workbooks
 from yardbook.periods import Span
 from yardbook.plans.catalog import all_queries
 from yardbook.reports.productivity import ReportRules
-from yardbook.session import build_session, materialize
-from yardbook.sinks.database import Database, read_table
+from yardbook.session import build_session
+from yardbook.sinks.database import Database
 from yardbook.sinks.table import Warehouse
 from yardbook.sources import feeds
-from yardbook.sources.exports import MAPPING_COLUMNS, MAPPING_TABLE, Exports
+from yardbook.sources.exports import Exports
 from yardbook.sources.landing import Landing
 from yardbook.sources.polls import watch_poll_files
 from yardbook.streaming import calls as call_streams
@@ -84,14 +84,14 @@ def weekly_report(spark: SparkSession, args: Namespace) -> None:
     else:
         exported = map(Exports(spark, args.exports).delivered, feeds.WEEKLY_FEEDS)
         weekly.run_weekly(warehouse, weekly.WeeklyInputs(*exported, mapping), args.run_date, rules)
-    loaded = (feed.table for feed in feeds.WEEKLY_FEEDS)
-    _publish_if_asked(warehouse, args, *loaded, weekly.REPORT_TABLE.name)
+    _publish_if_asked(warehouse, args, *publishing.WEEKLY_TABLES)
 
 
 def monthly_workbooks(spark: SparkSession, args: Namespace) -> None:
     """Load all four monthly reports from workbooks."""
     warehouse = Warehouse(spark, args.warehouse)
-    workbooks.run_monthly(warehouse, Landing(spark, args.landing), args.run_date)
+    reports = feeds.UNDECLARED_MONTHLY_FEEDS if args.infer_types else feeds.MONTHLY_FEEDS
+    workbooks.run_monthly(warehouse, Landing(spark, args.landing), args.run_date, reports)
     _publish_if_asked(warehouse, args, *_REPORTS)
 
 
@@ -112,6 +112,8 @@ def call_snapshot(spark: SparkSession, args: Namespace) -> None:
     """Refresh the call desks' snapshot from the files that landed since the last run."""
     warehouse, polls = Warehouse(spark, args.warehouse), watch_poll_files(spark, args.polls)
     call_streams.keep_snapshot(warehouse, polls, every=None).awaitTermination()
+    if args.publish_to:
+        publishing.publish_snapshot(warehouse, _database(args.publish_to))
 
 
 def call_history(spark: SparkSession, args: Namespace) -> None:
@@ -130,6 +132,14 @@ def backfill_services(spark: SparkSession, args: Namespace) -> None:
     upkeep.backfill_services(Warehouse(spark, args.warehouse), _mapping(spark, args))
 
 
+def erase_former_customers(spark: SparkSession, args: Namespace) -> None:
+    """Blank former customers' personal details, and print the old folders that must be expired."""
+    warehouse = Warehouse(spark, args.warehouse)
+    growth = warehouse.open(feeds.CUSTOMER_GROWTH.table).read()
+    for folder in erasure.erase_former_customers(warehouse, growth, args.run_date, args.after_days):
+        print(folder)
+
+
 def publish(spark: SparkSession, args: Namespace) -> None:
     """Copy a stored table to a relational database."""
     database = _database(args.connection)
@@ -211,7 +221,11 @@ def _add_loads(add: Callable[..., ArgumentParser]) -> None:
     report.add_argument(
         "--corrected", action="store_true", help="count the week's hours only, once per name"
     )
-    for options in (one_report, one_feed, report, add(monthly_workbooks, "warehouse", "landing")):
+    all_reports = add(monthly_workbooks, "warehouse", "landing")
+    all_reports.add_argument(
+        "--infer-types", action="store_true", help="type all columns but measures by their cells"
+    )
+    for options in (one_report, one_feed, report, all_reports):
         options.add_argument("--publish-to", type=Path, help=f"publish the changes; {_CONNECTION}")
         when = options.add_mutually_exclusive_group()
         when.add_argument(
@@ -227,7 +241,8 @@ def _add_loads(add: Callable[..., ArgumentParser]) -> None:
     source = append.add_mutually_exclusive_group(required=True)
     for folder in ("exports", "landing"):
         source.add_argument(f"--{folder}", help=_FOLDERS[folder])
-    add(call_snapshot, "warehouse", "polls")
+    snapshot = add(call_snapshot, "warehouse", "polls")
+    snapshot.add_argument("--publish-to", type=Path, help=f"replace its table; {_CONNECTION}")
     add(call_history, "warehouse", "polls")
 
 
@@ -238,6 +253,13 @@ def _add_upkeep(add: Callable[..., ArgumentParser]) -> None:
     published.add_argument("--connection", type=Path, required=True, help=_CONNECTION)
     for options in (published, add(superseded, "warehouse")):
         options.add_argument("table", help="a table's name, such as technician_report")
+    erase = add(erase_former_customers, "warehouse")
+    erase.add_argument(
+        "--run-date", type=date.fromisoformat, default=date.today(), help="default: today"
+    )
+    erase.add_argument(
+        "--after-days", type=int, default=erasure.RETENTION_DAYS, help="the retention period"
+    )
 
 
 def _add_streams(add: Callable[..., ArgumentParser]) -> None:
@@ -274,8 +296,7 @@ def _database(connection: Path) -> Database:
 def _mapping(spark: SparkSession, args: Namespace) -> DataFrame:
     if not args.mapping_from:
         return Exports(spark, args.exports).mapping()
-    stored = read_table(spark, _database(args.mapping_from), MAPPING_TABLE)
-    return materialize(stored.select(*MAPPING_COLUMNS))
+    return publishing.read_mapping(spark, _database(args.mapping_from))
 
 
 def _publish_if_asked(warehouse: Warehouse, args: Namespace, *tables: str) -> None:

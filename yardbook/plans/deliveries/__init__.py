@@ -5,12 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from yardbook.cleaning.workbooks import Workbooks
-from yardbook.jobs import monthly, weekly, workbooks
+from yardbook.functions.columns import union_all
+from yardbook.jobs import monthly, publishing, weekly, workbooks
 from yardbook.periods import Schedule
 from yardbook.plans.inputs import Inputs, fresh_warehouse
-from yardbook.reports import deliveries, finance
+from yardbook.reports import deliveries, finance, published
+from yardbook.sinks.database import Database, embedded_database, read_table
 from yardbook.sources import routing
-from yardbook.sources.feeds import ALL_FEEDS, MONTHLY_FEEDS, PAID_INVOICES, Feed
+from yardbook.sources.feeds import ALL_FEEDS, MONTHLY_FEEDS, PAID_INVOICES, STAMP, Feed
 
 
 def workbook_weekly_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,6 +37,25 @@ def workbook_monthly_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return finance.control_totals(monthly.stored_reports(warehouse))
 
 
+def monthly_database_run(
+    spark: SparkSession, data_dir: str, database: Database | None = None
+) -> DataFrame:
+    """The four monthly loads from workbook files to a database, as totals of every column there.
+
+    One row per report, branch, month and heading. Without a ``database`` this uses one inside the
+    process, which only works in local mode.
+    """
+    warehouse, database = fresh_warehouse(spark), database or embedded_database(spark)
+    publishing.run_monthly(warehouse, Inputs(spark, data_dir).landing(), database)
+
+    def totals(feed: Feed) -> DataFrame:
+        if not warehouse.has(feed.table):
+            return published.column_totals(feed.name, warehouse.read(monthly.monthly_table(feed)))
+        return published.column_totals(feed.name, read_table(spark, database, feed.table, STAMP))
+
+    return union_all(map(totals, MONTHLY_FEEDS))
+
+
 def period_file_select(spark: SparkSession, data_dir: str) -> DataFrame:
     """The one file to load for each branch, monthly report and month.
 

@@ -24,6 +24,7 @@ from yardbook.sources.polls import read_poll_files
 WEEKLY_RUN_DATE = date(2024, 6, 26)
 EXTRA_APPEND_RUN_DATE = date(2024, 6, 23)
 CLOSING_DATE = date(2024, 6, 30)
+ERASURE_RUN_DATE = date(2024, 7, 1)
 FIRST_SCORED_MONTH = date(2024, 5, 1)
 FIRST_FORECAST_WEEK = date(2024, 6, 2)
 

@@ -8,9 +8,11 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from yardbook.functions.columns import union_all
 from yardbook.functions.dates import starts_week
-from yardbook.jobs import monthly, upkeep, weekly
-from yardbook.plans.inputs import EXTRA_APPEND_RUN_DATE, Inputs, fresh_warehouse
+from yardbook.jobs import erasure, monthly, upkeep, weekly
+from yardbook.plans.inputs import ERASURE_RUN_DATE, EXTRA_APPEND_RUN_DATE, Inputs, fresh_warehouse
+from yardbook.session import in_parallel, materialize
 from yardbook.sinks.database import Database, embedded_database, read_table
 from yardbook.sinks.table import Warehouse
 from yardbook.sinks.updates import distinct_dates
@@ -140,6 +142,41 @@ def database_period_publish(
     return published.select(*monthly.report_columns(feed), STAMP)
 
 
+def former_customer_erasure(
+    spark: SparkSession, data_dir: str, run_date: date = ERASURE_RUN_DATE
+) -> DataFrame:
+    """Load work orders and materials, then erase the personal details of former customers.
+
+    One row per stored row of both tables, with what is left of its ``contact``, an e-mail address
+    or a name, and of its job notes. No figure changes.
+    """
+    inputs, warehouse = Inputs(spark, data_dir), fresh_warehouse(spark)
+    mapping = inputs.mapping()
+    growth, *_ = in_parallel(
+        spark,
+        lambda: inputs.monthly(feeds.CUSTOMER_GROWTH),
+        lambda: weekly.load_work_orders(warehouse, inputs.delivered(feeds.WORK_ORDERS), mapping),
+        lambda: weekly.load_materials(warehouse, inputs.delivered(feeds.MATERIALS), mapping),
+    )
+    erasure.erase_former_customers(warehouse, growth, run_date)
+    accounts = materialize(erasure.former_accounts(warehouse, growth, run_date))
+
+    def remaining(data: erasure.PersonalData) -> DataFrame:
+        contact, *notes = data.columns
+        return erasure.mark_former(warehouse.read(data.table), data, accounts).select(
+            F.lit(data.table.name).alias("table_name"),
+            F.col(data.order).alias("woheaderid"),
+            F.col(data.account).alias("accountid"),
+            "branch",
+            STAMP,
+            F.col(contact).alias("contact"),
+            *notes,
+            "former",
+        )
+
+    return union_all(map(remaining, erasure.PERSONAL_DATA))
+
+
 def _warehouse_with_report(spark: SparkSession, data_dir: str, feed: Feed) -> Warehouse:
     warehouse = fresh_warehouse(spark)
     monthly.load_monthly_report(warehouse, feed, Inputs(spark, data_dir).delivered(feed))

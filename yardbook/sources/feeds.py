@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 # Stored rows carry the first day of their week or month in this column.
 STAMP = "lastupdateddate"
@@ -20,7 +20,8 @@ class Feed:
     ``name`` starts its file names, ``source`` is the table of its raw rows, ``table`` is where it
     is stored, and ``columns`` are the exported columns with their types. A feed with ``measures``
     is a monthly report: it needs only those and passes any other column through. A weekly feed
-    needs all of its columns and drops any other.
+    needs all of its columns and drops any other. Without ``fills_absent_columns``, an undeclared
+    column stays null in the rows of a workbook that lacks it.
     """
 
     name: str
@@ -29,6 +30,7 @@ class Feed:
     columns: Mapping[str, str]
     measures: tuple[str, ...] = ()
     must_arrive: bool = False
+    fills_absent_columns: bool = True
 
     @property
     def required(self) -> tuple[str, ...]:
@@ -175,3 +177,9 @@ PAID_INVOICES = Feed(
 WEEKLY_FEEDS = (WORK_ORDERS, MATERIALS, PAYROLL)
 MONTHLY_FEEDS = (ROUTE_WORK, EMPLOYEE_TOTALS, CUSTOMER_GROWTH, PAID_INVOICES)
 ALL_FEEDS = (*WEEKLY_FEEDS, *MONTHLY_FEEDS)
+
+# The same reports with only their measures declared. Other columns take the type of their cells.
+UNDECLARED_MONTHLY_FEEDS = tuple(
+    replace(feed, columns=dict.fromkeys(feed.measures, "string"), fills_absent_columns=False)
+    for feed in MONTHLY_FEEDS
+)
