@@ -29,9 +29,9 @@ from yardbook.llm.batches import (
     whole_groups,
     with_results,
 )
+from yardbook.llm.components import EDGES, Forest, least_reachable
 from yardbook.llm.steps import store
 from yardbook.llm.words import SPACED_LOWER, Words
-from yardbook.operators.components import cluster_by_shared_links
 from yardbook.operators.joins import salted_join, with_group_totals
 from yardbook.session import scratch_path, scratch_scope
 
@@ -139,8 +139,8 @@ def group_fingerprints(prints: DataFrame, settings: SimHash = SimHash()) -> Data
         prints = store(prints)
         distinct = store(prints.groupBy("fingerprint").agg(F.min("id").alias("least_id")))
         tiles = _tiles(distinct, settings).repartition("tile").sortWithinPartitions("tile")
-        links = map_batches(tiles, "member bigint, link bigint", partial(_link, settings))
-        clusters = cluster_by_shared_links(links).toDF("fingerprint", "cluster")
+        links = map_batches(tiles, EDGES, partial(_link, settings))
+        clusters = least_reachable(links).toDF("fingerprint", "cluster")
         clustered = distinct.join(clusters, "fingerprint", "left").withColumn(
             "cluster", F.coalesce("cluster", "fingerprint")
         )
@@ -198,16 +198,13 @@ def _link(settings: SimHash, batches: Batches) -> Iterator[Columns]:
     """Tie each linked fingerprint to one representative, however many links it has."""
     for table in whole_groups(batches, "tile", _ROWS_PER_PASS):
         tiles, chain_starts, prints = (column.to_numpy() for column in table.columns)
-        members, nodes = np.unique(prints, return_inverse=True)
-        parents = np.arange(len(members))
+        forest = Forest(prints)
         for start in np.unique(chain_starts).tolist():
             own = np.flatnonzero(chain_starts == start)
             pairs = _close_pairs(tiles[own], prints[own].view(np.uint64), settings.chain(start))
             for left, right in pairs:
-                _unite(parents, nodes[own[left]], nodes[own[right]])
-        roots = _roots(parents, np.arange(len(members)))
-        linked = np.bincount(roots)[roots] > 1
-        yield members[linked], members[roots[linked]]
+                forest.unite(own[left], own[right])
+        yield forest.edges()
 
 
 def _close_pairs(
@@ -225,20 +222,6 @@ def _close_pairs(
         yield alive, alive + gap
 
 
-def _unite(parents: np.ndarray, left: np.ndarray, right: np.ndarray) -> None:
-    while len(left):
-        left, right = _roots(parents, left), _roots(parents, right)
-        apart = left != right
-        left, right = left[apart], right[apart]
-        parents[np.maximum(left, right)] = np.minimum(left, right)
-
-
-def _roots(parents: np.ndarray, nodes: np.ndarray) -> np.ndarray:
-    while not np.array_equal(above := parents[parents[nodes]], parents[nodes]):
-        parents[nodes] = above
-    return above
-
-
 def _mask(bits: np.ndarray) -> int:
     return sum(1 << bit for bit in bits.tolist())
 
