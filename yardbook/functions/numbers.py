@@ -1,7 +1,7 @@
 """Parsing numbers, and adding them so that totals do not depend on row order.
 
-Doubles are turned into whole hundredths or millionths before they are added. Such sums are exact,
-and several times faster than sums of decimals. All rounding takes halves away from zero.
+Doubles are turned into whole hundredths or millionths before they are added, which is exact and
+several times faster than casting them to decimals. All rounding takes halves away from zero.
 """
 
 from __future__ import annotations
@@ -50,7 +50,7 @@ def parse_hours(text: ColumnOrName) -> Column:
     return F.when(is_blank(text), 0.0).otherwise(parse_decimal(text))
 
 
-def to_units(number: ColumnOrName, places: int = 2) -> Column:
+def to_units(number: ColumnOrName, places: int = 2, whole_type: str = "bigint") -> Column:
     """A double rounded to ``places``, as a whole count of the last place: 1.005 gives 101.
 
     Only the rare value that has further places takes the slow way through a decimal.
@@ -58,8 +58,8 @@ def to_units(number: ColumnOrName, places: int = 2) -> Column:
     number, scale = as_column(number), 10**places
     units = F.rint(number * scale)
     is_exact = (units / scale == number) & (F.abs(units) < _LARGEST_EXACT)
-    rounded = number.cast(f"decimal(19,{places})") * scale
-    return F.when(is_exact, units.cast("bigint")).otherwise(rounded.cast("bigint"))
+    rounded = (number.cast(f"decimal(20,{places})") * scale).cast(whole_type)
+    return F.when(is_exact, units.cast("bigint").cast(whole_type)).otherwise(rounded)
 
 
 def from_units(units: ColumnOrName, places: int = 2, decimal_type: str = MONEY) -> Column:
@@ -68,8 +68,11 @@ def from_units(units: ColumnOrName, places: int = 2, decimal_type: str = MONEY)
 
 
 def to_millionths(number: ColumnOrName) -> Column:
-    """The technician report adds numbers to six places, and rounds only their sum."""
-    return to_units(number, 6)
+    """The technician report adds numbers to six places, and rounds only their sum.
+
+    The largest ``FIGURE`` has more millionths than a bigint holds.
+    """
+    return to_units(number, 6, "decimal(20,0)")
 
 
 def figure(millionths: ColumnOrName) -> Column:
