@@ -7,9 +7,9 @@ from pathlib import Path
 
 import pytest
 
-from tests.support.builders import report_path, workbook
+from tests.support.builders import group, poll, report_path, workbook
 from tests.support.compare import assert_same_rows, run_sql, values
-from tests.support.frames import land
+from tests.support.frames import land, polls_of
 from yardbook.cli import build_parser, main
 from yardbook.plans.statements import sql_statements
 from yardbook.sinks.database import append_rows, embedded_database, read_table
@@ -116,6 +116,22 @@ def test_landed_polls_feed_the_call_tables(spark, warehouse, run, odd_dir, expec
         assert_same_rows(warehouse.open(table).read().drop("call_date"), expected(name))
 
 
+def test_a_snapshot_run_ends_in_the_database(spark, run, tmp_path):
+    database, connection = embedded_database(spark), tmp_path / "connection.json"
+    connection.write_text(json.dumps({"url": database.url}))
+    reply = poll(1, "2024-06-03 09:00", group(agents=("201", "202")))
+    write_poll_files(polls_of(spark, [reply]), f"{tmp_path}/polls")
+    assert run("call-snapshot", "--polls", tmp_path / "polls", "--publish-to", connection) == 0
+    assert read_table(spark, database, "call_snapshot").count() == 2
+
+
+def test_workbook_columns_can_be_typed_by_their_cells(spark, warehouse, run, tmp_path):
+    sheet = workbook([["amountbilled", "prodvalue", "wocount"], [1, 2, "several"]])
+    landing = land(spark, tmp_path / "landing", {report_path("n", date(2024, 5, 1)): sheet})
+    assert run("monthly-workbooks", "--landing", landing.folder, "--all", "--infer-types") == 0
+    assert values(warehouse.open("route_work").read(), "wocount") == ["several"]
+
+
 def test_an_order_stream_drains_its_export_table(warehouse, run, odd_dir, expected, tmp_path):
     (tmp_path / "work_orders.parquet").mkdir()
     shutil.copy(Path(odd_dir, "work_orders.parquet"), tmp_path / "work_orders.parquet")

@@ -7,9 +7,11 @@ import pytest
 from tests.support.compare import rows
 from tests.support.faults import stopping_before_commit
 from tests.support.frames import frame
+from yardbook.cli import main
 from yardbook.jobs.erasure import ERASURE_LOG, erase_former_customers
+from yardbook.jobs.monthly import monthly_table
 from yardbook.jobs.weekly import MATERIAL_TABLE, WORK_ORDER_TABLE
-from yardbook.sources.feeds import STAMP
+from yardbook.sources.feeds import CUSTOMER_GROWTH, STAMP
 
 MARCH, APRIL, RUN_DATE = date(2024, 3, 1), date(2024, 4, 1), date(2024, 7, 4)
 OLD_WEEK, SIXTY_DAYS_AGO = date(2024, 3, 3), date(2024, 5, 5)
@@ -61,3 +63,13 @@ def test_a_stopped_erasure_is_completed_by_the_next(warehouse, growth):
     assert rows(warehouse.read(MATERIAL_TABLE), "name") == [("Ada",), ("Bo",)]
     erase_former_customers(warehouse, growth, RUN_DATE)
     assert rows(warehouse.read(MATERIAL_TABLE), "name") == [(None,), ("Bo",)]
+
+
+def test_the_command_reads_stored_programs_and_prints_what_to_expire(warehouse, growth, capsys):
+    spec = monthly_table(CUSTOMER_GROWTH)
+    programs = [row.asDict() for row in growth.collect()]
+    warehouse.table(spec).append(frame(warehouse.spark, spec.columns, programs))
+    options = ["--warehouse", warehouse.root, "--run-date", str(RUN_DATE), "--after-days", "30"]
+    assert main(["erase-former-customers", *options]) == 0
+    assert rows(warehouse.read(MATERIAL_TABLE), "name") == [(None,), (None,)]
+    assert len(capsys.readouterr().out.splitlines()) == 3
