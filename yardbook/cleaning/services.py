@@ -14,6 +14,10 @@ from yardbook.operators.joins import fits_broadcast, lookup_join
 # Takes rows and the mapping, and returns the rows with their service.
 Labeller = Callable[[DataFrame, DataFrame], DataFrame]
 
+# The columns without which a row stays unlabelled under any mapping.
+ORDER_NEEDS = ["woheaderid"]
+MATERIAL_NEEDS = ["wonumber", "eventname", "itemdescription", "useunit"]
+
 
 def resolve_mapping(mapping: DataFrame) -> DataFrame:
     """One row per mapped ``event`` in compared form, so that a lookup cannot multiply rows.
@@ -38,7 +42,7 @@ def label_work_orders(
     orders: DataFrame, mapping: DataFrame, keywords: Sequence[str] = SERVICE_KEYWORDS
 ) -> DataFrame:
     """Add ``service`` to work orders. A row without an order number stays unlabelled."""
-    return _label(orders, mapping, keywords, F.col("mapped_service"), needs=["woheaderid"])
+    return _label(orders, mapping, keywords, F.col("mapped_service"), ORDER_NEEDS)
 
 
 def label_materials(
@@ -48,8 +52,18 @@ def label_materials(
 
     A line without its order, event, item or unit stays unlabelled, and so out of the reports.
     """
-    needs = ["wonumber", "eventname", "itemdescription", "useunit"]
-    return _label(lines, mapping, keywords, F.lower("mapped_service"), needs)
+    return _label(lines, mapping, keywords, F.lower("mapped_service"), MATERIAL_NEEDS)
+
+
+def awaits_label(needs: Sequence[str]) -> Column:
+    """Whether a row has no service although another mapping could give it one."""
+    return F.col("service").isNull() & _has_all(needs)
+
+
+def events_with_service(events: DataFrame, mapping: DataFrame) -> DataFrame:
+    """The rows whose ``eventname`` has a service, by the mapping or by keywords."""
+    labelled = _label(events, mapping, SERVICE_KEYWORDS, F.col("mapped_service"), needs=[])
+    return labelled.where(F.col("service").isNotNull())
 
 
 def conflicts_in_use(rows: DataFrame, mapping: DataFrame) -> DataFrame:
@@ -73,5 +87,8 @@ def _label(
         looked_up = lookup_join(keyed, lookup, "event", "left")
     is_mapped = F.col("mapping_rows").isNotNull()
     service = F.when(is_mapped, mapped).otherwise(keyword_service("event", keywords))
-    identified = F.expr(" AND ".join(f"{name} IS NOT NULL" for name in needs))
-    return looked_up.select(*rows.columns, F.when(identified, service).alias("service"))
+    return looked_up.select(*rows.columns, F.when(_has_all(needs), service).alias("service"))
+
+
+def _has_all(columns: Sequence[str]) -> Column:
+    return F.expr(" AND ".join(f"{name} IS NOT NULL" for name in columns) or "true")

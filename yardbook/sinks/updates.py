@@ -9,6 +9,7 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Callable, Sequence
 from datetime import date
+from hashlib import sha256
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -126,6 +127,28 @@ def refresh_digest(source: Table, digest: Table, reduce: Callable[[DataFrame], D
         digest.replace_periods(stale, reduce(source.read(stale)).withColumn("made_from", made_from))
 
 
+def running_digest(
+    source: Table, digest: Table, before: date, reduce: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """``reduce`` of all periods of ``source`` before a date, carried on from the stored ``digest``.
+
+    ``reduce`` must accept its own result among new rows. ``made_from`` is a hash of the versions
+    taken in so far, so after a change to any of them the digest is made again from the start.
+    """
+    versions = source.period_versions()
+    periods, marks = sorted(day for day in versions if day < before), [""]
+    for day in periods:
+        marks.append(sha256(f"{marks[-1]} {day} {versions[day]}".encode()).hexdigest())
+    stored = digest.read().select("made_from").first()
+    taken = marks.index(stored.made_from) if stored and stored.made_from in marks else 0
+    carried = digest.read().drop("made_from").where(F.lit(taken > 0))
+    if taken == len(periods):
+        return carried
+    rows = carried.unionByName(source.read(periods[taken:]).select(carried.columns))
+    digest.overwrite(reduce(rows).withColumn("made_from", F.lit(marks[-1])))
+    return digest.read().drop("made_from")
+
+
 def compact(table: Table, max_folders: int = 16) -> None:
     """Merge the small folders of each period that appends have spread over ``max_folders``.
 
