@@ -1,19 +1,25 @@
 import os
 import random
+from itertools import combinations
 
 import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyarrow import fs
+from pyspark.sql import functions as F
 
 from tests.llm import brute_force
 from tests.llm.corpora import by_id, documents, prose, with_clashing_columns
 from tests.support.compare import rows
 from tests.support.faults import losing_first_attempts
 from yardbook.llm.arrays import offsets_of
+from yardbook.llm.batches import SLICE_BYTES
+from yardbook.llm.repeats import passages
 from yardbook.llm.repeats.columnwise import StepFiles, sort_suffixes
+from yardbook.llm.repeats.cutting import bytes_outside, maximal_spans, text_outside
 from yardbook.llm.repeats.passages import Repeats, remove_repeated_passages, with_repeated_passages
+from yardbook.llm.spans import SPANS
 
 STRINGS = st.lists(st.sampled_from(b"\0ab\xff"), min_size=1, max_size=12).map(bytes)
 
@@ -70,3 +76,42 @@ def test_removal_keeps_whole_characters_and_other_columns(spark):
     assert kept.dtypes == given_rows.dtypes
     expected = [(None, "CD"), (None, prose(3)), (1, "AB"), (3, None), (4, "")]
     assert rows(kept, "doc_id", "text") == expected
+
+
+@pytest.mark.parametrize("operator", [with_repeated_passages, remove_repeated_passages])
+def test_texts_reach_python_in_small_batches_and_are_cut_without_it(spark, monkeypatch, operator):
+    cut, oversized = passages._cut, spark.sparkContext.accumulator(0)
+
+    def watched_cut(window, anchor_length, batches):
+        for batch in batches:
+            oversized.add(int(batch.nbytes > 2 * SLICE_BYTES))
+            yield from cut(window, anchor_length, [batch])
+
+    monkeypatch.setattr(passages, "_cut", watched_cut)
+    chance = random.Random(3)
+    texts = [chance.randbytes(SLICE_BYTES // 16).hex() for _ in range(24)]
+    result = operator(documents(spark, texts).coalesce(1))
+    assert oversized.value == 0
+    assert "EvalPython" not in result._jdf.queryExecution().executedPlan().toString()
+
+
+def test_spans_that_overlap_touch_or_repeat_become_one(spark):
+    covers = [(1, 0, 9), (1, 0, 2), (1, 3, 1), (1, 9, 1), (1, 11, 5), (1, 12, 1)]
+    covers += [(None, 4, 2), (None, 4, 2)]
+    merged = maximal_spans(spark.createDataFrame(covers, "id int, start int, length int"), ["id"])
+    assert dict(merged.collect()) == {1: [(0, 10), (11, 16)], None: [(4, 6)]}
+
+
+def test_spans_may_end_at_any_byte_of_a_character(spark):
+    text = "🌳aé€🌳".encode()
+    ends = [own for n in (0, 2, 4) for own in combinations(range(len(text) + 1), n)]
+    cases = [(text, list(zip(own[::2], own[1::2]))) for own in ends]
+    arguments = F.col("text"), F.col("spans")
+    cut = spark.createDataFrame(cases, f"text binary, spans {SPANS}").select(
+        "spans", bytes_outside(*arguments), text_outside(*arguments)
+    )
+    for spans, kept_bytes, kept_text in cut.collect():
+        edges = [0, *(end for span in spans for end in span), len(text)]
+        gaps = [text[resume:pause] for resume, pause in zip(edges[::2], edges[1::2])]
+        assert kept_bytes == b"".join(gaps)
+        assert kept_text == "".join(gap.decode(errors="ignore") for gap in gaps)

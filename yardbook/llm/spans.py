@@ -14,17 +14,3 @@ def without_spans(text: bytes, spans: Sequence[Span]) -> bytes:
     resumes = [0, *(stop for _, stop in spans)]
     pauses = [*(start for start, _ in spans), len(text)]
     return b"".join(text[resume:pause] for resume, pause in zip(resumes, pauses))
-
-
-def to_whole_characters(text: bytes, span: Span) -> Span:
-    """Widen a span until neither end lies inside a character."""
-    start, stop = span
-    while start > 0 and _continues_character(text[start]):
-        start -= 1
-    while stop < len(text) and _continues_character(text[stop]):
-        stop += 1
-    return start, stop
-
-
-def _continues_character(byte: int) -> bool:
-    return byte & 0xC0 == 0x80
