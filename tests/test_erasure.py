@@ -3,6 +3,7 @@
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support.compare import rows
 from tests.support.faults import stopping_before_commit
@@ -11,6 +12,7 @@ from yardbook.cli import main
 from yardbook.jobs.erasure import ERASURE_LOG, erase_former_customers
 from yardbook.jobs.monthly import monthly_table
 from yardbook.jobs.weekly import MATERIAL_TABLE, WORK_ORDER_TABLE
+from yardbook.operators import joins
 from yardbook.sources.feeds import CUSTOMER_GROWTH, STAMP
 
 MARCH, APRIL, RUN_DATE = date(2024, 3, 1), date(2024, 4, 1), date(2024, 7, 4)
@@ -73,3 +75,35 @@ def test_the_command_reads_stored_programs_and_prints_what_to_expire(warehouse,
     assert main(["erase-former-customers", *options]) == 0
     assert rows(warehouse.read(MATERIAL_TABLE), "name") == [(None,), (None,)]
     assert len(capsys.readouterr().out.splitlines()) == 3
+
+
+def bytes_shuffled(spark):
+    context = spark.sparkContext._jsc.sc()
+    context.listenerBus().waitUntilEmpty()
+    return context.statusStore().executorSummary("driver").totalShuffleWrite()
+
+
+@pytest.mark.parametrize("broadcast_limit", [joins.MAX_BROADCAST_BYTES, 0])
+def test_other_customers_rows_are_not_shuffled(warehouse, growth, monkeypatch, broadcast_limit):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", broadcast_limit)
+    spark, others = warehouse.spark, 50_000
+    copies = spark.range(10, 10 + others).crossJoin(warehouse.read(WORK_ORDER_TABLE).limit(1))
+    own = {"accountid": F.col("id"), "description": F.md5(F.col("id").cast("string"))}
+    warehouse.table(WORK_ORDER_TABLE).append(copies.withColumns(own).drop("id"))
+
+    before = bytes_shuffled(spark)
+    erase_former_customers(warehouse, growth, RUN_DATE)
+    assert 0 < bytes_shuffled(spark) - before < others
+
+    stored = warehouse.read(WORK_ORDER_TABLE)
+    assert stored.count() == others + len(ACCOUNTS)
+    assert rows(stored.where("description IS NULL"), "accountid") == [(GONE,), (GONE,)]
+
+
+def test_a_crowded_filter_lets_no_wrong_account_match(spark, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
+    monkeypatch.setattr(joins, "_FILTER_WORDS", 4)
+    visits = spark.range(1000).selectExpr("nullif(id % 500 - 250, 7) account", "id")
+    marks = spark.range(-300, 300, 5).selectExpr("int(id) account", "true former")
+    expected = rows(visits.join(marks, "account", "left"))
+    assert rows(joins.sparse_join(visits, marks, "account", ["id"])) == expected

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from yardbook.functions.columns import union_all
 from yardbook.jobs.journal import job
 from yardbook.jobs.weekly import MATERIAL_TABLE, WORK_ORDER_TABLE
-from yardbook.operators.joins import salted_join
+from yardbook.operators.joins import sparse_join
 from yardbook.periods import Span
 from yardbook.session import in_parallel, materialize
 from yardbook.sinks.table import TableSpec, Warehouse
@@ -65,10 +65,16 @@ def former_accounts(
     )
 
 
-def mark_former(rows: DataFrame, data: PersonalData, accounts: DataFrame) -> DataFrame:
-    """Add ``former``. The rows of a large account are spread over tasks by order and week."""
+def mark_former(
+    rows: DataFrame, data: PersonalData, accounts: DataFrame, regroup_by: Sequence[str] = ()
+) -> DataFrame:
+    """Add ``former``, without a shuffle if the accounts are few enough to copy to every executor.
+
+    Otherwise only the rows that may be theirs are spread over tasks by order and week, and then
+    brought together again by ``regroup_by``.
+    """
     marks = accounts.select(F.col("accountid").alias(data.account), F.lit(True).alias("former"))
-    marked = salted_join(rows, marks, [data.account], [data.order, "branch", STAMP], "left")
+    marked = sparse_join(rows, marks, data.account, [data.order, "branch", STAMP], regroup_by)
     return marked.fillna({"former": False})
 
 
@@ -99,8 +105,7 @@ def _erase(warehouse: Warehouse, accounts: DataFrame, data: PersonalData) -> int
     due = mark_former(filled, data, accounts).where(former)
     rows_per_week = dict(due.groupBy(STAMP).count().collect())
     if rows_per_week:
-        rows = mark_former(table.read(rows_per_week), data, accounts)
+        rows = mark_former(table.read(rows_per_week), data, accounts, regroup_by=[STAMP])
         blanked = {name: F.when(~former, F.col(name)) for name in data.columns}
-        erased = rows.withColumns(blanked).drop("former").hint("rebalance", STAMP)
-        table.replace_periods(rows_per_week, erased)
+        table.replace_periods(rows_per_week, rows.withColumns(blanked).drop("former"))
     return sum(rows_per_week.values())

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +15,9 @@ MAX_BROADCAST_BYTES = 32 * 2**20
 # The salts that a key's rows use are the bits of one bigint.
 _SALTS = 64
 
+# A Bloom filter of this many bigints lets few wrong keys pass until it holds about ten million.
+_FILTER_WORDS = 2**20
+
 
 def fits_broadcast(lookup: DataFrame) -> bool:
     """Measure whether a table is small enough to copy to every executor.
@@ -53,6 +57,32 @@ def salted_join(
     return _join_on_salts(salted, lookup.join(in_use, list(keys)), keys, how)
 
 
+def sparse_join(
+    rows: DataFrame,
+    lookup: DataFrame,
+    key: str,
+    spread_by: Sequence[ColumnOrName],
+    regroup_by: Sequence[str] = (),
+) -> DataFrame:
+    """A left join that leaves the rows without a match where they are.
+
+    A small lookup is broadcast. Of a larger one only a Bloom filter of bounded size is, and the
+    rows that pass it go through a :func:`salted_join` and are then rebalanced by ``regroup_by``.
+    Both sides are read more than once.
+    """
+    if fits_broadcast(lookup):
+        return rows.join(F.broadcast(lookup), key, "left")
+    hashed = F.xxhash64(F.col(key).try_cast(rows.schema[key].dataType))
+    word, bits = F.pmod(hashed, _FILTER_WORDS), _filter_bits(hashed)
+    words = lookup.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    probed = rows.join(F.broadcast(words), word == F.col("_word"), "left")
+    passes = F.col("_bits").bitwiseAND(bits).eqNullSafe(bits)
+    likely, unmatched = (probed.where(side).drop(*words.columns) for side in (passes, ~passes))
+    joined = salted_join(likely, lookup, [key], spread_by, "left")
+    regrouped = joined.hint("rebalance", *regroup_by) if regroup_by else joined
+    return regrouped.unionByName(unmatched, allowMissingColumns=True)
+
+
 def with_group_totals(
     rows: DataFrame,
     keys: Sequence[str],
@@ -70,6 +100,13 @@ def with_group_totals(
     return _join_on_salts(salted, groups if having is None else groups.where(having), keys, "inner")
 
 
+def _filter_bits(hashed: Column) -> Column:
+    """Three bits of a bigint, chosen by the upper half of a hash. Shifts count modulo 64."""
+    places = (F.shiftright(hashed, shift).cast("int") for shift in (32, 40, 48))
+    bits = (F.call_function("shiftleft", F.lit(1).cast("bigint"), place) for place in places)
+    return reduce(lambda ours, theirs: ours.bitwiseOR(theirs), bits)
+
+
 def _with_salt(rows: DataFrame, spread_by: Sequence[ColumnOrName]) -> DataFrame:
     return rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), _SALTS).cast("int"))
 
