@@ -1,8 +1,10 @@
 import os
 import random
+from collections import Counter
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -41,6 +43,64 @@ def test_the_columnwise_arrays_are_those_of_sorting_all_suffixes(tmp_path_factor
     assert not list(folder.iterdir())
 
 
+def collection_of(texts, window, anchor_length):
+    """The pieces of some binaries with their bytes, in order of their anchors."""
+    ids, zeros = range(len(texts)), [0] * len(texts)
+    strings = pa.record_batch({"id": ids, "text_hash": zeros, "start": zeros, "bytes": texts})
+    pieces = [
+        {"id": n, "text_hash": 0, "start": at, "anchor": anchor, "bytes": texts[n][at : at + size]}
+        for own, _, starts, sizes, anchors, _ in passages._cut(window, anchor_length, [strings])
+        for n, at, size, anchor in zip(own.to_pylist(), starts, sizes, anchors)
+    ]
+    return pa.Table.from_pylist(pieces).sort_by("anchor")
+
+
+def assert_finds_the_recurring_windows(texts, repeats, anchor_length, folder):
+    window = repeats.min_length
+    batches = collection_of(texts, window, anchor_length).to_batches()
+    runs = passages._find_repeats(repeats, anchor_length, fs.LocalFileSystem(), folder, batches)
+    found = [
+        (n, at)
+        for ids, _, starts, lengths in runs
+        for n, start, length in zip(ids.to_pylist(), starts, lengths)
+        for at in range(start, start + length - window + 1)
+    ]
+    windows = {
+        (n, at): text[at : at + window]
+        for n, text in enumerate(texts)
+        for at in range(len(text) - window + 1)
+    }
+    copies = Counter(windows.values())
+    assert sorted(found) == [place for place, own in windows.items() if copies[own] > 1]
+
+
+# These texts are made up for the test. The last alphabet is not UTF-8, and can spell out a code.
+@pytest.mark.parametrize("alphabet", [b"ab", b"\0 0123456789", b"\xff01"])
+@pytest.mark.parametrize("window, anchor_length", [(1, 1), (9, 5), (14, 7), (200, 100), (200, 192)])
+def test_shortened_pieces_keep_their_repeats(tmp_path, alphabet, window, anchor_length):
+    chance = random.Random(window)
+    phrases = [bytes(chance.choices(alphabet, k=chance.randint(1, 2 * window))) for _ in range(9)]
+    phrases += [phrases[0][:1] * window, phrases[1][: window // 3] * 4]
+    texts = [b"", *(b"".join(chance.choices(phrases, k=chance.randint(1, 4))) for _ in range(15))]
+    assert_finds_the_recurring_windows(texts, Repeats(window, 256), anchor_length, str(tmp_path))
+
+
+def test_the_bytes_that_all_windows_share_are_not_sorted(tmp_path, monkeypatch):
+    lengths = []
+
+    def watched_sort(data, offsets, *others):
+        lengths.extend(np.diff(offsets))
+        return sort_suffixes(data, offsets, *others)
+
+    monkeypatch.setattr(passages, "sort_suffixes", watched_sort)
+    chance = random.Random(4)
+    text = b"".join(chance.randbytes(200).hex().encode() + b" " * n for n in range(90, 400, 30))
+    edited = b"-".join(text[at : at + 299] for at in range(0, len(text), 300))
+    assert_finds_the_recurring_windows([text, edited], Repeats(), 100, str(tmp_path))
+    assert max(lengths) < 110
+    assert_finds_the_recurring_windows([text[:400]], Repeats(), 100, str(tmp_path))
+
+
 def assert_exact(result, texts, length):
     found = by_id(result)
     for n, (spans, kept) in enumerate(brute_force.repeated_spans(texts, length)):
@@ -67,6 +127,15 @@ def test_dense_repeats_are_exact_even_where_anchors_are_crowded(spark, repeats):
     )
 
 
+def test_near_copies_are_cut_beside_null_empty_and_repeated_rows(spark):
+    shared, copied = random.Random(5).randbytes(130).hex(), random.Random(6).randbytes(130).hex()
+    texts = [(1, f"A{shared}B"), (1, f"C{shared}D"), (None, f"E{shared[:199]}F")]
+    texts += [(None, f"G{shared[60:]}H"), (2, copied), (2, copied), (3, None), (4, "")]
+    found = with_repeated_passages(documents(spark, texts))
+    expected = [(None, 0), (None, 200), *[(1, 260)] * 2, *[(2, 260)] * 2, (3, 0), (4, 0)]
+    assert rows(found, "doc_id", "n_removed") == expected
+
+
 def test_removal_keeps_whole_characters_and_other_columns(spark):
     shared, copied = prose(1, 60), prose(2)
     texts = [(1, f"Aé{shared}éB"), (None, f"Cĩ{shared}èD"), (None, prose(3))]

Sort shorter strings in repeated_passages

Symptom: repeated_passages took 777 CPU seconds per GB on 0.51 GB of text (JVM 224, Python 544, GC 9).
Evidence: Suffix sorting took 248 task seconds, 60% of the job. Its cost grows with the square of a string's length, and most of each 200 to 300 byte piece is common to all its windows.
Fix: Cut pieces into parts of about 100 bytes, with an exact dictionary code for the common bytes, and skip parts that nothing can match. The same column-wise sort finds the repeats; remove_repeated_passages shares the step.
Effect: at 0.6 GB of input CPU 1075 -> 761 s, shuffle 2.61 -> 2.61 GB, spill 0.00 -> 0.00 GB, read 3.26 -> 3.26 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 210 -> 210 MB; at 6 GB of input CPU 7291 -> 4051 s, shuffle 33.18 -> 33.18 GB, spill 0.00 -> 0.00 GB, read 33.84 -> 33.84 GB, longest task 27 -> 26 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 0.6 GB of input CPU 725 -> 574 s, shuffle 0.75 -> 0.75 GB, spill 0.00 -> 0.00 GB, read 1.09 -> 1.09 GB, longest task 16 -> 8 s, peak JVM execution memory of a task 111 -> 111 MB.

@@ -3,7 +3,8 @@
 Suffixes need only be sorted against those that can share a whole window with them. A window's
 *anchor* is the least hash of its shorter substrings, so equal windows have equal anchors. Texts
 are cut into *pieces*, runs of windows with one anchor, and the pieces of an anchor go into the same
-collection for :mod:`~yardbook.llm.repeats.columnwise`. Pieces are short, which keeps its steps few.
+collection for :mod:`~yardbook.llm.repeats.columnwise`. Pieces are short, and shorter still after
+:mod:`~yardbook.llm.repeats.abbreviation`, which keeps the steps few.
 
 Copies of a piece enter a collection once, and an anchor enters only if it has something left to
 decide. An anchor with too many different pieces is cut again with a longer anchor.
@@ -35,6 +36,7 @@ from yardbook.llm.batches import (
     text_bytes,
     whole_groups,
 )
+from yardbook.llm.repeats.abbreviation import abbreviate
 from yardbook.llm.repeats.columnwise import StepFiles, sort_suffixes
 from yardbook.llm.repeats.cutting import bytes_outside, maximal_spans, text_outside
 from yardbook.llm.spans import SPANS
@@ -158,7 +160,7 @@ def _repeated_spans(
     wanted = with_group_totals(distinct, ["anchor"], totals, _PLACE, contested)
     collections = store(_with_bytes(wanted, strings, place))
     crowded = (size > settings.crowded_size) & F.lit(anchor_length < settings.min_length)
-    yield store(_sort_collections(collections.where(~crowded), settings, place))
+    yield store(_sort_collections(collections.where(~crowded), settings, anchor_length, place))
     if not collections.where(crowded).isEmpty():
         longer = settings.min_length - (settings.min_length - anchor_length) // _RECUT_FACTOR
         again = collections.where(crowded).select(*_PLACE, "bytes").distinct()
@@ -242,29 +244,37 @@ def _fetch(batches: Batches) -> Iterator[Columns]:
         )
 
 
-def _sort_collections(pieces: DataFrame, settings: Repeats, place: str) -> DataFrame:
+def _sort_collections(
+    pieces: DataFrame, settings: Repeats, anchor_length: int, place: str
+) -> DataFrame:
     spark = pieces.sparkSession
     total_bytes = pieces.agg(F.sum(F.length("bytes"))).first()[0] or 0
     tasks = max(spark.sparkContext.defaultParallelism, total_bytes // _SORTED_BYTES_PER_TASK)
     file_store, folder = Folder(spark, scratch_path(spark, "suffixes")).for_tasks()
     file_store.create_dir(folder)
     grouped = pieces.repartition(tasks, "anchor").sortWithinPartitions("anchor")
-    find = partial(_find_repeats, settings, file_store, folder)
+    find = partial(_find_repeats, settings, anchor_length, file_store, folder)
     return map_batches(grouped, f"{place}, length int", find)
 
 
 def _find_repeats(
-    settings: Repeats, file_store: fs.FileSystem, folder: str, batches: Batches
+    settings: Repeats, anchor_length: int, file_store: fs.FileSystem, folder: str, batches: Batches
 ) -> Iterator[Columns]:
     window = settings.min_length
     for pieces in whole_groups(batches, "anchor", settings.collection_size):
         data, offsets = flat_bytes(pieces["bytes"])
-        suffixes = sort_suffixes(data, offsets, window, StepFiles(file_store, folder))
-        marks = suffixes.repeated_starts(window, np.diff(offsets).max() - window + 1)
-        owners, edges = np.nonzero(np.diff(marks, prepend=False, append=False))
-        owners, firsts, stops = owners[::2], edges[::2], edges[1::2]
+        parts = abbreviate(data, offsets, pieces["anchor"].to_numpy(), window, anchor_length)
+        if not len(parts.starts):
+            continue
+        files = StepFiles(file_store, folder)
+        suffixes = sort_suffixes(parts.data, parts.offsets, parts.window, files)
+        marks = suffixes.repeated_starts(parts.window, parts.columns.max() + 1)
+        starts = parts.starts[marks[parts.strings, parts.columns]]
+        owners = np.searchsorted(offsets, starts, "right") - 1
+        opens = np.flatnonzero(run_starts(owners, starts - np.arange(len(starts))))
+        firsts, counts, owners = starts[opens], np.diff(opens, append=len(starts)), owners[opens]
         yield (
             *pieces.select(DOCUMENT_KEY).take(owners).columns,
-            pieces["start"].to_numpy()[owners] + firsts,
-            stops - firsts + window - 1,
+            pieces["start"].to_numpy()[owners] + firsts - offsets[owners],
+            counts + window - 1,
         )
