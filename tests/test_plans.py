@@ -11,7 +11,7 @@ from yardbook.jobs import weekly
 from yardbook.operators.joins import lookup_join
 from yardbook.plans import calls, customers, technicians
 from yardbook.plans.inputs import Inputs
-from yardbook.reports.productivity import work_totals
+from yardbook.reports.productivity import technician_report, work_totals
 from yardbook.session import with_settings
 from yardbook.sources.feeds import PAID_INVOICES, STAMP, WORK_ORDERS
 
@@ -72,6 +72,18 @@ def test_a_week_filter_prunes_stored_partitions(spark, warehouse, odd_dir, plan_
     assert re.search(r"PartitionFilters: \[[^\]]*2024-06-16", plan)
 
 
+@pytest.mark.usefixtures("no_automatic_broadcast")
+def test_one_shuffle_of_orders_serves_their_totals_and_the_materials(spark, sample_dir, plan_of):
+    inputs = Inputs(spark, sample_dir)
+    feeds = inputs.labelled_orders(), inputs.labelled_materials(), inputs.payroll()
+    report = technician_report(*feeds, [date(2024, 6, 9), date(2024, 6, 16)])
+    assert report.collect()
+    final_plan = plan_of(report).partition("== Initial Plan ==")[0]
+    keys = [re.sub(r"#\d+L?", "", own) for own in shuffle_keys(final_plan)]
+    of_orders = [own for own in keys if "employeenumber" in own and "service_key" in own]
+    assert of_orders == [f"{STAMP}, employeenumber, service_key"]
+
+
 @pytest.mark.parametrize("query", [calls.call_agent_daily, calls.call_queue_hourly])
 def test_each_reply_is_parsed_once(spark, sample_dir, plan_of, query):
     assert plan_of(query(spark, sample_dir)).count("from_json") == 1
