@@ -86,6 +86,42 @@ def test_the_history_takes_each_poll_once(spark, warehouse):
     assert history.periods() == [date(2024, 6, 27), date(2024, 6, 28)]
 
 
+def test_a_first_load_reads_the_polls_once_and_a_later_one_twice(spark, warehouse):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    delivered = polls_of(spark, [poll(1, NOON, group()), poll(1, NOON, group()), poll(2, NOON)])
+    for passes in (1, 2):
+        read.value = 0
+        record_history(warehouse, delivered.mapInArrow(counted, delivered.schema))
+        assert read.value == 3 * passes
+        assert values(warehouse.read(AGENT_HISTORY), "poll_id") == [1]
+        assert values(warehouse.read(poll_quarantine_table(AGENT_HISTORY)), "poll_id") == [2]
+
+
+def test_only_equal_polls_with_an_id_count_as_copies(spark, warehouse):
+    # These replies are made up for the test. Those of poll 1 differ outside the incoming queue.
+    delivered = [poll(1, NOON, group()), poll(1, NOON, group(), group("Sales"))]
+    delivered += [poll(None, NOON, group()), poll(None, NOON), poll(2, NOON, group(), site=None)]
+    delivered += [poll(3, NOON, body=None), poll(4, NOON, body=""), poll(4, NOON, group())]
+    record_history(warehouse, polls_of(spark, []))
+    record_history(warehouse, polls_of(spark, delivered * 2))
+    assert values(warehouse.read(AGENT_HISTORY), "poll_id") == [None, None, 1, 1, 2, 4]
+    set_aside = rows(warehouse.read(poll_quarantine_table(AGENT_HISTORY)), "poll_id", "reason")
+    assert set_aside == [*[(None, "no_group")] * 2, (3, "malformed"), (4, "malformed")]
+
+
+def test_a_poll_without_a_time_stops_the_load_before_anything_is_stored(spark, warehouse):
+    delivered = [poll(1, NOON, group()), poll(2, NOON, group()) | {"captured_at": None}]
+    with pytest.raises(Exception, match="without captured_at"):
+        record_history(warehouse, polls_of(spark, delivered))
+    assert not warehouse.has(AGENT_HISTORY.name)
+
+
 def test_polls_survive_being_landed_as_files(spark, odd_dir, tmp_path):
     polls = Exports(spark, odd_dir).polls()
     write_poll_files(polls, str(tmp_path))

Read landed polls once in call_agent_history

Symptom: call_agent_history read 2,000,831 rows in 16 stages to store 147,621 polls.
Evidence: The JSON files were scanned three times: to count deliveries, for polls that came once, and for repeated ones. The counts were read twice, once for days that an empty history has no use for.
Fix: Parse the files in one pass, then find repeated and unusable polls together from the narrow parsed columns. Look up the days only if there is a history to search. A poll without a time stops the load with a clear message.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 558 -> 464 s, shuffle 0.50 -> 0.54 GB, spill 0.00 -> 0.00 GB, read 9.73 -> 3.44 GB, longest task 10 -> 14 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 2053 -> 1358 s, shuffle 3.09 -> 3.30 GB, spill 0.00 -> 0.00 GB, read 59.29 -> 20.94 GB, longest task 20 -> 14 s, peak JVM execution memory of a task 369 -> 403 MB; with hot keys, at 1 GB of input CPU 600 -> 440 s, shuffle 0.50 -> 0.54 GB, spill 0.00 -> 0.00 GB, read 9.73 -> 3.44 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -71,12 +73,14 @@ def watch_poll_files(spark: SparkSession, folder: str) -> DataFrame:
     return watch_folder(spark, folder, POLL_COLUMNS, "json", mode="FAILFAST", **_FILE_OPTIONS)
 
 
-def parse_polls(polls: DataFrame, queue_name: str = QUEUE_NAME) -> DataFrame:
+def parse_polls(
+    polls: DataFrame, queue_name: str = QUEUE_NAME, keep: Sequence[str] = ()
+) -> DataFrame:
     """Parse each reply once, in a batch or a stream, and keep its first group of that name.
 
     Every row gets the queue's columns, its ``agents`` array and a ``status``, the first that
     applies of: http_error, malformed (no complete JSON with a ``content`` array), no_group,
-    incomplete (the queue has no counters or no agent list) and ok.
+    incomplete (the queue has no counters or no agent list) and ok. The ``keep`` columns stay too.
     """
     groups, queue = F.col("groups"), F.col("queue")
     counters = F.get(queue["grp_stats"], 0)
@@ -91,13 +95,15 @@ def parse_polls(polls: DataFrame, queue_name: str = QUEUE_NAME) -> DataFrame:
     content, seal = F.get("parts", 0)["content"], F.xxhash64("body").alias("seal")
     sealed = (F.size("parts") == 2) & (F.get("parts", 1)["__seal"] == F.col("seal"))
     well_formed = sealed & F.col("corrupt").isNull() & F.forall(content, _has_proper_texts)
+    reply = F.inline(F.array(_parse_body(F.col("body"))))
     # Generators keep the optimizer from copying the parse into every filter and field access.
     return (
-        polls.select(*POLL, "http_status", seal, F.inline(F.array(_parse_body(F.col("body")))))
+        polls.select(*POLL, *keep, "http_status", seal, reply)
         .withColumn("groups", F.when(well_formed, content))
         .withColumn("queue", F.explode_outer(F.slice(named, 1, 1)))
         .select(
             *POLL,
+            *keep,
             status.alias("status"),
             queue["agents"].cast(f"array<struct<{ddl(AGENT_FIELDS)}>>").alias("agents"),
             queue["grp_name"].cast("string").alias("group_name"),
